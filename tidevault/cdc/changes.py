@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidevault.cdc.messages import (
@@ -37,6 +37,15 @@ def by_topic(choices: Mapping[SourceTable, str]) -> str:
     return f"CASE topic {branches} END"
 
 
+def parent_keys(model: Model) -> Column:
+    """The business keys of a classified change's parent, as an array of text."""
+    keys = {
+        table: f"array({', '.join(f'CAST(`{key}` AS STRING)' for key in table.parent.key_columns)})"
+        for table in model.tables
+    }
+    return F.expr(by_topic(keys))
+
+
 def raw_member(field: Field) -> str:
     """SQL for a field as its decoder wants it, in rows from `with_variants`."""
     return f"to_json(_variants.`{field.name}`)" if field.type.reads_json else f"image['{field.name}']"
@@ -106,7 +115,7 @@ def classify(messages: DataFrame, model: Model) -> DataFrame:
         f"""CASE WHEN topic NOT IN ({_quoted(model.topics)}) THEN 'unknown_topic'
                  WHEN error IS NOT NULL THEN 'broken'
                  WHEN value_bytes IS NULL THEN 'tombstone'
-                 WHEN payload IS NULL THEN 'no_payload'
+                 WHEN NOT has_payload THEN 'no_payload'
                  WHEN image IS NULL THEN 'no_image'
                  WHEN bad_fields IS NOT NULL THEN 'invalid_field'
                  WHEN {no_parent} THEN 'no_parent' END AS reason""",

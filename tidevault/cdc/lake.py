@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from tidevault.cdc.messages import (
     table_name,
     unseen_messages,
 )
-from tidevault.functions.times import SECOND, day_of, epoch_millis, from_epoch_millis, now, round_down
+from tidevault.functions.times import SECOND, DateRange, day_of, epoch_millis, from_epoch_millis, now, round_down
 from tidevault.model import shop_model
 from tidevault.sources.tables import read_log
 from tidevault.storage.scratch import materialize
@@ -110,7 +109,7 @@ def partition_profile(tables: Snapshot) -> DataFrame:
 
 
 def compact_lake(
-    store: TableStore, days: tuple[date, date] | None = None, target_file_bytes: int = TARGET_FILE_BYTES
+    store: TableStore, days: DateRange | None = None, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """Rewrites the lake, or a range of its days, into few files per partition, and reports each partition.
 

@@ -121,14 +121,17 @@ def parse_changes(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
     return with_image(parse_messages(messages.where(in_topics(topics)))).where("image IS NOT NULL")
 
 
-def unseen_messages(messages: DataFrame, stored: DataFrame | None, day_column: str | None = None) -> DataFrame:
+def unseen_messages(
+    messages: DataFrame, stored: DataFrame | None, day_column: str | None = None, arrivals: DataFrame | None = None
+) -> DataFrame:
     """Each message once, unless `stored` has it already.
 
     A redelivery keeps its arrival time, so only the stored rows within the batch's span of `kafka_ts` are
-    compared. Parquet statistics skip the rest, as do the partitions of an arrival `day_column`.
+    compared. Parquet statistics skip the rest, as do the partitions of an arrival `day_column`. The span is
+    measured on `arrivals` if the messages themselves are costly to compute.
     """
     fresh = messages.distinct()
-    if stored is None or (span := time_span(messages, "kafka_ts")) is None:
+    if stored is None or (span := time_span(messages if arrivals is None else arrivals, "kafka_ts")) is None:
         return fresh
     nearby = stored.where(F.col("kafka_ts").between(*span))
     if day_column:

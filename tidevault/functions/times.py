@@ -6,7 +6,7 @@ and shift around daylight-saving changes. Nothing here depends on that zone.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ LAST_MICROS = 253_402_300_799_999_999
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
+DAY = 24 * HOUR
+
+# The first and the last day, both included.
+DateRange = tuple[date, date]
 
 
 def _column(value: Column | str) -> Column:
@@ -30,9 +34,26 @@ def instant(moment: date | datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def in_utc(timestamp: Column | str) -> Column:
+    """A timestamp with zone as its UTC time without zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(timestamp), F.expr(EPOCH_SQL))
+
+
 def now() -> Column:
     """The start of the running query, in UTC."""
-    return F.expr(f"timestampadd(MICROSECOND, unix_micros(current_timestamp()), {EPOCH_SQL})")
+    return in_utc(F.current_timestamp())
+
+
+def date_range(first: date | None, last: date | None) -> DateRange | None:
+    """A range of days in which a missing end is open; None, for all days, if both are."""
+    if first and last and first > last:
+        raise ValueError(f"the range from {first} to {last} is empty")
+    return (first or date.min, last or date.max) if first or last else None
+
+
+def on_days(timestamp: Column | str, first: date, last: date) -> Column:
+    """Whether the timestamp falls on a range of days. Unlike a cast to date, Parquet statistics can answer it."""
+    return _column(timestamp).between(instant(first), instant(datetime.combine(last, time.max)))
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

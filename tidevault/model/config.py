@@ -1,4 +1,4 @@
-"""Reads an entity model from TOML or JSON. `shop.toml` beside this file documents the format."""
+"""Reads an entity model from TOML, JSON or YAML. `shop.toml` beside this file documents the format."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pathlib import Path
 
 from tidevault.functions.field_types import parse_type
 from tidevault.model.entities import Field, Hub, KeyField, Link, Model, Satellite, Source, SourceTable
+from tidevault.model.table_list import from_table_list, is_table_list
 
 # Columns that change tables and vault tables carry beside keys and attributes.
 RESERVED_COLUMNS = (
@@ -41,22 +42,34 @@ def shop_model() -> Model:
 @cache
 def bundled_model(*names: str) -> Model:
     """A model from the files shipped with the library; later files extend earlier ones."""
-    folder = resources.files(__package__)
-    return parse_model(*(tomllib.loads((folder / f"{name}.toml").read_text("utf-8")) for name in names))
+    return load_model(*names)
 
 
-def load_model(*paths: str | Path) -> Model:
-    """A model from TOML or JSON files; later files extend earlier ones."""
-    parsers = {".toml": tomllib.loads, ".json": json.loads}
-    files = [Path(path) for path in paths]
-    if unknown := [str(file) for file in files if file.suffix not in parsers]:
-        raise ValueError(f"model files must end in .toml or .json: {unknown}")
-    return parse_model(*(parsers[file.suffix](file.read_text("utf-8")) for file in files))
+def load_model(*files: str | Path) -> Model:
+    """A model from TOML, JSON or YAML files; later ones extend earlier ones. A bare name is a bundled model."""
+    return parse_model(*(_read_document(Path(file)) for file in files))
+
+
+def _read_document(file: Path) -> Mapping:
+    if not file.suffix:
+        return tomllib.loads((resources.files(__package__) / f"{file}.toml").read_text("utf-8"))
+    parsers = {".toml": tomllib.loads, ".json": json.loads, ".yaml": _parse_yaml, ".yml": _parse_yaml}
+    if file.suffix not in parsers:
+        raise ValueError(f"{file} must end in one of {sorted(parsers)}")
+    return parsers[file.suffix](file.read_text("utf-8"))
+
+
+def _parse_yaml(text: str) -> Mapping:
+    try:
+        import yaml
+    except ImportError as missing:
+        raise ValueError("reading a model from YAML needs PyYAML") from missing
+    return yaml.safe_load(text)
 
 
 def parse_model(*documents: Mapping) -> Model:
     """A model from parsed documents. Raises `ValueError` for a model that could not be loaded."""
-    document = reduce(_overlay, documents, {})
+    document = reduce(_overlay, (from_table_list(each) if is_table_list(each) else each for each in documents), {})
     hubs = {
         entity: Hub(_identifier(entity), _field(spec["key"], spec.get("type", "text")))
         for entity, spec in document.get("entities", {}).items()

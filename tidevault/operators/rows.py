@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidevault.functions.times import instant
@@ -18,6 +18,12 @@ def union_all(frames: Iterable[DataFrame | None]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), given)
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+    """A few rows from the configuration as part of the plan, so that no Python worker starts for them."""
+    structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
 def filled(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, this is pushed down to the Parquet scan."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
@@ -55,6 +61,12 @@ def _filter_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how:
     return rows.join(keys, equal, how)
 
 
+def left_join(rows: DataFrame, key: str, *others: DataFrame) -> DataFrame:
+    """Left-joins each of `others`. Rows with a null key go around the shuffle, where they would share one task."""
+    matched = reduce(lambda left, right: left.join(right, key, "left"), others, rows.where(filled(key)))
+    return union_all([matched, rows.where(~filled(key))])
+
+
 def time_span(rows: DataFrame, column: str) -> tuple[Column, Column] | None:
     """A time column's least and greatest value as literals, which prune other scans; None without values."""
     first, last = rows.agg(F.min(column), F.max(column)).first()

@@ -133,7 +133,7 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Measures the rows and cuts their hot keys. An empty `key` orders all rows as one sequence.
+        """Measures the rows and cuts their hot keys.
 
         The rows are read more than once, so materialize them first if they are costly to compute.
         Rows that tie in `order` stay in one piece.

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidevault.storage.files import Files
 
 LOG_TABLE = "cdc_messages"
-# When the extracts were taken, unless a job is told otherwise.
+# When the log begins and when the extracts were taken, unless a job is told otherwise.
+LOG_START = datetime(2025, 5, 1)
 EXTRACTED_AT = datetime(2025, 7, 1)
 
 _AUDIT = "created_at timestamp_ntz, updated_at timestamp_ntz, created_by string, updated_by string"
@@ -97,13 +98,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several input tables, in the order of their names."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change log for jobs that parse it, redeliveries included.
+    """The change log for jobs that parse it, redeliveries included."""
+    return spread_small_log(read_table(spark, data_dir, LOG_TABLE), data_dir)
+
+
+def spread_small_log(log: DataFrame, data_dir: str) -> DataFrame:
+    """Spreads a log over the cores if it is too small to give each a split. A large one is left where it is read.
 
-    Parsing is bound by CPU and the log compresses tenfold, so a log too small to give every core a split
-    is spread over the cores first. A large one is parsed where it is read.
+    Parsing is bound by CPU and the log compresses tenfold, so even a few megabytes are worth spreading.
     """
-    log, path = read_table(spark, data_dir, LOG_TABLE), table_path(data_dir, LOG_TABLE)
+    spark, path = log.sparkSession, table_path(data_dir, LOG_TABLE)
     cores = spark.sparkContext.defaultParallelism
     if Files(spark, path).size(path) < cores * _SMALLEST_SPLIT_BYTES:
         return log.repartition(cores, "topic", "kafka_partition", "kafka_offset")

@@ -158,9 +158,13 @@ class Transaction(Snapshot):
 
     def __init__(self, store: TableStore, number: int):
         super().__init__(store, number)
-        self._base = self._as_json()
+        self._unchanged = self._as_json()
         self._writes: dict[str, int] = {}
 
+    def base(self) -> Snapshot:
+        """The tables as they were when the transaction began."""
+        return Snapshot(self.store, self.number)
+
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Adds rows, creating the table if needed, and returns just those rows as stored."""
         return self._add_segment(name, rows, self._entry(name, rows, partition_by))
@@ -188,7 +192,7 @@ class Transaction(Snapshot):
 
     def commit(self) -> None:
         text = self._as_json()
-        if text == self._base:
+        if text == self._unchanged:
             return
         try:
             self.store.files.publish_text(self.store.commit_path(self.number + 1), text)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidevault.cdc.changes import by_topic, change_history, valid_changes
+from tidevault.cdc.changes import by_topic, change_history, parent_keys, valid_changes
 from tidevault.cdc.messages import ARRIVAL_ORDER, event_time, table_name
 from tidevault.model import Hub, Model, SourceTable, shop_model
 from tidevault.operators.rows import filled, with_keys
@@ -62,15 +62,11 @@ def delete_history(messages: DataFrame, model: Model) -> DataFrame:
 
     `parent` is the array of the parent's business keys.
     """
-    keys = {
-        table: f"array({', '.join(f'CAST(`{key}` AS STRING)' for key in table.parent.key_columns)})"
-        for table in model.tables
-    }
     key = ["topic", "parent"]
     changes = materialize(
         valid_changes(messages, model)
         .where("reason IS NULL")
-        .selectExpr(*ARRIVAL_ORDER, "is_deleted", f"{by_topic(keys)} AS parent")
+        .select(*ARRIVAL_ORDER, "is_deleted", parent_keys(model).alias("parent"))
     )
     # Few parents are ever deleted, and only their changes need to be put in order.
     deleted = materialize(changes.where("is_deleted").select(*key).distinct())

@@ -25,6 +25,16 @@ VERSION_COLUMNS = ("version", "effective_from", "effective_to", "is_current", "i
 TRACKED_PRODUCT_ATTRIBUTES = ("price", "is_active", "product_name")
 
 
+def shop_vault(spark: SparkSession, data_dir: str | None, target: str | None, names: Sequence[str]) -> TableStore:
+    """The store with the shop's vault. Given a `data_dir`, the named tables are first loaded from its log."""
+    if not data_dir and not target:
+        raise ValueError("name a log to load, a target that holds a vault, or both")
+    store = TableStore(spark, target)
+    if data_dir:
+        load_tables(store, read_log(spark, data_dir), shop_model(), names)
+    return store
+
+
 def vault_load_any_config(
     spark: SparkSession, data_dir: str, target: str | None = None, model: Model | None = None
 ) -> DataFrame:
@@ -67,8 +77,7 @@ def hub_load(spark: SparkSession, data_dir: str, target: str | None = None, mode
 def link_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Loads the shop's links, each between two hubs. A pair that was ever seen stays."""
     model = shop_model()
-    names = [link.name for link in model.links]
-    tables = load_tables(TableStore(spark, target), read_log(spark, data_dir), model, names)
+    tables = shop_vault(spark, data_dir, target, [link.name for link in model.links]).snapshot()
 
     def listing(link: Link) -> DataFrame:
         left, right = link.hubs
@@ -84,25 +93,18 @@ def link_load(spark: SparkSession, data_dir: str, target: str | None = None) ->
     return union_all(map(listing, model.links))
 
 
-def load_shop_table(spark: SparkSession, data_dir: str, target: str | None, name: str) -> DataFrame:
-    """Loads one table of the shop's vault and returns it."""
-    return load_tables(TableStore(spark, target), read_log(spark, data_dir), shop_model(), [name]).read(name)
-
-
 def sat_order_scd2(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Versions the orders: a change of any attribute opens a row and closes the one before."""
     satellite = shop_model().target("sat_order_details")
-    return load_shop_table(spark, data_dir, target, satellite.name).select(
-        "order_external_id", *VERSION_COLUMNS, "hub_order_id", "hash_diff", *satellite.attribute_names
-    )
+    stored = shop_vault(spark, data_dir, target, [satellite.name]).read(satellite.name)
+    return stored.select("order_external_id", *VERSION_COLUMNS, "hub_order_id", "hash_diff", *satellite.attribute_names)
 
 
 def sat_order_item_versions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Versions order lines on the order-product link. Two lines of an order with one product share a history."""
     satellite = shop_model().target("sat_order_item_details")
-    return load_shop_table(spark, data_dir, target, satellite.name).select(
-        *satellite.parent.key_columns, *VERSION_COLUMNS, *satellite.attribute_names
-    )
+    stored = shop_vault(spark, data_dir, target, [satellite.name]).read(satellite.name)
+    return stored.select(*satellite.parent.key_columns, *VERSION_COLUMNS, *satellite.attribute_names)
 
 
 def sat_product_tracked(

@@ -1,4 +1,7 @@
-"""Tables that make the vault quick to query: current state, point-in-time and bridge tables."""
+"""Tables that make the vault quick to query: current state, point-in-time and bridge tables.
+
+The jobs read the vault at `target`. Given a `data_dir`, they first load the tables they need from its log.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +14,8 @@ from pyspark.sql import functions as F
 from tidevault.functions.times import instant
 from tidevault.model import Satellite, shop_model
 from tidevault.operators.rows import union_all
-from tidevault.sources.tables import read_log
-from tidevault.storage.store import Snapshot, TableStore
-from tidevault.vault.loader import load_tables
+from tidevault.storage.store import Snapshot
+from tidevault.vault.loads import shop_vault
 from tidevault.vault.satellites import current_versions
 
 # For each satellite of a shipment: the name of its version's start, and the attribute shown from it.
@@ -86,26 +88,27 @@ def order_bridge(tables: Snapshot) -> DataFrame:
     return union_all([users.join(routes, order), unshipped])
 
 
-def sat_current_state(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Loads the users satellite and reads every user's current state from it."""
+def sat_current_state(spark: SparkSession, data_dir: str | None, target: str | None = None) -> DataFrame:
+    """Reads every user's current state from the users satellite, with deleted accounts marked."""
     satellite = shop_model().target("sat_user_details")
-    tables = load_tables(TableStore(spark, target), read_log(spark, data_dir), shop_model(), [satellite.name])
-    return current_state(tables, satellite)
+    return current_state(shop_vault(spark, data_dir, target, [satellite.name]).snapshot(), satellite)
 
 
 def vault_point_in_time(
-    spark: SparkSession, data_dir: str, target: str | None = None, first_day: date = date(2025, 5, 5), weeks: int = 13
+    spark: SparkSession,
+    data_dir: str | None,
+    target: str | None = None,
+    first_day: date = date(2025, 5, 5),
+    weeks: int = 13,
 ) -> DataFrame:
     """Writes a point-in-time table that aligns each shipment's three satellites at weekly snapshots."""
-    store = TableStore(spark, target)
-    tables = load_tables(store, read_log(spark, data_dir), shop_model(), list(SHIPMENT_POINT_IN_TIME))
+    store = shop_vault(spark, data_dir, target, list(SHIPMENT_POINT_IN_TIME))
     snapshots = [first_day + timedelta(weeks=week) for week in range(weeks)]
-    aligned = point_in_time(tables, "shipment_external_id", SHIPMENT_POINT_IN_TIME, snapshots)
+    aligned = point_in_time(store.snapshot(), "shipment_external_id", SHIPMENT_POINT_IN_TIME, snapshots)
     return store.publish("pit_shipment", aligned)
 
 
-def vault_order_bridge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def vault_order_bridge(spark: SparkSession, data_dir: str | None, target: str | None = None) -> DataFrame:
     """Writes the bridge table from orders to users, shipments, warehouses and pickup points."""
-    store = TableStore(spark, target)
-    tables = load_tables(store, read_log(spark, data_dir), shop_model(), BRIDGE_TABLES)
-    return store.publish("bridge_order", order_bridge(tables))
+    store = shop_vault(spark, data_dir, target, BRIDGE_TABLES)
+    return store.publish("bridge_order", order_bridge(store.snapshot()))

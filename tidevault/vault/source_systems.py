@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidevault.cdc.messages import MESSAGE_ID, service_name
 from tidevault.functions.hashing import hash_key
 from tidevault.functions.times import now
 from tidevault.model import Source
+from tidevault.operators.rows import literal_rows
 from tidevault.storage.store import Transaction
 
 SOURCE_SYSTEM = "source_system"
@@ -35,14 +36,14 @@ def upsert_sources(transaction: Transaction, sources: Sequence[Source]) -> DataF
     A known code gets the new name and description and a new `updated_at`; its id and `created_at` stay.
     """
     listed = [
-        F.struct(
-            F.lit(source.code).alias("source_code"),
-            F.lit(source.name).alias("source_name"),
-            F.lit(source.description).cast("string").alias("source_description"),
-        )
+        {
+            "source_code": source.code,
+            "source_name": source.name,
+            "source_description": F.lit(source.description).cast("string"),
+        }
         for source in {source.code: source for source in sources}.values()
     ]
-    new = source_rows(transaction.spark.range(1, numPartitions=1).select(F.inline(F.array(*listed))))
+    new = source_rows(literal_rows(transaction.spark, listed))
     old = transaction.read(SOURCE_SYSTEM) if SOURCE_SYSTEM in transaction.tables else new.limit(0)
     matched = old.alias("old").join(new.alias("new"), ["source_system_id", "source_code"], "full")
     merged = matched.selectExpr(
@@ -66,6 +67,13 @@ def with_source_id(rows: DataFrame, code: Column, dimension: DataFrame) -> DataF
     return rows.join(ids, code == F.col("_code"), "left").drop("_code")
 
 
+def register_source_lookup(spark: SparkSession) -> None:
+    """Offers the same lookup to SQL as `source_id(code)`, on the session's view of the dimension."""
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION source_id(code STRING) RETURNS BIGINT
+        RETURN SELECT max(source_system_id) FROM {SOURCE_SYSTEM} WHERE source_code = code""")
+
+
 def with_message_counts(dimension: DataFrame, messages: DataFrame) -> DataFrame:
     """The dimension with the number of messages that each source has sent."""
     per_topic = messages.select(*MESSAGE_ID).distinct().groupBy("topic").count()
