@@ -28,7 +28,8 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
     if "tables" in metafunc.fixturenames:
-        metafunc.parametrize("tables", metafunc.config.getoption("tables").split(","))
+        extra = [name for mark in metafunc.definition.iter_markers("also_on") for name in mark.args]
+        metafunc.parametrize("tables", list(dict.fromkeys([*metafunc.config.getoption("tables").split(","), *extra])))
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,7 @@ attributes all fit their types. Its *parent* is the entity, or the pair of entit
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +16,12 @@ from tidevault.cdc.messages import (
     ARRIVAL_ORDER,
     MESSAGE_ID,
     event_time,
-    image_variants,
+    image_has,
+    image_members,
     in_topics,
     parse_messages,
-    with_image,
 )
+from tidevault.functions.sql_text import quoted, struct_of
 from tidevault.model import Field, Model, Satellite, SourceTable, shop_model
 from tidevault.operators.parallel import for_each
 from tidevault.operators.rows import computed_once, filled, union_all
@@ -46,15 +47,24 @@ def parent_keys(model: Model) -> Column:
     return F.expr(by_topic(keys))
 
 
+def image_type(fields: Iterable[Field]) -> str:
+    """The SQL type of an image with these members, undecoded: text, or a variant where the JSON type matters."""
+    members = {}
+    for field in fields:
+        if members.get(field.name) != "variant":
+            members[field.name] = "variant" if field.type.reads_json else "string"
+    return f"struct<{', '.join(f'`{name}`: {kind}' for name, kind in members.items())}>"
+
+
 def raw_member(field: Field) -> str:
-    """SQL for a field as its decoder wants it, in rows from `with_variants`."""
-    return f"to_json(_variants.`{field.name}`)" if field.type.reads_json else f"image['{field.name}']"
+    """SQL for a member of an `image_type` as its decoder wants it; null if it is missing or null."""
+    member = f"image.`{field.name}`"
+    return f"IF(is_variant_null({member}), NULL, to_json({member}))" if field.type.reads_json else f"string({member})"
 
 
-def with_variants(changes: DataFrame, fields: Iterable[Field]) -> DataFrame:
-    """Prepares parsed changes for `raw_member` of these fields."""
-    names = [field.name for field in fields if field.type.reads_json]
-    return computed_once(changes.drop("_variants"), _variants=image_variants(names)) if names else changes
+def supplying_member(fields: Sequence[Field]) -> str:
+    """SQL for the name of the first of the fields that is non-null in the image, if any is."""
+    return f"CASE {' '.join(f'WHEN {raw_member(field)} IS NOT NULL THEN {field.name!r}' for field in fields)} END"
 
 
 def attribute_columns(table: SourceTable) -> dict[str, Field]:
@@ -82,49 +92,52 @@ def decoded_columns(model: Model) -> list[str]:
     return [*CHANGE_COLUMNS, *_members_by_column(model), *flags]
 
 
-def classify(messages: DataFrame, model: Model) -> DataFrame:
-    """Parses and decodes every message, keeping them all. To `parse_messages` and `with_image` it adds:
+def classify(messages: DataFrame, model: Model, other_fields: Sequence[Field] = ()) -> DataFrame:
+    """Parses and decodes every message, keeping them all. To the columns of `parse_messages` it adds:
 
     - one key column for each of the model's entities, and the `attribute_columns` of its tables;
     - `bad_fields`: the members that don't fit their type, in code point order, or null if all do;
     - `reason`: why the message gives no satellite row, or null if it does;
     - `is_valid`: whether it is a valid change. One without a parent is, and still names hubs and links.
+
+    The `image` holds the model's fields and any `other_fields`, which are not checked.
     """
-    parsed = with_variants(with_image(parse_messages(messages)), (f for table in model.tables for f in table.fields))
-    raw_values, values, misfits = {}, {}, []
+    raw_values, values, misfits = {}, {}, {}
     for column, members in _members_by_column(model).items():
-        field_type = next(iter(members.values()))[0].type
-        raw = f"_raw_{column}"
-        raw_values[raw] = by_topic({table: _first_filled(fields, raw_member) for table, fields in members.items()})
-        values[column] = field_type.decode(raw)
-        was_sent = f"{raw} != 'null'" if field_type.reads_json else f"{raw} IS NOT NULL"
-        misfits.append((f"`{column}` IS NULL AND {was_sent}", _member_name(members)))
-    for satellite in model.satellites:
-        if satellite.only_when_sent:
-            values[sent_column(satellite)] = f"arrays_overlap(map_keys(image), array({_quoted(satellite.attribute_names)}))"
-    decoded = computed_once(computed_once(parsed, **raw_values), **values)
-    any_misfit = " OR ".join(misfit for misfit, _ in misfits)
-    names = ", ".join(f"IF({misfit}, {name}, NULL)" for misfit, name in misfits)
-    checked = computed_once(decoded, bad_fields=f"IF({any_misfit}, sort_array(array_compact(array({names}))), NULL)")
-    no_parent = by_topic(
-        {table: " OR ".join(f"`{key}` IS NULL" for key in table.parent.key_columns) for table in model.tables}
-    )
-    return checked.selectExpr(
-        "*",
-        "image IS NOT NULL AND bad_fields IS NULL AS is_valid",
-        f"""CASE WHEN topic NOT IN ({_quoted(model.topics)}) THEN 'unknown_topic'
+        raw_values[column] = by_topic({table: _first_filled(fields) for table, fields in members.items()})
+        values[column] = next(iter(members.values()))[0].type.decode(f"_raw.`{column}`")
+        misfits[f"_typed.`{column}` IS NULL AND _raw.`{column}` IS NOT NULL"] = _member_name(members)
+    has_key = " OR ".join(f"{raw_member(table.fields[0])} IS NOT NULL" for table in model.tables)
+    flags = {"_has_image": f"image IS NOT NULL AND ({has_key} OR array_size({image_members()}) > 0)"} | {
+        sent_column(satellite): " OR ".join(map(image_has, satellite.attribute_names))
+        for satellite in model.satellites
+        if satellite.only_when_sent
+    }
+    names = ", ".join(f"IF({misfit}, {name}, '')" for misfit, name in misfits.items())
+    columns = {
+        **{column: f"_typed.`{column}`" for column in values},
+        **{flag: f"_raw.{flag}" for flag in flags},
+        "bad_fields": f"IF({' OR '.join(misfits)}, sort_array(array_except(array({names}), array(''))), NULL)",
+    }
+    no_parent = {table: " OR ".join(f"`{key}` IS NULL" for key in table.parent.key_columns) for table in model.tables}
+    parsed = parse_messages(messages, image_type([*(f for table in model.tables for f in table.fields), *other_fields]))
+    steps = {"_raw": struct_of(raw_values | flags), "_typed": struct_of(values)}
+    return computed_once(parsed, columns, steps).selectExpr(
+        "* EXCEPT (_has_image)",
+        "_has_image AND bad_fields IS NULL AS is_valid",
+        f"""CASE WHEN topic NOT IN ({quoted(model.topics)}) THEN 'unknown_topic'
                  WHEN error IS NOT NULL THEN 'broken'
                  WHEN value_bytes IS NULL THEN 'tombstone'
                  WHEN NOT has_payload THEN 'no_payload'
-                 WHEN image IS NULL THEN 'no_image'
+                 WHEN NOT _has_image THEN 'no_image'
                  WHEN bad_fields IS NOT NULL THEN 'invalid_field'
-                 WHEN {no_parent} THEN 'no_parent' END AS reason""",
+                 WHEN {by_topic(no_parent)} THEN 'no_parent' END AS reason""",
     )
 
 
-def valid_changes(messages: DataFrame, model: Model) -> DataFrame:
+def valid_changes(messages: DataFrame, model: Model, other_fields: Sequence[Field] = ()) -> DataFrame:
     """The valid changes with all columns of `classify`. Redeliveries are still among them."""
-    return classify(messages.where(in_topics(model.topics)), model).where("is_valid")
+    return classify(messages.where(in_topics(model.topics)), model, other_fields).where("is_valid")
 
 
 def decode_changes(messages: DataFrame, model: Model) -> DataFrame:
@@ -196,10 +209,6 @@ def cdc_route_to_tables(
     )
 
 
-def _quoted(texts: Iterable[str]) -> str:
-    return ", ".join(f"'{text}'" for text in texts)
-
-
 def _members_by_column(model: Model) -> dict[str, dict[SourceTable, list[Field]]]:
     """For each decoded column and each table that fills it, the image members that can supply the value."""
     members = defaultdict(dict)
@@ -211,12 +220,10 @@ def _members_by_column(model: Model) -> dict[str, dict[SourceTable, list[Field]]
     return members
 
 
-def _first_filled(fields: Sequence[Field], describe: Callable[[Field], str]) -> str:
-    """SQL that describes the first of the fields that is non-null in the image, else the last."""
-    *preferred, last = fields
-    branches = " ".join(f"WHEN image['{field.name}'] IS NOT NULL THEN {describe(field)}" for field in preferred)
-    return f"CASE {branches} ELSE {describe(last)} END" if preferred else describe(last)
+def _first_filled(fields: Sequence[Field]) -> str:
+    return f"coalesce({', '.join(map(raw_member, fields))})" if fields[1:] else raw_member(fields[0])
 
 
 def _member_name(members: Mapping[SourceTable, Sequence[Field]]) -> str:
-    return by_topic({table: _first_filled(fields, lambda field: repr(field.name)) for table, fields in members.items()})
+    names = {table: supplying_member(fields) if fields[1:] else repr(fields[0].name) for table, fields in members.items()}
+    return by_topic(names)

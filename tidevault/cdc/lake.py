@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidevault.cdc.messages import (
     MESSAGE_ID,
     in_topics,
     parse_messages,
-    payload_part,
-    payload_text,
+    payload_json,
     service_name,
     table_name,
     unseen_messages,
@@ -60,8 +59,8 @@ def lake_rows(messages: DataFrame) -> DataFrame:
         F.col("op").alias("event_type"),
         table_name().alias("source_table"),
         F.make_valid_utf8(F.col("key_bytes").cast("string")).alias("key_json"),
-        _member_json("before").alias("before_json"),
-        _member_json("after").alias("after_json"),
+        F.expr(payload_json(".before")).alias("before_json"),
+        F.expr(payload_json(".after")).alias("after_json"),
         F.make_valid_utf8(F.col("value_bytes").cast("string")).alias("record_json"),
         now().alias("load_timestamp"),
         "key_bytes",
@@ -73,12 +72,6 @@ def lake_rows(messages: DataFrame) -> DataFrame:
     )
 
 
-def _member_json(name: str) -> Column:
-    is_object = f"{payload_part(f'.{name}', 'struct<any: string>')} IS NOT NULL"
-    other_value = f"nullif(to_json({payload_part(f'.{name}', 'variant')}), 'null')"
-    return F.expr(f"IF(has_payload, IF({is_object}, {payload_text(f'.{name}')}, {other_value}), NULL)")
-
-
 def append_to_lake(transaction: Transaction, messages: DataFrame, topics: Sequence[str]) -> DataFrame:
     """Appends the messages that the lake doesn't have yet, creating it if needed, and returns their rows."""
     stored = transaction.read_if_exists(LAKE)

@@ -6,24 +6,25 @@ the JSON envelope `{before, after, source: {ts_ms}, op, ts_ms}`, bare or wrapped
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.functions.json_text import parse_sealed, seal_is_intact
+from tidevault.functions.json_text import is_json, member_json, parse_object
+from tidevault.functions.sql_text import let, struct_of
 from tidevault.functions.times import day_of, from_epoch_millis
-from tidevault.operators.rows import computed_once, time_span
+from tidevault.operators.rows import time_span, with_members
 
 MESSAGE_ID = ("topic", "kafka_partition", "kafka_offset")
 ARRIVAL_ORDER = ("kafka_ts", *MESSAGE_ID)
+# An image with all its members, each as a string's content or as any other value's compact JSON text.
+UNTYPED_IMAGE = "map<string, string>"
 
 # Nearly every key is {"some_id":123}, which a pattern confirms much faster than a JSON parser.
 _SERIAL_KEY = r'^\{"\w+": ?[1-9][0-9]{0,17}\}\z'
 _KEY_TEXT = "CAST(key_bytes AS STRING)"
 _VALUE_TEXT = "CAST(value_bytes AS STRING)"
-_HEAD = "op: string, ts_ms: bigint, source: struct<ts_ms: bigint>"
-_SIDES = "before: map<string, string>, after: map<string, string>"
 
 
 def service_name() -> Column:
@@ -45,80 +46,93 @@ def event_time() -> Column:
     return F.coalesce(from_epoch_millis("event_ts_ms"), F.col("kafka_ts"))
 
 
-def payload_text(path: str) -> str:
-    """SQL that reads part of a parsed message's payload from its text, which keeps members in their order."""
-    bare, wrapped = (f"get_json_object({_VALUE_TEXT}, '{root}{path}')" for root in ("$", "$.payload"))
-    return f"IF(is_wrapped, {wrapped}, {bare if path else _VALUE_TEXT})"
+def payload_json(path: str = "") -> str:
+    """SQL for a parsed message's payload, or its member at a path like `.after`, as JSON text."""
+    return f"IF(has_payload, {_in_payload(member_json, path)}, NULL)"
 
 
-def payload_part(path: str, sql_type: str) -> str:
-    """SQL for the part of a parsed message's payload at a relative path like `.after`; null if it won't cast."""
-    bare, wrapped = (f"try_variant_get(document, '{root}{path}', '{sql_type}')" for root in ("$[0]", "$[0].payload"))
-    return f"IF(is_wrapped, {wrapped}, {bare})"
+def image_members() -> str:
+    """SQL for the names of all members of a parsed message's image. It parses again, so guard it by a cheap test."""
+    return f"json_object_keys(IF(is_deleted, {_in_payload(_quick_json, '.before')}, {_in_payload(_quick_json, '.after')}))"
 
 
-def image_variants(names: Iterable[str]) -> str:
-    """SQL for a struct of image members as variants, which keep their JSON type and every digit of a number."""
-    struct = f"struct<{', '.join(f'`{name}`: variant' for name in dict.fromkeys(names))}>"
-    return f"IF(is_deleted, {payload_part('.before', struct)}, {payload_part('.after', struct)})"
+def image_has(name: str) -> str:
+    """SQL for whether a parsed message's image, a struct, was sent with this member, even as null."""
+    sent_as_null = f"""contains({_VALUE_TEXT}, '"{name}"') AND array_contains({image_members()}, '{name}')"""
+    return f"(image.`{name}` IS NOT NULL OR {sent_as_null})"
 
 
-def parse_messages(messages: DataFrame, open_despite_key: bool = False) -> DataFrame:
-    """Opens the envelopes. No content makes it fail, and no row is dropped. It adds:
+def image_as(image_type: str) -> str:
+    """SQL that reads a parsed message's image once more, as another type."""
+    chosen = "IF(is_deleted, {0}.before, {0}.after)".format
+    return let(
+        {"_value": f"from_json({_VALUE_TEXT}, 'struct<{_envelope_members(image_type)}>')"},
+        f"IF(is_wrapped, {chosen('_value.payload')}, {chosen('_value')})",
+    )
+
+
+def parse_messages(messages: DataFrame, image_type: str | None = None, open_despite_key: bool = False) -> DataFrame:
+    """Opens the envelopes, parsing each once. No content makes it fail, and no row is dropped. It adds:
 
     - `error`: why the message is broken, else null.
-    - `has_payload`: whether the unwrapped envelope is an object with members. A broken message has none,
-      unless only its key is at fault and `open_despite_key` is set.
+    - `is_wrapped`, and `has_payload`: whether the unwrapped envelope is an object with members. A broken
+      message has none, unless only its key is at fault and `open_despite_key` is set.
     - `op`, `source_ts_ms`, `envelope_ts_ms`: the payload's members; `is_deleted` tells whether op is `d`.
     - `event_ts_ms`: the source's time unless it is missing or 0, else the envelope's.
-    - `document` and `is_wrapped`, from which `payload_part` reads.
+    - `image`, given its SQL type: `before` for a delete and `after` otherwise; null unless it is an object.
     """
-    is_json = seal_is_intact("document", _VALUE_TEXT)
-    bad_key = f"""length(key_bytes) > 0 AND NOT {_KEY_TEXT} RLIKE r'{_SERIAL_KEY}'
-                  AND NOT {seal_is_intact(parse_sealed(_KEY_TEXT), _KEY_TEXT)}"""
-    parsed = computed_once(messages, document=parse_sealed(_VALUE_TEXT), _bad_key=f"({bad_key}) IS TRUE")
-    headed = computed_once(
-        parsed,
-        _head=f"IF({is_json}, try_variant_get(document, '$[0]', 'struct<{_HEAD}, payload: struct<{_HEAD}>>'), NULL)",
-        is_wrapped="variant_get(document, '$[0].payload') IS NOT NULL",
-    )
-    may_open = "_head IS NOT NULL" + ("" if open_despite_key else " AND NOT _bad_key")
-
-    def member(path: str) -> str:
-        return f"IF({may_open}, IF(is_wrapped, _head.payload.{path}, _head.{path}), NULL)"
-
-    has_members = f"{member('op')} IS NOT NULL OR size({payload_part('', 'map<string, variant>')}) > 0"
-    return headed.selectExpr(
-        "* EXCEPT (_head, _bad_key)",
-        f"""CASE WHEN _bad_key THEN 'the key is not UTF-8 JSON'
-                 WHEN _head IS NOT NULL OR value_bytes IS NULL OR length(value_bytes) = 0 THEN NULL
-                 WHEN NOT is_valid_utf8({_VALUE_TEXT}) THEN 'the value is not UTF-8'
-                 WHEN {is_json} THEN 'the value is not a JSON object'
-                 ELSE 'the value is not JSON' END AS error""",
-        f"({may_open} AND ({has_members})) IS TRUE AS has_payload",
-        f"{member('op')} AS op",
-        f"{member('op')} <=> 'd' AS is_deleted",
-        f"{member('source.ts_ms')} AS source_ts_ms",
-        f"{member('ts_ms')} AS envelope_ts_ms",
-        f"IF({member('source.ts_ms')} != 0, {member('source.ts_ms')}, {member('ts_ms')}) AS event_ts_ms",
-    )
 
+    def payload(envelope: str) -> str:
+        image = f", IF({envelope}.op = 'd', {envelope}.before, {envelope}.after) AS image" if image_type else ""
+        return f"({envelope}.op AS op, {envelope}.ts_ms AS ts_ms, {envelope}.source.ts_ms AS source_ts_ms{image})"
+
+    names_payload = f"""contains({_VALUE_TEXT}, '"payload"') AND array_contains(json_object_keys({_VALUE_TEXT}), 'payload')"""
+    bad_key = f"length(key_bytes) > 0 AND NOT {_KEY_TEXT} RLIKE r'{_SERIAL_KEY}' AND NOT {is_json(_KEY_TEXT)}"
+    stays_shut = "_value IS NULL" if open_despite_key else "_value IS NULL OR _bad_key"
+    given = {
+        "_value": parse_object(_VALUE_TEXT, _envelope_members(image_type)),
+        "_bad_key": f"({bad_key}) IS TRUE",
+        "is_wrapped": f"_value IS NOT NULL AND (_value.payload IS NOT NULL OR {names_payload})",
+        "_payload": f"""CASE WHEN {stays_shut} THEN NULL
+                             WHEN is_wrapped THEN {payload("_value.payload")} ELSE {payload("_value")} END""",
+    }
+    has_members = f"_payload.op IS NOT NULL OR array_size(json_object_keys({_in_payload(_quick_json, '')})) > 0"
+    columns = {
+        "error": f"""CASE WHEN _bad_key THEN 'the key is not UTF-8 JSON'
+                          WHEN _value IS NOT NULL OR value_bytes IS NULL OR length(value_bytes) = 0 THEN NULL
+                          WHEN is_valid_utf8({_VALUE_TEXT}) THEN 'the value is not one JSON object'
+                          ELSE 'the value is not UTF-8' END""",
+        "is_wrapped": "is_wrapped",
+        "has_payload": f"(_payload IS NOT NULL AND ({has_members})) IS TRUE",
+        "op": "_payload.op",
+        "is_deleted": "_payload.op <=> 'd'",
+        "source_ts_ms": "_payload.source_ts_ms",
+        "envelope_ts_ms": "_payload.ts_ms",
+        "event_ts_ms": "IF(_payload.source_ts_ms != 0, _payload.source_ts_ms, _payload.ts_ms)",
+    }
+    if image_type:
+        columns["image"] = "_payload.image"
+    return with_members(messages, let(given, struct_of(columns)))
 
-def with_image(parsed: DataFrame) -> DataFrame:
-    """Adds the `image`: `before` for a delete and `after` otherwise; null unless it is an object with members.
 
-    It maps each member to a string's content or to any other value's compact JSON text.
-    """
-    sides = f"from_json({_VALUE_TEXT}, 'struct<{_SIDES}, payload: struct<{_SIDES}>>')"
-    chosen = """IF(is_wrapped, IF(is_deleted, _sides.payload.before, _sides.payload.after),
-                              IF(is_deleted, _sides.before, _sides.after))"""
-    opened = parsed.selectExpr("*", f"IF(has_payload, {sides}, NULL) AS _sides")
-    return computed_once(opened, image=f"IF(size({chosen}) > 0, {chosen}, NULL)").drop("_sides")
+def parse_changes(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """The topics' parsed messages that have an `UNTYPED_IMAGE` with members, whether or not those fit their types."""
+    return parse_messages(messages.where(in_topics(topics)), UNTYPED_IMAGE).where("size(image) > 0")
 
 
-def parse_changes(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
-    """The topics' parsed messages that have an image, whether or not its fields fit their types."""
-    return with_image(parse_messages(messages.where(in_topics(topics)))).where("image IS NOT NULL")
+def _envelope_members(image_type: str | None) -> str:
+    sides = f", before: {image_type}, after: {image_type}" if image_type else ""
+    bare = f"op: string, ts_ms: bigint, source: struct<ts_ms: bigint>{sides}"
+    return f"{bare}, payload: struct<{bare}>"
+
+
+def _in_payload(read: Callable[[str, str], str], path: str) -> str:
+    bare = read(_VALUE_TEXT, f"${path}") if path else _VALUE_TEXT
+    return f"IF(is_wrapped, {read(_VALUE_TEXT, f'$.payload{path}')}, {bare})"
+
+
+def _quick_json(text: str, path: str) -> str:
+    return f"get_json_object({text}, '{path}')"
 
 
 def unseen_messages(

@@ -7,10 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidevault.cdc.changes import by_topic, raw_member, valid_changes, with_variants
-from tidevault.cdc.messages import MESSAGE_ID, parse_changes, table_name
+from tidevault.cdc.changes import by_topic, image_type, raw_member, supplying_member, valid_changes
+from tidevault.cdc.messages import MESSAGE_ID, in_topics, parse_changes, parse_messages, table_name
 from tidevault.functions.field_types import Date, Decimal, Timestamp, TimestampDay
-from tidevault.model import Field, KeyField, Model, SourceTable, shop_model
+from tidevault.model import Field, Model, SourceTable, shop_model
 from tidevault.operators.rows import computed_once
 from tidevault.sources.tables import read_log
 from tidevault.storage.scratch import materialize
@@ -75,28 +75,24 @@ def _describe_attributes(
         ]
         return f"array({', '.join(entries)})"
 
-    changes = parse_changes(messages, [table.topic for table in described])
-    changes = with_variants(changes, (field for fields in described.values() for field in fields))
-    values = (
-        computed_once(changes, listed=by_topic({table: listing(table) for table in described}))
-        .selectExpr(*MESSAGE_ID, "image", "inline(listed)")
-        .where("image[field] IS NOT NULL")
+    changes = parse_messages(
+        messages.where(in_topics([table.topic for table in described])),
+        image_type(field for fields in described.values() for field in fields),
     )
+    listed = by_topic({table: listing(table) for table in described})
+    values = changes.selectExpr(*MESSAGE_ID, f"inline(filter({listed}, entry -> entry.raw IS NOT NULL))")
     branches = " ".join(f"WHEN {number} THEN {sql}" for number, sql in enumerate(rules))
-    return computed_once(values, result=f"CASE rule {branches} END").select(*MESSAGE_ID, "field", "result.*")
+    return computed_once(values, {"result": f"CASE rule {branches} END"}).select(*MESSAGE_ID, "field", "result.*")
 
 
 def key_resolution(messages: DataFrame, model: Model) -> DataFrame:
     """For each valid change and each key that producers send under several names, the name that supplied it."""
 
-    def supplier(key: KeyField) -> str:
-        return f"CASE {' '.join(f'WHEN image[{name!r}] IS NOT NULL THEN {name!r}' for name in key.names)} END"
-
     def resolutions(table: SourceTable) -> list[str]:
         return [
             f"""named_struct('entity', '{key.hub.entity}',
                              'own_key', CAST(`{table.key_columns[0]}` AS STRING),
-                             'resolved_field', {supplier(key)},
+                             'resolved_field', {supplying_member(key.fields)},
                              'resolved_key', CAST(`{key.hub.key.name}` AS STRING))"""
             for key in table.keys
             if len(key.names) > 1

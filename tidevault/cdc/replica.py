@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidevault.cdc.changes import raw_member, valid_changes, with_variants
+from tidevault.cdc.changes import raw_member, valid_changes
 from tidevault.cdc.messages import ARRIVAL_ORDER
 from tidevault.functions.field_types import parse_type
+from tidevault.functions.sql_text import struct_of
 from tidevault.functions.times import instant
 from tidevault.model import Field, Model, SourceTable, shop_model
 from tidevault.operators.rows import computed_once, last_per_key
@@ -29,9 +30,8 @@ def merge_changes(rows: DataFrame, messages: DataFrame, table: SourceTable, id_c
     def from_image(field: Field) -> str:
         return f"`{resolved_keys[field.name]}`" if field.name in resolved_keys else field.type.decode(raw_member(field))
 
-    members = ", ".join(f"'{field.name}', {from_image(field)}" for field in fields)
-    valid = with_variants(valid_changes(messages, Model((table,))), fields)
-    images = computed_once(valid, new=f"named_struct({members})")
+    row = struct_of({field.name: from_image(field) for field in fields})
+    images = computed_once(valid_changes(messages, Model((table,)), other_fields=fields), {"new": row})
     changes = images.select(*ARRIVAL_ORDER, "is_deleted", "new", F.col("new")[id_column].alias("id"))
     latest = last_per_key(changes.where("id IS NOT NULL"), ["id"], ARRIVAL_ORDER)
     return (

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.cdc.messages import MESSAGE_ID, in_topics, parse_messages, payload_text, unseen_messages
+from tidevault.cdc.messages import MESSAGE_ID, in_topics, parse_messages, payload_json, unseen_messages
 from tidevault.functions.times import epoch_millis, now
 from tidevault.storage.store import Snapshot, Transaction
 
@@ -33,7 +33,7 @@ def stage_messages(transaction: Transaction, messages: DataFrame, topics: Sequen
         F.when(arrival_ms > 0, arrival_ms).alias("kafka_ts_ms"),
         "key_bytes",
         "value_bytes",
-        F.expr(f"IF(has_payload, {payload_text('')}, NULL) AS payload_json"),
+        F.expr(payload_json()).alias("payload_json"),
         "op",
         F.col("event_ts_ms").alias("source_ts_ms"),
         F.col("error").isNotNull().alias("has_error"),

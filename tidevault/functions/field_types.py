@@ -11,6 +11,7 @@ import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
+from tidevault.functions.sql_text import let
 from tidevault.functions.times import EPOCH_SQL, FIRST_MICROS, LAST_MICROS
 
 # An epoch count carries no unit, so its magnitude decides: these are the largest counts of each unit.
@@ -43,11 +44,6 @@ def _matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'^({pattern})\z'"
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """Evaluates `value` once for a `body` that uses it several times under `name`."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 class FieldType(ABC):
     """A declared type, stored as `sql_type`. Its `label` is an identifier that no other type has.
 
@@ -159,19 +155,22 @@ class Decimal(FieldType):
         low = f"CAST(conv(substr({magnitude}, 17), 16, 10) AS DECIMAL(20, 0)) + IF({is_negative}, 1, 0)"
         text = f"""concat(IF({is_negative}, '-', ''), _high * {tens} + _rest DIV 10, _rest % 10,
                           'E', IF(_rest = 0, 0, -{scale}))"""
-        return _let("_hex", f"hex({packed_bytes})", _let("_high", high, _let("_rest", f"_high * {units} + {low}", text)))
+        return let({"_hex": f"hex({packed_bytes})", "_high": high, "_rest": f"_high * {units} + {low}"}, text)
 
 
 class _Instant(FieldType):
     """A point in time that comes as an epoch count, as a string of its digits, or as ISO text."""
 
     def decode(self, raw: str) -> str:
-        counted = self._from_count(f"CAST({raw} AS BIGINT)")
-        return f"IF({_matches(raw, _EPOCH_COUNT)}, {counted}, {self._from_text(raw)})"
+        return self._by_form(raw, self._from_count("_count"), self._from_text(raw))
 
     def encoding(self, raw: str) -> str:
         """SQL for the rule that reads the value, if it fits: days, seconds, millis, micros or iso."""
-        return f"IF({_matches(raw, _EPOCH_COUNT)}, {self._unit(f'CAST({raw} AS BIGINT)')}, 'iso')"
+        return self._by_form(raw, self._unit("_count"), "'iso'")
+
+    @staticmethod
+    def _by_form(raw: str, if_count: str, if_text: str) -> str:
+        return f"IF({_matches(raw, _EPOCH_COUNT)}, {let({'_count': f'CAST({raw} AS BIGINT)'}, if_count)}, {if_text})"
 
     @abstractmethod
     def _unit(self, count: str) -> str:

@@ -5,24 +5,46 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidevault.functions.sql_text import let
+
 # JSON text cut into escapes, single characters outside printable ASCII, and runs of everything else.
 _PIECES = r"(?s)\\u\p{XDigit}{4}|\\.|[^ -~]|[ -\[\]-~]+"
 # Text from the end of the last match up to the next comma or colon that is outside a string.
 _UP_TO_SEPARATOR = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^",:])*+[,:]'
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
 
-def parse_sealed(text: str) -> str:
-    """SQL that parses `[text, seal]` into a variant, in which the text's value has the path `$[0]`.
+def is_json(text: str) -> str:
+    """SQL for whether a text is valid UTF-8 and exactly one strict JSON value.
 
-    Spark's parsers stop after the first JSON value and ignore what follows it. The seal is a hash of the
-    text, so it is the array's second element only if the text was exactly one value.
+    Spark's parsers stop after the first value and ignore what follows it. So the text is parsed as
+    `[text, seal]`: the seal, a hash of the text, is the second element only if the text was one value.
     """
-    return f"try_parse_json(concat('[', try_validate_utf8({text}), ',', xxhash64({text}), ']'))"
+    sealed = f"try_parse_json(concat('[', try_validate_utf8({text}), ',', xxhash64({text}), ']'))"
+    return f"(try_variant_get({sealed}, '$[1]', 'bigint') <=> xxhash64({text}))"
 
 
-def seal_is_intact(sealed: str, text: str) -> str:
-    """SQL that tells from `parse_sealed(text)` whether the text is valid UTF-8 and one strict JSON value."""
-    return f"(try_variant_get({sealed}, '$[1]', 'bigint') <=> xxhash64({text}))"
+def parse_object(text: str, members: str) -> str:
+    """SQL that reads some `members` of a JSON object into a struct; null unless the text `is_json` and an object.
+
+    A member of another type than declared reads as null. The parser reports that like bad syntax, so only
+    such texts are parsed a second time.
+    """
+    schema = f"struct<items: array<struct<{members}, _seal: bigint>>, fault: string>"
+    sealed = f"""concat('{{"items":[', try_validate_utf8({text}), ',{{"_seal":', string(xxhash64({text})), '}}]}}')"""
+    is_sound = f"get(_json.items, 1)._seal = xxhash64({text}) AND (_json.fault IS NULL OR {is_json(text)})"
+    return let({"_json": f"from_json({sealed}, '{schema}', {_STRICT})"}, f"IF({is_sound}, _json.items[0], NULL)")
+
+
+def member_json(text: str, path: str) -> str:
+    """SQL for the JSON of the member at a path like `$.a.b`, with every digit; null if it is missing or null.
+
+    `get_json_object` is quick, but unquotes strings and rounds long fractions. Its result is used if the text
+    spells the member just so. Otherwise the member goes through a variant, which is exact.
+    """
+    is_verbatim = f"""contains({text}, concat('"{path.rpartition(".")[2]}":', _quick))"""
+    exact = f"coalesce(to_json(variant_get(try_parse_json({text}), '{path}')), _quick)"
+    return let({"_quick": f"get_json_object({text}, '{path}')"}, f"IF(_quick IS NULL OR {is_verbatim}, _quick, {exact})")
 
 
 def ascii_only(json: Column) -> Column:

@@ -6,13 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The jobs give right results without these; they are about speed, and about tolerance of repeated JSON members.
+# The jobs give right results without these; they are about speed.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # One vault batch runs a few hundred different stages, and the next batch runs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -7,19 +7,19 @@ see half a write, a failed job leaves the earlier state readable, and a table ca
     <root>/<table>/segment=0000000007-1f3a9c2e/part-*.parquet
     <root>/_commits/0000000007.json
 
-A store has one writer at a time: of two transactions that start from the same commit, the second fails.
+A table has one writer at a time: of two overlapping transactions that change it, the second fails. Jobs that
+write different tables, such as the vault stream and a mart refresh, run side by side.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidevault.operators.rows import last_per_key, without_keys
@@ -31,7 +31,7 @@ REMOVED = "is_removed"
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer committed to the store after this transaction began."""
+    """Another writer changed a table or mark of this transaction after it began."""
 
 
 @dataclass(frozen=True)
@@ -153,18 +153,14 @@ class Snapshot:
 class Transaction(Snapshot):
     """Writes that become visible to others at once. Its own reads see them straight away.
 
-    Different tables may be written from different threads.
+    Different tables may be written from different threads. `base` shows the tables as they were at the start.
     """
 
     def __init__(self, store: TableStore, number: int):
         super().__init__(store, number)
-        self._unchanged = self._as_json()
+        self.base = Snapshot(store, number)
         self._writes: dict[str, int] = {}
 
-    def base(self) -> Snapshot:
-        """The tables as they were when the transaction began."""
-        return Snapshot(self.store, self.number)
-
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Adds rows, creating the table if needed, and returns just those rows as stored."""
         return self._add_segment(name, rows, self._entry(name, rows, partition_by))
@@ -191,13 +187,14 @@ class Transaction(Snapshot):
         return self._add_segment(name, rows, replace(self._entry(name, rows), key=list(key)))
 
     def commit(self) -> None:
-        text = self._as_json()
-        if text == self._unchanged:
-            return
-        try:
-            self.store.files.publish_text(self.store.commit_path(self.number + 1), text)
-        except FileExistsError as taken:
-            raise ConcurrentWriteError(f"{self.store.root} changed during the transaction") from taken
+        """Publishes the changed tables and marks on top of whatever others have committed meanwhile."""
+        while (self.tables, self.marks) != (self.base.tables, self.base.marks):
+            newest = self.store.snapshot()
+            tables = _rebase(self.tables, self.base.tables, newest.tables)
+            marks = _rebase(self.marks, self.base.marks, newest.marks)
+            text = json.dumps({"tables": tables, "marks": marks}, default=asdict)
+            with suppress(FileExistsError):
+                return self.store.files.publish_text(self.store.commit_path(newest.number + 1), text)
 
     def _entry(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> TableEntry:
         """The table's entry, or a new one shaped like the rows."""
@@ -220,5 +217,9 @@ class Transaction(Snapshot):
             return written.limit(0)
         return written
 
-    def _as_json(self) -> str:
-        return json.dumps({"tables": {name: asdict(e) for name, e in sorted(self.tables.items())}, "marks": self.marks})
+
+def _rebase(own: dict, base: dict, newest: dict) -> dict:
+    changed = {name: value for name, value in own.items() if value != base.get(name)}
+    if contested := sorted(name for name in changed if newest.get(name) != base.get(name)):
+        raise ConcurrentWriteError(f"another job changed {', '.join(contested)} during the transaction")
+    return newest | changed

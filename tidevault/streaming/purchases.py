@@ -47,7 +47,7 @@ def update_totals(transaction: Transaction, batch: DataFrame) -> None:
 
     A state gives way only to a change that arrived later, so redeliveries and lagging partitions do no harm.
     """
-    model, before = shop_model().only(*_ATTRIBUTES), transaction.base()
+    model, before = shop_model().only(*_ATTRIBUTES), transaction.base
     changes = decode_changes(batch, model)
 
     def update_state(name: str) -> DataFrame:

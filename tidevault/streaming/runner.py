@@ -77,4 +77,4 @@ def run_stream(
         if mark not in transaction.marks:
             # A source without data starts no batch, but readers should still find the tables.
             apply(transaction, store.spark.createDataFrame([], rows.schema).limit(0))
-            transaction.marks[mark] = None
+            transaction.marks[mark] = []

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidevault.cdc.messages import ARRIVAL_ORDER, event_time, parse_messages, unseen_messages, with_image
+from tidevault.cdc.messages import ARRIVAL_ORDER, UNTYPED_IMAGE, event_time, parse_messages, unseen_messages
 from tidevault.functions.times import HOUR, epoch_millis, round_down
 from tidevault.model import Model, shop_model
 from tidevault.storage.store import TableStore, Transaction
@@ -19,10 +19,10 @@ _COUNTED = "topic_throughput_messages"
 
 def count_messages(transaction: Transaction, batch: DataFrame) -> None:
     """Adds the messages that weren't counted before to their hours, however long ago those were."""
-    facts = with_image(parse_messages(batch)).select(
+    facts = parse_messages(batch, UNTYPED_IMAGE).select(
         *ARRIVAL_ORDER,
         event_time().alias("time"),
-        F.col("image").isNotNull().alias("is_change"),
+        F.expr("(size(image) > 0) IS TRUE AS is_change"),
         F.col("error").isNotNull().alias("is_broken"),
     )
     fresh = transaction.append(_COUNTED, unseen_messages(facts, transaction.read_if_exists(_COUNTED), arrivals=batch))

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidevault.functions.times import instant
 from tidevault.model import Hub, Link, Model, Satellite, SourceTable, shop_model

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidevault.cdc.changes import valid_changes
-from tidevault.cdc.messages import MESSAGE_ID, image_variants
+from tidevault.cdc.messages import MESSAGE_ID, image_as
 from tidevault.functions.hashing import hash_key, joined_text, list_hash, register_hash_functions, typed_hash
 from tidevault.functions.json_text import ascii_only, with_spaces
 from tidevault.model import Satellite, shop_model
@@ -37,14 +37,13 @@ def with_raw_hash(changes: DataFrame, satellite: Satellite) -> DataFrame:
     def element(name: str) -> str:
         # Only a variant keeps the quotes of a string, and only the text keeps the order of nested members.
         quoted = f"to_json(_json.`{name}`)"
-        return f"IF(startswith({quoted}, '\"'), {quoted}, coalesce(image['{name}'], 'null'))"
+        return f"IF(startswith({quoted}, '\"'), {quoted}, coalesce(string(image.`{name}`), 'null'))"
 
     elements = ", ".join(map(element, satellite.attribute_names))
-    listed = computed_once(
-        computed_once(changes, _json=image_variants(satellite.attribute_names)),
-        _array=f"concat('[', concat_ws(',', {elements}, CAST(is_deleted AS STRING)), ']')",
-    )
-    return listed.withColumn("hash_diff", hash_key(with_spaces(ascii_only(F.col("_array"))))).drop("_json", "_array")
+    variants = image_as(f"struct<{', '.join(f'`{name}`: variant' for name in satellite.attribute_names)}>")
+    array = f"concat('[', concat_ws(',', {elements}, CAST(is_deleted AS STRING)), ']')"
+    listed = computed_once(changes, {"_array": array}, given={"_json": variants})
+    return listed.withColumn("hash_diff", hash_key(with_spaces(ascii_only(F.col("_array"))))).drop("_array")
 
 
 def hash_diff_array(spark: SparkSession, data_dir: str) -> DataFrame:
