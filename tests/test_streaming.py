@@ -32,7 +32,8 @@ STREAMED_TABLES = {
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_stream_resumes_after_a_stop_between_commit_and_checkpoint(name, spark, odd, tmp_path):
     *_, arrived = deliveries(odd, STREAMED_TABLES[name], tmp_path / "input", parts=3)
-    run = partial(JOBS[name], spark, arrived.folder, tmp_path / "store", settings=StreamSettings(max_files=1))
+    settings = StreamSettings(max_files=1, merge_after=3)
+    run = partial(JOBS[name], spark, arrived.folder, tmp_path / "store", settings=settings)
     with crash_at_commit(after=True):
         run()
     check_job(JOBS[name], run().toArrow(), odd)

@@ -30,6 +30,8 @@ from tidevault.storage.scratch import materialize
 from tidevault.storage.store import TableStore
 
 CHANGE_COLUMNS = (*ARRIVAL_ORDER, "op", "event_ts_ms", "is_deleted")
+# Tells the copies of a redelivered message apart, so that very many of them can be spread over tasks.
+DELIVERY = "_delivery"
 
 
 def by_topic(choices: Mapping[SourceTable, str]) -> str:
@@ -86,10 +88,13 @@ def sent_column(satellite: Satellite) -> str:
     return f"{satellite.name}_sent"
 
 
-def decoded_columns(model: Model) -> list[str]:
-    """The columns of `classify` that the vault is loaded from."""
-    flags = [sent_column(satellite) for satellite in model.satellites if satellite.only_when_sent]
-    return [*CHANGE_COLUMNS, *_members_by_column(model), *flags]
+def decoded_columns(model: Model, satellites: Iterable[Satellite] | None = None) -> list[str]:
+    """The columns of `classify` that hubs, links and some satellites, by default all, are loaded from."""
+    columns = [*CHANGE_COLUMNS, *(hub.key.name for hub in model.hubs)]
+    for satellite in model.satellites if satellites is None else satellites:
+        (table,) = model.feeds(satellite)
+        columns += [*attribute_columns(table), *_sent_columns(table)]
+    return list(dict.fromkeys(columns))
 
 
 def classify(messages: DataFrame, model: Model, other_fields: Sequence[Field] = ()) -> DataFrame:
@@ -140,22 +145,24 @@ def valid_changes(messages: DataFrame, model: Model, other_fields: Sequence[Fiel
     return classify(messages.where(in_topics(model.topics)), model, other_fields).where("is_valid")
 
 
-def decode_changes(messages: DataFrame, model: Model) -> DataFrame:
-    """Each valid change once, materialized by topic so that any number of jobs can read it cheaply.
+def decode_changes(messages: DataFrame, model: Model, satellites: Iterable[Satellite] | None = None) -> DataFrame:
+    """The `decoded_columns` of the valid changes, materialized for any number of readers. Redeliveries stay."""
+    return materialize_by_topic(valid_changes(messages, model).select(*decoded_columns(model, satellites)))
 
-    Redeliveries are removed after decoding, when the rows are a fraction of the size of their messages.
-    """
-    changes = valid_changes(messages, model).select(*decoded_columns(model)).distinct()
-    return materialize(changes, partition_by=["topic"])
+
+def materialize_by_topic(changes: DataFrame) -> DataFrame:
+    """Materializes changes so that one topic's reader skips the others, and numbers each `DELIVERY`."""
+    return materialize(changes.sortWithinPartitions("topic").withColumn(DELIVERY, F.monotonically_increasing_id()))
 
 
-def table_rows(changes: DataFrame, table: SourceTable) -> DataFrame:
+def table_rows(changes: DataFrame, table: SourceTable, *other_columns: str) -> DataFrame:
     """One table's share of decoded changes, with its keys and attributes as plain columns."""
     return changes.where(f"topic = '{table.topic}'").selectExpr(
         *CHANGE_COLUMNS,
         *(f"`{key}`" for key in table.key_columns),
         *(f"{column} AS `{field.name}`" for column, field in attribute_columns(table).items()),
-        *(sent_column(satellite) for satellite in table.satellites if satellite.only_when_sent),
+        *_sent_columns(table),
+        *other_columns,
     )
 
 
@@ -173,11 +180,10 @@ def change_history(messages: DataFrame, table: SourceTable, *columns: str) -> Da
 def route_to_tables(messages: DataFrame, model: Model, store: TableStore) -> dict[str, DataFrame]:
     """Splits the mixed log into one typed change table per topic, and returns them by topic."""
     changes = decode_changes(messages, model)
+    tables = {f"{table.source.code}_{table.name}_changes": table for table in model.tables}
     with store.transaction() as transaction:
         written = for_each(
-            store.spark,
-            model.tables,
-            lambda table: transaction.replace(f"{table.source.code}_{table.name}_changes", table_rows(changes, table)),
+            store.spark, tables, lambda name: transaction.replace(name, table_rows(changes, tables[name]).distinct())
         )
     return dict(zip(model.topics, written, strict=True))
 
@@ -209,6 +215,10 @@ def cdc_route_to_tables(
     )
 
 
+def _sent_columns(table: SourceTable) -> list[str]:
+    return [sent_column(satellite) for satellite in table.satellites if satellite.only_when_sent]
+
+
 def _members_by_column(model: Model) -> dict[str, dict[SourceTable, list[Field]]]:
     """For each decoded column and each table that fills it, the image members that can supply the value."""
     members = defaultdict(dict)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
 from threading import Lock
 from uuid import uuid4
 
@@ -12,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidevault.storage.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Nobody learns of a folder before its write has returned, so the marker file would only cost time.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _own_folders: dict[str, str] = {}
 _own_folders_lock = Lock()
@@ -36,12 +37,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folders[shared]}/{label}-{uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Computes the rows once into a scratch table and returns a reader of it.
 
     This cuts the lineage like a checkpoint. Later readers also get column pruning and true size statistics.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

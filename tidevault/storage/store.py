@@ -17,6 +17,7 @@ import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
+from itertools import takewhile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,11 @@ from pyspark.sql.types import StructType
 
 from tidevault.operators.rows import last_per_key, without_keys
 from tidevault.storage.files import Files
-from tidevault.storage.scratch import scratch_path
+from tidevault.storage.scratch import NO_SUCCESS_MARKER, scratch_path
 
 SEGMENT = "segment"
 REMOVED = "is_removed"
+_SMALL_SEGMENT_BYTES = 128 << 20
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -186,6 +188,24 @@ class Transaction(Snapshot):
         """
         return self._add_segment(name, rows, replace(self._entry(name, rows), key=list(key)))
 
+    def changed_tables(self) -> list[str]:
+        return [name for name, entry in self.tables.items() if entry != self.base.tables.get(name)]
+
+    def merge_small_segments(self, name: str, at_least: int) -> None:
+        """Rewrites a table's newest segments as one, if `at_least` so many in a row are small."""
+        entry = self.tables[name]
+
+        def is_small(segment: str) -> bool:
+            size = self.store.files.size(self.store.segment_path(name, segment))
+            return size < _SMALL_SEGMENT_BYTES and not entry.segments[segment]
+
+        if len(entry.segments) < at_least or len(small := [*takewhile(is_small, reversed(entry.segments))]) < at_least:
+            return
+        rows = last_per_key(self.scan(name, small), entry.key, [SEGMENT]) if entry.key else self.scan(name, small)
+        others = {segment: rule for segment, rule in entry.segments.items() if segment not in small}
+        merged = rows.drop(SEGMENT).hint("rebalance", *entry.partition_by)
+        self._add_segment(name, merged, replace(entry, segments=others))
+
     def commit(self) -> None:
         """Publishes the changed tables and marks on top of whatever others have committed meanwhile."""
         while (self.tables, self.marks) != (self.base.tables, self.base.marks):
@@ -208,7 +228,7 @@ class Transaction(Snapshot):
         self._writes[name] = self._writes.get(name, 0) + 1
         segment = f"{self.number + 1:010d}-{self._writes[name]:04d}-{uuid4().hex[:8]}"
         path = self.store.segment_path(name, segment)
-        rows.write.partitionBy(*entry.partition_by).parquet(path)
+        rows.write.options(**NO_SUCCESS_MARKER).partitionBy(*entry.partition_by).parquet(path)
         self.tables[name] = replace(entry, segments={**entry.segments, segment: replaces})
         written = self.scan(name, [segment]).selectExpr(*self._columns(name))
         if entry.segments and not replaces and written.isEmpty():

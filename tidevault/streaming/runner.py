@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidevault.operators.parallel import for_each
 from tidevault.sources.streams import MAX_FILES_PER_BATCH, MAX_OFFSETS_PER_BATCH, stream_log
 from tidevault.storage.store import TableStore, Transaction
 
@@ -20,13 +22,15 @@ class StreamSettings:
 
     With an `interval` such as "10 seconds" it starts a batch that often until it is stopped; without one it
     works off what is there and returns. `max_files` and `max_offsets` limit a batch from files and from a
-    broker. The `checkpoint` lies in the job's store unless it is named.
+    broker. The `checkpoint` lies in the job's store unless it is named. Once `merge_after` small batches have
+    added to a table, their files are merged.
     """
 
     checkpoint: str | None = None
     interval: str | None = None
     max_files: int = MAX_FILES_PER_BATCH
     max_offsets: int = MAX_OFFSETS_PER_BATCH
+    merge_after: int = 16
 
     def log(self, spark: SparkSession, source: str, topics: Sequence[str]) -> DataFrame:
         """The change log as a stream within these limits."""
@@ -60,6 +64,8 @@ def run_stream(
             else:
                 apply(transaction, batch)
                 transaction.marks[mark] = position
+                merge = partial(transaction.merge_small_segments, at_least=settings.merge_after)
+                for_each(store.spark, transaction.changed_tables(), merge)
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     query = (

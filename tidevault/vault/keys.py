@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,19 @@ from tidevault.operators.rows import filled, without_keys
 from tidevault.storage.store import Transaction
 
 
+@cache
+def source_id() -> Column:
+    """The id of the source system that a row's topic belongs to."""
+    return hash_key(service_name()).alias("source_system_id")
+
+
+@cache
+def load_time() -> Column:
+    """When a row is written."""
+    return now().alias("loaded_at")
+
+
+@cache
 def parent_id(parent: Hub | Link) -> Column:
     """The hash key of a hub's or link's row, from its business key columns."""
     if isinstance(parent, Hub):
@@ -36,9 +51,9 @@ def key_rows(changes: DataFrame, target: Hub | Link) -> DataFrame:
             parent_id(target),
             *hub_ids,
             *target.key_columns,
-            hash_key(service_name()).alias("source_system_id"),
+            source_id(),
             F.col("kafka_ts").alias("first_seen"),
-            now().alias("loaded_at"),
+            load_time(),
         )
     )
 

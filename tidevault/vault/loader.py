@@ -12,7 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.cdc.changes import classify, decode_changes, decoded_columns, table_rows
+from tidevault.cdc.changes import DELIVERY, classify, decode_changes, decoded_columns, materialize_by_topic, table_rows
 from tidevault.cdc.messages import in_topics
 from tidevault.cdc.quarantine import quarantine
 from tidevault.cdc.staging import LAST_RUN, staged_messages
@@ -20,7 +20,6 @@ from tidevault.functions.times import instant
 from tidevault.model import Hub, Link, Model, Satellite
 from tidevault.operators.parallel import for_each, run_all
 from tidevault.operators.rows import union_all
-from tidevault.storage.scratch import materialize
 from tidevault.storage.store import Snapshot, TableStore, Transaction
 from tidevault.vault.keys import load_keys
 from tidevault.vault.satellites import load_satellite
@@ -39,7 +38,7 @@ def load_changes(transaction: Transaction, changes: DataFrame, model: Model, tar
     def load(target: Target) -> None:
         feeds = model.feeds(target)
         if isinstance(target, Satellite):
-            load_satellite(transaction, table_rows(changes, feeds[0]), target)
+            load_satellite(transaction, table_rows(changes, feeds[0], DELIVERY), target)
         else:
             load_keys(transaction, changes.where(in_topics([table.topic for table in feeds])), target)
 
@@ -51,8 +50,9 @@ def load_tables(store: TableStore, messages: DataFrame, model: Model, names: Seq
     """Loads the named vault tables straight from messages, decoding only the topics that feed them."""
     targets = [model.target(name) for name in names]
     feeds = Model(tuple(dict.fromkeys(table for target in targets for table in model.feeds(target))))
+    satellites = [target for target in targets if isinstance(target, Satellite)]
     with store.transaction() as transaction:
-        load_changes(transaction, decode_changes(messages, feeds), feeds, targets)
+        load_changes(transaction, decode_changes(messages, feeds, satellites), feeds, targets)
     return store.snapshot()
 
 
@@ -81,7 +81,7 @@ def load_staged(transaction: Transaction, model: Model) -> None:
         "bad_fields",
         *(f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in ("key_bytes", "value_bytes")),
     )
-    classified = materialize(classified, partition_by=["topic"])
+    classified = materialize_by_topic(classified)
     due = [
         target
         for target in model.targets

@@ -10,16 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.cdc.changes import sent_column
-from tidevault.cdc.messages import service_name
-from tidevault.functions.hashing import content_hash, hash_key
-from tidevault.functions.times import now
+from tidevault.cdc.changes import DELIVERY, sent_column
+from tidevault.functions.hashing import content_hash
 from tidevault.model import Satellite
 from tidevault.operators.rows import filled, first_per_key, time_span, union_all, with_keys, without_keys
 from tidevault.operators.timeline import Timeline, following, position, running_sum, total
 from tidevault.storage.scratch import materialize
 from tidevault.storage.store import Snapshot, Transaction
-from tidevault.vault.keys import parent_id
+from tidevault.vault.keys import load_time, parent_id, source_id
 
 # A satellite has one topic, so these columns of its rows give the arrival order.
 _ARRIVAL = ("effective_from", "kafka_partition", "kafka_offset")
@@ -29,7 +27,7 @@ _NEVER = "CAST(NULL AS TIMESTAMP_NTZ)"
 def load_satellite(transaction: Transaction, changes: DataFrame, satellite: Satellite) -> DataFrame:
     """Applies a table's changes to its satellite, and returns the rows that were added or closed.
 
-    The changes must be free of redeliveries and cheap to read. Applying them a second time writes nothing.
+    The changes must be cheap to read. A redelivery opens no version, and applying them again writes nothing.
     """
     stored = transaction.read_if_exists(satellite.name)
     if satellite.insert_only:
@@ -50,7 +48,7 @@ def current_versions(tables: Snapshot, name: str) -> DataFrame:
 
 def versions(changes: DataFrame, satellite: Satellite) -> DataFrame:
     """The whole satellite from a complete history of changes."""
-    timeline = Timeline.of(_candidates(changes, satellite), satellite.parent.key_columns, _ARRIVAL)
+    timeline = _in_arrival_order(_candidates(changes, satellite), satellite)
     opened = timeline.changes_in("hash_diff").scan(version=position(), _next=following("effective_from"))
     return _as_satellite(opened.rows, satellite)
 
@@ -61,9 +59,9 @@ def first_versions(changes: DataFrame, satellite: Satellite) -> DataFrame:
 
 
 def versions_with_absorbed(changes: DataFrame, satellite: Satellite) -> DataFrame:
-    """`versions`, with the number of `absorbed_changes` that came while each was in force and opened none."""
+    """`versions` of distinct changes, with the `absorbed_changes` that came while each was in force."""
     opened = (
-        Timeline.of(_candidates(changes, satellite), satellite.parent.key_columns, _ARRIVAL)
+        _in_arrival_order(_candidates(changes, satellite), satellite)
         .scan(_change=position(), _changes=total(F.lit(1)))
         .changes_in("hash_diff")
         .scan(version=position(), _next=following("effective_from", "_change"))
@@ -85,13 +83,13 @@ def revised_versions(changes: DataFrame, satellite: Satellite, stored: DataFrame
     if (span := time_span(candidates, "effective_from")) is None:
         return stored.limit(0)
     in_force = with_keys(stored.where(F.col("is_current") | (F.col("effective_to") >= span[0])), candidates, parent)
-    known = in_force.select(*candidates.columns, F.struct("version", "effective_to").alias("_stored"))
+    known = in_force.select(*candidates.drop(DELIVERY).columns, F.struct("version", "effective_to").alias("_stored"))
     merged = materialize(union_all([candidates, known]).withColumn("_is_new", F.col("_stored").isNull()))
     # Counting goes on from the first stored version. Further changes never lower the number of versions,
     # so the upsert leaves no stale row behind.
     step = F.expr("IF(before IS NULL, coalesce(_stored.version, 1), 1)")
     opened = (
-        Timeline.of(merged, parent, (*_ARRIVAL, "_is_new"))
+        _in_arrival_order(merged, satellite)
         .changes_in("hash_diff")
         .scan(version=running_sum(step), _next=following("effective_from"))
     )
@@ -137,17 +135,22 @@ def _candidates(changes: DataFrame, satellite: Satellite) -> DataFrame:
         "kafka_partition",
         "kafka_offset",
         "is_deleted",
-        content_hash([*satellite.compared_names, "is_deleted"]).alias("hash_diff"),
         *satellite.attribute_names,
+        *({DELIVERY} & set(changes.columns)),
+        # It comes last because Catalyst doubles the constraints that it tracks for each renamed input after it.
+        content_hash([*satellite.compared_names, "is_deleted"]).alias("hash_diff"),
     )
 
 
+def _in_arrival_order(candidates: DataFrame, satellite: Satellite) -> Timeline:
+    """Each parent's candidates in order. Of the copies of one message, a stored one comes first."""
+    tie_breakers = [name for name in ("_is_new", DELIVERY) if name in candidates.columns]
+    return Timeline.of(candidates, satellite.parent.key_columns, [*_ARRIVAL, *tie_breakers])
+
+
 def _as_satellite(rows: DataFrame, satellite: Satellite, *extra: str, end: str = "_next.effective_from") -> DataFrame:
     """Numbered candidates in the columns of the table, which names the message behind each row."""
-    identified = rows.select(
-        "*", parent_id(satellite.parent), hash_key(service_name()).alias("source_system_id"), now().alias("loaded_at")
-    )
-    return identified.selectExpr(
+    return rows.select("*", parent_id(satellite.parent), source_id(), load_time()).selectExpr(
         satellite.parent.id_column,
         *(f"`{name}`" for name in satellite.parent.key_columns),
         "source_system_id",
