@@ -69,7 +69,9 @@ def _is_delayed(shipment):
     sent, promised, came = map(_day, shipment.pick("dispatched_date estimated_delivery_date actual_delivery_date"))
     if not promised:
         return False
-    return came > promised if came else promised < sent and shipment.values["status"] in ("failed_delivery", "cancelled")
+    if came:
+        return came > promised
+    return promised < sent and shipment.values["status"] in ("failed_delivery", "cancelled")
 
 
 def delivery_mart(data):
@@ -172,7 +174,8 @@ def fastest_routes(data):
         for journey in grouped(scans, lambda scan: scan["shipment_external_id"]).values()
         for a, b in pairwise(journey)
     ]
-    costs = {leg: sum(trip[2] for trip in found) // len(found) for leg, found in grouped(trips, lambda t: t[:2]).items()}
+    by_leg = grouped(trips, lambda trip: trip[:2])
+    costs = {leg: sum(seconds for *_, seconds in found) // len(found) for leg, found in by_leg.items()}
     legs_from = grouped(costs, lambda leg: leg[0])
     for origin in (row["warehouse_code"] for row in data.rows("warehouses", "warehouse_code")):
         queue, settled = [(0, 0, origin)], {}

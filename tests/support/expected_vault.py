@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections import Counter
 from datetime import datetime, timedelta
 from itertools import groupby, pairwise, product
 from typing import NamedTuple
@@ -126,6 +127,17 @@ def current_users(data):
             yield *v.change.parent, *v.change.values.values(), v.change.is_delete, v.start, v.number
 
 
+def order_backlog(data):
+    counted = Counter()
+    latest = {}
+    for day, changes in grouped(data.valid("orders"), lambda m: m.kafka_ts.date()).items():
+        latest |= {m.parent: m for m in changes if m.parent}
+        before, counted = counted, Counter(m.values["status"] for m in latest.values() if not m.is_delete)
+        for status in {*before, *counted}:
+            if counted[status] != before[status]:
+                yield day, status, counted[status] - before[status], counted[status]
+
+
 def raw_hashes(data):
     for m in data.valid("users"):
         if m.parent:
@@ -227,6 +239,7 @@ EXPECTED = {
     "sat_movement_history": Expected(movement_history),
     "sat_event_time_restate": Expected(restated_orders),
     "sat_current_state": Expected(current_users),
+    "order_backlog_daily": Expected(order_backlog),
     "sat_loader_hash_diff": Expected(raw_hashes),
     "vault_delete_tracking": Expected(deletions),
     "hub_stub_report": Expected(stubs),

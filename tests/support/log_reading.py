@@ -181,7 +181,8 @@ def decode(value: object, kind: str) -> object:
         amount = read_decimal(value, places)[1]
         return amount if amount is not None and amount.copy_abs() < 10 ** (digits - places) else None
     if kind == "int":
-        return int(value) if type(value) in (int, Decimal) and value == int(value) and -(2**31) <= value < 2**31 else None
+        is_whole = type(value) in (int, Decimal) and value == int(value)
+        return int(value) if is_whole and -(2**31) <= value < 2**31 else None
     if kind == "bool":
         return value if isinstance(value, bool) else None
     text = value if isinstance(value, str) else json.dumps(value, separators=",:", ensure_ascii=False, default=float)

@@ -38,10 +38,11 @@ BY_NAME = {
     "email": [" A@example.test", "a@example.test ", "É@example.test", "é@example.test", " ", *"0123456789bcdefghijk"],
     "phone": ["+1 (0)", "10", "n/a", "٣", *map(str, range(40))],
 }
+NEW_MEMBERS = ["sales_channel", "sales_channel", "Status", "payload"]
 ODD_VALUES = {
-    "ts": [0, -1, 10**11, 10**11 + 1, 10**14, 10**14 + 1, -(10**11), 10**18, 2**70, -(2**63), "0012", "-5", "+5", "", True]
+    "ts": [0, -1, 10**11, 10**11 + 1, 10**14, 10**14 + 1, -(10**11), 10**18, 2**70, -(2**63), "0012", "-5", "+5"]
     + ["2025-06-16T24:00:00", "2025-02-30T00:00:00", "2025-06-16 10:00:00", "2025-06-16T10:00:00Z", "2025-06-16"]
-    + ["0000-01-01T00:00:00", "1500-03-01T00:00:00.5", "2025-06-16T23:59:60", "12\n", 1.5, [1], 200_000],
+    + ["0000-01-01T00:00:00", "1500-03-01T00:00:00.5", "2025-06-16T23:59:60", "12\n", 1.5, [1], 200_000, "", True],
     "date": [200_000, 200_001, -200_000, 1750000000123, "-1", "2024-02-29", "2025-02-29", "2025-6-1", "0001-01-01"]
     + ["2025-06-16T00:00:00", 10**19, False, {}],
     "money": [Raw(text) for text in "12.345 -12.345 1e2 1.5E-1 99999999.994 99999999.995 -0.004 1e30 1e40".split()]
@@ -77,7 +78,8 @@ class OddRows:
     def moment(self) -> datetime:
         """Mostly times on a coarse grid around a few days, so that ties and exact borders occur."""
         day = datetime(2025, 6, 16) + timedelta(days=self.random.choice([0, 0, 0, -1, 1, 2, 3, 13, 15, -46, -90, -200]))
-        return day + timedelta(hours=self.random.choice([0, 0, 3, 6, 23]), microseconds=self.skewed([0, 0, 1, -1, 1500]))
+        hours, micros = self.random.choice([0, 0, 3, 6, 23]), self.skewed([0, 0, 1, -1, 1500])
+        return day + timedelta(hours=hours, microseconds=micros)
 
     def text(self, name: str) -> str:
         if name.endswith("external_id"):
@@ -128,7 +130,7 @@ class OddRows:
             for name in self.random.sample(sorted(table.types), self.random.choice([0, 1, 1, 2])):
                 edited[name] = self.member(name, table.types[name])
             if self.chance(0.3):
-                edited[self.skewed(["sales_channel", "sales_channel", "Status", "payload"])] = self.skewed([None, *TEXTS])
+                edited[self.skewed(NEW_MEMBERS)] = self.skewed([None, *TEXTS])
             images.append({name: value for name, value in edited.items() if value is not None or self.chance(0.8)})
         one_per_type = {kind: name for name, kind in self.random.sample(sorted(table.types.items()), len(table.types))}
         for kind, name in one_per_type.items():
@@ -147,8 +149,9 @@ class OddRows:
         op = self.random.choice(["c", "u", "u", "r", "d", None, "D"])
         millis = [(self.moment() - EPOCH) // timedelta(milliseconds=1) for _ in range(4)]
         source_ms, own_ms = (self.random.choice([*millis, 0, None, -1500]) for _ in range(2))
-        sides = {"before": image, "after": None} if op == "d" else {"before": self.skewed([None, image]), "after": image}
-        payload = {**sides, "op": op, "ts_ms": own_ms, "source": self.skewed([{"ts_ms": source_ms}] * 3 + [None])}
+        before, after = (image, None) if op == "d" else (self.skewed([None, image]), image)
+        source = self.skewed([{"ts_ms": source_ms}] * 3 + [None])
+        payload = {"before": before, "after": after, "op": op, "ts_ms": own_ms, "source": source}
         text = self.spell({"schema": None, "payload": payload} if self.chance(0.2) else payload).encode()
         damaged = [text[:-1], text + b"}", text + text, text.replace(b"op", b"o\xe2\x82"), b"\xef\xbb\xbf" + text]
         return self.random.choice(damaged) if self.chance(0.03) else text + self.skewed([b"", b" \n"])
@@ -161,7 +164,8 @@ class OddRows:
             for offset, value in zip(self.random.sample(range(len(texts)), len(texts)), texts, strict=True):
                 key = self.random.choice(ODD_KEYS) if self.chance(0.05) else b'{"id":%d}' % self.skewed(range(20))
                 position = {"kafka_partition": offset % 2, "kafka_offset": offset // 2 + (2**33 if offset > 99 else 0)}
-                rows.append({"topic": topic, **position, "kafka_ts": self.moment(), "key_bytes": key, "value_bytes": value})
+                content = {"kafka_ts": self.moment(), "key_bytes": key, "value_bytes": value}
+                rows.append({"topic": topic, **position, **content})
         rows += self.random.choices(rows, k=len(rows) // 10)
         return self.random.sample(rows, len(rows))
 

@@ -10,13 +10,17 @@ import pytest
 from tests.support.compare import as_tuples, assert_same_rows
 from tests.support.expected_vault import hash_key
 from tidevault.model import load_model, parse_model
+from tidevault.plans.maintenance import replay_quarantine
 from tidevault.sources.tables import LOG_TABLE, SCHEMAS
 from tidevault.storage.store import TableStore
 from tidevault.vault.loads import vault_load_any_config
 
 BILLING = {
     "system_columns": ["touched_at"],
-    "entities": {"client": {"key": "client_no", "type": "bigint"}, "invoice": {"key": "invoice_no", "type": "varchar(4)"}},
+    "entities": {
+        "client": {"key": "client_no", "type": "bigint"},
+        "invoice": {"key": "invoice_no", "type": "varchar(4)"},
+    },
     "links": {"link_invoice_client": ["invoice", "client"]},
     "sources": {
         "billing": {
@@ -92,6 +96,22 @@ def test_faulty_models_are_refused_with_the_reason(setting, value, complaint):
         parse_model(document)
 
 
+def load_billing(spark, folder, images, model):
+    """Loads a vault from one message per hour with the images, and gives a reader of its tables."""
+    messages = [
+        (f"billing.public.{table}", 0, n, datetime(2025, 1, 1, n), None, json.dumps({"after": image}).encode())
+        for n, (table, image) in enumerate(images)
+    ]
+    spark.createDataFrame(messages, SCHEMAS[LOG_TABLE]).write.parquet(f"{folder}/{LOG_TABLE}.parquet")
+    vault_load_any_config(spark, folder, folder / "vault", model)
+    return lambda table, *columns: TableStore(spark, folder / "vault").read(table).select(*columns).collect()
+
+
+def with_client_attributes(attributes):
+    clients = {"satellites": {"sat_client": {"attributes": attributes}}}
+    return parse_model(BILLING, {"sources": {"billing": {"tables": {"clients": clients}}}}).only("clients")
+
+
 def test_a_vault_is_loaded_for_any_model(spark, tmp_path):
     images = [
         ("invoices", {"invoice_no": "I1", "client_no": None, "payer_no": 7, "amount": 1.25, "grade": 1}),
@@ -100,16 +120,7 @@ def test_a_vault_is_loaded_for_any_model(spark, tmp_path):
         ("invoices", {"invoice_no": "too long", "payer_no": "9", "grade": "gold"}),
         ("clients", {"client_no": 7, "grade": "gold"}),
     ]
-    messages = [
-        (f"billing.public.{table}", 0, n, datetime(2025, 1, 1, n), None, json.dumps({"after": image}).encode())
-        for n, (table, image) in enumerate(images)
-    ]
-    spark.createDataFrame(messages, SCHEMAS[LOG_TABLE]).write.parquet(f"{tmp_path}/{LOG_TABLE}.parquet")
-    vault_load_any_config(spark, tmp_path, tmp_path / "vault", parse_model(BILLING))
-
-    def stored(table, *columns):
-        return TableStore(spark, tmp_path / "vault").read(table).select(*columns).collect()
-
+    stored = load_billing(spark, tmp_path, images, parse_model(BILLING))
     assert_same_rows(stored("hub_client", "hub_client_id", "client_no"), [(hash_key("7"), 7), (hash_key("8"), 8)])
     assert_same_rows(stored("link_invoice_client", "invoice_no", "client_no"), [("I1", 7), ("I1", 8)])
     assert_same_rows(stored("sat_invoice", "amount", "is_current"), [(Decimal("1.3"), False), (2, True)])
@@ -117,6 +128,22 @@ def test_a_vault_is_loaded_for_any_model(spark, tmp_path):
     assert stored("quarantine", "kafka_offset", "bad_fields") == [(3, ["grade", "invoice_no", "payer_no"])]
 
 
+def test_a_satellite_can_have_very_many_attributes(spark, tmp_path):
+    names = [f"answer_{number}" for number in range(120)]
+    images = [("clients", {"client_no": 1, name: 5}) for name in (names[0], names[-1], names[-1])]
+    stored = load_billing(spark, tmp_path, images, with_client_attributes(dict.fromkeys(names, "int")))
+    assert_same_rows(stored("sat_client", "version", names[0], names[-1]), [(1, 5, None), (2, None, 5)])
+
+
+def test_quarantined_changes_fall_into_their_place_once_the_model_accepts_them(spark, tmp_path):
+    images = [("clients", {"client_no": 1, "grade": grade}) for grade in ("a", "gold", "a", "b", "platinum")]
+    stored = load_billing(spark, tmp_path, images, with_client_attributes({"grade": "varchar(1)"}))
+    assert_same_rows(stored("sat_client", "version", "grade"), [(1, "a"), (2, "b")])
+    left = replay_quarantine(spark, tmp_path / "vault", with_client_attributes({"grade": "varchar(4)"}))
+    assert [row.kafka_offset for row in left.collect()] == [4]
+    assert_same_rows(stored("sat_client", "version", "grade"), enumerate(["a", "gold", "a", "b"], 1))
+
+
 @pytest.mark.parametrize("job", [vault_load_any_config])
 def test_the_bundled_marketing_model_loads_a_topic_of_its_own(job, data, result):
     sent = [m.payload.get("after") for m in data.all_messages if m.topic.endswith(".promo_codes")]

@@ -82,10 +82,10 @@ def test_forecast_beats_repeating_the_last_week(job, tables, data, result):
 def test_segments_are_tight(job, tables, data, result):
     end = date(2025, 7, 1)
     orders = [o for o in data.rows("shop_orders", "user_external_id", "order_date") if o["order_date"].date() < end]
-    expected = [
-        (user, (end - max(o["order_date"] for o in own).date()).days, len(own), sum(o["total_amount"] or 0 for o in own))
-        for user, own in grouped(orders, lambda order: order["user_external_id"]).items()
-    ]
+    expected = []
+    for user, own in grouped(orders, lambda order: order["user_external_id"]).items():
+        last_day = max(order["order_date"] for order in own).date()
+        expected.append((user, (end - last_day).days, len(own), sum(order["total_amount"] or 0 for order in own)))
     assert_same_rows(as_tuples(result.drop(["segment"])), expected)
     points = pd.DataFrame((days, math.log(n), math.log1p(max(paid, 0))) for _, days, n, paid, _ in as_tuples(result))
     segments = np.array(result["segment"])
@@ -113,7 +113,8 @@ def test_recommendations_are_the_best_scores_and_beat_best_sellers(job, tables,
     for user, skus in owned.items():
         taste = Counter(map(category.get, skus))
         weights = {name: taste[name] / size + PRIOR_PURCHASES / purchases for name, size in category_buyers.items()}
-        scores = {s: n * weights[category[s]] / (len(skus) + PRIOR_PURCHASES) for s, n in buyers.items() if s not in skus}
+        evidence = len(skus) + PRIOR_PURCHASES
+        scores = {sku: n * weights[category[sku]] / evidence for sku, n in buyers.items() if sku not in skus}
         rows, best = lists.get(user, []), sorted(scores.values(), reverse=True)[:10]
         assert [row[1] for row in rows] == list(range(1, len(best) + 1))
         assert [row[3] for row in rows] == pytest.approx(best) == [scores[row[2]] for row in rows]

@@ -56,10 +56,11 @@ def test_timeline_spreads_a_hot_key_over_tasks(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     rows = session.range(600_000).selectExpr("IF(id % 2 = 0, -1, id % 1000) AS key", "id")
-    numbered = Timeline.of(rows, ["key"], ["id"]).scan(number=position()).rows.withColumn("task", F.spark_partition_id())
-    tasks = numbered.groupBy("task").agg(F.count("*").alias("size"), F.max("number").alias("last")).collect()
-    assert max(task.last for task in tasks) == 300_000
-    assert max(task.size for task in tasks) < 100_000
+    numbered = Timeline.of(rows, ["key"], ["id"]).scan(number=position()).rows
+    tasks = numbered.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.max("number"))
+    _, sizes, last_numbers = zip(*tasks.collect(), strict=True)
+    assert max(last_numbers) == 300_000
+    assert max(sizes) < 100_000
 
 
 def test_dense_ids_follow_code_point_order_across_tasks(spark):
@@ -95,7 +96,8 @@ def test_repeated_pairs_equal_counting_all_pairs(spark, block_items):
     random = Random(2)
     baskets = [sorted(random.sample(range(40), size)) for size in (40, 25, 25, *[1, 2, 3, 5] * 10)]
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    rows = spark.createDataFrame([(n, item) for n, items in enumerate(baskets) for item in items], "basket int, item int")
+    memberships = [(number, item) for number, items in enumerate(baskets) for item in items]
+    rows = spark.createDataFrame(memberships, "basket int, item int")
     assert_same_rows(repeated_pairs(rows, block_items).collect(), ((*pair, n) for pair, n in counts.items() if n > 1))
 
 

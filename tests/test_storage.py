@@ -5,9 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from tidevault.operators.parallel import run_all
 from tidevault.plans.maintenance import compact_tables
+from tidevault.storage.files import Files
 from tidevault.storage.lease import AlreadyRunningError, single_run
-from tidevault.storage.scratch import shared_folder
+from tidevault.storage.scratch import materialize, scratch_scope, shared_folder
 from tidevault.storage.store import ConcurrentWriteError, TableStore
 
 
@@ -96,6 +98,15 @@ def test_the_lease_of_a_killed_run_expires(store, tmp_path):
         assert abandoned.exists()
 
 
+def test_a_scratch_scope_removes_only_what_was_written_within_it(spark):
+    files, lasting = Files(spark, shared_folder(spark)), materialize(spark.range(3))
+    with scratch_scope(spark):
+        (passing,) = run_all(spark, lambda: materialize(spark.range(3)).inputFiles()[0])
+        assert files.exists(passing)
+    assert not files.exists(passing)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/c/"})) == "hdfs:/c"

@@ -66,7 +66,7 @@ def test_lake_logs_each_batch_and_writes_nothing_for_an_empty_one(spark, odd, tm
     assert caplog.messages[0] == f"appended {store.read(LAKE).count()} rows to the lake"
     assert len(caplog.messages) == 6
     files = set(tmp_path.rglob("*"))
-    assert {path.parent.name.split("=")[0] for path in tmp_path.glob("lake/*/kafka_date=*/*/*.parquet")} == {"source_db"}
+    assert set(tmp_path.rglob("*.parquet")) == set(tmp_path.glob("lake/*/kafka_date=*/source_db=*/*.parquet"))
     with store.transaction() as transaction:
         land_in_lake(transaction, log.limit(0), topics)
     assert set(tmp_path.rglob("*")) == files

@@ -81,7 +81,8 @@ def test_a_new_satellite_is_backfilled_without_touching_other_tables(store, odd)
     before = store.snapshot().tables
     add_vault_tables(store.spark, store.root, bundled_model("shop", "sales_channel").only("orders"))
     assert store.snapshot().tables == before | {"sat_order_channel": store.snapshot().tables["sat_order_channel"]}
-    sent = {m.parent[0]: m.image["sales_channel"] for m in odd.valid("orders") if m.parent and "sales_channel" in m.image}
+    changes = [change for change in odd.valid("orders") if change.parent and "sales_channel" in change.image]
+    sent = {change.parent[0]: change.image["sales_channel"] for change in changes}
     current = store.read("sat_order_channel").where("is_current").select("order_external_id", "sales_channel")
     assert_same_rows(current.collect(), sent.items())
 

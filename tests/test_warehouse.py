@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.arrivals import crash_at_commit
 from tests.support.compare import assert_same_rows
@@ -82,8 +83,7 @@ def test_a_failed_refresh_keeps_the_purchase_mart_and_a_retry_gives_the_same_row
 def test_reloading_days_doubles_nothing_and_empties_days_without_shipments(warehouse, odd):
     spark, root, quiet_day = warehouse.spark, warehouse.root, date(2020, 1, 1)
     with warehouse.transaction() as transaction:
-        stray = transaction.read(DELIVERY_MART).selectExpr(f"DATE '{quiet_day}' AS shipment_date", "* EXCEPT (shipment_date)")
-        transaction.append(DELIVERY_MART, stray)
+        transaction.append(DELIVERY_MART, transaction.read(DELIVERY_MART).withColumn("shipment_date", F.lit(quiet_day)))
     assert delivery_mart_backfill(spark, None, root, last_day=quiet_day).isEmpty()
     reloaded = load_business_date(spark, None, root, interval_start=datetime(2025, 6, 17, 3))
     check_job(delivery_mart_daily, reloaded.toArrow(), odd)
@@ -98,9 +98,10 @@ def test_reconciliation_takes_a_missing_lake_and_no_growth_as_zeros(warehouse, o
 
 def test_sql_sees_the_stored_tables_and_the_hash_functions(warehouse):
     sql = """SELECT (SELECT every(hub_product_id = hash_key(product_sku)) FROM hub_product),
-                    list_hash(array(NULL, '', 'a', NULL, 'b')), source_id('user_service'), source_id('nobody')"""
+                    list_hash(array(NULL, '', 'a', NULL, 'b')), source_id('user_service'), source_id('nobody'),
+                    sat_order_item_details_hash(2, -0.5, 1, 'a', '', 'c')"""
     row = query_store(warehouse.spark.newSession(), warehouse.root, sql).first()
-    assert row == (True, hash_key("a||b"), hash_key("user_service"), None)
+    assert row == (True, hash_key("a||b"), hash_key("user_service"), None, hash_key("2|-0.50|1.00|a||c"))
 
 
 def test_compacting_some_days_of_the_lake_keeps_all_rows(spark, odd, tmp_path):
@@ -135,7 +136,7 @@ def test_the_command_line_offers_every_job():
 
 
 def test_the_command_line_passes_typed_options_to_a_job(spark, odd, tmp_path):
-    options = f"--source {odd.folder} --model shop --checkpoint {tmp_path}/progress --max-files 5 --output {tmp_path}/out"
-    main(["cdc_offset_progress", *options.split()])
+    options = f"--source {odd.folder} --model shop --checkpoint {tmp_path}/progress --max-files 5"
+    main(["cdc_offset_progress", *options.split(), "--output", f"{tmp_path}/out"])
     check_job(JOBS["cdc_offset_progress"], pq.read_table(tmp_path / "out"), odd)
     assert (tmp_path / "progress" / "commits").is_dir()

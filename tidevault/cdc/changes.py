@@ -235,5 +235,6 @@ def _first_filled(fields: Sequence[Field]) -> str:
 
 
 def _member_name(members: Mapping[SourceTable, Sequence[Field]]) -> str:
-    names = {table: supplying_member(fields) if fields[1:] else repr(fields[0].name) for table, fields in members.items()}
-    return by_topic(names)
+    return by_topic(
+        {table: supplying_member(fields) if fields[1:] else repr(fields[0].name) for table, fields in members.items()}
+    )

@@ -158,7 +158,7 @@ def daily_activity(lake: DataFrame) -> DataFrame:
     )
 
 
-def lake_daily_activity(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def lake_daily_activity(spark: SparkSession, data_dir: str | None, target: str | None = None) -> DataFrame:
     """Counts each source table's daily operations in the lake at `target`, or without one in the log itself."""
     if target:
         return daily_activity(TableStore(spark, target).read(LAKE))

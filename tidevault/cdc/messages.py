@@ -53,13 +53,13 @@ def payload_json(path: str = "") -> str:
 
 def image_members() -> str:
     """SQL for the names of all members of a parsed message's image. It parses again, so guard it by a cheap test."""
-    return f"json_object_keys(IF(is_deleted, {_in_payload(_quick_json, '.before')}, {_in_payload(_quick_json, '.after')}))"
+    before, after = (_in_payload(_quick_json, side) for side in (".before", ".after"))
+    return f"json_object_keys(IF(is_deleted, {before}, {after}))"
 
 
 def image_has(name: str) -> str:
     """SQL for whether a parsed message's image, a struct, was sent with this member, even as null."""
-    sent_as_null = f"""contains({_VALUE_TEXT}, '"{name}"') AND array_contains({image_members()}, '{name}')"""
-    return f"(image.`{name}` IS NOT NULL OR {sent_as_null})"
+    return f"(image.`{name}` IS NOT NULL OR {_is_among(name, image_members())})"
 
 
 def image_as(image_type: str) -> str:
@@ -86,7 +86,7 @@ def parse_messages(messages: DataFrame, image_type: str | None = None, open_desp
         image = f", IF({envelope}.op = 'd', {envelope}.before, {envelope}.after) AS image" if image_type else ""
         return f"({envelope}.op AS op, {envelope}.ts_ms AS ts_ms, {envelope}.source.ts_ms AS source_ts_ms{image})"
 
-    names_payload = f"""contains({_VALUE_TEXT}, '"payload"') AND array_contains(json_object_keys({_VALUE_TEXT}), 'payload')"""
+    names_payload = _is_among("payload", f"json_object_keys({_VALUE_TEXT})")
     bad_key = f"length(key_bytes) > 0 AND NOT {_KEY_TEXT} RLIKE r'{_SERIAL_KEY}' AND NOT {is_json(_KEY_TEXT)}"
     stays_shut = "_value IS NULL" if open_despite_key else "_value IS NULL OR _bad_key"
     given = {
@@ -126,6 +126,11 @@ def _envelope_members(image_type: str | None) -> str:
     return f"{bare}, payload: struct<{bare}>"
 
 
+def _is_among(name: str, members: str) -> str:
+    """Listing members means parsing, so it is done only for a value whose text has the name at all."""
+    return f"(contains({_VALUE_TEXT}, '{name}') AND array_contains({members}, '{name}'))"
+
+
 def _in_payload(read: Callable[[str, str], str], path: str) -> str:
     bare = read(_VALUE_TEXT, f"${path}") if path else _VALUE_TEXT
     return f"IF(is_wrapped, {read(_VALUE_TEXT, f'$.payload{path}')}, {bare})"

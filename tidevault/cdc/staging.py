@@ -27,7 +27,8 @@ def stage_messages(transaction: Transaction, messages: DataFrame, topics: Sequen
     run = transaction.marks[LAST_RUN] = transaction.marks.get(LAST_RUN, 0) + 1
     fresh = unseen_messages(messages.where(in_topics(topics)), transaction.read_if_exists(STAGING))
     arrival_ms = epoch_millis("kafka_ts")
-    rows = parse_messages(fresh).select(
+    # Sorted files compress better, and let the readers of one topic or time skip the rest.
+    rows = parse_messages(fresh.sortWithinPartitions("topic", "kafka_ts")).select(
         *MESSAGE_ID,
         "kafka_ts",
         F.when(arrival_ms > 0, arrival_ms).alias("kafka_ts_ms"),

@@ -72,6 +72,8 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
             command.add_argument(flag, nargs="+", required=is_required, help=explanation)
         elif is_dataclass(kind):
             _add_options(command, kind)
+        elif kind is bool:
+            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         elif get_origin(kind) is Sequence:
             command.add_argument(flag, nargs="+", **common)
         else:

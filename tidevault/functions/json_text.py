@@ -42,9 +42,10 @@ def member_json(text: str, path: str) -> str:
     `get_json_object` is quick, but unquotes strings and rounds long fractions. Its result is used if the text
     spells the member just so. Otherwise the member goes through a variant, which is exact.
     """
-    is_verbatim = f"""contains({text}, concat('"{path.rpartition(".")[2]}":', _quick))"""
+    is_verbatim = f"""contains({text}, concat('{path.rpartition(".")[2]}":', _quick))"""
     exact = f"coalesce(to_json(variant_get(try_parse_json({text}), '{path}')), _quick)"
-    return let({"_quick": f"get_json_object({text}, '{path}')"}, f"IF(_quick IS NULL OR {is_verbatim}, _quick, {exact})")
+    quick = f"get_json_object({text}, '{path}')"
+    return let({"_quick": quick}, f"IF(_quick IS NULL OR {is_verbatim}, _quick, {exact})")
 
 
 def ascii_only(json: Column) -> Column:

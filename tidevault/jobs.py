@@ -21,6 +21,7 @@ JOBS_BY_SUBJECT = {
         maintenance.load_staging,
         maintenance.load_source_systems,
         maintenance.add_vault_tables,
+        maintenance.replay_quarantine,
         maintenance.compact_lake_days,
         maintenance.compact_tables,
         maintenance.query_store,
@@ -56,6 +57,7 @@ JOBS_BY_SUBJECT = {
         lifecycle.vault_delete_tracking,
         lifecycle.hub_stub_report,
         query_tables.sat_current_state,
+        query_tables.order_backlog_daily,
         query_tables.vault_point_in_time,
         query_tables.vault_order_bridge,
         fingerprints.hash_diff_array,

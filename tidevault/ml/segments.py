@@ -77,6 +77,8 @@ def _fill_empty_segments(points: DataFrame, centres: list[Centre], segments: int
         centres = [*(centres[row.segment] for row in used), worst.point]
 
 
-def customer_segments(spark: SparkSession, data_dir: str, day: date = _EXTRACT_DAY, segments: int = SEGMENTS) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, day: date = _EXTRACT_DAY, segments: int = SEGMENTS
+) -> DataFrame:
     """Clusters the customers into segments by their orders before `day`."""
     return with_segments(customer_values(read_table(spark, data_dir, "shop_orders"), day), segments)

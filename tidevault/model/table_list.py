@@ -32,7 +32,15 @@ REFERENCE_NAMES = {
     "pickup_point": ["pickup_point_code", "destination_pickup_point_code", "location_code"],
 }
 # The audit and validity fields that are left out unless a document names its own `system_columns`.
-SYSTEM_COLUMNS = ["effective_from", "effective_to", "is_current", "created_at", "updated_at", "created_by", "updated_by"]
+SYSTEM_COLUMNS = [
+    "effective_from",
+    "effective_to",
+    "is_current",
+    "created_at",
+    "updated_at",
+    "created_by",
+    "updated_by",
+]
 
 
 def is_table_list(document: Mapping) -> bool:
@@ -83,9 +91,10 @@ def _table(table: Mapping, references: Mapping[str, list[str]]) -> dict:
         named = {_entity(parent): [table.get("business_key") or table["business_key_ref"]]}
     links = _links(table)
     attributes = {attribute["name"]: attribute["type"] for attribute in table.get("attributes", ())}
+    satellite = {"parent": parent, "attributes": attributes}
     return {
         "keys": [*dict.fromkeys([*named, *(entity for ends in links.values() for entity in ends)])],
         "key_names": {**references, **named},
         "links": list(links),
-        "satellites": {table["satellite"]: {"parent": parent, "attributes": attributes}} if "satellite" in table else {},
+        "satellites": {table["satellite"]: satellite} if "satellite" in table else {},
     }

@@ -26,8 +26,9 @@ def repeated_pairs(memberships: DataFrame, block_items: int = BLOCK_ITEMS) -> Da
 
     # A large basket is split into blocks, so that many tasks share its pairs.
     blocks = f"(size DIV {block_items} + 1)"
-    firsts = kept.selectExpr("basket", f"explode(sequence(0, {blocks} - 1)) AS block", "item AS item_a", "left_out AS a")
-    seconds = kept.selectExpr("basket", f"pmod(xxhash64(item), {blocks}) AS block", "item AS item_b", "left_out AS b")
+    every_block, own_block = f"explode(sequence(0, {blocks} - 1))", f"pmod(xxhash64(item), {blocks})"
+    firsts = kept.selectExpr("basket", f"{every_block} AS block", "item AS item_a", "left_out AS a")
+    seconds = kept.selectExpr("basket", f"{own_block} AS block", "item AS item_b", "left_out AS b")
     candidates = (
         firsts.join(seconds, ["basket", "block"])
         .where("item_a < item_b")

@@ -1,4 +1,4 @@
-"""Graph algorithms as rounds of joins. Every round is written to scratch space, so none is ever recomputed."""
+"""Graph algorithms as repeated joins. Every pass is written to scratch space, so none is ever recomputed."""
 
 from __future__ import annotations
 
@@ -14,9 +14,9 @@ from tidevault.storage.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges between bigint nodes `a` and `b`: each connected `node` and its component's `leader`.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): in each round every node merges into the
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass every node merges into the
     neighbour, or itself, with the least hash. The graph shrinks by a constant factor whatever its shape, so
-    a chain of n nodes takes about log n rounds, and no step gathers the neighbours of a node.
+    a chain of n nodes takes about log n passes, and no step gathers the neighbours of a node.
     """
     merges = []
     edges = _simple_edges(edges)
@@ -48,7 +48,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """The least `cost` from each `origin` to each other `node` it reaches, and the fewest `legs` at that cost.
 
     Edges are directed, from `start` to `end`, and their `cost` isn't negative. All origins are solved at
-    once; a round extends only the paths that the round before improved.
+    once; a pass extends only the paths that the one before improved.
     """
     edges = materialize(edges.selectExpr("start AS node", "end AS next_node", "cost AS leg_cost"))
     best = origins.selectExpr("origin", "origin AS node", "0L AS cost", "0 AS legs")

@@ -53,7 +53,7 @@ def without_keys(rows: DataFrame, others: DataFrame | None, key: Sequence[str])
 
 def with_keys(rows: DataFrame | None, others: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """The rows whose key is among `others`, with nulls equal to each other; None for a missing table."""
-    return None if rows is None else _filter_by_keys(rows, others, key, "left_semi")
+    return None if rows is None else _filter_by_keys(rows, others.select(*key).distinct(), key, "left_semi")
 
 
 def _filter_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tidevault.cdc.lake import LAKE, compact_lake
+from tidevault.cdc.quarantine import QUARANTINE
 from tidevault.cdc.staging import STAGING, stage_messages
 from tidevault.functions.hashing import register_hash_functions
 from tidevault.functions.times import date_range
@@ -14,7 +15,8 @@ from tidevault.model import Model, shop_model
 from tidevault.operators.parallel import for_each
 from tidevault.sources.tables import read_log
 from tidevault.storage.store import TableStore
-from tidevault.vault.loader import backfill_new_tables, table_counts
+from tidevault.vault.fingerprints import register_typed_hashes
+from tidevault.vault.loader import backfill_new_tables, retry_invalid, table_counts
 from tidevault.vault.source_systems import SOURCE_SYSTEM, register_source_lookup, upsert_sources
 
 MAX_SEGMENTS = 16
@@ -39,6 +41,14 @@ def add_vault_tables(spark: SparkSession, target: str, model: Model) -> DataFram
     return table_counts(store.snapshot(), model)
 
 
+def replay_quarantine(spark: SparkSession, target: str, model: Model) -> DataFrame:
+    """Loads the quarantined messages that a more lenient model accepts, each in its place. Returns the rest."""
+    store = TableStore(spark, target)
+    with store.transaction() as transaction:
+        retry_invalid(transaction, model)
+    return store.read(QUARANTINE)
+
+
 def compact_lake_days(
     spark: SparkSession, target: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
@@ -59,12 +69,16 @@ def compact_tables(spark: SparkSession, target: str, max_segments: int = MAX_SEG
     return spark.createDataFrame([(folder,) for folder in store.snapshot().unused_folders()], "unused_folder string")
 
 
-def query_store(spark: SparkSession, target: str, sql: str) -> DataFrame:
-    """Runs SQL on the store's tables as of now, with the functions `hash_key`, `list_hash` and `source_id`."""
+def query_store(spark: SparkSession, target: str, sql: str, model: Model | None = None) -> DataFrame:
+    """Runs SQL on the store's tables as of now.
+
+    It can call `hash_key(text)`, `list_hash(array)`, `source_id(code)` and `<satellite>_hash(attributes)`.
+    """
     tables = TableStore(spark, target).snapshot()
     for name in tables.tables:
         tables.read(name).createOrReplaceTempView(name)
     register_hash_functions(spark)
+    register_typed_hashes(spark, model or shop_model())
     if SOURCE_SYSTEM in tables.tables:
         register_source_lookup(spark)
     return spark.sql(sql)

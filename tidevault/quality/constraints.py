@@ -44,5 +44,5 @@ def null_profile(rows: DataFrame, required: Collection[str]) -> DataFrame:
         return f"""named_struct('column_name', '{name}', 'row_count', count(*), 'null_rows', count(*) - count(`{name}`),
                                 'empty_rows', {empty}, 'required', {name in required})"""
 
-    profiles = rows.selectExpr(f"array({', '.join(map(profile, rows.schema))}) AS profiles").select(F.inline("profiles"))
-    return profiles.withColumn("passed", F.expr("NOT required OR null_rows = 0"))
+    measured = rows.selectExpr(f"array({', '.join(map(profile, rows.schema))}) AS profiles")
+    return measured.select(F.inline("profiles")).withColumn("passed", F.expr("NOT required OR null_rows = 0"))

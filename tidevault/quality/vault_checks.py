@@ -122,7 +122,8 @@ def content_repeats(messages: DataFrame, model: Model) -> DataFrame:
             F.max("versions").alias("max_versions"),
         )
     )
-    names = [{"topic": table.topic, "satellite": table.satellites[0].name} for table in model.tables if table.satellites]
+    described = [table for table in model.tables if table.satellites]
+    names = [{"topic": table.topic, "satellite": table.satellites[0].name} for table in described]
     return literal_rows(messages.sparkSession, names).join(measured, "topic", "left").fillna(0).drop("topic")
 
 

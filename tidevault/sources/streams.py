@@ -46,7 +46,8 @@ def stream_log(
             "maxOffsetsPerTrigger": max_offsets,
         }
         return broker_messages(spark.readStream.load(format="kafka", **options))
-    return spread_small_log(stream_table(spark, source, LOG_TABLE, max_files).where(F.col("topic").isin(*topics)), source)
+    subscribed = stream_table(spark, source, LOG_TABLE, max_files).where(F.col("topic").isin(*topics))
+    return spread_small_log(subscribed, source)
 
 
 def broker_messages(records: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from threading import Lock
 from uuid import uuid4
 
@@ -14,6 +16,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Nobody learns of a folder before its write has returned, so the marker file would only cost time.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# A local property, so that the threads of `for_each` inherit it.
+_SCOPE = "tidevault.scratchScope"
 _own_folders: dict[str, str] = {}
 _own_folders_lock = Lock()
 
@@ -29,12 +33,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing uses yet. What is written there lasts until the application ends."""
+    """A path that nothing uses yet. What is written there lasts as long as its `scratch_scope` or the application."""
     shared = shared_folder(spark)
     with _own_folders_lock:
         if shared not in _own_folders:
             _own_folders[shared] = Files(spark, shared).make_temporary_folder(shared, "tidevault")
-    return f"{_own_folders[shared]}/{label}-{uuid4().hex[:12]}"
+    scope = spark.sparkContext.getLocalProperty(_SCOPE) or _own_folders[shared]
+    return f"{scope}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gives the `with` block a scratch folder of its own and removes it, so that endless streams leave nothing."""
+    context, folder = spark.sparkContext, scratch_path(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        Files(spark, folder).remove_own(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

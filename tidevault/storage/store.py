@@ -138,14 +138,16 @@ class Snapshot:
         return rows.where(f"({' OR '.join(replaced)}) IS NOT TRUE") if replaced else rows
 
     def unused_folders(self) -> list[str]:
-        """Segments of these tables that were replaced or never committed, for a retention job to remove."""
+        """Segments of these tables that were replaced or never committed, for a retention job to remove.
+
+        A running job may still read one, or be about to commit it. Remove only what stays listed for longer.
+        """
         return [
             self.store.segment_path(name, segment)
             for name, entry in self.tables.items()
             for folder in sorted(self.store.files.modification_times(f"{self.store.root}/{name}"))
             if folder.startswith(f"{SEGMENT}=")
             and (segment := folder.removeprefix(f"{SEGMENT}=")) not in entry.segments
-            and int(segment.split("-")[0]) <= self.number
         ]
 
     def _columns(self, name: str) -> list[str]:

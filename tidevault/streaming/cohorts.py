@@ -29,8 +29,8 @@ def update_retention(transaction: Transaction, orders: DataFrame) -> None:
     if earlier is None:
         amendments = cohort_periods(touched)
     else:
-        after, before = (cohort_periods(with_keys(rows, touched, _USER)) for rows in (transaction.read(_MONTHS), earlier))
-        amendments = difference(after, before, _PERIOD)
+        after = cohort_periods(with_keys(transaction.read(_MONTHS), touched, _USER))
+        amendments = difference(after, cohort_periods(with_keys(earlier, touched, _USER)), _PERIOD)
     accumulate(transaction, RETENTION, amendments, _PERIOD, remove_if="active_users = 0")
 
 

@@ -10,7 +10,7 @@ from tidevault.cdc.messages import ARRIVAL_ORDER
 from tidevault.functions.numbers import MONEY_TOTAL
 from tidevault.model import shop_model
 from tidevault.operators.parallel import for_each
-from tidevault.operators.rows import union_all, with_keys
+from tidevault.operators.rows import filled, union_all, with_keys
 from tidevault.storage.store import Snapshot, TableStore, Transaction
 from tidevault.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings, run_stream
 from tidevault.streaming.state import accumulate, difference
@@ -53,10 +53,10 @@ def update_totals(transaction: Transaction, batch: DataFrame) -> None:
     def update_state(name: str) -> DataFrame:
         table = model.table(name)
         key, latest = table.parent.key_columns, F.struct(*ARRIVAL_ORDER, "is_deleted", *_ATTRIBUTES[name])
-        states = table_rows(changes, table).dropna(subset=key).select(*key, latest.alias("latest"))
+        states = table_rows(changes, table).where(filled(*key)).select(*key, latest.alias("latest"))
         return accumulate(transaction, f"{TOTALS}_{name}", states, key, greatest=["latest"]).select(*_ORDER)
 
-    touched = union_all(for_each(transaction.spark, _ATTRIBUTES, update_state)).distinct()
+    touched = union_all(for_each(transaction.spark, _ATTRIBUTES, update_state))
     if TOTALS in before.tables:
         amendments = difference(_live_lines(transaction, touched), _live_lines(before, touched), _GROUP)
     else:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidevault.operators.parallel import for_each
 from tidevault.sources.streams import MAX_FILES_PER_BATCH, MAX_OFFSETS_PER_BATCH, stream_log
+from tidevault.storage.scratch import scratch_scope
 from tidevault.storage.store import TableStore, Transaction
 
 # The local property in which Spark names the running query. Its id lasts as long as its checkpoint.
@@ -57,7 +58,7 @@ def run_stream(
 
     def apply_once(batch: DataFrame, number: int) -> None:
         position = [store.spark.sparkContext.getLocalProperty(_QUERY_ID), number]
-        with store.transaction() as transaction:
+        with scratch_scope(store.spark), store.transaction() as transaction:
             if transaction.marks.get(mark) == position:
                 # Stateful operators save their state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()

@@ -43,8 +43,6 @@ def accumulate(
     return transaction.upsert(name, folded.withColumn(REMOVED, F.expr(remove_if)) if remove_if else folded, key)
 
 
-def difference(after: DataFrame, before: DataFrame | None, key: Sequence[str]) -> DataFrame:
+def difference(after: DataFrame, before: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows to sum into totals so that they hold `after` in place of `before`."""
-    if before is None:
-        return after
     return union_all([after, before.withColumns({name: -F.col(name) for name in before.columns if name not in key})])

@@ -12,7 +12,7 @@ from tidevault.cdc.changes import valid_changes
 from tidevault.cdc.messages import MESSAGE_ID, image_as
 from tidevault.functions.hashing import hash_key, joined_text, list_hash, register_hash_functions, typed_hash
 from tidevault.functions.json_text import ascii_only, with_spaces
-from tidevault.model import Satellite, shop_model
+from tidevault.model import Model, Satellite, shop_model
 from tidevault.operators.rows import computed_once, filled
 from tidevault.sources.tables import read_log, read_table
 
@@ -28,6 +28,16 @@ def attribute_typed_hash(satellite: Satellite) -> list[Column]:
     return [typed_hash(values).alias("typed_hash"), joined_text(values).isNull().alias("collapsed")]
 
 
+def register_typed_hashes(spark: SparkSession, model: Model) -> None:
+    """Offers each satellite's typed hash as `<satellite>_hash(attributes)` to SQL that has `hash_key`."""
+    for satellite in model.satellites:
+        parameters = ", ".join(f"`{field.name}` {field.type.sql_type}" for field in satellite.attributes)
+        joined = ", '|', ".join(f"CAST(`{name}` AS STRING)" for name in satellite.attribute_names)
+        spark.sql(f"""
+            CREATE OR REPLACE TEMPORARY FUNCTION {satellite.name}_hash({parameters}) RETURNS BIGINT
+            RETURN hash_key(coalesce(concat({joined}), ''))""")
+
+
 def with_raw_hash(changes: DataFrame, satellite: Satellite) -> DataFrame:
     """Adds to parsed changes the `hash_diff` of their undecoded attributes and their delete flag.
 

@@ -69,8 +69,7 @@ def delete_history(messages: DataFrame, model: Model) -> DataFrame:
         .select(*ARRIVAL_ORDER, "is_deleted", parent_keys(model).alias("parent"))
     )
     # Few parents are ever deleted, and only their changes need to be put in order.
-    deleted = materialize(changes.where("is_deleted").select(*key).distinct())
-    relevant = materialize(with_keys(changes, deleted, key).distinct())
+    relevant = materialize(with_keys(changes, changes.where("is_deleted"), key).distinct())
     deleted_at = F.when(F.col("is_deleted"), F.col("kafka_ts"))
     return (
         Timeline.of(relevant, key, ARRIVAL_ORDER)

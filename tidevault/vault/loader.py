@@ -5,18 +5,16 @@ Hash keys follow from business keys, so no table waits for another and all of th
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidevault.cdc.changes import DELIVERY, classify, decode_changes, decoded_columns, materialize_by_topic, table_rows
 from tidevault.cdc.messages import in_topics
-from tidevault.cdc.quarantine import quarantine
+from tidevault.cdc.quarantine import QUARANTINE, quarantine
 from tidevault.cdc.staging import LAST_RUN, staged_messages
-from tidevault.functions.times import instant
 from tidevault.model import Hub, Link, Model, Satellite
 from tidevault.operators.parallel import for_each, run_all
 from tidevault.operators.rows import union_all
@@ -65,23 +63,38 @@ def register_sources(transaction: Transaction, model: Model) -> None:
 
 
 def load_staged(transaction: Transaction, model: Model) -> None:
-    """Brings the vault up to date with staging, and quarantines the new messages that it can't use.
+    """Brings the vault up to date with staging, and quarantines the new messages that it can't use."""
+    is_new = F.col("load_run") > transaction.marks.get(LOADED_RUN, 0)
+    _apply_staged(transaction, model, staged_messages(transaction).where(is_new))
+    transaction.marks[LOADED_RUN] = transaction.marks[LAST_RUN]
+
+
+def retry_invalid(transaction: Transaction, model: Model) -> None:
+    """Tries the messages quarantined for an invalid field again, as after a length in the model was raised."""
+    quarantined = transaction.read(QUARANTINE)
+    is_retried = (F.col("reason") == "invalid_field") & in_topics(model.topics)
+    transaction.replace(QUARANTINE, quarantined.where(~is_retried))
+    _apply_staged(transaction, model, quarantined.where(is_retried))
+
 
-    Batches don't always follow arrival order, for instance while one partition lags. So each topic is
-    applied again from its earliest new message on. For batches in order that is just the new messages.
+def _apply_staged(transaction: Transaction, model: Model, pending: DataFrame) -> None:
+    """Loads some staged messages, which may have arrived before others that the vault has already.
+
+    That happens whenever one partition lags. So each topic is applied again from its earliest pending message
+    on. For batches in arrival order that is just the pending messages.
     """
-    staged = staged_messages(transaction).where(in_topics(model.topics))
-    is_new = F.col("load_run") > transaction.marks.get(LOADED_RUN, 0)
-    starts = dict(staged.where(is_new).groupBy("topic").agg(F.min("kafka_ts")).take(len(model.topics)))
-    since = [(F.col("topic") == topic) & (F.col("kafka_ts") >= instant(start)) for topic, start in starts.items()]
-    classified = classify(staged.where(reduce(operator.or_, since, F.lit(False))), model).selectExpr(
-        *(f"`{name}`" for name in decoded_columns(model)),
-        "is_valid",
-        "reason",
-        "bad_fields",
-        *(f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in ("key_bytes", "value_bytes")),
+    earliest = pending.where(in_topics(model.topics)).groupBy("topic").agg(F.min("kafka_ts"))
+    starts = dict(earliest.take(len(model.topics)))
+    since = [f"topic = '{topic}' AND kafka_ts >= TIMESTAMP_NTZ '{start}'" for topic, start in starts.items()]
+    classified = materialize_by_topic(
+        classify(staged_messages(transaction).where(" OR ".join(since) or "false"), model).selectExpr(
+            *(f"`{name}`" for name in decoded_columns(model)),
+            "is_valid",
+            "reason",
+            "bad_fields",
+            *(f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in ("key_bytes", "value_bytes")),
+        )
     )
-    classified = materialize_by_topic(classified)
     due = [
         target
         for target in model.targets
@@ -93,7 +106,6 @@ def load_staged(transaction: Transaction, model: Model) -> None:
         partial(quarantine, transaction, classified),
         partial(register_sources, transaction, model),
     )
-    transaction.marks[LOADED_RUN] = transaction.marks[LAST_RUN]
 
 
 def backfill_new_tables(store: TableStore, model: Model) -> list[str]:

@@ -8,12 +8,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidevault.functions.times import instant
+from tidevault.functions.times import day_of, instant
 from tidevault.model import Satellite, shop_model
-from tidevault.operators.rows import union_all
+from tidevault.operators.rows import filled, union_all
 from tidevault.storage.store import Snapshot
 from tidevault.vault.loads import shop_vault
 from tidevault.vault.satellites import current_versions
@@ -44,6 +44,24 @@ def current_state(tables: Snapshot, satellite: Satellite) -> DataFrame:
     )
 
 
+def daily_census(versions: DataFrame, attribute: str) -> DataFrame:
+    """How many parents had each value of an attribute at the end of each day on which that number moved.
+
+    A version counts in at its start and out at its end, so no version is repeated for the days in between.
+    Deleted parents don't count, nor do versions that lasted less than until the end of their first day.
+    """
+    lasting = versions.where(~F.col("is_deleted") & ~day_of("effective_from").eqNullSafe(day_of("effective_to")))
+    so_far = Window.partitionBy(attribute).orderBy("day")
+    return (
+        lasting.selectExpr(f"`{attribute}`", "stack(2, effective_from, 1, effective_to, -1) AS (moment, step)")
+        .where(filled("moment"))
+        .groupBy(day_of("moment").alias("day"), attribute)
+        .agg(F.sum("step").alias("net_change"))
+        .where("net_change != 0")
+        .withColumn("parents", F.sum("net_change").over(so_far))
+    )
+
+
 def point_in_time(
     tables: Snapshot, key: str, satellites: Mapping[str, tuple[str, str]], snapshots: Sequence[date]
 ) -> DataFrame:
@@ -94,6 +112,12 @@ def sat_current_state(spark: SparkSession, data_dir: str | None, target: str | N
     return current_state(shop_vault(spark, data_dir, target, [satellite.name]).snapshot(), satellite)
 
 
+def order_backlog_daily(spark: SparkSession, data_dir: str | None, target: str | None = None) -> DataFrame:
+    """Counts the orders that stood in each status at the end of a day, which only the vault's history can tell."""
+    versions = shop_vault(spark, data_dir, target, ["sat_order_details"]).read("sat_order_details")
+    return daily_census(versions, "status").withColumnRenamed("parents", "orders")
+
+
 def vault_point_in_time(
     spark: SparkSession,
     data_dir: str | None,
