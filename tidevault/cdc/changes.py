@@ -120,7 +120,7 @@ def classify(messages: DataFrame, model: Model, other_fields: Sequence[Field] =
     }
     names = ", ".join(f"IF({misfit}, {name}, '')" for misfit, name in misfits.items())
     columns = {
-        **{column: f"_typed.`{column}`" for column in values},
+        "_values": "_typed",
         **{flag: f"_raw.{flag}" for flag in flags},
         "bad_fields": f"IF({' OR '.join(misfits)}, sort_array(array_except(array({names}), array(''))), NULL)",
     }
@@ -128,7 +128,8 @@ def classify(messages: DataFrame, model: Model, other_fields: Sequence[Field] =
     parsed = parse_messages(messages, image_type([*(f for table in model.tables for f in table.fields), *other_fields]))
     steps = {"_raw": struct_of(raw_values | flags), "_typed": struct_of(values)}
     return computed_once(parsed, columns, steps).selectExpr(
-        "* EXCEPT (_has_image)",
+        "* EXCEPT (_values, _has_image)",
+        "_values.*",
         "_has_image AND bad_fields IS NULL AS is_valid",
         f"""CASE WHEN topic NOT IN ({quoted(model.topics)}) THEN 'unknown_topic'
                  WHEN error IS NOT NULL THEN 'broken'

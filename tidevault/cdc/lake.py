@@ -20,7 +20,7 @@ from tidevault.functions.times import SECOND, DateRange, day_of, epoch_millis, f
 from tidevault.model import shop_model
 from tidevault.sources.tables import read_log
 from tidevault.storage.scratch import materialize
-from tidevault.storage.store import Snapshot, TableStore, Transaction
+from tidevault.storage.store import TableStore, Transaction
 
 LAKE = "lake"
 PARTITION_COLUMNS = ["kafka_date", "source_db"]
@@ -84,16 +84,12 @@ def append_to_lake(transaction: Transaction, messages: DataFrame, topics: Sequen
     return transaction.append(LAKE, lake_rows(clustered), PARTITION_COLUMNS)
 
 
-def partition_profile(tables: Snapshot) -> DataFrame:
-    """Per lake partition: control totals of its rows, and the number and size of its files."""
-    per_file = (
-        tables.scan(LAKE, list(tables.tables[LAKE].segments))
-        .groupBy(*PARTITION_COLUMNS, "_metadata.file_path", "_metadata.file_size")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum("value_size").alias("value_size"),
-            F.sum(F.col("kafka_offset").cast("decimal(38,0)")).alias("offset_sum"),
-        )
+def partition_profile(lake: DataFrame) -> DataFrame:
+    """Per partition of a stored lake: control totals of its rows, and the number and size of its files."""
+    per_file = lake.groupBy(*PARTITION_COLUMNS, "_metadata.file_path", "_metadata.file_size").agg(
+        F.count("*").alias("row_count"),
+        F.sum("value_size").alias("value_size"),
+        F.sum(F.col("kafka_offset").cast("decimal(38,0)")).alias("offset_sum"),
     )
     return per_file.groupBy(*PARTITION_COLUMNS).agg(
         *(F.sum(name).alias(name) for name in ("row_count", "value_size", "offset_sum", "file_size")),
@@ -112,27 +108,14 @@ def compact_lake(
     chosen = f"kafka_date BETWEEN DATE '{days[0]}' AND DATE '{days[1]}'" if days else "true"
     totals = ["row_count", "value_size", "offset_sum"]
     with store.transaction() as transaction:
-        before = materialize(partition_profile(transaction).where(chosen))
-        wanted_files = F.greatest(F.floor(F.col("file_size") / target_file_bytes), F.lit(1))
-        plan = before.select(*PARTITION_COLUMNS, wanted_files.alias("_files"))
-        tasks = plan.agg(F.sum(F.col("_files") - 1)).first()[0] or 0
-        rows = (
-            transaction.read(LAKE)
-            .where(chosen)
-            .join(plan, PARTITION_COLUMNS)
-            .repartition(
-                tasks + store.spark.sparkContext.defaultParallelism,
-                *PARTITION_COLUMNS,
-                F.pmod(F.xxhash64(*MESSAGE_ID), "_files"),
-            )
-            .sortWithinPartitions(*PARTITION_COLUMNS, "topic", "kafka_timestamp")
-            .drop("_files")
-        )
+        lake = transaction.read(LAKE).where(chosen)
+        before = materialize(partition_profile(lake))
+        rows = _in_large_files(lake, before, target_file_bytes)
         if days:
-            transaction.replace_where(LAKE, rows, chosen)
+            rewritten = transaction.replace_where(LAKE, rows, chosen)
         else:
-            transaction.replace(LAKE, rows, PARTITION_COLUMNS)
-        after = materialize(partition_profile(transaction).where(chosen))
+            rewritten = transaction.replace(LAKE, rows, PARTITION_COLUMNS)
+        after = materialize(partition_profile(rewritten))
         report = before.select(*PARTITION_COLUMNS, *totals, F.col("files").alias("files_before")).join(
             after.select(*PARTITION_COLUMNS, *totals, F.col("files").alias("files_after")),
             PARTITION_COLUMNS + totals,
@@ -143,6 +126,20 @@ def compact_lake(
     return report
 
 
+def _in_large_files(lake: DataFrame, profile: DataFrame, target_file_bytes: int) -> DataFrame:
+    """Deals each partition's rows out to as many tasks as it should have files."""
+    wanted_files = F.greatest(F.floor(F.col("file_size") / target_file_bytes), F.lit(1))
+    plan = profile.select(*PARTITION_COLUMNS, wanted_files.alias("_files"))
+    total_bytes = profile.agg(F.sum("file_size")).first()[0] or 0
+    tasks = max(total_bytes // target_file_bytes, lake.sparkSession.sparkContext.defaultParallelism)
+    return (
+        lake.join(plan, PARTITION_COLUMNS)
+        .repartition(tasks, *PARTITION_COLUMNS, F.pmod(F.xxhash64(*MESSAGE_ID), "_files"))
+        .sortWithinPartitions(*PARTITION_COLUMNS, "topic", "kafka_timestamp")
+        .drop("_files")
+    )
+
+
 def daily_activity(lake: DataFrame) -> DataFrame:
     """Operations, distinct keys and the worst delivery lag per arrival day and source table.
 

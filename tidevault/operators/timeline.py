@@ -26,7 +26,7 @@ DEFAULT_MIN_PIECE_ROWS = 20_000
 MAX_CUTS = 20_000
 _PIECES_PER_PARTITION = 4
 _SAMPLES_PER_PIECE = 32
-_PIECE = "_piece"
+_PLACE, _IS_HOT, _PIECE = "_place", "_is_hot", "_piece"
 
 
 @dataclass(frozen=True)
@@ -138,21 +138,14 @@ class Timeline:
         The rows are read more than once, so materialize them first if they are costly to compute.
         Rows that tie in `order` stay in one piece.
         """
-        key_hash = F.xxhash64(F.lit(0), *key)
-        place = F.struct(key_hash.alias("_key"), *order)
-        cuts = _find_cuts(rows, place)
-        if not cuts:
-            return cls(rows, tuple(key), tuple(order), is_cut=False)
-        place_type = rows.select(place).schema[0].dataType
-        places = F.from_json(F.lit(f"[{','.join(text for _, text in cuts)}]"), ArrayType(place_type))
-        is_hot = F.expr(f"_key IN ({', '.join(sorted({f'{hot}L' for hot, _ in cuts}))})")
-        piece = F.when(is_hot, _count_below(F.sort_array(places), len(cuts), place))
-        pieces = rows.withColumn("_key", key_hash).withColumn(_PIECE, piece).drop("_key")
-        return cls(pieces, tuple(key), tuple(order), is_cut=True)
+        # A row's place orders it among all keys, so that one list of cuts serves them all.
+        placed = rows.withColumn(_PLACE, F.struct(F.xxhash64(*key).alias("_key"), *order))
+        cuts = _find_cuts(placed)
+        return cls(_with_pieces(placed, cuts) if cuts else rows, tuple(key), tuple(order), is_cut=bool(cuts))
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_PIECE) if self.is_cut else self._rows
+        return self._rows.drop(_IS_HOT, _PIECE) if self.is_cut else self._rows
 
     def where(self, condition: Column | str) -> Timeline:
         """Keeps some rows; later scans see only those."""
@@ -182,7 +175,7 @@ class Timeline:
         """One row for each piece of a hot key: at most twice `MAX_CUTS` rows."""
         order = F.struct(*self.order)
         summaries = (
-            self._rows.where(F.col(_PIECE).isNotNull())
+            self._rows.where(_IS_HOT)
             .groupBy(*self.key, _PIECE)
             .agg(*(scan.summary(order).alias(name) for name, scan in scans.items()))
         )
@@ -191,8 +184,8 @@ class Timeline:
         return carried.select(F.struct("*").alias("_carried"))
 
 
-def _find_cuts(rows: DataFrame, place: Column) -> list[tuple[int, str]]:
-    """Evenly spaced places inside the keys that exceed one piece, as (key hash, place in JSON)."""
+def _find_cuts(rows: DataFrame) -> list[tuple[int, str]]:
+    """Evenly spaced places inside the keys that exceed one piece, ascending, as (key hash, place in JSON)."""
     spark = rows.sparkSession
     row_count = rows.count()
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -204,20 +197,27 @@ def _find_cuts(rows: DataFrame, place: Column) -> list[tuple[int, str]]:
         return []
     samples_per_piece = min(_SAMPLES_PER_PIECE, piece_rows)
     cuts = (
-        rows.select(place.alias("place"))
+        rows.select(_PLACE)
         .sample(samples_per_piece / piece_rows, seed=0)
-        .withColumn("number", F.row_number().over(Window.partitionBy("place._key").orderBy("place")))
+        .withColumn("number", F.row_number().over(Window.partitionBy(f"{_PLACE}._key").orderBy(_PLACE)))
         .where(F.col("number") % samples_per_piece == 0)
-        .select("place._key", F.to_json("place"))
+        .orderBy(_PLACE)
+        .select(f"{_PLACE}._key", F.to_json(_PLACE))
     )
     return [tuple(cut) for cut in cuts.take(MAX_CUTS)]
 
 
-def _count_below(sorted_values: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are less than the value, by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(length.bit_length()))))
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda count, step: F.when(F.get(sorted_values, count + step - 1) < value, count + step).otherwise(count),
-    )
+def _with_pieces(rows: DataFrame, cuts: Sequence[tuple[int, str]]) -> DataFrame:
+    """Gives each row of a hot key the number of cuts below it as its piece.
+
+    This is a binary search with one projection per step, which Spark compiles where it would interpret a loop.
+    """
+    places_type = ArrayType(rows.schema[_PLACE].dataType)
+    hot_keys = ", ".join(sorted({f"{key_hash}L" for key_hash, _ in cuts}))
+    rows = rows.withColumn(_IS_HOT, F.expr(f"{_PLACE}._key IN ({hot_keys})"))
+    rows = rows.withColumn(_PIECE, F.when(F.col(_IS_HOT), 0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = ",".join(place for _, place in cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        middle = F.get(F.from_json(F.lit(f"[{middles}]"), places_type), _PIECE)
+        rows = rows.withColumn(_PIECE, 2 * F.col(_PIECE) + F.when(middle < F.col(_PLACE), 1).otherwise(0))
+    return rows.drop(_PLACE)

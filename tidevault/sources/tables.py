@@ -115,6 +115,4 @@ def spread_small_log(log: DataFrame, data_dir: str) -> DataFrame:
     """
     spark, path = log.sparkSession, table_path(data_dir, LOG_TABLE)
     cores = spark.sparkContext.defaultParallelism
-    if Files(spark, path).size(path) < cores * _SMALLEST_SPLIT_BYTES:
-        return log.repartition(cores, "topic", "kafka_partition", "kafka_offset")
-    return log
+    return log.repartition(cores) if Files(spark, path).size(path) < cores * _SMALLEST_SPLIT_BYTES else log
