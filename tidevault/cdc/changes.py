@@ -6,25 +6,17 @@ attributes all fit their types. Its *parent* is the entity, or the pair of entit
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidevault.cdc.messages import (
-    ARRIVAL_ORDER,
-    MESSAGE_ID,
-    event_time,
-    image_has,
-    image_members,
-    in_topics,
-    parse_messages,
-)
-from tidevault.functions.sql_text import quoted, struct_of
+from tidevault.cdc.decoding import ImageDecoder, attribute_columns, by_topic, sent_columns
+from tidevault.cdc.messages import ARRIVAL_ORDER, MESSAGE_ID, event_time, in_topics, parse_messages
+from tidevault.functions.sql_text import quoted
 from tidevault.model import Field, Model, Satellite, SourceTable, shop_model
 from tidevault.operators.parallel import for_each
-from tidevault.operators.rows import computed_once, filled, union_all
+from tidevault.operators.rows import filled, union_all
 from tidevault.sources.tables import read_log
 from tidevault.storage.scratch import materialize
 from tidevault.storage.store import TableStore
@@ -34,12 +26,6 @@ CHANGE_COLUMNS = (*ARRIVAL_ORDER, "op", "event_ts_ms", "is_deleted")
 DELIVERY = "_delivery"
 
 
-def by_topic(choices: Mapping[SourceTable, str]) -> str:
-    """SQL that picks the expression of the row's own table; null for other topics."""
-    branches = " ".join(f"WHEN '{table.topic}' THEN {value}" for table, value in choices.items())
-    return f"CASE topic {branches} END"
-
-
 def parent_keys(model: Model) -> Column:
     """The business keys of a classified change's parent, as an array of text."""
     keys = {
@@ -49,55 +35,16 @@ def parent_keys(model: Model) -> Column:
     return F.expr(by_topic(keys))
 
 
-def image_type(fields: Iterable[Field]) -> str:
-    """The SQL type of an image with these members, undecoded: text, or a variant where the JSON type matters."""
-    members = {}
-    for field in fields:
-        if members.get(field.name) != "variant":
-            members[field.name] = "variant" if field.type.reads_json else "string"
-    return f"struct<{', '.join(f'`{name}`: {kind}' for name, kind in members.items())}>"
-
-
-def raw_member(field: Field) -> str:
-    """SQL for a member of an `image_type` as its decoder wants it; null if it is missing or null."""
-    member = f"image.`{field.name}`"
-    return f"IF(is_variant_null({member}), NULL, to_json({member}))" if field.type.reads_json else f"string({member})"
-
-
-def supplying_member(fields: Sequence[Field]) -> str:
-    """SQL for the name of the first of the fields that is non-null in the image, if any is."""
-    return f"CASE {' '.join(f'WHEN {raw_member(field)} IS NOT NULL THEN {field.name!r}' for field in fields)} END"
-
-
-def attribute_columns(table: SourceTable) -> dict[str, Field]:
-    """The column of `classify` that holds each of a table's attributes.
-
-    Tables share columns: every table's second timestamp is decoded into `_timestamp_2`. So the plan and the
-    rows grow with the widest table, not with the number of tables.
-    """
-    seen = Counter()
-    columns = {}
-    for field in table.attributes:
-        seen[field.type] += 1
-        columns[f"_{field.type.label}_{seen[field.type]}"] = field
-    return columns
-
-
-def sent_column(satellite: Satellite) -> str:
-    """The flag for images that have a member of an `only_when_sent` satellite."""
-    return f"{satellite.name}_sent"
-
-
 def decoded_columns(model: Model, satellites: Iterable[Satellite] | None = None) -> list[str]:
     """The columns of `classify` that hubs, links and some satellites, by default all, are loaded from."""
     columns = [*CHANGE_COLUMNS, *(hub.key.name for hub in model.hubs)]
     for satellite in model.satellites if satellites is None else satellites:
         (table,) = model.feeds(satellite)
-        columns += [*attribute_columns(table), *_sent_columns(table)]
+        columns += [*attribute_columns(table), *sent_columns(table)]
     return list(dict.fromkeys(columns))
 
 
-def classify(messages: DataFrame, model: Model, other_fields: Sequence[Field] = ()) -> DataFrame:
+def classify(messages: DataFrame, model: Model, kept: Sequence[Field] = ()) -> DataFrame:
     """Parses and decodes every message, keeping them all. To the columns of `parse_messages` it adds:
 
     - one key column for each of the model's entities, and the `attribute_columns` of its tables;
@@ -105,45 +52,27 @@ def classify(messages: DataFrame, model: Model, other_fields: Sequence[Field] =
     - `reason`: why the message gives no satellite row, or null if it does;
     - `is_valid`: whether it is a valid change. One without a parent is, and still names hubs and links.
 
-    The `image` holds the model's fields and any `other_fields`, which are not checked.
+    The `image` holds only the `kept` members, undecoded. They need not be part of the model.
     """
-    raw_values, values, misfits = {}, {}, {}
-    for column, members in _members_by_column(model).items():
-        raw_values[column] = by_topic({table: _first_filled(fields) for table, fields in members.items()})
-        values[column] = next(iter(members.values()))[0].type.decode(f"_raw.`{column}`")
-        misfits[f"_typed.`{column}` IS NULL AND _raw.`{column}` IS NOT NULL"] = _member_name(members)
-    has_key = " OR ".join(f"{raw_member(table.fields[0])} IS NOT NULL" for table in model.tables)
-    flags = {"_has_image": f"image IS NOT NULL AND ({has_key} OR array_size({image_members()}) > 0)"} | {
-        sent_column(satellite): " OR ".join(map(image_has, satellite.attribute_names))
-        for satellite in model.satellites
-        if satellite.only_when_sent
-    }
-    names = ", ".join(f"IF({misfit}, {name}, '')" for misfit, name in misfits.items())
-    columns = {
-        "_values": "_typed",
-        **{flag: f"_raw.{flag}" for flag in flags},
-        "bad_fields": f"IF({' OR '.join(misfits)}, sort_array(array_except(array({names}), array(''))), NULL)",
-    }
+    decoder = ImageDecoder(model, kept)
+    parsed = parse_messages(messages, decoder.image_type, read_image=decoder.decode())
     no_parent = {table: " OR ".join(f"`{key}` IS NULL" for key in table.parent.key_columns) for table in model.tables}
-    parsed = parse_messages(messages, image_type([*(f for table in model.tables for f in table.fields), *other_fields]))
-    steps = {"_raw": struct_of(raw_values | flags), "_typed": struct_of(values)}
-    return computed_once(parsed, columns, steps).selectExpr(
-        "* EXCEPT (_values, _has_image)",
-        "_values.*",
-        "_has_image AND bad_fields IS NULL AS is_valid",
+    return parsed.selectExpr("* EXCEPT (image)", *decoder.unpack("image")).selectExpr(
+        "*",
+        "has_image AND bad_fields IS NULL AS is_valid",
         f"""CASE WHEN topic NOT IN ({quoted(model.topics)}) THEN 'unknown_topic'
                  WHEN error IS NOT NULL THEN 'broken'
                  WHEN value_bytes IS NULL THEN 'tombstone'
                  WHEN NOT has_payload THEN 'no_payload'
-                 WHEN NOT _has_image THEN 'no_image'
+                 WHEN NOT has_image THEN 'no_image'
                  WHEN bad_fields IS NOT NULL THEN 'invalid_field'
                  WHEN {by_topic(no_parent)} THEN 'no_parent' END AS reason""",
     )
 
 
-def valid_changes(messages: DataFrame, model: Model, other_fields: Sequence[Field] = ()) -> DataFrame:
+def valid_changes(messages: DataFrame, model: Model, kept: Sequence[Field] = ()) -> DataFrame:
     """The valid changes with all columns of `classify`. Redeliveries are still among them."""
-    return classify(messages.where(in_topics(model.topics)), model, other_fields).where("is_valid")
+    return classify(messages.where(in_topics(model.topics)), model, kept).where("is_valid")
 
 
 def decode_changes(messages: DataFrame, model: Model, satellites: Iterable[Satellite] | None = None) -> DataFrame:
@@ -162,7 +91,7 @@ def table_rows(changes: DataFrame, table: SourceTable, *other_columns: str) -> D
         *CHANGE_COLUMNS,
         *(f"`{key}`" for key in table.key_columns),
         *(f"{column} AS `{field.name}`" for column, field in attribute_columns(table).items()),
-        *_sent_columns(table),
+        *sent_columns(table),
         *other_columns,
     )
 
@@ -214,28 +143,3 @@ def cdc_route_to_tables(
         "business_key",
         "filled_attributes",
     )
-
-
-def _sent_columns(table: SourceTable) -> list[str]:
-    return [sent_column(satellite) for satellite in table.satellites if satellite.only_when_sent]
-
-
-def _members_by_column(model: Model) -> dict[str, dict[SourceTable, list[Field]]]:
-    """For each decoded column and each table that fills it, the image members that can supply the value."""
-    members = defaultdict(dict)
-    for table in model.tables:
-        for key in table.keys:
-            members[key.hub.key.name][table] = key.fields
-        for column, field in attribute_columns(table).items():
-            members[column][table] = [field]
-    return members
-
-
-def _first_filled(fields: Sequence[Field]) -> str:
-    return f"coalesce({', '.join(map(raw_member, fields))})" if fields[1:] else raw_member(fields[0])
-
-
-def _member_name(members: Mapping[SourceTable, Sequence[Field]]) -> str:
-    return by_topic(
-        {table: supplying_member(fields) if fields[1:] else repr(fields[0].name) for table, fields in members.items()}
-    )

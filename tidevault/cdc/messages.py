@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidevault.functions.json_text import is_json, member_json, parse_object
-from tidevault.functions.sql_text import let, struct_of
+from tidevault.functions.sql_text import let
 from tidevault.functions.times import day_of, from_epoch_millis
-from tidevault.operators.rows import time_span, with_members
+from tidevault.operators.rows import computed_once, time_span
 
 MESSAGE_ID = ("topic", "kafka_partition", "kafka_offset")
 ARRIVAL_ORDER = ("kafka_ts", *MESSAGE_ID)
@@ -71,7 +71,9 @@ def image_as(image_type: str) -> str:
     )
 
 
-def parse_messages(messages: DataFrame, image_type: str | None = None, open_despite_key: bool = False) -> DataFrame:
+def parse_messages(
+    messages: DataFrame, image_type: str | None = None, read_image: str = "image", open_despite_key: bool = False
+) -> DataFrame:
     """Opens the envelopes, parsing each once. No content makes it fail, and no row is dropped. It adds:
 
     - `error`: why the message is broken, else null.
@@ -80,6 +82,7 @@ def parse_messages(messages: DataFrame, image_type: str | None = None, open_desp
     - `op`, `source_ts_ms`, `envelope_ts_ms`: the payload's members; `is_deleted` tells whether op is `d`.
     - `event_ts_ms`: the source's time unless it is missing or 0, else the envelope's.
     - `image`, given its SQL type: `before` for a delete and `after` otherwise; null unless it is an object.
+      `read_image` is SQL for what to make of it on the spot, which spares copying a wide image between steps.
     """
 
     def payload(envelope: str) -> str:
@@ -95,6 +98,7 @@ def parse_messages(messages: DataFrame, image_type: str | None = None, open_desp
         "is_wrapped": f"_value IS NOT NULL AND (_value.payload IS NOT NULL OR {names_payload})",
         "_payload": f"""CASE WHEN {stays_shut} THEN NULL
                              WHEN is_wrapped THEN {payload("_value.payload")} ELSE {payload("_value")} END""",
+        "is_deleted": "_payload.op <=> 'd'",
     }
     has_members = f"_payload.op IS NOT NULL OR array_size(json_object_keys({_in_payload(_quick_json, '')})) > 0"
     columns = {
@@ -105,14 +109,14 @@ def parse_messages(messages: DataFrame, image_type: str | None = None, open_desp
         "is_wrapped": "is_wrapped",
         "has_payload": f"(_payload IS NOT NULL AND ({has_members})) IS TRUE",
         "op": "_payload.op",
-        "is_deleted": "_payload.op <=> 'd'",
+        "is_deleted": "is_deleted",
         "source_ts_ms": "_payload.source_ts_ms",
         "envelope_ts_ms": "_payload.ts_ms",
         "event_ts_ms": "IF(_payload.source_ts_ms != 0, _payload.source_ts_ms, _payload.ts_ms)",
     }
     if image_type:
-        columns["image"] = "_payload.image"
-    return with_members(messages, let(given, struct_of(columns)))
+        columns["image"] = let({"image": "_payload.image"}, read_image)
+    return computed_once(messages, columns, given)
 
 
 def parse_changes(messages: DataFrame, topics: Sequence[str]) -> DataFrame:

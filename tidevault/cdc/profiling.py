@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidevault.cdc.changes import by_topic, image_type, raw_member, supplying_member, valid_changes
+from tidevault.cdc.changes import valid_changes
+from tidevault.cdc.decoding import by_topic, image_type, raw_member, supplying_member
 from tidevault.cdc.messages import MESSAGE_ID, in_topics, parse_changes, parse_messages, table_name
 from tidevault.functions.field_types import Date, Decimal, Timestamp, TimestampDay
 from tidevault.model import Field, Model, SourceTable, shop_model
@@ -99,8 +100,9 @@ def key_resolution(messages: DataFrame, model: Model) -> DataFrame:
         ]
 
     listed = {table: f"array({', '.join(resolutions(table))})" for table in model.tables if resolutions(table)}
+    key_members = [field for table in listed for key in table.keys for field in key.fields]
     return (
-        valid_changes(messages, Model(tuple(listed)))
+        valid_changes(messages, Model(tuple(listed)), kept=key_members)
         .selectExpr(*MESSAGE_ID, f"inline({by_topic(listed)})")
         .distinct()
         .withColumn("link_complete", F.expr("own_key IS NOT NULL AND resolved_key IS NOT NULL"))

@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidevault.cdc.changes import raw_member, valid_changes
+from tidevault.cdc.changes import valid_changes
+from tidevault.cdc.decoding import raw_member
 from tidevault.cdc.messages import ARRIVAL_ORDER
 from tidevault.functions.field_types import parse_type
 from tidevault.functions.sql_text import struct_of
@@ -31,7 +32,7 @@ def merge_changes(rows: DataFrame, messages: DataFrame, table: SourceTable, id_c
         return f"`{resolved_keys[field.name]}`" if field.name in resolved_keys else field.type.decode(raw_member(field))
 
     row = struct_of({field.name: from_image(field) for field in fields})
-    images = computed_once(valid_changes(messages, Model((table,)), other_fields=fields), {"new": row})
+    images = computed_once(valid_changes(messages, Model((table,)), kept=fields), {"new": row})
     changes = images.select(*ARRIVAL_ORDER, "is_deleted", "new", F.col("new")[id_column].alias("id"))
     latest = last_per_key(changes.where("id IS NOT NULL"), ["id"], ARRIVAL_ORDER)
     return (

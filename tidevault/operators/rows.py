@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidevault.functions.sql_text import struct_of
+from tidevault.functions.sql_text import let, struct_of
 from tidevault.functions.times import instant
 
 
@@ -74,22 +74,10 @@ def time_span(rows: DataFrame, column: str) -> tuple[Column, Column] | None:
     return None if first is None else (instant(first), instant(last))
 
 
-def with_members(rows: DataFrame, struct: str) -> DataFrame:
-    """Adds the members of a costly SQL struct as columns, computing it once.
+def computed_once(rows: DataFrame, columns: Mapping[str, str], given: Mapping[str, str] | None = None) -> DataFrame:
+    """Adds columns from costly SQL expressions, which can use the `given` values by name.
 
     Catalyst copies a projected expression into every later filter that mentions it, but filters stop at a
     generator. So the columns are generated from a one-element array.
     """
-    return rows.selectExpr("*", f"inline_outer(array({struct}))")
-
-
-def computed_once(rows: DataFrame, columns: Mapping[str, str], given: Mapping[str, str] | None = None) -> DataFrame:
-    """Adds columns from large SQL expressions, which can use the `given` values by name.
-
-    Fused with their neighbours, large expressions make one method too long for the JVM to compile. A
-    projection with a lambda in it is not fused, and is compiled in small methods, so each step gets one.
-    """
-    steps = {**(given or {}), "_columns": struct_of(columns)}
-    for name, value in steps.items():
-        rows = rows.selectExpr("*", f"IF(forall(array(), _none -> true), {value}, NULL) AS {name}")
-    return with_members(rows, "_columns").drop(*steps)
+    return rows.selectExpr("*", f"inline_outer(array({let(given or {}, struct_of(columns))}))")

@@ -7,7 +7,8 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidevault.cdc.changes import attribute_columns, by_topic, parent_keys, valid_changes
+from tidevault.cdc.changes import parent_keys, valid_changes
+from tidevault.cdc.decoding import attribute_columns, by_topic
 from tidevault.cdc.messages import ARRIVAL_ORDER
 from tidevault.functions.hashing import content_hash
 from tidevault.model import Hub, Link, Model, Satellite, SourceTable, shop_model

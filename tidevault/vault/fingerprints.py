@@ -39,7 +39,7 @@ def register_typed_hashes(spark: SparkSession, model: Model) -> None:
 
 
 def with_raw_hash(changes: DataFrame, satellite: Satellite) -> DataFrame:
-    """Adds to parsed changes the `hash_diff` of their undecoded attributes and their delete flag.
+    """Adds the `hash_diff` of the undecoded attributes, which the changes must have kept, and the delete flag.
 
     It is the hash key of their JSON array in ASCII, with a space after each separator.
     """
@@ -74,5 +74,5 @@ def sat_loader_hash_diff(spark: SparkSession, data_dir: str, table: str = "users
     model = shop_model().only(table)
     satellite = model.satellites[0]
     parent = satellite.parent.key_columns
-    changes = valid_changes(read_log(spark, data_dir), model).where(filled(*parent))
+    changes = valid_changes(read_log(spark, data_dir), model, kept=satellite.attributes).where(filled(*parent))
     return with_raw_hash(changes, satellite).select(*MESSAGE_ID, *parent, "hash_diff").distinct()

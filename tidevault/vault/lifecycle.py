@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidevault.cdc.changes import by_topic, change_history, parent_keys, valid_changes
+from tidevault.cdc.changes import change_history, parent_keys, valid_changes
+from tidevault.cdc.decoding import by_topic
 from tidevault.cdc.messages import ARRIVAL_ORDER, event_time, table_name
 from tidevault.model import Hub, Model, SourceTable, shop_model
 from tidevault.operators.rows import filled, with_keys

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.cdc.changes import DELIVERY, sent_column
+from tidevault.cdc.changes import DELIVERY
+from tidevault.cdc.decoding import sent_column
 from tidevault.functions.hashing import content_hash
 from tidevault.model import Satellite
 from tidevault.operators.rows import filled, first_per_key, time_span, union_all, with_keys, without_keys
