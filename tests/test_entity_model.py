@@ -135,6 +135,14 @@ def test_a_satellite_can_have_very_many_attributes(spark, tmp_path):
     assert_same_rows(stored("sat_client", "version", names[0], names[-1]), [(1, 5, None), (2, None, 5)])
 
 
+def test_a_member_with_a_reserved_name_is_stored_under_another(spark, tmp_path):
+    with pytest.raises(ValueError, match="reserved"):
+        with_client_attributes({"version": "int"})
+    model = with_client_attributes({"row_version": {"type": "int", "sent_as": "version"}})
+    stored = load_billing(spark, tmp_path, [("clients", {"client_no": 1, "version": 7})], model)
+    assert stored("sat_client", "version", "row_version") == [(1, 7)]
+
+
 def test_quarantined_changes_fall_into_their_place_once_the_model_accepts_them(spark, tmp_path):
     images = [("clients", {"client_no": 1, "grade": grade}) for grade in ("a", "gold", "a", "b", "platinum")]
     stored = load_billing(spark, tmp_path, images, with_client_attributes({"grade": "varchar(1)"}))

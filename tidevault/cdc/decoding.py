@@ -29,20 +29,20 @@ def image_type(fields: Iterable[Field]) -> str:
     """The SQL type of an image with these members, undecoded: text, or a variant where the JSON type matters."""
     members = {}
     for field in fields:
-        if members.get(field.name) != "variant":
-            members[field.name] = "variant" if field.type.reads_json else "string"
+        if members.get(field.member) != "variant":
+            members[field.member] = "variant" if field.type.reads_json else "string"
     return f"struct<{', '.join(f'`{name}`: {kind}' for name, kind in members.items())}>"
 
 
 def raw_member(field: Field) -> str:
     """SQL for a member of an `image_type` as its decoder wants it; null if it is missing or null."""
-    member = f"image.`{field.name}`"
+    member = f"image.`{field.member}`"
     return f"IF(is_variant_null({member}), NULL, to_json({member}))" if field.type.reads_json else f"string({member})"
 
 
 def supplying_member(suppliers: Suppliers) -> str:
     """SQL for the name of the first supplier that is non-null in the image, if any is."""
-    return f"CASE {' '.join(f'WHEN {raw_member(field)} IS NOT NULL THEN {field.name!r}' for field in suppliers)} END"
+    return f"CASE {' '.join(f'WHEN {raw_member(field)} IS NOT NULL THEN {field.member!r}' for field in suppliers)} END"
 
 
 def attribute_columns(table: SourceTable) -> dict[str, Field]:
@@ -96,11 +96,11 @@ class ImageDecoder:
             "typed": "_typed",
             "bad_fields": f"IF(array_contains(_misfits, true), {bad_fields}, NULL)",
             "has_members": f"(image IS NOT NULL AND ({has_key} OR array_size({image_members()}) > 0)) IS TRUE",
-            "kept": struct_of({field.name: f"image.`{field.name}`" for field in self.kept}),
+            "kept": struct_of({field.member: f"image.`{field.member}`" for field in self.kept}),
         }
         for satellite in self.model.satellites:
             if satellite.only_when_sent:
-                members[sent_column(satellite)] = " OR ".join(map(image_has, satellite.attribute_names))
+                members[sent_column(satellite)] = " OR ".join(image_has(field.member) for field in satellite.attributes)
         return let({"_raw": raw, "_typed": struct_of(typed), "_misfits": f"concat({misfits})"}, struct_of(members))
 
     def unpack(self, decoded: str) -> list[str]:
@@ -136,6 +136,6 @@ class ImageDecoder:
         def name(suppliers: Suppliers) -> str:
             if len(suppliers) > 1:
                 return supplying_member(suppliers)
-            return repr(suppliers[0].name) if suppliers else "NULL"
+            return repr(suppliers[0].member) if suppliers else "NULL"
 
         return f"array({', '.join(name(each) for kind in self._columns for each in self._suppliers(table, kind))})"

@@ -11,6 +11,7 @@ from tidevault.cdc.changes import valid_changes
 from tidevault.cdc.decoding import by_topic, image_type, raw_member, supplying_member
 from tidevault.cdc.messages import MESSAGE_ID, in_topics, parse_changes, parse_messages, table_name
 from tidevault.functions.field_types import Date, Decimal, Timestamp, TimestampDay
+from tidevault.functions.sql_text import quoted
 from tidevault.model import Field, Model, SourceTable, shop_model
 from tidevault.operators.rows import computed_once
 from tidevault.sources.tables import read_log
@@ -131,7 +132,7 @@ def schema_drift(messages: DataFrame, model: Model) -> DataFrame:
         )
     )
     per_topic = shapes.groupBy("topic").agg(F.sum("images").alias("all_images"))
-    loaded = {table: f"field IN ({', '.join(repr(f.name) for f in table.fields)})" for table in model.tables}
+    loaded = {table: f"field IN ({quoted(field.member for field in table.fields)})" for table in model.tables}
     return per_member.join(per_topic, "topic").select(
         table_name().alias("source_table"),
         "field",

@@ -15,7 +15,8 @@ from tidevault.functions.field_types import parse_type
 from tidevault.model.entities import Field, Hub, KeyField, Link, Model, Satellite, Source, SourceTable
 from tidevault.model.table_list import from_table_list, is_table_list
 
-# Columns that change tables and vault tables carry beside keys and attributes.
+# Columns that change tables and vault tables carry beside keys and attributes. An attribute that is sent
+# under one of these names needs another, and `sent_as`.
 RESERVED_COLUMNS = (
     "topic",
     "kafka_partition",
@@ -31,6 +32,7 @@ RESERVED_COLUMNS = (
     "is_current",
     "hash_diff",
     "loaded_at",
+    "before",
 )
 
 
@@ -123,6 +125,7 @@ def _check(model: Model) -> None:
         raise ValueError("the model has no source table")
     _require_distinct("vault tables", (target.name for target in model.targets))
     _require_distinct("entity keys", (hub.key.name for hub in model.hubs))
+    _require_distinct("members, ignoring case,", {field.member for table in model.tables for field in table.fields})
     for link in model.links:
         _require_distinct(f"entities of {link.name}", (hub.entity for hub in link.hubs))
         if len(link.hubs) < 2:
@@ -146,8 +149,10 @@ def _require_distinct(what: str, names: Iterable[str]) -> None:
         raise ValueError(f"the {what} must have different names: {repeated}")
 
 
-def _field(name: str, declared_type: str) -> Field:
-    return Field(_identifier(name), parse_type(declared_type))
+def _field(name: str, declared: str | Mapping) -> Field:
+    if isinstance(declared, Mapping):
+        return Field(_identifier(name), parse_type(declared["type"]), _identifier(declared["sent_as"]))
+    return Field(_identifier(name), parse_type(declared))
 
 
 def _identifier(name: str) -> str:

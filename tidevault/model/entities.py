@@ -9,10 +9,15 @@ from tidevault.functions.field_types import FieldType
 
 @dataclass(frozen=True)
 class Field:
-    """A named, typed value in a row image."""
+    """A typed value of a row image, stored as `name`. Producers send it under that name unless it is `sent_as`."""
 
     name: str
     type: FieldType
+    sent_as: str | None = None
+
+    @property
+    def member(self) -> str:
+        return self.sent_as or self.name
 
 
 @dataclass(frozen=True)

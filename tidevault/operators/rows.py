@@ -56,6 +56,14 @@ def with_keys(rows: DataFrame | None, others: DataFrame, key: Sequence[str]) ->
     return None if rows is None else _filter_by_keys(rows, others.select(*key).distinct(), key, "left_semi")
 
 
+def not_yet_stored(batch: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    """`without_keys` for a table much larger than the batch, which is read twice.
+
+    An anti join alone shuffles the whole table. Narrowed by a small batch's keys first, it is only scanned.
+    """
+    return without_keys(batch, with_keys(stored, batch, key), key)
+
+
 def _filter_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     keys = others.selectExpr(*(f"`{name}` AS `_other_{name}`" for name in key))
     equal = reduce(operator.and_, (F.expr(f"`{name}` <=> `_other_{name}`") for name in key))

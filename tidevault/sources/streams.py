@@ -22,7 +22,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int =
     if Files(spark, path).is_file(path):
         # The file source takes a folder or a pattern, so a single file is named by a pattern that only it matches.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files).parquet(path)
+    # By default a file that turns up with a week-old modification time would be skipped without a word.
+    options = {"maxFilesPerTrigger": max_files, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
 
 def stream_log(

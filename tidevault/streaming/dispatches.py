@@ -9,7 +9,7 @@ from tidevault.cdc.changes import decode_changes, table_rows
 from tidevault.functions.times import HOUR, epoch_micros, micros_between, minutes_between, round_down
 from tidevault.model import shop_model
 from tidevault.operators.parallel import for_each
-from tidevault.operators.rows import filled, union_all, without_keys
+from tidevault.operators.rows import filled, not_yet_stored, union_all
 from tidevault.storage.store import TableStore, Transaction
 from tidevault.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings, run_stream
 
@@ -51,7 +51,7 @@ def match_batch(transaction: Transaction, batch: DataFrame) -> None:
     def remember(side: str) -> DataFrame:
         columns = _FACTS[side]
         facts = table_rows(changes, model.table(side)).where(filled(*columns)).select(*columns).distinct()
-        return transaction.append(f"{MATCHES}_{side}", without_keys(facts, earlier[side], columns))
+        return transaction.append(f"{MATCHES}_{side}", not_yet_stored(facts, earlier[side], columns))
 
     orders, shipments = for_each(transaction.spark, _FACTS, remember)
     matches = [timely_dispatches(orders, union_all([shipments, earlier["shipments"]]))]

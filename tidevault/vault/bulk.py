@@ -47,7 +47,7 @@ def extract_as_changes(rows: DataFrame, table: SourceTable, id_column: str, extr
         f"`{id_column}` AS kafka_offset",
         "false AS is_deleted",
         *(f"CAST({key_value(key.names)} AS {key.hub.key.type.sql_type}) AS `{key.hub.key.name}`" for key in table.keys),
-        *(f"try_cast(`{field.name}` AS {field.type.sql_type}) AS `{field.name}`" for field in table.attributes),
+        *(f"try_cast(`{field.member}` AS {field.type.sql_type}) AS `{field.name}`" for field in table.attributes),
     ).withColumn("kafka_ts", instant(extracted_at))
 
 

@@ -49,8 +49,9 @@ def with_raw_hash(changes: DataFrame, satellite: Satellite) -> DataFrame:
         quoted = f"to_json(_json.`{name}`)"
         return f"IF(startswith({quoted}, '\"'), {quoted}, coalesce(string(image.`{name}`), 'null'))"
 
-    elements = ", ".join(map(element, satellite.attribute_names))
-    variants = image_as(f"struct<{', '.join(f'`{name}`: variant' for name in satellite.attribute_names)}>")
+    members = [field.member for field in satellite.attributes]
+    elements = ", ".join(map(element, members))
+    variants = image_as(f"struct<{', '.join(f'`{name}`: variant' for name in members)}>")
     array = f"concat('[', concat_ws(',', {elements}, CAST(is_deleted AS STRING)), ']')"
     listed = computed_once(changes, {"_array": array}, given={"_json": variants})
     return listed.withColumn("hash_diff", hash_key(with_spaces(ascii_only(F.col("_array"))))).drop("_array")

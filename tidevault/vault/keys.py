@@ -11,7 +11,7 @@ from tidevault.cdc.messages import service_name
 from tidevault.functions.hashing import hash_key, link_key
 from tidevault.functions.times import now
 from tidevault.model import Hub, Link
-from tidevault.operators.rows import filled, without_keys
+from tidevault.operators.rows import filled, not_yet_stored
 from tidevault.storage.store import Transaction
 
 
@@ -61,4 +61,4 @@ def key_rows(changes: DataFrame, target: Hub | Link) -> DataFrame:
 def load_keys(transaction: Transaction, changes: DataFrame, target: Hub | Link) -> DataFrame:
     """Inserts the keys that the hub or link doesn't have yet and returns them. Stored rows never change."""
     stored = transaction.read_if_exists(target.name)
-    return transaction.append(target.name, without_keys(key_rows(changes, target), stored, target.key_columns))
+    return transaction.append(target.name, not_yet_stored(key_rows(changes, target), stored, target.key_columns))

@@ -14,7 +14,7 @@ from tidevault.cdc.changes import DELIVERY
 from tidevault.cdc.decoding import sent_column
 from tidevault.functions.hashing import content_hash
 from tidevault.model import Satellite
-from tidevault.operators.rows import filled, first_per_key, time_span, union_all, with_keys, without_keys
+from tidevault.operators.rows import filled, first_per_key, not_yet_stored, time_span, union_all, with_keys
 from tidevault.operators.timeline import Timeline, following, position, running_sum, total
 from tidevault.storage.scratch import materialize
 from tidevault.storage.store import Snapshot, Transaction
@@ -106,7 +106,7 @@ def new_facts(changes: DataFrame, satellite: Satellite, stored: DataFrame | None
     parent = satellite.parent.key_columns
     fact = [*parent, *satellite.compared_names]
     facts = first_per_key(_candidates(changes, satellite).where("NOT is_deleted"), fact, _ARRIVAL)
-    facts = materialize(without_keys(facts, stored, fact)).withColumn("_step", F.lit(1))
+    facts = materialize(not_yet_stored(facts, stored, fact)).withColumn("_step", F.lit(1))
     if stored is not None:
         # These rows have no arrival, so they sort first and start each parent's count at its stored facts.
         counts = with_keys(stored, facts, parent).groupBy(*parent).agg(F.max("version").alias("_step"))
