@@ -27,14 +27,16 @@ def deliveries(data: Dataset, table: str, folder: Path, parts: int) -> Iterator[
 
 
 @contextmanager
-def crash_at_commit(after: bool) -> Iterator[None]:
-    """Expects the block to fail at its first commit: just `after` it is published, or else just before."""
+def crash_at_commit(target: Path | str, after: bool) -> Iterator[None]:
+    """Expects the block to fail at its first commit to a store: just `after` it is published, or just before."""
     commit = Transaction.commit
 
     def failing_commit(transaction: Transaction) -> None:
-        if after:
+        crashes = transaction.store.root == str(target)
+        if after or not crashes:
             commit(transaction)
-        raise RuntimeError("simulated crash")
+        if crashes:
+            raise RuntimeError("simulated crash")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
         patch.setattr(Transaction, "commit", failing_commit)

@@ -18,7 +18,7 @@ from tidevault.operators.timeline import MIN_PIECE_ROWS_SETTING
 from tidevault.session import build_session
 
 BUILT_TABLES = {"odd_rows": write_odd_tables, "no_rows": write_empty_tables}
-_JOBS_AT_ONCE = 6
+_JOBS_AT_ONCE = 3
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -32,6 +32,11 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
         metafunc.parametrize("tables", list(dict.fromkeys([*metafunc.config.getoption("tables").split(","), *extra])))
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Tests that wait for `job_runs` go last, so that the others use the time."""
+    items.sort(key=lambda item: "result" in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
@@ -43,7 +48,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
-    return build_session("local[4]", settings)
+    return build_session("local[6]", settings)
 
 
 @pytest.fixture(scope="session")
@@ -81,7 +86,7 @@ def data(datasets: Callable[[str], Dataset], tables: str) -> Dataset:
     return datasets(tables)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def job_runs(request: pytest.FixtureRequest, spark, harsh_spark, datasets) -> Iterator[dict]:
     """Starts the jobs of all selected tests that use `result`. Small jobs mostly wait, so several run at once."""
 

@@ -7,14 +7,21 @@ from functools import partial
 import pytest
 
 from tests.support.arrivals import crash_at_commit, deliveries
+from tests.support.compare import assert_same_rows
 from tests.support.expected import check_job
+from tests.support.expected_vault import all_versions
 from tidevault.cdc.lake import LAKE
+from tidevault.cdc.messages import MESSAGE_ID
+from tidevault.cdc.offsets import PROGRESS
+from tidevault.cdc.quarantine import QUARANTINE, cdc_quarantine
 from tidevault.jobs import JOBS
+from tidevault.model import shop_model
 from tidevault.sources.streams import broker_messages
 from tidevault.sources.tables import LOG_TABLE, read_table
 from tidevault.storage.store import TableStore
 from tidevault.streaming.ingest import cdc_offset_progress, lake_ingest_stream, land_in_lake
 from tidevault.streaming.runner import StreamSettings
+from tidevault.vault.loads import VERSION_COLUMNS
 
 STREAMED_TABLES = {
     "lake_ingest_stream": LOG_TABLE,
@@ -29,15 +36,29 @@ STREAMED_TABLES = {
 }
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_stream_resumes_after_a_stop_between_commit_and_checkpoint(name, spark, odd, tmp_path):
-    *_, arrived = deliveries(odd, STREAMED_TABLES[name], tmp_path / "input", parts=3)
+def stream_with_a_stop(name, spark, data, folder):
+    """Streams the data in three batches, with a stop between the first commit and its checkpoint."""
+    *_, arrived = deliveries(data, STREAMED_TABLES[name], folder / "input", parts=3)
     settings = StreamSettings(max_files=1, merge_after=3)
-    run = partial(JOBS[name], spark, arrived.folder, tmp_path / "store", settings=settings)
-    with crash_at_commit(after=True):
+    run = partial(JOBS[name], spark, arrived.folder, folder / "store", settings=settings)
+    with crash_at_commit(folder / "store", after=True):
         run()
-    check_job(JOBS[name], run().toArrow(), odd)
-    assert TableStore(spark, tmp_path / "store").snapshot().number == 3
+    check_job(JOBS[name], run().toArrow(), data)
+    return TableStore(spark, folder / "store").snapshot()
+
+
+@pytest.mark.parametrize("name", [name for name in STREAMED_TABLES if name != "vault_load_stream"])
+def test_stream_resumes_without_applying_a_batch_twice(name, spark, odd, tmp_path):
+    assert stream_with_a_stop(name, spark, odd, tmp_path).number == 3
+
+
+def test_vault_versions_fall_into_arrival_order_whatever_order_the_batches_come_in(spark, odd, tmp_path):
+    vault = stream_with_a_stop("vault_load_stream", spark, odd, tmp_path)
+    for table in shop_model().tables:
+        stored = vault.read(table.satellites[0].name).select(*table.parent.key_columns, *VERSION_COLUMNS, *MESSAGE_ID)
+        assert_same_rows(stored.collect(), ((*v.head, *v.change.id) for v in all_versions(odd, table.name)))
+    check_job(cdc_quarantine, vault.read(QUARANTINE).toArrow(), odd)
+    check_job(cdc_offset_progress, vault.read(PROGRESS).toArrow(), odd)
 
 
 @pytest.mark.parametrize("name", ["cdc_offset_progress", "stream_region_scan_load"])
@@ -47,7 +68,7 @@ def test_a_stop_within_a_batch_publishes_nothing_and_loses_nothing(name, spark,
     run = partial(JOBS[name], spark, first_half.folder, tmp_path / "store")
     check_job(JOBS[name], run().toArrow(), first_half)
     next(arrivals)
-    with crash_at_commit(after=False):
+    with crash_at_commit(tmp_path / "store", after=False):
         run()
     assert TableStore(spark, tmp_path / "store").snapshot().number == 1
     check_job(JOBS[name], run().toArrow(), odd)
@@ -63,8 +84,9 @@ def test_lake_logs_each_batch_and_writes_nothing_for_an_empty_one(spark, odd, tm
     store, log, topics = TableStore(spark, tmp_path), read_table(spark, odd.folder, LOG_TABLE), [odd.messages[0].topic]
     with caplog.at_level(logging.INFO, "tidevault"), store.transaction() as transaction:
         land_in_lake(transaction, log, topics)
-    assert caplog.messages[0] == f"appended {store.read(LAKE).count()} rows to the lake"
-    assert len(caplog.messages) == 6
+    summary, *samples = (record.getMessage() for record in caplog.records if record.threadName == "MainThread")
+    assert summary == f"appended {store.read(LAKE).count()} rows to the lake"
+    assert len(samples) == 5
     files = set(tmp_path.rglob("*"))
     assert set(tmp_path.rglob("*.parquet")) == set(tmp_path.glob("lake/*/kafka_date=*/source_db=*/*.parquet"))
     with store.transaction() as transaction:

@@ -42,7 +42,7 @@ def test_slices_of_the_log_give_the_tables_of_one_load_and_replays_write_nothing
 def test_a_failed_merge_leaves_the_satellite_as_it_was(store, odd):
     log, name = read_log(store.spark, odd.folder), "sat_user_details"
     before = load_tables(store, log.where("kafka_partition = 0"), shop_model(), [name]).read(name).collect()
-    with crash_at_commit(after=False):
+    with crash_at_commit(store.root, after=False):
         load_tables(store, log, shop_model(), [name])
     assert_same_rows(store.read(name).collect(), before)
     merged = load_tables(store, log, shop_model(), [name]).read(name).select("user_external_id", *VERSION_COLUMNS)

@@ -31,7 +31,7 @@ from tidevault.storage.store import TableStore
 def warehouse(spark, odd, tmp_path_factory):
     """A warehouse whose first run was stopped after staging, and whose second run completed."""
     store = TableStore(spark, tmp_path_factory.mktemp("warehouse"))
-    with crash_at_commit(after=True):
+    with crash_at_commit(store.root, after=True):
         warehouse_end_to_end(spark, odd.folder, store.root, retry_delay_seconds=0)
     check_job(warehouse_end_to_end, warehouse_end_to_end(spark, odd.folder, store.root).toArrow(), odd)
     return store
@@ -73,7 +73,7 @@ def test_damage_to_the_vault_is_found(warehouse):
 
 
 def test_a_failed_refresh_keeps_the_purchase_mart_and_a_retry_gives_the_same_rows(warehouse, odd):
-    with crash_at_commit(after=False):
+    with crash_at_commit(warehouse.root, after=False):
         purchase_mart_refresh(warehouse.spark, None, warehouse.root)
     check_job(purchase_mart_refresh, warehouse.read(PURCHASE_MART).drop("loaded_at").toArrow(), odd)
     check_job(purchase_mart_refresh, purchase_mart_refresh(warehouse.spark, None, warehouse.root).toArrow(), odd)

@@ -18,7 +18,7 @@ from tidevault.model import Field, Model, Satellite, SourceTable, shop_model
 from tidevault.operators.parallel import for_each
 from tidevault.operators.rows import filled, union_all
 from tidevault.sources.tables import read_log
-from tidevault.storage.scratch import materialize
+from tidevault.storage.scratch import materialize, scratch_scope
 from tidevault.storage.store import TableStore
 
 CHANGE_COLUMNS = (*ARRIVAL_ORDER, "op", "event_ts_ms", "is_deleted")
@@ -109,9 +109,9 @@ def change_history(messages: DataFrame, table: SourceTable, *columns: str) -> Da
 
 def route_to_tables(messages: DataFrame, model: Model, store: TableStore) -> dict[str, DataFrame]:
     """Splits the mixed log into one typed change table per topic, and returns them by topic."""
-    changes = decode_changes(messages, model)
     tables = {f"{table.source.code}_{table.name}_changes": table for table in model.tables}
-    with store.transaction() as transaction:
+    with scratch_scope(store.spark), store.transaction() as transaction:
+        changes = decode_changes(messages, model)
         written = for_each(
             store.spark, tables, lambda name: transaction.replace(name, table_rows(changes, tables[name]).distinct())
         )

@@ -18,6 +18,7 @@ from tidevault.operators.rows import computed_once, time_span
 
 MESSAGE_ID = ("topic", "kafka_partition", "kafka_offset")
 ARRIVAL_ORDER = ("kafka_ts", *MESSAGE_ID)
+SERVICE_SQL = "substring_index(topic, '.', 1)"
 # An image with all its members, each as a string's content or as any other value's compact JSON text.
 UNTYPED_IMAGE = "map<string, string>"
 
@@ -29,7 +30,7 @@ _VALUE_TEXT = "CAST(value_bytes AS STRING)"
 
 def service_name() -> Column:
     """The first dot-separated piece of the topic."""
-    return F.substring_index("topic", ".", 1)
+    return F.expr(SERVICE_SQL)
 
 
 def table_name() -> Column:

@@ -16,6 +16,18 @@ from tidevault.model import Model, load_model
 from tidevault.session import build_session
 
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+# What the parameters that many jobs share stand for.
+_EXPLANATIONS = {
+    "data_dir": "the folder with the change log and the extracts",
+    "source": "a data folder with the change log, or kafka://host:port",
+    "target": "the folder of the store",
+    "model": "model files or bundled models; later ones extend earlier ones",
+    "checkpoint": "the stream's checkpoint folder; by default it lies in the store",
+    "interval": "how often to start a batch, such as '10 seconds'; without it the stream ends when caught up",
+    "max_files": "the most files in a batch",
+    "max_offsets": "the most broker messages in a batch",
+    "merge_after": "after how many small batches a table's files are merged",
+}
 
 
 class _Parameter(NamedTuple):
@@ -66,16 +78,14 @@ def _parameters(function: Callable) -> list[_Parameter]:
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     for name, kind, default, is_required in _parameters(function):
         flag = f"--{name.replace('_', '-')}"
-        common = {"default": default, "required": is_required, "help": default and f"default: {default}"}
-        if kind is Model:
-            explanation = "model files or bundled models; later ones extend earlier ones"
-            command.add_argument(flag, nargs="+", required=is_required, help=explanation)
+        hints = [_EXPLANATIONS.get(name), default and f"(default: {default})"]
+        common = {"default": default, "required": is_required, "help": " ".join(filter(None, hints))}
+        if kind is Model or get_origin(kind) is Sequence:
+            command.add_argument(flag, nargs="+", **common)
         elif is_dataclass(kind):
             _add_options(command, kind)
         elif kind is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
-        elif get_origin(kind) is Sequence:
-            command.add_argument(flag, nargs="+", **common)
         else:
             command.add_argument(flag, type=_READERS.get(kind, kind), **common)
 

@@ -97,7 +97,11 @@ class WholeNumber(FieldType):
         return self.label.upper()
 
     def decode(self, raw: str) -> str:
-        return f"try_cast({raw} AS {self.sql_type})"
+        # A number that was sent with an exponent, such as 1e3, is spelled as a floating-point one by now.
+        number = f"try_cast({raw} AS DECIMAL(38, 19))"
+        is_whole = f"{number} % 1 = 0 AND try_cast({raw} AS DOUBLE) % 1 = 0"
+        from_float = f"IF({is_whole}, try_cast({number} AS {self.sql_type}), NULL)"
+        return f"IF(contains({raw}, '.'), {from_float}, try_cast({raw} AS {self.sql_type}))"
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,11 @@ def hash_key(text: Column) -> Column:
     return F.conv(F.substring(F.md5(text.cast("string")), 1, 16), 16, -10).cast("bigint")
 
 
+def hash_key_sql(text: str) -> str:
+    """`hash_key` as SQL text."""
+    return f"CAST(conv(left(md5(CAST({text} AS STRING)), 16), 16, -10) AS BIGINT)"
+
+
 def link_key(keys_by_hub: Mapping[str, Column]) -> Column:
     """The hash key of `[{"h":hub,"v":key},...]`, with the hubs sorted by name."""
     ends = [
@@ -54,9 +59,9 @@ def content_hash(columns: Sequence[str]) -> Column:
 
 def register_hash_functions(spark: SparkSession) -> None:
     """Offers `hash_key(text)` and `list_hash(array)` to the session's SQL; both are inlined, not UDFs."""
-    spark.sql("""
+    spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION hash_key(text STRING) RETURNS BIGINT
-        RETURN CAST(conv(left(md5(text), 16), 16, -10) AS BIGINT)""")
+        RETURN {hash_key_sql("text")}""")
     spark.sql("""
         CREATE OR REPLACE TEMPORARY FUNCTION list_hash(texts ARRAY<STRING>) RETURNS BIGINT
         RETURN hash_key(aggregate(

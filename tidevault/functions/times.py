@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH_SQL = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+NOW_SQL = f"timestampadd(MICROSECOND, unix_micros(current_timestamp()), {EPOCH_SQL})"
 # Epoch microseconds of the first instant of year 1 and the last of year 9999.
 FIRST_MICROS = -62_135_596_800_000_000
 LAST_MICROS = 253_402_300_799_999_999
@@ -41,7 +42,7 @@ def in_utc(timestamp: Column | str) -> Column:
 
 def now() -> Column:
     """The start of the running query, in UTC."""
-    return in_utc(F.current_timestamp())
+    return F.expr(NOW_SQL)
 
 
 def date_range(first: date | None, last: date | None) -> DateRange | None:

@@ -112,7 +112,7 @@ def refresh_purchase_mart(transaction: Transaction) -> DataFrame:
             now().alias("loaded_at"),
         )
     )
-    return transaction.replace(PURCHASE_MART, mart)
+    return transaction.replace(PURCHASE_MART, mart.sortWithinPartitions("purchase_date"))
 
 
 def purchase_mart_refresh(spark: SparkSession, data_dir: str | None, target: str | None = None) -> DataFrame:

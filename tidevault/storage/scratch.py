@@ -44,7 +44,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Gives the `with` block a scratch folder of its own and removes it, so that endless streams leave nothing."""
+    """Gives the `with` block a scratch folder of its own and removes it at the end, with all that is in it."""
     context, folder = spark.sparkContext, scratch_path(spark, "scope")
     outer = context.getLocalProperty(_SCOPE)
     context.setLocalProperty(_SCOPE, folder)

@@ -114,6 +114,8 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """A table's rows. Raises `KeyError` if it has never been written."""
+        if name not in self.tables:
+            raise KeyError(f"{self.store.root} has no table {name}; run the job that loads it first")
         entry = self.tables[name]
         segments = list(entry.segments)
         if entry.key and len(segments) > 1:

@@ -2,36 +2,25 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.cdc.messages import service_name
-from tidevault.functions.hashing import hash_key, link_key
-from tidevault.functions.times import now
+from tidevault.cdc.messages import SERVICE_SQL
+from tidevault.functions.hashing import hash_key_sql, link_key
+from tidevault.functions.times import NOW_SQL
 from tidevault.model import Hub, Link
 from tidevault.operators.rows import filled, not_yet_stored
 from tidevault.storage.store import Transaction
 
-
-@cache
-def source_id() -> Column:
-    """The id of the source system that a row's topic belongs to."""
-    return hash_key(service_name()).alias("source_system_id")
-
-
-@cache
-def load_time() -> Column:
-    """When a row is written."""
-    return now().alias("loaded_at")
+# Every vault row names the source system of its topic, and when it was written.
+SOURCE_ID = f"{hash_key_sql(SERVICE_SQL)} AS source_system_id"
+LOAD_TIME = f"{NOW_SQL} AS loaded_at"
 
 
-@cache
 def parent_id(parent: Hub | Link) -> Column:
     """The hash key of a hub's or link's row, from its business key columns."""
     if isinstance(parent, Hub):
-        return hash_key(F.col(parent.key.name)).alias(parent.id_column)
+        return F.expr(hash_key_sql(f"`{parent.key.name}`")).alias(parent.id_column)
     return link_key({hub.name: F.col(hub.key.name) for hub in parent.hubs}).alias(parent.id_column)
 
 
@@ -51,9 +40,9 @@ def key_rows(changes: DataFrame, target: Hub | Link) -> DataFrame:
             parent_id(target),
             *hub_ids,
             *target.key_columns,
-            source_id(),
+            F.expr(SOURCE_ID),
             F.col("kafka_ts").alias("first_seen"),
-            load_time(),
+            F.expr(LOAD_TIME),
         )
     )
 

@@ -18,6 +18,7 @@ from tidevault.cdc.staging import LAST_RUN, staged_messages
 from tidevault.model import Hub, Link, Model, Satellite
 from tidevault.operators.parallel import for_each, run_all
 from tidevault.operators.rows import union_all
+from tidevault.storage.scratch import scratch_scope
 from tidevault.storage.store import Snapshot, TableStore, Transaction
 from tidevault.vault.keys import load_keys
 from tidevault.vault.satellites import load_satellite
@@ -49,7 +50,7 @@ def load_tables(store: TableStore, messages: DataFrame, model: Model, names: Seq
     targets = [model.target(name) for name in names]
     feeds = Model(tuple(dict.fromkeys(table for target in targets for table in model.feeds(target))))
     satellites = [target for target in targets if isinstance(target, Satellite)]
-    with store.transaction() as transaction:
+    with scratch_scope(store.spark), store.transaction() as transaction:
         load_changes(transaction, decode_changes(messages, feeds, satellites), feeds, targets)
     return store.snapshot()
 
@@ -65,7 +66,8 @@ def register_sources(transaction: Transaction, model: Model) -> None:
 def load_staged(transaction: Transaction, model: Model) -> None:
     """Brings the vault up to date with staging, and quarantines the new messages that it can't use."""
     is_new = F.col("load_run") > transaction.marks.get(LOADED_RUN, 0)
-    _apply_staged(transaction, model, staged_messages(transaction).where(is_new))
+    with scratch_scope(transaction.spark):
+        _apply_staged(transaction, model, staged_messages(transaction).where(is_new))
     transaction.marks[LOADED_RUN] = transaction.marks[LAST_RUN]
 
 

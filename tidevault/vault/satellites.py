@@ -18,7 +18,7 @@ from tidevault.operators.rows import filled, first_per_key, not_yet_stored, time
 from tidevault.operators.timeline import Timeline, following, position, running_sum, total
 from tidevault.storage.scratch import materialize
 from tidevault.storage.store import Snapshot, Transaction
-from tidevault.vault.keys import load_time, parent_id, source_id
+from tidevault.vault.keys import LOAD_TIME, SOURCE_ID, parent_id
 
 # A satellite has one topic, so these columns of its rows give the arrival order.
 _ARRIVAL = ("effective_from", "kafka_partition", "kafka_offset")
@@ -151,10 +151,10 @@ def _in_arrival_order(candidates: DataFrame, satellite: Satellite) -> Timeline:
 
 def _as_satellite(rows: DataFrame, satellite: Satellite, *extra: str, end: str = "_next.effective_from") -> DataFrame:
     """Numbered candidates in the columns of the table, which names the message behind each row."""
-    return rows.select("*", parent_id(satellite.parent), source_id(), load_time()).selectExpr(
+    return rows.select("*", parent_id(satellite.parent)).selectExpr(
         satellite.parent.id_column,
         *(f"`{name}`" for name in satellite.parent.key_columns),
-        "source_system_id",
+        SOURCE_ID,
         "CAST(version AS INT) AS version",
         "effective_from",
         f"{end} AS effective_to",
@@ -166,5 +166,5 @@ def _as_satellite(rows: DataFrame, satellite: Satellite, *extra: str, end: str =
         "topic",
         "kafka_partition",
         "kafka_offset",
-        "loaded_at",
+        LOAD_TIME,
     )
