@@ -22,7 +22,9 @@ def deliveries(data: Dataset, table: str, folder: Path, parts: int) -> Iterator[
     rows = data.arrow(table)
     size = len(rows) // parts + 1
     for part in range(parts):
-        pq.write_table(rows.slice(part * size, size), folder / f"{table}.parquet" / f"part-{part}.parquet")
+        # A running stream must not see half a file.
+        pq.write_table(rows.slice(part * size, size), folder / "incoming")
+        (folder / "incoming").rename(folder / f"{table}.parquet" / f"part-{part}.parquet")
         yield Dataset(folder)
 
 

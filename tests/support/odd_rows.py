@@ -166,7 +166,7 @@ class OddRows:
                 position = {"kafka_partition": offset % 2, "kafka_offset": offset // 2 + (2**33 if offset > 99 else 0)}
                 content = {"kafka_ts": self.moment(), "key_bytes": key, "value_bytes": value}
                 rows.append({"topic": topic, **position, **content})
-        rows += self.random.choices(rows, k=len(rows) // 10)
+        rows += self.random.choices(rows, k=len(rows) // 10) + self.random.sample(rows, 30) * 40
         return self.random.sample(rows, len(rows))
 
 

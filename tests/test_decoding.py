@@ -42,7 +42,7 @@ CHANGE = {
     "source": {"tags": [1, {"a": None}]},
     "op": "u",
 }
-SPLINTERS = [b"", *(bytes([byte]) for byte in b"{}[]\",:\\' 0-.ex\t\x00\xff"), b"null", b"NaN", b"]}", b"\\u00", b"/**/"]
+SPLINTERS = [b"", b" ", b"\t", b"\x00", b"\xff", *rb"""{ } [ ] " , : \ ' 0 - . e x null NaN ]} \u00 /**/""".split()]
 
 
 def log_rows(values):

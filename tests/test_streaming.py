@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the batch borders, the order of arrival, and the moment of a stop."""
 
 import logging
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 
@@ -9,11 +11,12 @@ import pytest
 from tests.support.arrivals import crash_at_commit, deliveries
 from tests.support.compare import assert_same_rows
 from tests.support.expected import check_job
+from tests.support.expected_cdc import quarantined
 from tests.support.expected_vault import all_versions
 from tidevault.cdc.lake import LAKE
 from tidevault.cdc.messages import MESSAGE_ID
 from tidevault.cdc.offsets import PROGRESS
-from tidevault.cdc.quarantine import QUARANTINE, cdc_quarantine
+from tidevault.cdc.quarantine import QUARANTINE
 from tidevault.jobs import JOBS
 from tidevault.model import shop_model
 from tidevault.sources.streams import broker_messages
@@ -57,7 +60,8 @@ def test_vault_versions_fall_into_arrival_order_whatever_order_the_batches_come_
     for table in shop_model().tables:
         stored = vault.read(table.satellites[0].name).select(*table.parent.key_columns, *VERSION_COLUMNS, *MESSAGE_ID)
         assert_same_rows(stored.collect(), ((*v.head, *v.change.id) for v in all_versions(odd, table.name)))
-    check_job(cdc_quarantine, vault.read(QUARANTINE).toArrow(), odd)
+    subscribed = [row for row in quarantined(odd) if row[0] in shop_model().topics]
+    assert_same_rows(vault.read(QUARANTINE).collect(), subscribed)
     check_job(cdc_offset_progress, vault.read(PROGRESS).toArrow(), odd)
 
 
@@ -74,6 +78,21 @@ def test_a_stop_within_a_batch_publishes_nothing_and_loses_nothing(name, spark,
     check_job(JOBS[name], run().toArrow(), odd)
 
 
+def test_a_stream_with_an_interval_takes_up_new_files_until_it_is_stopped(spark, odd, tmp_path):
+    session, store = spark.newSession(), TableStore(spark, tmp_path / "store")
+    arrivals = deliveries(odd, LOG_TABLE, tmp_path / "input", parts=2)
+    settings = StreamSettings(interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(cdc_offset_progress, session, next(arrivals).folder, store.root, settings=settings)
+        for commits in (1, 2):
+            while store.snapshot().number < commits and not running.done():
+                time.sleep(0.2)
+            next(arrivals, None)
+        for query in session.streams.active:
+            query.stop()
+    check_job(cdc_offset_progress, running.result().toArrow(), odd)
+
+
 def test_a_source_without_files_still_gives_the_tables(spark, tmp_path):
     (tmp_path / f"{LOG_TABLE}.parquet").mkdir()
     assert lake_ingest_stream(spark, tmp_path).isEmpty()

@@ -130,9 +130,9 @@ def test_the_cohort_view_follows_its_table(spark, odd):
         publish_cohort_view(spark, "growing_orders WHERE false")
 
 
-def test_the_command_line_offers_every_job():
-    usage = build_parser().format_help()
-    assert all(name in usage for name in JOBS)
+def test_the_help_and_the_documentation_list_every_job(pytestconfig):
+    usage, catalog = build_parser().format_help(), (pytestconfig.rootpath / "docs" / "jobs.md").read_text()
+    assert [name for name in JOBS if name not in usage or f"`{name}`" not in catalog] == []
 
 
 def test_the_command_line_passes_typed_options_to_a_job(spark, odd, tmp_path):
@@ -140,3 +140,8 @@ def test_the_command_line_passes_typed_options_to_a_job(spark, odd, tmp_path):
     main(["cdc_offset_progress", *options.split(), "--output", f"{tmp_path}/out"])
     check_job(JOBS["cdc_offset_progress"], pq.read_table(tmp_path / "out"), odd)
     assert (tmp_path / "progress" / "commits").is_dir()
+
+
+def test_the_command_line_publishes_a_result_to_the_catalog(spark, odd):
+    main(["cohort_analysis", "--data-dir", odd.folder, "--output-table", "published_cohorts"])
+    check_job(cohort_analysis, spark.table("published_cohorts").toArrow(), odd)

@@ -45,8 +45,10 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_options(command, job)
-        command.add_argument("--output", help="a new folder for the result as Parquet; without it rows are shown")
-        command.add_argument("--show", type=int, default=20, help="how many rows to show (default: 20)")
+        result = command.add_mutually_exclusive_group()
+        result.add_argument("--show", type=int, default=20, help="how many result rows to show (default: 20)")
+        result.add_argument("--output", help="a new folder to write the result to as Parquet")
+        result.add_argument("--output-table", help="a catalog table to create or replace with the result, for BI")
     return parser
 
 
@@ -60,6 +62,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = job(build_session(), **settings)
     if options.output:
         result.write.parquet(options.output)
+    elif options.output_table:
+        result.write.mode("overwrite").saveAsTable(options.output_table)
     else:
         result.show(options.show, truncate=60)
 

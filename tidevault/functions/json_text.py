@@ -9,8 +9,10 @@ from tidevault.functions.sql_text import let
 
 # JSON text cut into escapes, single characters outside printable ASCII, and runs of everything else.
 _PIECES = r"(?s)\\u\p{XDigit}{4}|\\.|[^ -~]|[ -\[\]-~]+"
-# Text from the end of the last match up to the next comma or colon that is outside a string.
-_UP_TO_SEPARATOR = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^",:])*+[,:]'
+# Text from the end of the last match up to the next comma or colon, or the next number, outside a string.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_SEPARATOR = rf'\G(?:{_STRING}|[^",:])*+[,:]'
+_UP_TO_NUMBER = rf'\G((?:{_STRING}|[^"0-9-])*+)([0-9-][0-9.eE+-]*+)'
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
 
@@ -39,13 +41,20 @@ def parse_object(text: str, members: str) -> str:
 def member_json(text: str, path: str) -> str:
     """SQL for the JSON of the member at a path like `$.a.b`, with every digit; null if it is missing or null.
 
-    `get_json_object` is quick, but unquotes strings and rounds long fractions. Its result is used if the text
-    spells the member just so. Otherwise the member goes through a variant, which is exact.
+    `get_json_object` is quick, but unquotes strings and rounds long numbers. So its result is used only if the
+    text spells the member just so.
     """
     is_verbatim = f"""contains({text}, concat('{path.rpartition(".")[2]}":', _quick))"""
-    exact = f"coalesce(to_json(variant_get(try_parse_json({text}), '{path}')), _quick)"
-    quick = f"get_json_object({text}, '{path}')"
-    return let({"_quick": quick}, f"IF(_quick IS NULL OR {is_verbatim}, _quick, {exact})")
+    chosen = f"IF(_quick IS NULL OR {is_verbatim}, _quick, coalesce({_exact_member(text, path)}, _quick))"
+    return let({"_quick": f"get_json_object({text}, '{path}')"}, chosen)
+
+
+def _exact_member(text: str, path: str) -> str:
+    """The member by way of a variant. Numbers travel as marked strings, so that they keep their spelling."""
+    marked = f"""regexp_replace({text}, r'{_UP_TO_NUMBER}', concat('$1"', _mark, '$2', _mark, '"'))"""
+    member = f"to_json(variant_get(try_parse_json({marked}), '{path}'))"
+    unmarked = f"""replace(replace({member}, concat('"', _mark)), concat(_mark, '"'))"""
+    return let({"_mark": f"concat('#', hex(xxhash64({text})), '#')"}, unmarked)
 
 
 def ascii_only(json: Column) -> Column:

@@ -50,7 +50,7 @@ class Files:
         self.write_text(draft, text)
         if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
             self.remove_own(draft)
-            raise FileExistsError(path)
+            raise FileExistsError(path) if self.exists(path) else OSError(f"could not publish {path}")
 
     def remove_own(self, path: str) -> None:
         """Removes a file or folder that the caller has just made under a unique name."""

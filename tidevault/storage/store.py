@@ -4,7 +4,7 @@ Spark writes every batch of rows to a new folder, a *segment*, which is never ch
 commit file then lists the segments that make up each table. Readers go by the newest commit, so they never
 see half a write, a failed job leaves the earlier state readable, and a table can be rewritten from itself.
 
-    <root>/<table>/segment=0000000007-1f3a9c2e/part-*.parquet
+    <root>/<table>/segment=0000000007-0001-1f3a9c2e/part-*.parquet
     <root>/_commits/0000000007.json
 
 A table has one writer at a time: of two overlapping transactions that change it, the second fails. Jobs that
@@ -128,6 +128,7 @@ class Snapshot:
         return (rows.where(f"{REMOVED} IS NOT TRUE") if entry.key else rows).selectExpr(*self._columns(name))
 
     def read_if_exists(self, name: str) -> DataFrame | None:
+        """A table's rows, or None if it has never been written."""
         return self.read(name) if name in self.tables else None
 
     def scan(self, name: str, segments: Sequence[str]) -> DataFrame:
@@ -193,6 +194,7 @@ class Transaction(Snapshot):
         return self._add_segment(name, rows, replace(self._entry(name, rows), key=list(key)))
 
     def changed_tables(self) -> list[str]:
+        """The tables that this transaction has written so far."""
         return [name for name, entry in self.tables.items() if entry != self.base.tables.get(name)]
 
     def merge_small_segments(self, name: str, at_least: int) -> None:
@@ -203,7 +205,8 @@ class Transaction(Snapshot):
             size = self.store.files.size(self.store.segment_path(name, segment))
             return size < _SMALL_SEGMENT_BYTES and not entry.segments[segment]
 
-        if len(entry.segments) < at_least or len(small := [*takewhile(is_small, reversed(entry.segments))]) < at_least:
+        small = list(takewhile(is_small, reversed(entry.segments))) if len(entry.segments) >= at_least else []
+        if len(small) < at_least:
             return
         rows = last_per_key(self.scan(name, small), entry.key, [SEGMENT]) if entry.key else self.scan(name, small)
         others = {segment: rule for segment, rule in entry.segments.items() if segment not in small}
@@ -212,13 +215,16 @@ class Transaction(Snapshot):
 
     def commit(self) -> None:
         """Publishes the changed tables and marks on top of whatever others have committed meanwhile."""
-        while (self.tables, self.marks) != (self.base.tables, self.base.marks):
+        if (self.tables, self.marks) == (self.base.tables, self.base.marks):
+            return
+        while True:
             newest = self.store.snapshot()
             tables = _rebase(self.tables, self.base.tables, newest.tables)
             marks = _rebase(self.marks, self.base.marks, newest.marks)
             text = json.dumps({"tables": tables, "marks": marks}, default=asdict)
             with suppress(FileExistsError):
-                return self.store.files.publish_text(self.store.commit_path(newest.number + 1), text)
+                self.store.files.publish_text(self.store.commit_path(newest.number + 1), text)
+                return
 
     def _entry(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> TableEntry:
         """The table's entry, or a new one shaped like the rows."""
