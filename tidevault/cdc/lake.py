@@ -11,8 +11,8 @@ from tidevault.cdc.messages import (
     MESSAGE_ID,
     in_topics,
     parse_messages,
-    payload_json,
     service_name,
+    sides_json,
     table_name,
     unseen_messages,
 )
@@ -51,7 +51,7 @@ def lake_messages(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
 def lake_rows(messages: DataFrame) -> DataFrame:
     """One lake row per message. The lake records what was sent, so a bad key doesn't hide the envelope."""
     sent_ms = F.coalesce("source_ts_ms", "envelope_ts_ms")
-    return parse_messages(messages, open_despite_key=True).select(
+    return parse_messages(messages, "string", sides_json(), open_despite_key=True).select(
         *MESSAGE_ID,
         F.col("kafka_ts").alias("kafka_timestamp"),
         sent_ms.alias("event_ts_ms"),
@@ -59,8 +59,8 @@ def lake_rows(messages: DataFrame) -> DataFrame:
         F.col("op").alias("event_type"),
         table_name().alias("source_table"),
         F.make_valid_utf8(F.col("key_bytes").cast("string")).alias("key_json"),
-        F.expr(payload_json(".before")).alias("before_json"),
-        F.expr(payload_json(".after")).alias("after_json"),
+        F.col("image.before").alias("before_json"),
+        F.col("image.after").alias("after_json"),
         F.make_valid_utf8(F.col("value_bytes").cast("string")).alias("record_json"),
         now().alias("load_timestamp"),
         "key_bytes",

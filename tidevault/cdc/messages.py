@@ -6,13 +6,13 @@ the JSON envelope `{before, after, source: {ts_ms}, op, ts_ms}`, bare or wrapped
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidevault.functions.json_text import is_json, member_json, parse_object
-from tidevault.functions.sql_text import let
+from tidevault.functions.sql_text import let, struct_of
 from tidevault.functions.times import day_of, from_epoch_millis
 from tidevault.operators.rows import computed_once, time_span
 
@@ -24,6 +24,7 @@ UNTYPED_IMAGE = "map<string, string>"
 
 # Nearly every key is {"some_id":123}, which a pattern confirms much faster than a JSON parser.
 _SERIAL_KEY = r'^\{"\w+": ?[1-9][0-9]{0,17}\}\z'
+_SIDES = ("before", "after")
 _KEY_TEXT = "CAST(key_bytes AS STRING)"
 _VALUE_TEXT = "CAST(value_bytes AS STRING)"
 
@@ -47,14 +48,25 @@ def event_time() -> Column:
     return F.coalesce(from_epoch_millis("event_ts_ms"), F.col("kafka_ts"))
 
 
-def payload_json(path: str = "") -> str:
-    """SQL for a parsed message's payload, or its member at a path like `.after`, as JSON text."""
-    return f"IF(has_payload, {_in_payload(member_json, path)}, NULL)"
+def payload_json() -> str:
+    """SQL for a parsed message's payload as JSON text."""
+    unwrapped = member_json(_VALUE_TEXT, "$.payload", _payload_part(""))
+    return f"CASE WHEN NOT has_payload THEN NULL WHEN is_wrapped THEN {unwrapped} ELSE {_VALUE_TEXT} END"
+
+
+def sides_json() -> str:
+    """A `read_image` for images of type string: a struct of both `before` and `after` as JSON text."""
+
+    def side_json(side: str) -> str:
+        bare, wrapped = (member_json(_VALUE_TEXT, f"{root}.{side}", f"_payload.{side}") for root in ("$", "$.payload"))
+        return f"IF(is_wrapped, {wrapped}, {bare})"
+
+    return struct_of({side: side_json(side) for side in _SIDES})
 
 
 def image_members() -> str:
     """SQL for the names of all members of a parsed message's image. It parses again, so guard it by a cheap test."""
-    before, after = (_in_payload(_quick_json, side) for side in (".before", ".after"))
+    before, after = (_payload_part(f".{side}") for side in _SIDES)
     return f"json_object_keys(IF(is_deleted, {before}, {after}))"
 
 
@@ -87,8 +99,8 @@ def parse_messages(
     """
 
     def payload(envelope: str) -> str:
-        image = f", IF({envelope}.op = 'd', {envelope}.before, {envelope}.after) AS image" if image_type else ""
-        return f"({envelope}.op AS op, {envelope}.ts_ms AS ts_ms, {envelope}.source.ts_ms AS source_ts_ms{image})"
+        members = {name: f"{envelope}.{name}" for name in ("op", "ts_ms", *(_SIDES if image_type else ()))}
+        return struct_of({**members, "source_ts_ms": f"{envelope}.source.ts_ms"})
 
     names_payload = _is_among("payload", f"json_object_keys({_VALUE_TEXT})")
     bad_key = f"length(key_bytes) > 0 AND NOT {_KEY_TEXT} RLIKE r'{_SERIAL_KEY}' AND NOT {is_json(_KEY_TEXT)}"
@@ -101,7 +113,7 @@ def parse_messages(
                              WHEN is_wrapped THEN {payload("_value.payload")} ELSE {payload("_value")} END""",
         "is_deleted": "_payload.op <=> 'd'",
     }
-    has_members = f"_payload.op IS NOT NULL OR array_size(json_object_keys({_in_payload(_quick_json, '')})) > 0"
+    has_members = f"_payload.op IS NOT NULL OR array_size(json_object_keys({_payload_part('')})) > 0"
     columns = {
         "error": f"""CASE WHEN _bad_key THEN 'the key is not UTF-8 JSON'
                           WHEN _value IS NOT NULL OR value_bytes IS NULL OR length(value_bytes) = 0 THEN NULL
@@ -116,7 +128,7 @@ def parse_messages(
         "event_ts_ms": "IF(_payload.source_ts_ms != 0, _payload.source_ts_ms, _payload.ts_ms)",
     }
     if image_type:
-        columns["image"] = let({"image": "_payload.image"}, read_image)
+        columns["image"] = let({"image": "IF(is_deleted, _payload.before, _payload.after)"}, read_image)
     return computed_once(messages, columns, given)
 
 
@@ -125,26 +137,6 @@ def parse_changes(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
     return parse_messages(messages.where(in_topics(topics)), UNTYPED_IMAGE).where("size(image) > 0")
 
 
-def _envelope_members(image_type: str | None) -> str:
-    sides = f", before: {image_type}, after: {image_type}" if image_type else ""
-    bare = f"op: string, ts_ms: bigint, source: struct<ts_ms: bigint>{sides}"
-    return f"{bare}, payload: struct<{bare}>"
-
-
-def _is_among(name: str, members: str) -> str:
-    """Listing members means parsing, so it is done only for a value whose text has the name at all."""
-    return f"(contains({_VALUE_TEXT}, '{name}') AND array_contains({members}, '{name}'))"
-
-
-def _in_payload(read: Callable[[str, str], str], path: str) -> str:
-    bare = read(_VALUE_TEXT, f"${path}") if path else _VALUE_TEXT
-    return f"IF(is_wrapped, {read(_VALUE_TEXT, f'$.payload{path}')}, {bare})"
-
-
-def _quick_json(text: str, path: str) -> str:
-    return f"get_json_object({text}, '{path}')"
-
-
 def unseen_messages(
     messages: DataFrame, stored: DataFrame | None, day_column: str | None = None, arrivals: DataFrame | None = None
 ) -> DataFrame:
@@ -161,3 +153,20 @@ def unseen_messages(
     if day_column:
         nearby = nearby.where(F.col(day_column).between(*map(day_of, span)))
     return fresh.join(nearby.select(*MESSAGE_ID), list(MESSAGE_ID), "left_anti")
+
+
+def _envelope_members(image_type: str | None) -> str:
+    sides = f", before: {image_type}, after: {image_type}" if image_type else ""
+    bare = f"op: string, ts_ms: bigint, source: struct<ts_ms: bigint>{sides}"
+    return f"{bare}, payload: struct<{bare}>"
+
+
+def _is_among(name: str, members: str) -> str:
+    """Listing members means parsing, so it is done only for a value whose text has the name at all."""
+    return f"(contains({_VALUE_TEXT}, '{name}') AND array_contains({members}, '{name}'))"
+
+
+def _payload_part(path: str) -> str:
+    """SQL that parses the value again for the payload, or its member at a path like `.after`, as a string."""
+    bare, wrapped = (f"get_json_object({_VALUE_TEXT}, '{root}{path}')" for root in ("$", "$.payload"))
+    return f"IF(is_wrapped, {wrapped}, {bare})"

@@ -38,15 +38,15 @@ def parse_object(text: str, members: str) -> str:
     return let({"_json": f"from_json({sealed}, '{schema}', {_STRICT})"}, f"IF({is_sound}, _json.items[0], NULL)")
 
 
-def member_json(text: str, path: str) -> str:
-    """SQL for the JSON of the member at a path like `$.a.b`, with every digit; null if it is missing or null.
+def member_json(text: str, path: str, as_string: str) -> str:
+    """SQL for the exact JSON of the member at a path like `$.a.b`; null if it is missing or null.
 
-    `get_json_object` is quick, but unquotes strings and rounds long numbers. So its result is used only if the
-    text spells the member just so.
+    `as_string` is the member as Spark's parsers read it into a string: quickly, but without the quotes of a
+    string and with long numbers rounded. So it is used only if the text spells the member just so.
     """
     is_verbatim = f"""contains({text}, concat('{path.rpartition(".")[2]}":', _quick))"""
-    chosen = f"IF(_quick IS NULL OR {is_verbatim}, _quick, coalesce({_exact_member(text, path)}, _quick))"
-    return let({"_quick": f"get_json_object({text}, '{path}')"}, chosen)
+    exact = f"coalesce({_exact_member(text, path)}, _quick)"
+    return let({"_quick": as_string}, f"IF(_quick IS NULL OR {is_verbatim}, _quick, {exact})")
 
 
 def _exact_member(text: str, path: str) -> str:
