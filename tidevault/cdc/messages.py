@@ -40,6 +40,7 @@ def table_name() -> Column:
 
 
 def in_topics(topics: Sequence[str]) -> Column:
+    """Whether the row belongs to one of the topics."""
     return F.col("topic").isin(list(topics))
 
 

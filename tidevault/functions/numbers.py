@@ -21,6 +21,6 @@ def money_sum(amount: Column | str) -> Column:
 def rounded_ratio(numerator: str, count: str) -> str:
     """SQL for a number over a positive count, to two places with halves away from zero.
 
-    Decimal division rounds by itself, and rounding its result again can miss by a cent. This rounds once.
+    The result of a decimal division is rounded already, and rounding it again can miss by a cent.
     """
     return f"((200 * ({numerator}) + IF(({numerator}) < 0, -{count}, {count})) DIV (2 * {count})) * 0.01"

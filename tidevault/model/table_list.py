@@ -44,6 +44,7 @@ SYSTEM_COLUMNS = [
 
 
 def is_table_list(document: Mapping) -> bool:
+    """Whether a document has this layout, in which the sources are a list."""
     return isinstance(document.get("sources"), list)
 
 

@@ -90,6 +90,7 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder holds a table."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

@@ -38,7 +38,7 @@ def load_satellite(transaction: Transaction, changes: DataFrame, satellite: Sate
 
 
 def version_key(satellite: Satellite) -> list[str]:
-    """The columns that identify a satellite row. Business keys can't collide, as hash keys rarely do."""
+    """The columns that identify a satellite row. They are business keys, because hash keys can collide."""
     return [*satellite.parent.key_columns, "version"]
 
 
@@ -137,7 +137,7 @@ def _candidates(changes: DataFrame, satellite: Satellite) -> DataFrame:
         "kafka_offset",
         "is_deleted",
         *satellite.attribute_names,
-        *({DELIVERY} & set(changes.columns)),
+        *([DELIVERY] if DELIVERY in changes.columns else []),
         # It comes last because Catalyst doubles the constraints that it tracks for each renamed input after it.
         content_hash([*satellite.compared_names, "is_deleted"]).alias("hash_diff"),
     )
