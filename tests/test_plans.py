@@ -68,6 +68,6 @@ def test_joins_on_a_hot_order_and_a_hot_product_are_both_split(spark, capsys):
     )
     orders = ids.selectExpr("string(id) AS order_external_id", "TIMESTAMP_NTZ '2025-01-01' AS order_date")
     catalog = ids.selectExpr(*(f"string(id) AS {name}" for name in "product_sku product_name category brand".split()))
-    overall = subtotals(monthly_lines(items, orders, catalog)).where("level = 0")
+    overall = subtotals(monthly_lines(items, orders), catalog).where("level = 0")
     assert [row.purchase_qty for row in overall.collect()] == [60_000]
     assert plan_of(overall, capsys, "simple").count("skew=true") == 2

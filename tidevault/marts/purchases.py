@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidevault.functions.numbers import MONEY_TOTAL
@@ -51,20 +51,26 @@ def with_product_labels(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return described.withColumns(labels).drop("brand", *_SNAPSHOTS)
 
 
+def labelled_totals(lines: DataFrame, catalog: DataFrame, period: Column | str) -> DataFrame:
+    """`with_product_labels` of the lines' summed `quantity` and `total_price` per period.
+
+    Summing first leaves a best-seller about one row per period to bring to the join with the catalog.
+    """
+    sums = [F.sum(name).alias(name) for name in ("quantity", "total_price")]
+    return with_product_labels(lines.groupBy(period, "product_sku", *_SNAPSHOTS).agg(*sums), catalog)
+
+
 def daily_purchases(vault: Snapshot) -> DataFrame:
     """The mart's rows without their ids. The vault keeps a deleted row's last image, and the mart counts it."""
     orders = current_versions(vault, "sat_order_details").select("order_external_id", "order_date")
     catalog = vault.read("hub_product").join(current_versions(vault, "sat_product_details"), "product_sku")
-    # Summing first leaves a best-seller about one row per day to bring to the join with the catalog.
-    sold = (
+    lines = (
         vault.read("link_order_product")
         .join(current_versions(vault, "sat_order_item_details"), ["order_external_id", "product_sku"])
         .join(orders, "order_external_id")
-        .groupBy(day_of("order_date").alias("purchase_date"), "product_sku", *_SNAPSHOTS)
-        .agg(F.sum("quantity").alias("quantity"), F.sum("total_price").alias("total_price"))
     )
     return (
-        with_product_labels(sold, catalog)
+        labelled_totals(lines, catalog, day_of("order_date").alias("purchase_date"))
         .groupBy("purchase_date", "product_sku", "product_name", "category", "supplier_name")
         .agg(
             F.sum("quantity").alias("purchase_qty"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidevault.functions.numbers import money_sum, sum_or_zero
 from tidevault.functions.times import month_of
-from tidevault.marts.purchases import with_product_labels
+from tidevault.marts.purchases import labelled_totals, with_product_labels
 from tidevault.operators.co_occurrence import repeated_pairs
 from tidevault.operators.ranking import top_per_key
 from tidevault.operators.rows import filled
@@ -15,31 +15,32 @@ from tidevault.sources.tables import read_table, read_tables
 from tidevault.storage.scratch import materialize
 
 
-def monthly_lines(items: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The order lines that have a product and a dated order, with their `month` and product labels."""
+def monthly_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The order lines that have a product and a dated order, with that order's `month`."""
     months = orders.where(filled("order_date")).select("order_external_id", month_of("order_date").alias("month"))
-    return with_product_labels(items.where(filled("product_sku")).join(months, "order_external_id"), catalog)
+    return items.where(filled("product_sku")).join(months, "order_external_id")
 
 
 def _totals() -> list[Column]:
     return [sum_or_zero("quantity").alias("purchase_qty"), money_sum("total_price").alias("purchase_amount")]
 
 
-def subtotals(lines: DataFrame) -> DataFrame:
+def subtotals(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Totals by month, category and supplier, and their subtotals. `level` counts the columns that are set."""
     dimensions = ["month", "category", "supplier_name"]
     level = len(dimensions) - F.bit_count(F.grouping_id())
     return (
-        lines.rollup(*dimensions)
+        with_product_labels(lines, catalog)
+        .rollup(*dimensions)
         .agg(level.alias("level"), F.count_distinct("order_external_id").alias("order_count"), *_totals())
         .select("level", *dimensions, "order_count", "purchase_qty", "purchase_amount")
     )
 
 
-def best_sellers(lines: DataFrame, size: int) -> DataFrame:
+def best_sellers(lines: DataFrame, catalog: DataFrame, size: int) -> DataFrame:
     """The products with the highest amount in each month and category, and their share of its amount."""
     group = ["month", "category"]
-    products = materialize(lines.groupBy(*group, "product_sku").agg(*_totals()))
+    products = materialize(labelled_totals(lines, catalog, "month").groupBy(*group, "product_sku").agg(*_totals()))
     amounts = products.groupBy(*group).agg(F.sum("purchase_amount").cast("double").alias("group_amount"))
     return (
         top_per_key(products, group, [F.desc("purchase_amount"), "product_sku"], size)
@@ -67,12 +68,14 @@ def product_affinity(items: DataFrame) -> DataFrame:
 
 def purchase_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives dashboards purchase totals by month, category and supplier, with subtotals at each level."""
-    return subtotals(monthly_lines(*read_tables(spark, data_dir, "order_items", "shop_orders", "products")))
+    items, orders, catalog = read_tables(spark, data_dir, "order_items", "shop_orders", "products")
+    return subtotals(monthly_lines(items, orders), catalog)
 
 
 def purchase_top_products(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """Lists the best-selling products of each month and category."""
-    return best_sellers(monthly_lines(*read_tables(spark, data_dir, "order_items", "shop_orders", "products")), size)
+    items, orders, catalog = read_tables(spark, data_dir, "order_items", "shop_orders", "products")
+    return best_sellers(monthly_lines(items, orders), catalog, size)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

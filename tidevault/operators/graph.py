@@ -38,10 +38,13 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    offers = edges.selectExpr(
-        "explode(array(a, b)) AS node", f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS offer"
-    )
-    return materialize(offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS leader")))
+    """The first pass goes by the nodes themselves, which ends at once the usual stars around a lowest id."""
+
+    def rank(node: str) -> str:
+        return f"xxhash64({seed}, {node})" if seed else node
+
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"IF({rank('a')} < {rank('b')}, a, b) AS offer")
+    return materialize(offers.groupBy("node").agg(F.expr(f"min_by(offer, {rank('offer')}) AS leader")))
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:

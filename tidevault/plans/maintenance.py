@@ -13,7 +13,7 @@ from tidevault.functions.hashing import register_hash_functions
 from tidevault.functions.times import date_range
 from tidevault.model import Model, shop_model
 from tidevault.operators.parallel import for_each
-from tidevault.sources.tables import read_log
+from tidevault.sources.tables import LOG_TABLE, read_table
 from tidevault.storage.store import TableStore
 from tidevault.vault.fingerprints import register_typed_hashes
 from tidevault.vault.loader import backfill_new_tables, retry_invalid, table_counts
@@ -25,7 +25,7 @@ MAX_SEGMENTS = 16
 def load_staging(spark: SparkSession, data_dir: str, target: str, model: Model | None = None) -> DataFrame:
     """Lands the messages that the staging table lacks, with their payload or parse error, and returns them."""
     with TableStore(spark, target).transaction() as transaction:
-        return stage_messages(transaction, read_log(spark, data_dir), (model or shop_model()).topics)
+        return stage_messages(transaction, read_table(spark, data_dir, LOG_TABLE), (model or shop_model()).topics)
 
 
 def load_source_systems(spark: SparkSession, target: str, model: Model | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from tidevault.marts.deliveries import DELIVERY_MART, load_delivery_mart
 from tidevault.marts.purchases import PURCHASE_MART, refresh_purchase_mart
 from tidevault.model import shop_model
 from tidevault.operators.parallel import run_all
-from tidevault.sources.tables import read_log
+from tidevault.sources.tables import LOG_TABLE, read_table
 from tidevault.storage.lease import single_run
 from tidevault.storage.store import Snapshot, TableStore, Transaction
 from tidevault.vault.loader import load_staged
@@ -76,7 +76,7 @@ def warehouse_end_to_end(
     """Runs staging, the vault and both marts, and returns daily control totals. It can be run again after any stop."""
     model, store = shop_model(), TableStore(spark, target)
     stages = {
-        "staging": partial(stage_messages, messages=read_log(spark, data_dir), topics=model.topics),
+        "staging": partial(stage_messages, messages=read_table(spark, data_dir, LOG_TABLE), topics=model.topics),
         "vault": partial(load_staged, model=model),
         "marts": load_marts,
     }

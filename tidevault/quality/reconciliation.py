@@ -102,7 +102,7 @@ def ingest_reconciliation(
     spark: SparkSession, data_dir: str, target: str | None = None, baseline: datetime = EXTRACTED_AT
 ) -> DataFrame:
     """Lands the shop's log in staging and in the lake, then reconciles the written tables with it."""
-    store, messages, topics = TableStore(spark, target), read_log(spark, data_dir), shop_model().topics
+    store, messages, topics = TableStore(spark, target), read_table(spark, data_dir, LOG_TABLE), shop_model().topics
     with store.transaction() as transaction:
         run_all(spark, *(partial(land, transaction, messages, topics) for land in (stage_messages, append_to_lake)))
     return reconcile_store(spark, data_dir, store.root, baseline)

@@ -105,7 +105,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change log for jobs that parse it, redeliveries included."""
+    """The change log for jobs that parse it before any shuffle, redeliveries included."""
     return spread_small_log(read_table(spark, data_dir, LOG_TABLE), data_dir)
 
 

@@ -15,7 +15,7 @@ from tidevault.cdc.changes import change_history
 from tidevault.cdc.staging import stage_messages
 from tidevault.model import Hub, Link, Model, bundled_model, shop_model
 from tidevault.operators.rows import union_all
-from tidevault.sources.tables import read_log
+from tidevault.sources.tables import LOG_TABLE, read_log, read_table
 from tidevault.storage.store import TableStore
 from tidevault.vault.loader import load_staged, load_tables, register_sources, table_counts
 from tidevault.vault.satellites import versions_with_absorbed
@@ -41,7 +41,7 @@ def vault_load_any_config(
     """Stages the log and loads the vault of any model, by default the bundled marketing one. Counts its tables."""
     model, store = model or bundled_model("marketing"), TableStore(spark, target)
     with store.transaction() as transaction:
-        stage_messages(transaction, read_log(spark, data_dir), model.topics)
+        stage_messages(transaction, read_table(spark, data_dir, LOG_TABLE), model.topics)
         load_staged(transaction, model)
     return table_counts(store.snapshot(), model)
 
