@@ -55,12 +55,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         Files(spark, folder).remove_own(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Computes the rows once into a scratch table and returns a reader of it.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Computes the rows once into a scratch table, or a new `scratch_path`, and returns a reader of it.
 
     This cuts the lineage like a checkpoint. Later readers also get column pruning and true size statistics.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    path = path or scratch_path(spark, "rows")
     rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
