@@ -59,8 +59,7 @@ def unwrapped(rows: DataFrame, *names: str, **columns: Column) -> DataFrame:
     """The caller's columns again, followed by the results, which replace those of the same name."""
     results = {name: F.col(name) for name in names} | columns
     kept = [name for name in rows.schema["given"].dataType.names if name.lower() not in results]
-    selected = {name: F.col("given").getField(name) for name in kept} | results
-    return rows.select(*(column.alias(name) for name, column in selected.items()))
+    return rows.select(*map(F.col("given").getField, kept), *results.values()).toDF(*kept, *results)
 
 
 def with_text(rows: DataFrame, text: Column) -> DataFrame:

@@ -97,8 +97,9 @@ def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     blocks = Blocks(sketches.withColumn("given", F.struct("doc_id", "n_shingles", "digest")), _SKETCH_BLOCK_BYTES)
     counts = count_keys(blocks, lambda block: (from_cells(block["content"], np.uint64)[0], None))
     listed = unwrapped(blocks.extend(rarest_values, "values array<bigint>", counts).where("size(values) > 0"), "values")
-    sets = listed.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("values").alias("values"))
-    entries = written(sets).selectExpr("doc_id", f"n_shingles + {_DOCUMENT_WEIGHT} AS weight", "explode(values) AS value")
+    sets = listed.groupBy("digest", "n_shingles")
+    sets = written(sets.agg(F.min("doc_id").alias("doc_id"), F.first("values").alias("values")))
+    entries = sets.selectExpr("doc_id", f"n_shingles + {_DOCUMENT_WEIGHT} AS weight", "explode(values) AS value")
     lists = written(entries.groupBy("value").agg(F.min("doc_id").alias("pivot")).where("count(*) > 1"))
     return entries.join(lists, "value").select("pivot", "doc_id", "weight").distinct()
 
