@@ -145,8 +145,19 @@ def test_forecast_continues_a_trend_ignores_the_future_and_stops_at_zero(spark):
         "DATE '2025-05-01' + int(id) AS day",
         "stack(2, 'rising', IF(id < 0, 100 + floor(id / 7), 999), 'falling', -floor(id / 7)) AS (category, units)",
     )
-    rows = forecast(history, date(2025, 5, 1), 14).where("day = DATE '2025-05-14'").drop("day").collect()
-    assert dict(rows) == pytest.approx({"rising": 101, "falling": 0})
+    rows = forecast(history, date(2025, 5, 1), 14, slope_shrinkage=0).where("day = DATE '2025-05-14'").drop("day")
+    assert dict(rows.collect()) == pytest.approx({"rising": 101, "falling": 0})
+
+
+def test_even_the_oldest_week_counts_in_the_forecast_and_a_young_trend_is_shrunk(spark):
+    history = spark.range(-700, 0).selectExpr(
+        "DATE '2025-05-01' + int(id) AS day",
+        "stack(3, 'flat', 10, 'boom', IF(id < -693, 100, 10), 'young', IF(id < -7, 10, 20)) AS (category, units)",
+    )
+    rows = forecast(history.where("category != 'young' OR day >= DATE '2025-04-17'"), date(2025, 5, 1), 1)
+    units = dict(rows.drop("day").collect())
+    assert units["flat"] == pytest.approx(10) and units["boom"] != pytest.approx(10, abs=0.01)
+    assert 15 < units["young"] < 20
 
 
 def test_five_distinct_points_get_five_segments_even_if_some_nearly_coincide(spark):

@@ -12,19 +12,25 @@ from tidevault.ml.classifier import with_probability
 from tidevault.operators.rows import filled
 from tidevault.sources.tables import read_table
 
-# Beyond this many days a promise says no more about the risk, and a faulty date must not tilt the model.
-_LONGEST_PROMISE_DAYS = 14
+SHORTEST_PROMISE_DAYS = -1.0
+LONGEST_PROMISE_DAYS = 14.0
 
 
-def late_probabilities(shipments: DataFrame, cutoff: date) -> DataFrame:
+def late_probabilities(
+    shipments: DataFrame,
+    cutoff: date,
+    shortest_promise_days: float = SHORTEST_PROMISE_DAYS,
+    longest_promise_days: float = LONGEST_PROMISE_DAYS,
+) -> DataFrame:
     """Learns from the shipments delivered before `cutoff` and scores those dispatched since.
 
     The features are known at dispatch: the time left until the promised day ends, the origin, the kind of
-    destination, the weekday and the size.
+    destination, the weekday and the size. The time left counts only between the shortest and the longest promise:
+    beyond them it says no more about the risk, and a faulty date must not tilt the model.
     """
     deadline = (day_of("estimated_delivery_date") + 1).cast("timestamp_ntz")
     days_left = micros_between("dispatched_date", deadline) / DAY
-    days_left = F.least(F.greatest(days_left, F.lit(-1.0)), F.lit(_LONGEST_PROMISE_DAYS))
+    days_left = F.least(F.greatest(days_left, F.lit(shortest_promise_days)), F.lit(longest_promise_days))
     features = {
         "days_left": days_left,
         "whole_days_left": F.floor(days_left).cast("string"),
@@ -43,6 +49,13 @@ def late_probabilities(shipments: DataFrame, cutoff: date) -> DataFrame:
     return scored.select("shipment_id", "was_late", F.col("probability").alias("late_probability"))
 
 
-def delivery_delay_model(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 4, 1)) -> DataFrame:
+def delivery_delay_model(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2025, 4, 1),
+    shortest_promise_days: float = SHORTEST_PROMISE_DAYS,
+    longest_promise_days: float = LONGEST_PROMISE_DAYS,
+) -> DataFrame:
     """Gives each shipment dispatched since `cutoff` its probability of being late, beside the outcome if known."""
-    return late_probabilities(read_table(spark, data_dir, "shipments"), cutoff)
+    shipments = read_table(spark, data_dir, "shipments")
+    return late_probabilities(shipments, cutoff, shortest_promise_days, longest_promise_days)

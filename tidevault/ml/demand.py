@@ -13,9 +13,10 @@ from tidevault.sources.tables import read_tables
 from tidevault.storage.scratch import materialize
 
 HORIZON_DAYS = 28
-TREND_WEEKS = 26
-# A line through fewer weeks would mostly follow their noise, so a young category gets their mean.
-_MIN_TREND_WEEKS = 8
+# A week's weight in the fit halves with every so many weeks of its age.
+HALF_LIFE_WEEKS = 13.0
+# Shrinks the slope as if this much spread of the weeks showed no trend, which steadies a young category.
+SLOPE_SHRINKAGE = 20.0
 
 
 def daily_demand(items: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -23,39 +24,53 @@ def daily_demand(items: DataFrame, orders: DataFrame, catalog: DataFrame) -> Dat
     return (
         items.where("quantity > 0")
         .join(orders.where(filled("order_date")), "order_external_id")
-        .join(catalog.select("product_sku", "category"), "product_sku", "left")
-        .groupBy(F.coalesce("category", F.lit("unknown")).alias("category"), day_of("order_date").alias("day"))
+        .groupBy("product_sku", day_of("order_date").alias("day"))
         .agg(F.sum("quantity").alias("units"))
+        .join(catalog.select("product_sku", "category"), "product_sku", "left")
+        .groupBy(F.coalesce("category", F.lit("unknown")).alias("category"), "day")
+        .agg(F.sum("units").alias("units"))
     )
 
 
-def forecast(history: DataFrame, first_day: date, days: int = HORIZON_DAYS) -> DataFrame:
-    """The `forecast_qty` per `category` and `day`, from the `daily_demand` before `first_day`.
+def forecast(
+    history: DataFrame,
+    first_day: date,
+    days: int = HORIZON_DAYS,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
+    slope_shrinkage: float = SLOPE_SHRINKAGE,
+) -> DataFrame:
+    """The `forecast_qty` per `category` and `day`, from all the `daily_demand` before `first_day`.
 
-    Each category's weekly totals follow a straight line. A week is split over its days as all categories
-    together split theirs, because a single category is too noisy for that.
+    Each category's weekly totals follow a straight line, fitted with more weight on recent weeks. A week is split
+    over its days as all categories together split theirs, because a single category is too noisy for that.
     """
     week = F.floor(F.datediff("day", F.lit(first_day)) / 7)
     past = history.where(F.col("day") < F.lit(first_day)).withColumn("week", week)
-    recent = past.where(F.col("week") >= -TREND_WEEKS)
     weeks_on_sale = (
         past.groupBy("category")
-        .agg(F.greatest(F.min("week"), F.lit(-TREND_WEEKS)).alias("first_week"))
+        .agg(F.min("week").alias("first_week"))
         .selectExpr("category", "explode(sequence(first_week, -1)) AS week", "0L AS units")
     )
-    slope = F.when(F.count("*") >= _MIN_TREND_WEEKS, F.regr_slope("units", "week")).otherwise(0.0)
+    x, y = F.col("week").cast("double"), F.col("units").cast("double")
+    weight = F.pow(2.0, (x + 1) / half_life_weeks)
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    spread = mean(x * x) - mean(x) ** 2 + slope_shrinkage / F.sum(weight)
+    slope = F.zeroifnull(F.try_divide(mean(x * y) - mean(x) * mean(y), spread))
     trends = (
-        union_all([recent, weeks_on_sale])
+        union_all([past, weeks_on_sale])
         .groupBy("category", "week")
         .agg(F.sum("units").alias("units"))
         .groupBy("category")
-        .agg(slope.alias("slope"), (F.avg("units") - slope * F.avg("week")).alias("level"))
+        .agg(slope.alias("slope"), (mean(y) - slope * mean(x)).alias("level"))
     )
     weekly_units = F.greatest(F.col("level") + F.col("slope") * week, F.lit(0.0))
     return (
         trends.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("day", F.date_add(F.lit(first_day), "ahead"))
-        .select("category", "day", (weekly_units * _weekday_share(recent)).alias("forecast_qty"))
+        .select("category", "day", (weekly_units * _weekday_share(past)).alias("forecast_qty"))
     )
 
 
@@ -67,12 +82,16 @@ def _weekday_share(demand: DataFrame) -> Column:
 
 
 def demand_forecast(
-    spark: SparkSession, data_dir: str, first_day: date = date(2025, 5, 1), days: int = HORIZON_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2025, 5, 1),
+    days: int = HORIZON_DAYS,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
 ) -> DataFrame:
     """Forecasts each category's daily units from `first_day` on, beside what was really bought."""
     demand = materialize(daily_demand(*read_tables(spark, data_dir, "order_items", "shop_orders", "products")))
     return (
-        forecast(demand, first_day, days)
+        forecast(demand, first_day, days, half_life_weeks)
         .join(demand, ["category", "day"], "left")
         .selectExpr("category", "day AS forecast_date", "coalesce(units, 0) AS actual_qty", "forecast_qty")
     )

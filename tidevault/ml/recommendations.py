@@ -63,8 +63,11 @@ def recommend(purchases: DataFrame, size: int = LIST_SIZE) -> DataFrame:
     )
     own_weight = F.when(F.col("shelf") != "shop", F.col("owned") / F.col("shelf_buyers")).otherwise(0.0)
     score = F.col("buyers") * (own_weight + prior_weight) / (F.col("all_owned") + PRIOR_PURCHASES)
+    # Every customer wants the shop's first ranks, so their page is broadcast instead of meeting in a few tasks.
+    is_head, place = F.expr(f"shelf = 'shop' AND rank <= {_PAGE_RANKS}"), ["shelf", "rank"]
     candidates = (
-        wanted_ranks.join(ranked, ["shelf", "rank"])
+        wanted_ranks.join(F.broadcast(ranked.where(is_head)), place)
+        .union(wanted_ranks.where(~is_head).join(ranked, place))
         .groupBy(_USER, "product_sku")
         .agg(F.max(score).alias("score"))
         .join(purchases, [_USER, "product_sku"], "left_anti")
