@@ -28,7 +28,8 @@ def _sort_key(value: object) -> str:
         return _sort_key(sorted(value.items()))
     if isinstance(value, list | tuple):
         return repr([_sort_key(item) for item in value if not isinstance(item, float)])
-    return str(EXACT.plus(value).normalize(EXACT)) if type(value) in (int, Decimal) else repr(value)
+    is_number = type(value) is int or isinstance(value, Decimal)
+    return str(EXACT.plus(value).normalize(EXACT)) if is_number else repr(value)
 
 
 def _same(left: object, right: object) -> bool:

@@ -16,7 +16,7 @@ EXACT = Context(prec=400, rounding=ROUND_HALF_UP)
 _STATUS = "old_status:v50 new_status:v50 change_reason:v200 changed_at:ts changed_by:v100"
 _PLACE = "country:v100 region:v100 city:v100 street_address:v200 postal_code:v20"
 _SITE = f"{_PLACE} is_active:bool operating_hours:v100 contact_phone:v20"
-DECIMALS = {"money": (10, 2), "latitude": (10, 8), "longitude": (11, 8)}
+DECIMALS = {"money": (10, 2), "wide_money": (12, 2), "latitude": (10, 8), "longitude": (11, 8)}
 _KEYS = {
     "user": ("user_external_id", "uuid"),
     "address": ("address_external_id", "uuid"),
@@ -137,6 +137,22 @@ TABLES = [
 BY_TOPIC = {table.topic: table for table in TABLES}
 
 
+class Fraction(Decimal):
+    """A JSON number with a point or an exponent, which remembers its spelling."""
+
+    def __init__(self, spelling: str):
+        self.spelling = spelling
+
+
+def json_text(value: object) -> str:
+    """Compact JSON with the numbers as they were sent."""
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json_text(name)}:{json_text(member)}" for name, member in value.items()) + "}"
+    if isinstance(value, list):
+        return f"[{','.join(map(json_text, value))}]"
+    return value.spelling if isinstance(value, Fraction) else json.dumps(value, ensure_ascii=False)
+
+
 def read_time(value: object, kind: str) -> tuple[str, datetime | None]:
     """The rule that reads a `ts` or a `date`, and the result; a date is given as its midnight."""
     try:
@@ -158,7 +174,7 @@ def read_time(value: object, kind: str) -> tuple[str, datetime | None]:
 def read_decimal(value: object, places: int) -> tuple[str, Decimal | None]:
     """The form of a decimal, and its value rounded to some places."""
     step = Decimal(1).scaleb(-places)
-    if type(value) in (int, Decimal):
+    if type(value) in (int, Fraction):
         return "number", Decimal(value).quantize(step, context=EXACT)
     if isinstance(value, dict) and type(value.get("scale")) is int and isinstance(value.get("value"), str):
         try:
@@ -181,11 +197,11 @@ def decode(value: object, kind: str) -> object:
         amount = read_decimal(value, places)[1]
         return amount if amount is not None and amount.copy_abs() < 10 ** (digits - places) else None
     if kind == "int":
-        is_whole = type(value) in (int, Decimal) and value == int(value)
+        is_whole = type(value) in (int, Fraction) and value == int(value)
         return int(value) if is_whole and -(2**31) <= value < 2**31 else None
     if kind == "bool":
         return value if isinstance(value, bool) else None
-    text = value if isinstance(value, str) else json.dumps(value, separators=",:", ensure_ascii=False, default=float)
+    text = value if isinstance(value, str) else json_text(value)
     if kind == "uuid":
         return text if re.fullmatch("[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", text, re.I | re.ASCII) else None
     if kind == "ip":
@@ -202,7 +218,7 @@ NOT_JSON = object()
 def parse_json(data: bytes) -> object:
     """The strict JSON value of some bytes, or `NOT_JSON`."""
     try:
-        return json.loads(data.decode(), parse_float=Decimal, parse_constant=int)
+        return json.loads(data.decode(), parse_float=Fraction, parse_constant=int)
     except ValueError:
         return NOT_JSON
 
@@ -221,6 +237,7 @@ class Message:
     kafka_ts: datetime
     key_bytes: bytes | None
     value_bytes: bytes | None
+    is_lenient: bool = False
     keys: dict = field(default_factory=dict)
     key_sources: dict = field(default_factory=dict)
     values: dict = field(default_factory=dict)
@@ -255,7 +272,10 @@ class Message:
     def _read(self, name: str | None) -> object:
         if self.image.get(name) is None:
             return None
-        value = decode(self.image[name], self.table.types[name])
+        kind = self.table.types[name]
+        if self.is_lenient and name in self.table.attributes:
+            kind = re.sub(r"^(v\d+|ip)$", "text", kind).replace("money", "wide_money")
+        value = decode(self.image[name], kind)
         if value is None:
             self.bad_fields = sorted({*self.bad_fields, name})
         return value

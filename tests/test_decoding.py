@@ -9,6 +9,8 @@ from tests.support.compare import json_value
 from tests.support.log_reading import Message
 from tidevault.cdc.changes import classify, table_rows
 from tidevault.cdc.lake import lake_rows
+from tidevault.cdc.messages import parse_changes
+from tidevault.cdc.profiling import decimal_encodings
 from tidevault.functions.field_types import parse_type
 from tidevault.model import shop_model
 from tidevault.sources.tables import LOG_TABLE, SCHEMAS
@@ -31,7 +33,20 @@ EXAMPLES = [
     ("decimal(10,2)", '"12.50"', None),
     ("varchar(3)", "😀😀😀", "😀😀😀"),
     ("varchar(3)", "abc ", None),
+    ("decimal(10,2)", "1e-2147483647", Decimal(0)),
+    ("decimal(10,2)", "1e2147483647", None),
     ("int", "2147483648", None),
+    ("int", "1e3", 1000),
+    ("SMALLINT", "-32768", -32768),
+    ("SMALLINT", "32768", None),
+    ("DOUBLE PRECISION", "1.5e300", 1.5e300),
+    ("DOUBLE PRECISION", "1e999", None),
+    ("TIMESTAMPTZ", "2025-03-09T02:30:00.5+05:30", datetime(2025, 3, 8, 21, 0, 0, 500000)),
+    ("TIMESTAMPTZ", "2025-03-09T02:30:00Z", datetime(2025, 3, 9, 2, 30)),
+    ("TIMESTAMPTZ", "2025-03-09T02:30:00+25:00", None),
+    ("JSONB", '{"a": 1}', '{"a": 1}'),
+    ("BYTEA", "AP8=", b"\x00\xff"),
+    ("BYTEA", "AP8", None),
     ("inet", "2001:db8::192.0.2.1", "2001:db8::192.0.2.1"),
 ]
 PRODUCTS = shop_model().only("products")
@@ -77,6 +92,34 @@ def test_damaged_messages_are_read_as_a_strict_json_parser_reads_them(spark):
         assert json_value(after) == expected[offset].payload.get("after"), expected[offset].value_bytes
 
 
+def products_with(spark, member, spellings):
+    values = [f'{{"op":"c","after":{{"product_sku":"S","{member}": {spelling}}}}}'.encode() for spelling in spellings]
+    return spark.createDataFrame(log_rows(values), SCHEMAS[LOG_TABLE])
+
+
+def test_decimals_keep_every_digit_whatever_their_spelling(spark):
+    spellings = ["1.00499999999999999999e0", "1.004" + "9" * 40, "1.2345678901234567891e19"]
+    messages = products_with(spark, "price", spellings)
+    amounts = decimal_encodings(messages, PRODUCTS).orderBy("kafka_offset").collect()
+    assert [row.amount for row in amounts] == [1, 1, 12345678901234567891]
+    assert [row.price for row in table_rows(classify(messages, PRODUCTS), PRODUCTS.tables[0]).collect()] == [1, 1, None]
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    texts = {spelling: spelling for spelling in ("12345678901234567890.123", "1e2", "-1.50", "1e999")}
+    texts |= {'{"z": 1.10, "a": ["2.50", 1E3]}': '{"z":1.10,"a":["2.50",1E3]}', '"[1.50]"': "[1.50]"}
+    messages = products_with(spark, "brand", texts)
+    decoded = table_rows(classify(messages, PRODUCTS), PRODUCTS.tables[0])
+    assert [row.brand for row in decoded.collect()] == [*texts.values()]
+    assert [row.image["brand"] for row in parse_changes(messages, PRODUCTS.topics).collect()] == [*texts.values()]
+
+
+def test_a_null_payload_counts_even_if_its_name_is_escaped(spark):
+    value = rb'{"pay\u006coad":null,"op":"c","after":{"product_sku":"S"}}'
+    messages = spark.createDataFrame(log_rows([value]), SCHEMAS[LOG_TABLE])
+    assert classify(messages, PRODUCTS).first().reason == "no_payload"
+
+
 def test_extreme_values_fail_no_job(spark):
     extremes = ["1e999999999", "1e-999999999", "9" * 900, "[" * 900 + "]" * 900, f'"{"x" * 3_000_000}"']
     extremes.append(json.dumps({"scale": -(10**17), "value": "AQ=="}))

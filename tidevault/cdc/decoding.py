@@ -10,8 +10,8 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
-from tidevault.cdc.messages import image_has, image_members
-from tidevault.functions.field_types import FieldType
+from tidevault.cdc.messages import exact_text, image_has, image_members, spelled_member
+from tidevault.functions.field_types import FieldType, Text
 from tidevault.functions.sql_text import let, struct_of
 from tidevault.model import Field, Model, Satellite, SourceTable
 
@@ -36,13 +36,21 @@ def image_type(fields: Iterable[Field]) -> str:
 
 def raw_member(field: Field) -> str:
     """SQL for a member of an `image_type` as its decoder wants it; null if it is missing or null."""
+    return exact_text(_parsed(field), repr(field.member)) if isinstance(field.type, Text) else _parsed(field)
+
+
+def _parsed(field: Field) -> str:
+    """`raw_member` before text is corrected. A number that the parser has rounded to binary is looked up again."""
     member = f"image.`{field.member}`"
-    return f"IF(is_variant_null({member}), NULL, to_json({member}))" if field.type.reads_json else f"string({member})"
+    if not field.type.reads_json:
+        return f"string({member})"
+    json = f"IF(schema_of_variant({member}) = 'DOUBLE', {spelled_member(repr(field.member))}, to_json({member}))"
+    return f"IF(is_variant_null({member}), NULL, {json})"
 
 
 def supplying_member(suppliers: Suppliers) -> str:
     """SQL for the name of the first supplier that is non-null in the image, if any is."""
-    return f"CASE {' '.join(f'WHEN {raw_member(field)} IS NOT NULL THEN {field.member!r}' for field in suppliers)} END"
+    return f"CASE {' '.join(f'WHEN {_parsed(field)} IS NOT NULL THEN {field.member!r}' for field in suppliers)} END"
 
 
 def attribute_columns(table: SourceTable) -> dict[str, Field]:
@@ -83,12 +91,14 @@ class ImageDecoder:
         """SQL for a struct with all that is read from an `image` of `image_type`. `unpack` turns it into columns."""
         labels = {kind.label: kind for kind in self._columns}
         raw = by_topic({table: self._raw_arrays(table) for table in self.model.tables})
-        typed = {label: f"transform(_raw.{label}, _text -> {kind.decode('_text')})" for label, kind in labels.items()}
+        typed = {
+            label: f"transform({self._texts(kind)}, _text -> {kind.decode('_text')})" for label, kind in labels.items()
+        }
         misfits = ", ".join(
             f"zip_with(_raw.{label}, _typed.{label}, (_text, _fit) -> _fit IS NULL AND _text IS NOT NULL)"
             for label in labels
         )
-        names = by_topic({table: self._member_names(table) for table in self.model.tables})
+        names = self._member_names(self._columns)
         bad_fields = f"sort_array(array_distinct(filter({names}, (_name, _index) -> _misfits[_index])))"
         key_labels = sorted({hub.key.type.label for hub in self.model.hubs})
         has_key = " OR ".join(f"exists(_raw.{label}, _text -> _text IS NOT NULL)" for label in key_labels)
@@ -123,19 +133,28 @@ class ImageDecoder:
 
     def _raw_arrays(self, table: SourceTable) -> str:
         def first_filled(suppliers: Suppliers) -> str:
-            return f"coalesce({', '.join(map(raw_member, suppliers))})" if suppliers else "NULL"
+            return f"coalesce({', '.join(map(_parsed, suppliers))})" if suppliers else "NULL"
 
         def texts(kind: FieldType) -> str:
             return f"CAST(array({', '.join(map(first_filled, self._suppliers(table, kind)))}) AS array<string>)"
 
         return struct_of({kind.label: texts(kind) for kind in self._columns})
 
-    def _member_names(self, table: SourceTable) -> str:
-        """SQL for the names of the members in `_raw_arrays`, one array after the other."""
+    def _texts(self, kind: FieldType) -> str:
+        if not isinstance(kind, Text):
+            return f"_raw.{kind.label}"
+        corrected = exact_text("_read", f"{self._member_names([kind])}[_index]")
+        return f"transform(_raw.{kind.label}, (_read, _index) -> {corrected})"
+
+    def _member_names(self, kinds: Iterable[FieldType]) -> str:
+        """SQL for the names of the members in some of the `_raw_arrays`, one array after the other."""
 
         def name(suppliers: Suppliers) -> str:
             if len(suppliers) > 1:
                 return supplying_member(suppliers)
             return repr(suppliers[0].member) if suppliers else "NULL"
 
-        return f"array({', '.join(name(each) for kind in self._columns for each in self._suppliers(table, kind))})"
+        def names(table: SourceTable) -> str:
+            return ", ".join(name(each) for kind in kinds for each in self._suppliers(table, kind))
+
+        return by_topic({table: f"array({names(table)})" for table in self.model.tables if names(table)})

@@ -11,19 +11,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.functions.json_text import is_json, member_json, parse_object
+from tidevault.functions.json_text import as_spelled, is_json, member_json, parse_object
 from tidevault.functions.sql_text import let, struct_of
-from tidevault.functions.times import day_of, from_epoch_millis
-from tidevault.operators.rows import computed_once, time_span
+from tidevault.functions.times import day_of, from_epoch_millis, instant
+from tidevault.operators.rows import computed_once
 
 MESSAGE_ID = ("topic", "kafka_partition", "kafka_offset")
 ARRIVAL_ORDER = ("kafka_ts", *MESSAGE_ID)
 SERVICE_SQL = "substring_index(topic, '.', 1)"
 # An image with all its members, each as a string's content or as any other value's compact JSON text.
 UNTYPED_IMAGE = "map<string, string>"
+MAX_BROADCAST_IDS = 200_000
 
 # Nearly every key is {"some_id":123}, which a pattern confirms much faster than a JSON parser.
 _SERIAL_KEY = r'^\{"\w+": ?[1-9][0-9]{0,17}\}\z'
+# How an object, an array or a floating-point number starts once the parser has written it as text.
+_RESPELLED = r'^([{\[]|-?[0-9]++\.|"-?Infinity)'
 _SIDES = ("before", "after")
 _KEY_TEXT = "CAST(key_bytes AS STRING)"
 _VALUE_TEXT = "CAST(value_bytes AS STRING)"
@@ -76,6 +79,17 @@ def image_has(name: str) -> str:
     return f"(image.`{name}` IS NOT NULL OR {_is_among(name, image_members())})"
 
 
+def spelled_member(name: str) -> str:
+    """SQL for the image's member that the SQL `name` gives, with numbers as they were sent. It parses again."""
+    side = "IF(is_wrapped, '$.payload', '$'), IF(is_deleted, '.before', '.after')"
+    return as_spelled(_VALUE_TEXT, f"""concat({side}, "['", {name}, "']")""")
+
+
+def exact_text(text: str, name: str) -> str:
+    """SQL that corrects a member read as a string. The parser respells fractions, also inside objects and arrays."""
+    return f"IF({text} RLIKE r'{_RESPELLED}', coalesce({spelled_member(name)}, {text}), {text})"
+
+
 def image_as(image_type: str) -> str:
     """SQL that reads a parsed message's image once more, as another type."""
     chosen = "IF(is_deleted, {0}.before, {0}.after)".format
@@ -135,25 +149,37 @@ def parse_messages(
 
 def parse_changes(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
     """The topics' parsed messages that have an `UNTYPED_IMAGE` with members, whether or not those fit their types."""
-    return parse_messages(messages.where(in_topics(topics)), UNTYPED_IMAGE).where("size(image) > 0")
+    image = f"transform_values(image, (_name, _text) -> {exact_text('_text', '_name')})"
+    return parse_messages(messages.where(in_topics(topics)), UNTYPED_IMAGE, image).where("size(image) > 0")
+
+
+def unseen_messages(messages: DataFrame, stored: DataFrame | None, arrivals: DataFrame | None = None) -> DataFrame:
+    """Each message once, unless `stored` has it already; see `unstored_messages`."""
+    return unstored_messages(messages, stored, arrivals).dropDuplicates(list(MESSAGE_ID))
 
 
-def unseen_messages(
-    messages: DataFrame, stored: DataFrame | None, day_column: str | None = None, arrivals: DataFrame | None = None
+def unstored_messages(
+    messages: DataFrame, stored: DataFrame | None, arrivals: DataFrame | None = None, day_column: str | None = None
 ) -> DataFrame:
-    """Each message once, unless `stored` has it already.
+    """The messages that `stored` doesn't have. For a small batch, neither side is shuffled.
 
     A redelivery keeps its arrival time, so only the stored rows within the batch's span of `kafka_ts` are
-    compared. Parquet statistics skip the rest, as do the partitions of an arrival `day_column`. The span is
+    scanned. Parquet statistics skip the rest, as do the partitions of an arrival `day_column`. The batch is
     measured on `arrivals` if the messages themselves are costly to compute.
     """
-    fresh = messages.distinct()
-    if stored is None or (span := time_span(messages if arrivals is None else arrivals, "kafka_ts")) is None:
-        return fresh
-    nearby = stored.where(F.col("kafka_ts").between(*span))
-    if day_column:
-        nearby = nearby.where(F.col(day_column).between(*map(day_of, span)))
-    return fresh.join(nearby.select(*MESSAGE_ID), list(MESSAGE_ID), "left_anti")
+    if stored is None:
+        return messages
+    arrivals, key = messages if arrivals is None else arrivals, list(MESSAGE_ID)
+    count, *times = arrivals.agg(F.count("*"), F.min("kafka_ts"), F.max("kafka_ts")).first()
+    if not count:
+        return messages
+    span = [instant(time) for time in times]
+    known = stored.where(F.col("kafka_ts").between(*span))
+    known = (known.where(F.col(day_column).between(*map(day_of, span))) if day_column else known).select(key)
+    if count <= MAX_BROADCAST_IDS:
+        # A message is stored once, so the ids found are no more than the batch's.
+        known = F.broadcast(known.join(F.broadcast(arrivals.select(key)), key, "left_semi"))
+    return messages.join(known, key, "left_anti").select(messages.columns)
 
 
 def _envelope_members(image_type: str | None) -> str:
@@ -163,8 +189,9 @@ def _envelope_members(image_type: str | None) -> str:
 
 
 def _is_among(name: str, members: str) -> str:
-    """Listing members means parsing, so it is done only for a value whose text has the name at all."""
-    return f"(contains({_VALUE_TEXT}, '{name}') AND array_contains({members}, '{name}'))"
+    """Listing members means parsing, so it is done only for a value that has the name or escapes an ASCII letter."""
+    has_escape = rf"contains({_VALUE_TEXT}, r'\u00') AND {_VALUE_TEXT} RLIKE r'\\u00[3-7]'"
+    return f"((contains({_VALUE_TEXT}, '{name}') OR {has_escape}) AND array_contains({members}, '{name}'))"
 
 
 def _payload_part(path: str) -> str:

@@ -21,6 +21,8 @@ MAX_MILLIS = 10**14
 
 _ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _ISO_TIMESTAMP = _ISO_DATE + "T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?"
+_ZONE = "Z|[-+](0[0-9]|1[0-7])(:[0-5][0-9])?"
+_BASE64 = "[A-Za-z0-9+/]*+={0,2}"
 _UUID = r"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 _EPOCH_COUNT = "-?0*[0-9]{1,18}"
 # Padded base64 of 1 to 16 bytes, where # stands for one base64 character.
@@ -44,6 +46,12 @@ def _matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'^({pattern})\z'"
 
 
+def _as_decimal(number: str, sql_type: str) -> str:
+    """A number's text as a decimal. The cast alone would work through every zero of an absurd exponent."""
+    size = f"abs(try_cast({number} AS DOUBLE))"
+    return f"try_cast(IF({size} < 1e-40, '0', IF({size} < 1e39, {number}, NULL)) AS {sql_type})"
+
+
 class FieldType(ABC):
     """A declared type, stored as `sql_type`. Its `label` is an identifier that no other type has.
 
@@ -87,7 +95,7 @@ class Formatted(FieldType):
 
 @dataclass(frozen=True)
 class WholeNumber(FieldType):
-    """A JSON number without a fraction, within the range of `int` or `bigint`."""
+    """A JSON number without a fraction, within the range of `smallint`, `int` or `bigint`."""
 
     label: str
     reads_json = True
@@ -97,11 +105,33 @@ class WholeNumber(FieldType):
         return self.label.upper()
 
     def decode(self, raw: str) -> str:
-        # A number that was sent with an exponent, such as 1e3, is spelled as a floating-point one by now.
-        number = f"try_cast({raw} AS DECIMAL(38, 19))"
+        number = _as_decimal(raw, "DECIMAL(38, 19)")
         is_whole = f"{number} % 1 = 0 AND try_cast({raw} AS DOUBLE) % 1 = 0"
         from_float = f"IF({is_whole}, try_cast({number} AS {self.sql_type}), NULL)"
-        return f"IF(contains({raw}, '.'), {from_float}, try_cast({raw} AS {self.sql_type}))"
+        return f"coalesce(try_cast({raw} AS {self.sql_type}), {from_float})"
+
+
+@dataclass(frozen=True)
+class Double(FieldType):
+    """A JSON number as the nearest finite floating-point one."""
+
+    label = "double"
+    sql_type = "DOUBLE"
+    reads_json = True
+
+    def decode(self, raw: str) -> str:
+        return f"IF(abs(try_cast({raw} AS DOUBLE)) < double('inf'), try_cast({raw} AS DOUBLE), NULL)"
+
+
+@dataclass(frozen=True)
+class Bytes(FieldType):
+    """A string of padded base64."""
+
+    label = "binary"
+    sql_type = "BINARY"
+
+    def decode(self, raw: str) -> str:
+        return f"IF(length({raw}) % 4 = 0 AND {_matches(raw, _BASE64)}, try_to_binary({raw}, 'base64'), NULL)"
 
 
 @dataclass(frozen=True)
@@ -133,7 +163,8 @@ class Decimal(FieldType):
         return f"DECIMAL({self.precision}, {self.scale})"
 
     def decode(self, raw: str) -> str:
-        return f"try_cast(IF({self._is_packed(raw)}, {self._unpack(raw)}, {raw}) AS {self.sql_type})"
+        unpacked = f"try_cast({self._unpack(raw)} AS {self.sql_type})"
+        return f"IF({self._is_packed(raw)}, {unpacked}, {_as_decimal(raw, self.sql_type)})"
 
     def encoding(self, raw: str) -> str:
         """SQL for the form in which the value came: number, packed or invalid."""
@@ -212,6 +243,18 @@ class Timestamp(_Instant):
         return f"IF(abs({count}) > {MAX_MILLIS}, {micros}, IF(abs({count}) > {MAX_SECONDS}, {millis}, {seconds}))"
 
 
+@dataclass(frozen=True)
+class ZonedTimestamp(Timestamp):
+    """A timestamp whose ISO text may end in `Z` or an offset. It is stored in UTC like any other."""
+
+    label = "timestamptz"
+
+    def _from_text(self, text: str) -> str:
+        local, zone = (rf"regexp_extract({text}, r'^(.{{19,26}}?)({_ZONE})\z', {part})" for part in (1, 2))
+        in_utc = f"convert_timezone(nullif({zone}, ''), 'UTC', {super()._from_text(local)})"
+        return f"coalesce({super()._from_text(text)}, {in_utc})"
+
+
 @dataclass(frozen=True)
 class Date(_Instant):
     """A day in the years 1 to 9999. Small counts are days; larger ones are times, of which the day is kept."""
@@ -249,19 +292,19 @@ class TimestampDay(Date):
 
 
 _PLAIN_TYPES = {
-    "text": Text(),
-    "string": Text(),
+    **dict.fromkeys(["text", "string", "varchar", "charactervarying", "json", "jsonb"], Text()),
     "uuid": Formatted("uuid", _UUID),
     "inet": Formatted("inet", _ip_address_pattern()),
-    "int": WholeNumber("int"),
-    "integer": WholeNumber("int"),
-    "bigint": WholeNumber("bigint"),
-    "boolean": Boolean(),
-    "decimal": Decimal(38, 6),
-    "numeric": Decimal(38, 6),
+    "smallint": WholeNumber("smallint"),
+    **dict.fromkeys(["int", "integer", "serial"], WholeNumber("int")),
+    **dict.fromkeys(["bigint", "bigserial"], WholeNumber("bigint")),
+    **dict.fromkeys(["double", "doubleprecision", "float", "real"], Double()),
+    **dict.fromkeys(["decimal", "numeric"], Decimal(38, 6)),
+    **dict.fromkeys(["boolean", "bool"], Boolean()),
+    **dict.fromkeys(["binary", "bytea"], Bytes()),
     "date": Date(),
-    "timestamp": Timestamp(),
-    "timestamp_ntz": Timestamp(),
+    **dict.fromkeys(["timestamp", "timestamp_ntz", "timestampwithouttimezone"], Timestamp()),
+    **dict.fromkeys(["timestamptz", "timestampwithtimezone"], ZonedTimestamp()),
     "timestamp_day": TimestampDay(),
 }
 
@@ -271,10 +314,10 @@ def parse_type(declared: str) -> FieldType:
     name = declared.lower().replace(" ", "")
     if name in _PLAIN_TYPES:
         return _PLAIN_TYPES[name]
-    if match := re.fullmatch(r"varchar\((\d+)\)", name):
+    if match := re.fullmatch(r"(?:varchar|charactervarying|char|character)\((\d+)\)", name):
         return Text(int(match[1]))
-    if match := re.fullmatch(r"(?:decimal|numeric)\((\d+),(\d+)\)", name):
-        precision, scale = int(match[1]), int(match[2])
+    if match := re.fullmatch(r"(?:decimal|numeric)\((\d+)(?:,(\d+))?\)", name):
+        precision, scale = int(match[1]), int(match[2] or 0)
         if max(scale, 1) <= precision <= 38:
             return Decimal(precision, scale)
     raise ValueError(f"unsupported field type {declared!r}")

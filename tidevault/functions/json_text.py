@@ -13,6 +13,8 @@ _PIECES = r"(?s)\\u\p{XDigit}{4}|\\.|[^ -~]|[ -\[\]-~]+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_SEPARATOR = rf'\G(?:{_STRING}|[^",:])*+[,:]'
 _UP_TO_NUMBER = rf'\G((?:{_STRING}|[^"0-9-])*+)([0-9-][0-9.eE+-]*+)'
+# Noncharacters, which Unicode reserves for a program's own use.
+_NUMBER_START, _NUMBER_END = "\ufdd0\ufdee\ufdd0", "\ufdd1\ufdef\ufdd1"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
 
@@ -57,6 +59,12 @@ def _exact_member(text: str, path: str) -> str:
     return let({"_mark": f"concat('#', hex(xxhash64({text})), '#')"}, unmarked)
 
 
+def as_spelled(text: str, path: str) -> str:
+    """SQL like `get_json_object`, but numbers travel as marked strings and so keep their spelling. `path` is SQL."""
+    marked = f"""regexp_replace({text}, r'{_UP_TO_NUMBER}', '$1"{_NUMBER_START}$2{_NUMBER_END}"')"""
+    return f"""regexp_replace(get_json_object({marked}, {path}), '"?{_NUMBER_START}|{_NUMBER_END}"?', '')"""
+
+
 def ascii_only(json: Column) -> Column:
     """JSON text with every UTF-16 unit outside printable ASCII as a lower-case `\\uxxxx` escape."""
 

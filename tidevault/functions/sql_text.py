@@ -23,3 +23,13 @@ def struct_of(members: Mapping[str, str]) -> str:
 def quoted(names: Iterable[str]) -> str:
     """Plain names as a list of string literals."""
     return ", ".join(f"'{name}'" for name in names)
+
+
+def string_literal(text: str) -> str:
+    """Any text as a string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quoted_name(name: str) -> str:
+    """Any text as one identifier."""
+    return f"`{name.replace('`', '``')}`"
