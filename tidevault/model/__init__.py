@@ -1,7 +1,7 @@
 """The entity model: which topics exist, and which hubs, links and satellites each one feeds."""
 
 from tidevault.model.config import bundled_model, load_model, parse_model, shop_model
-from tidevault.model.entities import Field, Hub, KeyField, Link, Model, Satellite, Source, SourceTable
+from tidevault.model.entities import Field, Hub, KeyField, Link, Model, Satellite, Source, SourceTable, Target
 
 __all__ = [
     "Field",
@@ -12,6 +12,7 @@ __all__ = [
     "Satellite",
     "Source",
     "SourceTable",
+    "Target",
     "bundled_model",
     "load_model",
     "parse_model",

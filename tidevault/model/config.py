@@ -13,6 +13,7 @@ from pathlib import Path
 
 from tidevault.functions.field_types import parse_type
 from tidevault.model.entities import Field, Hub, KeyField, Link, Model, Satellite, Source, SourceTable
+from tidevault.model.settings import checked
 from tidevault.model.table_list import from_table_list, is_table_list
 
 # Columns that change tables and vault tables carry beside keys and attributes. An attribute that is sent
@@ -32,6 +33,7 @@ RESERVED_COLUMNS = (
     "is_current",
     "hash_diff",
     "loaded_at",
+    "load_id",
     "before",
 )
 
@@ -72,8 +74,9 @@ def _parse_yaml(text: str) -> Mapping:
 def parse_model(*documents: Mapping) -> Model:
     """A model from parsed documents. Raises `ValueError` for a model that could not be loaded."""
     document = reduce(_overlay, (from_table_list(each) if is_table_list(each) else each for each in documents), {})
+    checked(document, "the model", optional="system_columns entities links sources")
     hubs = {
-        entity: Hub(_identifier(entity), _field(spec["key"], spec.get("type", "text")))
+        entity: Hub(_identifier(entity), _field(checked(spec, entity, "key", "type")["key"], spec.get("type", "text")))
         for entity, spec in document.get("entities", {}).items()
     }
     links = {
@@ -83,6 +86,7 @@ def parse_model(*documents: Mapping) -> Model:
     system_columns = set(document.get("system_columns", ()))
     tables = []
     for code, spec in document.get("sources", {}).items():
+        checked(spec, code, optional="name schema tables")
         schema = _identifier(spec.get("schema", "public"))
         source = Source(_identifier(code), spec.get("name", code), spec.get("description"), schema)
         for name, table in spec.get("tables", {}).items():
@@ -95,6 +99,9 @@ def parse_model(*documents: Mapping) -> Model:
 def _table(
     source: Source, name: str, spec: Mapping, hubs: Mapping, links: Mapping, system_columns: set[str]
 ) -> SourceTable:
+    checked(spec, name, optional="keys key_names links satellites")
+    for satellite, settings in spec.get("satellites", {}).items():
+        checked(settings, satellite, "parent attributes", "tracked insert_only only_when_sent raw_hash")
     keys = []
     for entity in spec.get("keys", ()):
         hub = _look_up(hubs, entity, name)
@@ -114,6 +121,7 @@ def _table(
             tracked=tuple(settings.get("tracked", ())),
             insert_only=settings.get("insert_only", False),
             only_when_sent=settings.get("only_when_sent", False),
+            raw_hash=settings.get("raw_hash", False),
         )
         for satellite, settings in spec.get("satellites", {}).items()
     )
@@ -123,7 +131,8 @@ def _table(
 def _check(model: Model) -> None:
     if not model.tables:
         raise ValueError("the model has no source table")
-    _require_distinct("vault tables", (target.name for target in model.targets))
+    companions = (f"{satellite.name}_{kind}" for satellite in model.satellites for kind in ("changes", "pending"))
+    _require_distinct("vault tables, unless declared alike,", [*(target.name for target in model.targets), *companions])
     _require_distinct("entity keys", (hub.key.name for hub in model.hubs))
     _require_distinct("members, ignoring case,", {field.member for table in model.tables for field in table.fields})
     for link in model.links:
@@ -151,7 +160,8 @@ def _require_distinct(what: str, names: Iterable[str]) -> None:
 
 def _field(name: str, declared: str | Mapping) -> Field:
     if isinstance(declared, Mapping):
-        return Field(_identifier(name), parse_type(declared["type"]), _identifier(declared["sent_as"]))
+        sent_as = checked(declared, name, "type", "sent_as").get("sent_as")
+        return Field(_identifier(name), parse_type(declared["type"]), sent_as and _identifier(sent_as))
     return Field(_identifier(name), parse_type(declared))
 
 

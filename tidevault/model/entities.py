@@ -78,6 +78,8 @@ class Satellite:
     An `insert_only` satellite keeps each distinct fact once and never closes a row.
     An `only_when_sent` satellite skips images that have none of its attributes as a member, which suits
     attributes that producers began to send later.
+    With `raw_hash`, changes are compared by the hash of their undecoded values, as row-by-row loaders do.
+    Several source tables feed one satellite by declaring it alike.
     """
 
     name: str
@@ -86,10 +88,13 @@ class Satellite:
     tracked: tuple[str, ...] = ()
     insert_only: bool = False
     only_when_sent: bool = False
+    raw_hash: bool = False
 
     def __post_init__(self) -> None:
         if unknown := sorted(set(self.tracked) - set(self.attribute_names)):
             raise ValueError(f"{self.name} tracks attributes that it doesn't have: {unknown}")
+        if self.raw_hash and self.tracked:
+            raise ValueError(f"{self.name} can't track some attributes and hash all raw ones")
 
     @property
     def attribute_names(self) -> list[str]:
@@ -100,6 +105,10 @@ class Satellite:
         return list(self.tracked) or self.attribute_names
 
 
+# Any table of the vault.
+Target = Hub | Link | Satellite
+
+
 @dataclass(frozen=True)
 class KeyField:
     """Where a table's images name an entity; of several `names` the first non-null one counts."""
@@ -170,10 +179,10 @@ class Model:
 
     @property
     def satellites(self) -> list[Satellite]:
-        return [satellite for table in self.tables for satellite in table.satellites]
+        return list(dict.fromkeys(satellite for table in self.tables for satellite in table.satellites))
 
     @property
-    def targets(self) -> list[Hub | Link | Satellite]:
+    def targets(self) -> list[Target]:
         return [*self.hubs, *self.links, *self.satellites]
 
     def table(self, name: str) -> SourceTable:
@@ -183,11 +192,11 @@ class Model:
             raise KeyError(f"{name!r} names {len(matches)} source tables of the model")
         return matches[0]
 
-    def target(self, name: str) -> Hub | Link | Satellite:
+    def target(self, name: str) -> Target:
         """The hub, link or satellite with this name."""
         return {target.name: target for target in self.targets}[name]
 
-    def feeds(self, target: Hub | Link | Satellite) -> list[SourceTable]:
+    def feeds(self, target: Target) -> list[SourceTable]:
         """The source tables whose changes are loaded into a vault table."""
         return [
             table

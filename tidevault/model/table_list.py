@@ -10,13 +10,16 @@ There, each source lists its tables, and a table declares what it introduces and
             business_key: invoice_no
             business_key_type: VARCHAR(20)
             links: [{name: link_invoice_client, hub_left: hub_invoice, hub_right: hub_client}]
-            satellite: sat_invoice
+            satellite: sat_invoice           # or sat
             attributes: [{name: amount, type: "DECIMAL(10,2)"}]
           - name: invoice_lines              # a table that is a link itself
             link: link_invoice_article
             hub_refs: {invoice: hub_invoice, article: hub_article}
             business_keys: {invoice: invoice_no, article: article_no}
 
+Without `business_keys`, the names in `hub_refs` are the members themselves. It can also be a list, such as
+`[{hub: hub_invoice, field: invoice_no}, {hub: hub_article, bk_field: article_no}]`.
+
 The layout doesn't say which member holds the other end of a link. That is the hub's own business key, or the
 first non-null one of the entity's `reference_names`.
 """
@@ -25,6 +28,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from tidevault.model.settings import checked
+
 # The members by which the shop's tables refer to an entity, in order of preference. A document can add its own.
 REFERENCE_NAMES = {
     "address": ["address_external_id", "delivery_address_external_id", "destination_address_external_id"],
@@ -41,6 +46,9 @@ SYSTEM_COLUMNS = [
     "created_by",
     "updated_by",
 ]
+_SATELLITE_OPTIONS = "tracked insert_only only_when_sent raw_hash"
+_TABLE_SETTINGS = f"""hub business_key business_key_type hub_ref business_key_ref link hub_refs business_keys unique
+    links satellite sat attributes {_SATELLITE_OPTIONS}"""
 
 
 def is_table_list(document: Mapping) -> bool:
@@ -50,6 +58,7 @@ def is_table_list(document: Mapping) -> bool:
 
 def from_table_list(document: Mapping) -> dict:
     """The same model in the library's own layout."""
+    _check(document)
     tables = [table for source in document["sources"] for table in source.get("tables", ())]
     entities = {
         _entity(table["hub"]): {"key": table["business_key"], "type": table.get("business_key_type", "text")}
@@ -66,6 +75,7 @@ def from_table_list(document: Mapping) -> dict:
             source["name"]: {
                 "name": source["name"].replace("_", " ").title(),
                 "description": source.get("description"),
+                "schema": source.get("schema", "public"),
                 "tables": {table["name"]: _table(table, references) for table in source.get("tables", ())},
             }
             for source in document["sources"]
@@ -73,29 +83,52 @@ def from_table_list(document: Mapping) -> dict:
     }
 
 
+def _check(document: Mapping) -> None:
+    for source in checked(document, "the model", "sources", "system_columns reference_names")["sources"]:
+        for table in checked(source, "a source", "name", "schema tables").get("tables", ()):
+            name = checked(table, f"a table of {source['name']}", "name", _TABLE_SETTINGS)["name"]
+            for kind, needed in {"hub": "business_key", "link": "hub_refs"}.items():
+                if kind in table and needed not in table:
+                    raise ValueError(f"{name} has a {kind} but no {needed}")
+            if not table.keys() & {"hub", "hub_ref", "link"}:
+                raise ValueError(f"{name} needs a hub, a hub_ref or a link")
+            for link in table.get("links", ()):
+                checked(link, f"a link of {name}", "name hub_left hub_right", "unique")
+            for attribute in table.get("attributes", ()):
+                checked(attribute, f"an attribute of {name}", "name type")
+
+
 def _entity(hub: str) -> str:
     return hub.removeprefix("hub_")
 
 
+def _link_ends(table: Mapping) -> list[tuple[str, str | None]]:
+    """The hubs of a table that is a link, each with the member that holds its key, if that is named."""
+    references = table.get("hub_refs", ())
+    if isinstance(references, Mapping):
+        return [(hub, table.get("business_keys", {}).get(role, role)) for role, hub in references.items()]
+    listed = (checked(end, f"an end of {table['name']}", "hub", "field bk_field") for end in references)
+    return [(end["hub"], end.get("field", end.get("bk_field"))) for end in listed]
+
+
 def _links(table: Mapping) -> dict[str, list[str]]:
     hubs = {link["name"]: (link["hub_left"], link["hub_right"]) for link in table.get("links", ())}
     if "link" in table:
-        hubs[table["link"]] = table["hub_refs"].values()
+        hubs[table["link"]] = [hub for hub, _ in _link_ends(table)]
     return {name: [_entity(hub) for hub in ends] for name, ends in hubs.items()}
 
 
 def _table(table: Mapping, references: Mapping[str, list[str]]) -> dict:
-    parent = table.get("link") or table.get("hub") or table["hub_ref"]
-    if "link" in table:
-        named = {_entity(hub): [table["business_keys"][role]] for role, hub in table["hub_refs"].items()}
-    else:
-        named = {_entity(parent): [table.get("business_key") or table["business_key_ref"]]}
-    links = _links(table)
+    own_hub = table.get("hub") or table.get("hub_ref")
+    own_key = [(own_hub, table.get("business_key") or table.get("business_key_ref"))] if own_hub else []
+    members = {_entity(hub): member for hub, member in [*own_key, *_link_ends(table)]}
+    links, satellite = _links(table), table.get("satellite") or table.get("sat")
     attributes = {attribute["name"]: attribute["type"] for attribute in table.get("attributes", ())}
-    satellite = {"parent": parent, "attributes": attributes}
+    described = {"parent": table.get("link") or own_hub, "attributes": attributes}
+    options = {name: table[name] for name in _SATELLITE_OPTIONS.split() if name in table}
     return {
-        "keys": [*dict.fromkeys([*named, *(entity for ends in links.values() for entity in ends)])],
-        "key_names": {**references, **named},
+        "keys": [*dict.fromkeys([*members, *(entity for ends in links.values() for entity in ends)])],
+        "key_names": {**references, **{entity: [member] for entity, member in members.items() if member}},
         "links": list(links),
-        "satellites": {table["satellite"]: satellite} if "satellite" in table else {},
+        "satellites": {satellite: described | options} if satellite else {},
     }
