@@ -20,13 +20,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tidevault.storage.scratch import materialize
+
 MIN_PIECE_ROWS_SETTING = "spark.tidevault.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 20_000
 # No timeline has more cuts. This bounds the sample, the list of cuts and the broadcast carry-over.
 MAX_CUTS = 20_000
 _PIECES_PER_PARTITION = 4
 _SAMPLES_PER_PIECE = 32
-_PLACE, _IS_HOT, _PIECE = "_place", "_is_hot", "_piece"
+_PLACE, _PIECE = "_place", "_piece"
 
 
 @dataclass(frozen=True)
@@ -124,44 +126,59 @@ def total(value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in ascending `order` within each `key`. Chained scans and filters share one shuffle."""
+    """Rows in ascending `order` within each `key`.
+
+    Chained scans of the ordinary keys share one shuffle. The rows of hot keys are stored before each scan, which
+    reads them twice, so that the plan doesn't double from scan to scan.
+    """
 
-    _rows: DataFrame
+    _ordinary: DataFrame
+    _hot: DataFrame | None
     key: tuple[str, ...]
     order: tuple[str, ...]
-    is_cut: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Measures the rows and cuts their hot keys.
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Timeline:
+        """Counts the rows, unless their number is given, and cuts their hot keys.
 
         The rows are read more than once, so materialize them first if they are costly to compute.
         Rows that tie in `order` stay in one piece.
         """
         # A row's place orders it among all keys, so that one list of cuts serves them all.
         placed = rows.withColumn(_PLACE, F.struct(F.xxhash64(*key).alias("_key"), *order))
-        cuts = _find_cuts(placed)
-        return cls(_with_pieces(placed, cuts) if cuts else rows, tuple(key), tuple(order), is_cut=bool(cuts))
+        if not (cuts := _find_cuts(placed, rows.count() if row_count is None else row_count)):
+            return cls(rows, None, tuple(key), tuple(order))
+        is_hot = F.expr(f"{_PLACE}._key IN ({', '.join(sorted({f'{key_hash}L' for key_hash, _ in cuts}))})")
+        ordinary, hot = placed.where(~is_hot).drop(_PLACE), _with_pieces(placed.where(is_hot), cuts)
+        return cls(ordinary, hot, tuple(key), tuple(order))
+
+    @property
+    def is_cut(self) -> bool:
+        return self._hot is not None
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_IS_HOT, _PIECE) if self.is_cut else self._rows
+        return self._ordinary.unionByName(self._hot.drop(_PIECE)) if self.is_cut else self._ordinary
 
     def where(self, condition: Column | str) -> Timeline:
         """Keeps some rows; later scans see only those."""
-        return replace(self, _rows=self._rows.where(condition))
+        return replace(self, _ordinary=self._ordinary.where(condition), _hot=self._hot and self._hot.where(condition))
 
     def scan(self, **scans: Scan) -> Timeline:
         """Adds one column for each scan."""
-        group = (*self.key, _PIECE) if self.is_cut else self.key
-        window = Window.partitionBy(*group).orderBy(*self.order)
-        rows = self._rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
-        if self.is_cut:
-            same_piece = F.expr(" AND ".join(f"`{name}` <=> _carried.`{name}`" for name in group))
-            corrected = {name: scan.combine(F.col(name), F.col(f"_carried.{name}")) for name, scan in scans.items()}
-            rows = rows.join(F.broadcast(self._carry_over(scans)), same_piece, "left")
-            rows = rows.withColumns(corrected).drop("_carried")
-        return replace(self, _rows=rows)
+
+        def within(rows: DataFrame, *group: str) -> DataFrame:
+            window = Window.partitionBy(*group).orderBy(*self.order)
+            return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
+
+        ordinary = within(self._ordinary, *self.key)
+        if not self.is_cut:
+            return replace(self, _ordinary=ordinary)
+        hot, piece = materialize(self._hot), (*self.key, _PIECE)
+        same_piece = F.expr(" AND ".join(f"`{name}` <=> _carried.`{name}`" for name in piece))
+        corrected = {name: scan.combine(F.col(name), F.col(f"_carried.{name}")) for name, scan in scans.items()}
+        hot = within(hot, *piece).join(F.broadcast(self._carry_over(hot, scans)), same_piece, "left")
+        return replace(self, _ordinary=ordinary, _hot=hot.withColumns(corrected).drop("_carried"))
 
     def changes_in(self, *columns: str) -> Timeline:
         """Keeps each key's first row and every row that differs from the one before in these columns.
@@ -171,23 +188,19 @@ class Timeline:
         unchanged = " AND ".join(f"before.`{name}` <=> `{name}`" for name in columns)
         return self.scan(before=previous(*columns)).where(f"before IS NULL OR NOT ({unchanged})")
 
-    def _carry_over(self, scans: dict[str, Scan]) -> DataFrame:
+    def _carry_over(self, hot: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """One row for each piece of a hot key: at most twice `MAX_CUTS` rows."""
         order = F.struct(*self.order)
-        summaries = (
-            self._rows.where(_IS_HOT)
-            .groupBy(*self.key, _PIECE)
-            .agg(*(scan.summary(order).alias(name) for name, scan in scans.items()))
-        )
+        summarised = (scan.summary(order).alias(name) for name, scan in scans.items())
+        summaries = hot.groupBy(*self.key, _PIECE).agg(*summarised)
         pieces = Window.partitionBy(*self.key).orderBy(_PIECE)
         carried = summaries.withColumns({name: scan.carry(F.col(name), pieces) for name, scan in scans.items()})
         return carried.select(F.struct("*").alias("_carried"))
 
 
-def _find_cuts(rows: DataFrame) -> list[tuple[int, str]]:
+def _find_cuts(rows: DataFrame, row_count: int) -> list[tuple[int, str]]:
     """Evenly spaced places inside the keys that exceed one piece, ascending, as (key hash, place in JSON)."""
     spark = rows.sparkSession
-    row_count = rows.count()
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     piece_rows = max(
         int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS))),
@@ -213,9 +226,7 @@ def _with_pieces(rows: DataFrame, cuts: Sequence[tuple[int, str]]) -> DataFrame:
     This is a binary search with one projection per step, which Spark compiles where it would interpret a loop.
     """
     places_type = ArrayType(rows.schema[_PLACE].dataType)
-    hot_keys = ", ".join(sorted({f"{key_hash}L" for key_hash, _ in cuts}))
-    rows = rows.withColumn(_IS_HOT, F.expr(f"{_PLACE}._key IN ({hot_keys})"))
-    rows = rows.withColumn(_PIECE, F.when(F.col(_IS_HOT), 0))
+    rows = rows.withColumn(_PIECE, F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):
         middles = ",".join(place for _, place in cuts[2**bit - 1 :: 2 ** (bit + 1)])
         middle = F.get(F.from_json(F.lit(f"[{middles}]"), places_type), _PIECE)
