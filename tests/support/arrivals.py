@@ -34,7 +34,7 @@ def crash_at_commit(target: Path | str, after: bool) -> Iterator[None]:
     commit = Transaction.commit
 
     def failing_commit(transaction: Transaction) -> None:
-        crashes = transaction.store.root == str(target)
+        crashes = Path(transaction.store.root).is_relative_to(target)
         if after or not crashes:
             commit(transaction)
         if crashes:

@@ -6,13 +6,14 @@ from collections.abc import Callable
 
 import pyarrow as pa
 
-from tests.support import expected_cdc, expected_marts, expected_vault
+from tests.support import expected_cdc, expected_continuations, expected_marts, expected_vault
 from tests.support.compare import as_tuples, assert_same_rows
 from tests.support.dataset import Dataset
 from tidevault.jobs import JOBS
 from tidevault.plain_sql import plain_sql
 
-BRUTE_FORCE = expected_cdc.EXPECTED | expected_vault.EXPECTED | expected_marts.EXPECTED
+BRUTE_FORCE = expected_cdc.EXPECTED | expected_vault.EXPECTED | expected_continuations.EXPECTED
+BRUTE_FORCE |= expected_marts.EXPECTED
 EXACT_JOBS = [job for name, job in JOBS.items() if name in BRUTE_FORCE or plain_sql(job)]
 
 

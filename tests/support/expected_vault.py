@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import groupby, pairwise, product
 from typing import NamedTuple
 
@@ -128,14 +128,13 @@ def current_users(data):
 
 
 def order_backlog(data):
-    counted = Counter()
-    latest = {}
-    for day, changes in grouped(data.valid("orders"), lambda m: m.kafka_ts.date()).items():
-        latest |= {m.parent: m for m in changes if m.parent}
+    """Counts the live orders afresh at the end of every day."""
+    rows, counted = all_versions(data, "orders"), Counter()
+    days = [v.start.toordinal() for v in rows]
+    for day in map(date.fromordinal, range(min(days, default=1), max(days, default=0) + 1)):
+        latest = {v.change.parent: v.change for v in rows if v.start.date() <= day}
         before, counted = counted, Counter(m.values["status"] for m in latest.values() if not m.is_delete)
-        for status in {*before, *counted}:
-            if counted[status] != before[status]:
-                yield day, status, counted[status] - before[status], counted[status]
+        yield from ((day, status, counted[status] - before[status], counted[status]) for status in {*before, *counted})
 
 
 def raw_hashes(data):

@@ -4,16 +4,19 @@ import json
 from copy import deepcopy
 from datetime import datetime
 from decimal import Decimal
+from itertools import groupby
 
 import pytest
 
 from tests.support.compare import as_tuples, assert_same_rows
+from tests.support.dataset import grouped
 from tests.support.expected_vault import hash_key
-from tidevault.model import load_model, parse_model
-from tidevault.plans.maintenance import replay_quarantine
+from tests.support.log_reading import decode, read_decimal
+from tidevault.model import Satellite, bundled_model, load_model, parse_model
 from tidevault.sources.tables import LOG_TABLE, SCHEMAS
 from tidevault.storage.store import TableStore
 from tidevault.vault.loads import vault_load_any_config
+from tidevault.vault.replay import replay_quarantine
 
 BILLING = {
     "system_columns": ["touched_at"],
@@ -82,6 +85,7 @@ def test_both_layouts_give_the_same_model(tmp_path):
     [
         ("keys", ["invoice", "ghost"], "ghost"),
         ("keys", ["invoice"], "lacks the keys"),
+        ("satelites", {}, "unknown settings"),
         ("key_names", {"client": ["x'); --"]}, "plain identifier"),
         ("satellites", {"sat_client": {"parent": "hub_invoice", "attributes": {"a": "int"}}}, "different names"),
         ("satellites", {"sat_x": {"parent": "hub_invoice", "attributes": {"a": "blob"}}}, "unsupported field type"),
@@ -147,9 +151,101 @@ def test_quarantined_changes_fall_into_their_place_once_the_model_accepts_them(s
     images = [("clients", {"client_no": 1, "grade": grade}) for grade in ("a", "gold", "a", "b", "platinum")]
     stored = load_billing(spark, tmp_path, images, with_client_attributes({"grade": "varchar(1)"}))
     assert_same_rows(stored("sat_client", "version", "grade"), [(1, "a"), (2, "b")])
-    left = replay_quarantine(spark, tmp_path / "vault", with_client_attributes({"grade": "varchar(4)"}))
-    assert [row.kafka_offset for row in left.collect()] == [4]
-    assert_same_rows(stored("sat_client", "version", "grade"), enumerate(["a", "gold", "a", "b"], 1))
+    lenient = with_client_attributes({"grade": "varchar(4)"})
+    listed = replay_quarantine(spark, None, tmp_path / "vault", lenient).orderBy("version")
+    assert [row.origin for row in listed.collect()] == ["kept", "replayed", "revealed", "kept"]
+    for _ in range(2):
+        assert stored("quarantine", "kafka_offset", "reason") == [(4, "invalid_field")]
+        assert_same_rows(stored("sat_client", "version", "grade"), enumerate(["a", "gold", "a", "b"], 1))
+        replay_quarantine(spark, None, tmp_path / "vault", lenient)
+
+
+def test_replayed_amounts_are_stored_whole_in_the_wider_type(spark, tmp_path):
+    images = [("clients", {"client_no": 1, "debt": debt}) for debt in (5, 10**25, 5)]
+    stored = load_billing(spark, tmp_path, images, with_client_attributes({"debt": "decimal(4,1)"}))
+    replay_quarantine(spark, None, tmp_path / "vault", with_client_attributes({"debt": "decimal(30,2)"}))
+    assert_same_rows(stored("sat_client", "version", "debt"), [(1, 5), (2, 10**25), (3, 5)])
+    assert len(set(stored("sat_client", "hash_diff"))) == 2
+
+
+def test_the_column_types_of_sql_databases_are_loaded(spark, tmp_path):
+    types = {"a": "SMALLINT", "b": "DOUBLE PRECISION", "c": "TIMESTAMPTZ", "d": "JSONB", "e": "BYTEA"}
+    image = {"client_no": 1, "a": 7, "b": 1e-20, "c": "2025-01-01T01:00:00+01:00", "d": {"k": [1.5]}, "e": "AAE="}
+    stored = load_billing(spark, tmp_path, [("clients", image)], with_client_attributes(types))
+    assert stored("sat_client", *types) == [(7, 1e-20, datetime(2025, 1, 1), '{"k":[1.5]}', b"\x00\x01")]
+
+
+def with_link_table(**settings):
+    hubs = [{"name": name, "hub": f"hub_{name}", "business_key": f"{name}_no"} for name in ("left", "right")]
+    link = {"name": "pairs", "link": "link_pair", "attributes": [{"name": "size", "type": "INT"}], **settings}
+    return parse_model({"sources": [{"name": "shop", "tables": [*hubs, link]}]})
+
+
+def test_all_spellings_of_a_link_table_give_the_same_model():
+    roles = {"hub_refs": {"l": "hub_left", "r": "hub_right"}, "business_keys": {"l": "one", "r": "other"}}
+    listed = [{"hub": "hub_left", "field": "one"}, {"hub": "hub_right", "bk_field": "other"}]
+    model = with_link_table(satellite="sat_pair", **roles)
+    assert [key.names for key in model.table("pairs").keys] == [("one",), ("other",)]
+    assert with_link_table(sat="sat_pair", hub_refs={"one": "hub_left", "other": "hub_right"}) == model
+    assert with_link_table(sat="sat_pair", hub_refs=listed) == model
+    with pytest.raises(ValueError, match="unknown settings.*satelite"):
+        with_link_table(satelite="sat_pair", **roles)
+
+
+def plain_changes(data, table):
+    """A source table's valid changes with their keys and attributes, by the plain reader's rules for its types."""
+
+    def read(image, field):
+        if (raw := image.get(field.member)) is None:
+            return None
+        if field.type.label == "bigint":
+            return raw if type(raw) is int and abs(raw) < 2**63 else ValueError
+        if field.type.label.startswith("decimal"):
+            amount = read_decimal(raw, field.type.scale)[1]
+            fits = amount is not None and amount.copy_abs() < 10 ** (field.type.precision - field.type.scale)
+            return amount if fits else ValueError
+        kind = {"timestamp": "ts", "boolean": "bool", "inet": "ip"}.get(field.type.label, field.type.label)
+        value = decode(raw, kind.replace("varchar", "v"))
+        return ValueError if value is None else value
+
+    for m in data.all_messages:
+        image = m.payload.get("before" if m.is_delete else "after")
+        if m.topic == table.topic and isinstance(image, dict) and image:
+            sent = {key.hub.key.name: [read(image, field) for field in key.fields] for key in table.keys}
+            keys = {name: next((value for value in values if value is not None), None) for name, values in sent.items()}
+            values = keys | {field.name: read(image, field) for field in table.attributes}
+            if ValueError not in values.values():
+                yield {**values, "at": m.kafka_ts, "is_deleted": m.is_delete, "members": image.keys()}
+
+
+def plain_satellite_rows(changes, satellite):
+    def content(change):
+        return change["is_deleted"], *(change[name] for name in satellite.compared_names)
+
+    changes = [c for c in changes if not satellite.only_when_sent or c["members"] & set(satellite.attribute_names)]
+    for parent, history in grouped(changes, lambda c: tuple(c[key] for key in satellite.parent.key_columns)).items():
+        if satellite.insert_only:
+            opening = [same[0] for same in grouped((c for c in history if not c["is_deleted"]), content).values()]
+        else:
+            opening = [next(run) for _, run in groupby(history, content)]
+        for number, change in enumerate([] if None in parent else opening, 1):
+            yield *parent, number, change["at"], *(change[name] for name in satellite.attribute_names)
+
+
+@pytest.mark.parametrize("names", [["marketing"], ["shop", "lean_history"]])
+def test_the_bundled_variants_are_loaded_row_by_row(spark, data, tmp_path, names):
+    model, store = bundled_model(*names), TableStore(spark, tmp_path)
+    vault_load_any_config(spark, data.folder, store.root, model)
+    by_table = {table: list(plain_changes(data, table)) for table in model.tables}
+    for target in model.targets:
+        changes = [change for table in model.feeds(target) for change in by_table[table]]
+        if isinstance(target, Satellite):
+            columns = [*target.parent.key_columns, "version", "effective_from", *target.attribute_names]
+            expected = plain_satellite_rows(changes, target)
+        else:
+            columns = target.key_columns
+            expected = {keys for change in changes if None not in (keys := tuple(change[key] for key in columns))}
+        assert_same_rows(as_tuples(store.read(target.name).select(columns).toArrow()), expected)
 
 
 @pytest.mark.parametrize("job", [vault_load_any_config])

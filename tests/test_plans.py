@@ -2,15 +2,18 @@
 
 import re
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
 from tidevault.cdc.changes import table_changes
+from tidevault.cdc.lake import append_to_lake
 from tidevault.functions.times import on_days
 from tidevault.marts.cohorts import cohort_analysis
 from tidevault.marts.sales import monthly_lines, purchase_top_products, subtotals
 from tidevault.model import shop_model
 from tidevault.operators.rows import not_yet_stored
+from tidevault.operators.timeline import Timeline, position
 from tidevault.sources.tables import read_log, read_table
 
 
@@ -52,6 +55,22 @@ def test_a_small_batch_is_checked_against_a_large_table_without_shuffling_the_ta
     assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(not_yet_stored(batch, stored, ["key"]), capsys, "simple"))
 
 
+def test_the_lake_shuffles_its_payloads_once(spark, folder, capsys):
+    unwritten = SimpleNamespace(read_if_exists=lambda name: None, append=lambda name, rows, partition_by: rows)
+    rows = append_to_lake(unwritten, read_log(spark, folder), shop_model().topics)
+    assert plan_of(rows, capsys, "simple").count("Exchange") == 1
+
+
+def test_a_cut_timeline_does_not_grow_with_each_scan(harsh_spark, capsys):
+    rows = harsh_spark.range(300).selectExpr("least(id, 50) AS key", "id")
+    timeline, sizes = Timeline.of(rows, ["key"], ["id"]), set()
+    for number in range(3):
+        timeline = timeline.scan(**{f"number_{number}": position()})
+        plan = plan_of(timeline.rows, capsys, "simple")
+        sizes.add((plan.count("FileScan"), plan.count("Range ("), plan.count("Exchange")))
+    assert timeline.is_cut and len(sizes) == 1
+
+
 def test_joins_on_a_hot_order_and_a_hot_product_are_both_split(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -3,14 +3,16 @@
 import os
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tidevault.operators.parallel import run_all
-from tidevault.plans.maintenance import compact_tables
+from tidevault.plans.maintenance import compact_tables, query_store
 from tidevault.storage.files import Files
 from tidevault.storage.lease import AlreadyRunningError, single_run
 from tidevault.storage.scratch import materialize, scratch_scope, shared_folder
-from tidevault.storage.store import ConcurrentWriteError, TableStore
+from tidevault.storage.store import ConcurrentWriteError, TableStore, partition_of
+from tidevault.streaming.state import Tally
 
 
 @pytest.fixture
@@ -41,38 +43,50 @@ def test_the_second_of_two_writers_of_a_table_fails(store, rows):
     assert store.read("contested").collect() == [(1, "quick")]
 
 
-def test_writers_of_different_tables_both_succeed(store, rows):
-    with store.transaction() as transaction:
+def test_writers_of_different_areas_both_succeed(store, rows):
+    with store.area("marts").transaction() as transaction:
         transaction.append("mart", rows("(1, 'slow')"))
-        transaction.marks["mart"] = 1
-        with TableStore(store.spark, store.root).transaction() as other:
-            other.append("vault", rows("(1, 'quick')"))
-            other.marks["vault"] = 2
-    assert store.snapshot().marks == {"mart": 1, "vault": 2}
-    assert [store.read(name).first().value for name in ("mart", "vault")] == ["slow", "quick"]
-
-
-def test_upserts_overwrite_remove_and_restore_keys_and_survive_compaction(store, rows):
-    batches = [
-        "(1, 'a', false), (2, 'a', false), (3, 'a', false), (NULL, 'a', false)",
-        "(1, 'b', true), (2, 'b', true), (NULL, 'b', false)",
-        "(2, 'c', false), (4, 'c', true)",
-    ]
-    for batch in batches:
+        store.publish("vault", rows("(1, 'quick')"))
+    assert (store.area("marts").read("mart").first().value, store.read("vault").first().value) == ("slow", "quick")
+
+
+def test_a_tally_changes_drops_and_restores_keys_and_survives_compaction(store, rows):
+    tally = Tally("stock", ["key"], gone_if="value = 0")
+    for batch in ("(1, 1), (2, 1), (3, 1), (NULL, 1)", "(1, -1), (2, -1), (NULL, 4)", "(2, 7), (4, 0)"):
         with store.transaction() as transaction:
-            transaction.upsert("keyed", rows(batch, "key, value, is_removed"), ["key"])
-    before = store.read("keyed")
-    assert compact_tables(store.spark, store.root, max_segments=2).count() == 3
-    assert len(store.snapshot().tables["keyed"].segments) == 1
-    assert dict(store.read("keyed").collect()) == dict(before.collect()) == {2: "c", 3: "a", None: "b"}
+            tally.add(transaction, rows(batch))
+    before = tally.read(store.snapshot())
+    assert compact_tables(store.spark, store.root).count() == 3
+    assert len(store.snapshot().folders(tally.table)) == 1
+    after = query_store(store.spark.newSession(), store.root, "SELECT * FROM stock")
+    assert dict(after.collect()) == dict(before.collect()) == {2: 7, 3: 1, None: 5}
 
 
-def test_replacing_a_slice_can_empty_it_and_leaves_the_rest(store, rows):
-    store.publish("sliced", rows("(1, 'a'), (2, 'a'), (3, 'a'), (NULL, 'a')"))
-    for condition in ("key = 1", "key = 2", "key = 1"):
+def test_a_tally_folds_its_entries_when_they_have_doubled(store):
+    tally, ones = Tally("sums", ["key"]), store.spark.range(100_000).selectExpr("xxhash64(id) AS key", "1 AS value")
+    for _ in range(3):
         with store.transaction() as transaction:
-            transaction.replace_where("sliced", rows("(1, 'b'), (3, 'b')"), condition)
-    assert sorted(store.read("sliced").fillna(0).collect()) == [(0, "a"), (1, "b"), (3, "a")]
+            tally.add(transaction, ones)
+    assert store.read(tally.table).groupBy("value").count().collect() == [(3, 100_000)]
+
+
+def test_replacing_partitions_can_empty_them_and_a_plain_reader_of_the_folders_agrees(store, rows):
+    with store.transaction() as transaction:
+        transaction.append("sliced", rows("(1, 'a'), (2, 'a'), (3, 'c'), (NULL, 'd')"), ["key"])
+        outdated = [folder for folder in transaction.folders("sliced") if partition_of(folder) in (("1",), ("2",))]
+        transaction.append("sliced", rows("(1, 'b')"), replacing=outdated)
+    assert sorted(store.read("sliced").fillna(0).collect()) == [(0, "d"), (1, "b"), (3, "c")]
+    plain = (pq.read_table(f"{store.root}/sliced/{folder}") for folder in store.snapshot().folders("sliced"))
+    assert sorted(value for table in plain for value in table["value"].to_pylist()) == ["b", "c", "d"]
+
+
+def test_a_run_discards_only_its_own_replaced_folders_and_only_after_the_grace(store, rows):
+    TableStore(store.spark, store.root).publish("report", rows("(1, 'earlier run')"))
+    for value in ("replaced", "in use"):
+        store.publish("report", rows(f"(1, '{value}')"))
+    for grace_seconds, left in ((3600, {"earlier run", "replaced", "in use"}), (0, {"earlier run", "in use"})):
+        store.discard_own_replaced(grace_seconds)
+        assert set(pq.read_table(f"{store.root}/report")["value"].to_pylist()) == left
 
 
 def test_rows_of_another_shape_are_refused(store, rows):

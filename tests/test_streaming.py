@@ -13,7 +13,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.expected import check_job
 from tests.support.expected_cdc import quarantined
 from tests.support.expected_vault import all_versions
-from tidevault.cdc.lake import LAKE
+from tidevault.cdc.lake import LAKE, lake_store
 from tidevault.cdc.messages import MESSAGE_ID
 from tidevault.cdc.offsets import PROGRESS
 from tidevault.cdc.quarantine import QUARANTINE
@@ -47,7 +47,7 @@ def stream_with_a_stop(name, spark, data, folder):
     with crash_at_commit(folder / "store", after=True):
         run()
     check_job(JOBS[name], run().toArrow(), data)
-    return TableStore(spark, folder / "store").snapshot()
+    return (lake_store if name == "lake_ingest_stream" else TableStore)(spark, folder / "store").snapshot()
 
 
 @pytest.mark.parametrize("name", [name for name in STREAMED_TABLES if name != "vault_load_stream"])
@@ -107,7 +107,7 @@ def test_lake_logs_each_batch_and_writes_nothing_for_an_empty_one(spark, odd, tm
     assert summary == f"appended {store.read(LAKE).count()} rows to the lake"
     assert len(samples) == 5
     files = set(tmp_path.rglob("*"))
-    assert set(tmp_path.rglob("*.parquet")) == set(tmp_path.glob("lake/*/kafka_date=*/source_db=*/*.parquet"))
+    assert set(tmp_path.rglob("*.parquet")) == set(tmp_path.glob(f"{LAKE}/*/kafka_date=*/source_db=*/*.parquet"))
     with store.transaction() as transaction:
         land_in_lake(transaction, log.limit(0), topics)
     assert set(tmp_path.rglob("*")) == files

@@ -1,24 +1,34 @@
 """Loading the vault in several runs: slices, replays, failures, seeds and new satellites."""
 
+import shutil
 from datetime import datetime
+from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.arrivals import crash_at_commit
-from tests.support.compare import assert_same_rows
+from tests.support.arrivals import crash_at_commit, deliveries
+from tests.support.compare import assert_same_rows, json_value
 from tests.support.expected import check_job
+from tests.support.expected_continuations import extract_messages
 from tests.support.expected_vault import all_versions, hash_key
-from tidevault.cdc.quarantine import cdc_quarantine
+from tests.support.log_reading import TABLES
+from tidevault.cdc.quarantine import QUARANTINE, cdc_quarantine
 from tidevault.cdc.staging import STAGING
 from tidevault.functions.times import instant
+from tidevault.jobs import JOBS
 from tidevault.model import Source, bundled_model, shop_model
 from tidevault.plans.maintenance import add_vault_tables, load_source_systems, load_staging
 from tidevault.sources.tables import read_log
 from tidevault.storage.store import TableStore
-from tidevault.vault.bulk import vault_bulk_load
+from tidevault.streaming.ingest import vault_seed_then_stream
+from tidevault.streaming.runner import StreamSettings
+from tidevault.vault.bulk import REJECTED_VALUES, vault_bulk_load
 from tidevault.vault.loader import load_tables
 from tidevault.vault.loads import VERSION_COLUMNS, sat_order_scd2, vault_load_any_config
+from tidevault.vault.migration import migrate_satellite
 from tidevault.vault.source_systems import upsert_sources, with_source_id
 
 
@@ -65,6 +75,54 @@ def test_staging_and_quarantine_take_each_message_once(store, odd):
     check_job(cdc_quarantine, cdc_quarantine(*arguments).toArrow(), odd)
 
 
+def test_staged_rows_have_their_payload_and_the_run_that_inserted_them(store, odd):
+    for model in (shop_model().only("orders"), shop_model()):
+        load_staging(store.spark, odd.folder, store.root, model)
+    staged = ((*row[:3], json_value(row.payload_json), row.op, row.load_run) for row in store.read(STAGING).collect())
+    assert_same_rows(staged, ((*m.id, m.payload or None, m.op, 2 - (m.table.name == "orders")) for m in odd.messages))
+
+
+def test_seeding_reports_an_amount_too_large_for_its_satellite(spark, odd, tmp_path):
+    shutil.copytree(odd.folder, folder := tmp_path / "data")
+    dear = [{"product_sku": "dear", "product_id": 7, "price": Decimal("1234567890.12")}]
+    pq.write_table(pa.Table.from_pylist(dear, odd.arrow("products").schema), folder / "products.parquet")
+    vault_bulk_load(spark, folder, tmp_path / "vault")
+    rejected = TableStore(spark, tmp_path / "vault").read(REJECTED_VALUES)
+    assert rejected.collect() == [("order_service.public.products", 7, "price", "1234567890.12")]
+
+
+def test_a_seeded_vault_is_continued_in_batches_and_seeding_again_undoes_nothing(spark, odd, tmp_path):
+    for arrived in deliveries(odd, "cdc_messages", tmp_path / "data", parts=2):
+        listed = vault_seed_then_stream(spark, arrived.folder, tmp_path / "vault", settings=StreamSettings(max_files=1))
+    check_job(vault_seed_then_stream, listed.toArrow(), odd)
+    refused = TableStore(spark, tmp_path / "vault").read(QUARANTINE).where("kafka_partition < 0")
+    unusable = (m.id for table in TABLES for m in extract_messages(odd, table) if not (m.is_valid and m.parent))
+    assert_same_rows(refused.select("topic", "kafka_partition", "kafka_offset").collect(), unusable)
+
+
+def test_a_migrated_satellite_goes_on_as_if_it_had_always_been_loaded_here(store, odd):
+    session, name, takeover = store.spark.newSession(), "sat_user_details", datetime(2025, 6, 16, 3)
+    model, log = bundled_model("shop", "migrated_users"), read_log(session, odd.folder)
+    old = load_tables(TableStore(session), log.where(F.col("kafka_ts") < instant(takeover)), model, [name, "hub_user"])
+    old.read(name).drop("user_external_id", "is_deleted", "topic").createTempView("old_details")
+    old.read("hub_user").createTempView("old_users")
+    old_vault = {"old_table": "old_details", "parent_table": "old_users", "serial_id": "version"}
+    for _ in range(2):
+        migrated = migrate_satellite(session, odd.folder, store.root, model, name, takeover=takeover, **old_vault)
+    assert store.snapshot().number == 2
+    columns = ["user_external_id", *VERSION_COLUMNS[:-1], "hash_diff", "email"]
+    whole = load_tables(TableStore(session), log, model, [name]).read(name)
+    assert_same_rows(migrated.select(columns).collect(), whole.select(columns).collect())
+
+
+@pytest.mark.parametrize("name", ["sat_multi_source", "vault_resolve_deletes"])
+def test_a_rerun_adds_no_versions(store, odd, name):
+    JOBS[name](store.spark, odd.folder, store.root)
+    before = store.snapshot().tables
+    check_job(JOBS[name], JOBS[name](store.spark, odd.folder, store.root).toArrow(), odd)
+    assert all(entry == before[table] for table, entry in store.snapshot().tables.items() if table.startswith("sat_"))
+
+
 def test_seeding_takes_the_newest_row_of_each_parent_once(store, odd):
     for _ in range(2):
         vault_bulk_load(store.spark, odd.folder, store.root)
@@ -80,7 +138,8 @@ def test_a_new_satellite_is_backfilled_without_touching_other_tables(store, odd)
     vault_load_any_config(store.spark, odd.folder, store.root, shop_model().only("orders"))
     before = store.snapshot().tables
     add_vault_tables(store.spark, store.root, bundled_model("shop", "sales_channel").only("orders"))
-    assert store.snapshot().tables == before | {"sat_order_channel": store.snapshot().tables["sat_order_channel"]}
+    after = store.snapshot().tables
+    assert after == before | {name: after[name] for name in ("sat_order_channel", "sat_order_channel_changes")}
     changes = [change for change in odd.valid("orders") if change.parent and "sales_channel" in change.image]
     sent = {change.parent[0]: change.image["sales_channel"] for change in changes}
     current = store.read("sat_order_channel").where("is_current").select("order_external_id", "sales_channel")

@@ -1,5 +1,6 @@
 """Operating a warehouse: the nightly run, reloads of the marts, the lake, the cohort view and the command line."""
 
+import re
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -11,14 +12,15 @@ from tests.support.compare import assert_same_rows
 from tests.support.expected import check_job
 from tests.support.expected_marts import delivery_mart
 from tests.support.expected_vault import hash_key
-from tidevault.cdc.lake import LAKE, append_to_lake, lake_daily_activity
+from tidevault.cdc.lake import LAKE, append_to_lake, compact_lake, lake_daily_activity, lake_store
 from tidevault.cli import build_parser, main
 from tidevault.jobs import JOBS
+from tidevault.marts import MARTS
 from tidevault.marts.cohorts import cohort_analysis, publish_cohort_view
 from tidevault.marts.deliveries import DELIVERY_MART, delivery_mart_backfill, delivery_mart_daily, load_business_date
 from tidevault.marts.purchases import PURCHASE_MART, RULE_VIOLATIONS, dq_purchase_mart_rules, purchase_mart_refresh
 from tidevault.model import shop_model
-from tidevault.plans.maintenance import compact_lake_days, query_store
+from tidevault.plans.maintenance import compact_lake_days, publish_tables, query_store
 from tidevault.plans.warehouse import run_stages, warehouse_end_to_end
 from tidevault.quality.constraints import ConstraintError, require_unique
 from tidevault.quality.reconciliation import reconcile_store
@@ -75,19 +77,35 @@ def test_damage_to_the_vault_is_found(warehouse):
 def test_a_failed_refresh_keeps_the_purchase_mart_and_a_retry_gives_the_same_rows(warehouse, odd):
     with crash_at_commit(warehouse.root, after=False):
         purchase_mart_refresh(warehouse.spark, None, warehouse.root)
-    check_job(purchase_mart_refresh, warehouse.read(PURCHASE_MART).drop("loaded_at").toArrow(), odd)
+    check_job(purchase_mart_refresh, warehouse.area(MARTS).read(PURCHASE_MART).drop("loaded_at").toArrow(), odd)
     check_job(purchase_mart_refresh, purchase_mart_refresh(warehouse.spark, None, warehouse.root).toArrow(), odd)
-    check_job(dq_purchase_mart_rules, warehouse.read(RULE_VIOLATIONS).toArrow(), odd)
+    check_job(dq_purchase_mart_rules, warehouse.area(MARTS).read(RULE_VIOLATIONS).toArrow(), odd)
 
 
-def test_reloading_days_doubles_nothing_and_empties_days_without_shipments(warehouse, odd):
+def test_reloading_days_doubles_nothing_and_empties_days_without_shipments(warehouse, odd, capsys):
     spark, root, quiet_day = warehouse.spark, warehouse.root, date(2020, 1, 1)
-    with warehouse.transaction() as transaction:
-        transaction.append(DELIVERY_MART, transaction.read(DELIVERY_MART).withColumn("shipment_date", F.lit(quiet_day)))
+    with warehouse.area(MARTS).transaction() as marts:
+        marts.append(DELIVERY_MART, marts.read(DELIVERY_MART).limit(1).withColumn("shipment_date", F.lit(quiet_day)))
+    publish_tables(spark, root, "reloaded")
+    one_day = f"SELECT * FROM reloaded.{DELIVERY_MART} WHERE shipment_date = DATE '{quiet_day}'"
+    assert spark.sql(one_day).count() == 1
+    spark.sql(one_day).explain("formatted")
+    assert re.search(f"PartitionFilters: .*{quiet_day}", capsys.readouterr().out)
     assert delivery_mart_backfill(spark, None, root, last_day=quiet_day).isEmpty()
     reloaded = load_business_date(spark, None, root, interval_start=datetime(2025, 6, 17, 3))
     check_job(delivery_mart_daily, reloaded.toArrow(), odd)
-    assert_same_rows(warehouse.read(DELIVERY_MART).drop("loaded_at").collect(), delivery_mart(odd))
+    publish_tables(spark, root, "reloaded")
+    for mart in (warehouse.area(MARTS).read(DELIVERY_MART), spark.newSession().table(f"reloaded.{DELIVERY_MART}")):
+        assert_same_rows(mart.select(reloaded.columns).collect(), delivery_mart(odd))
+    check_job(purchase_mart_refresh, spark.table(f"reloaded.{PURCHASE_MART}").drop("loaded_at").toArrow(), odd)
+
+
+def test_publishing_leaves_another_table_of_the_same_name_alone(warehouse):
+    warehouse.spark.sql("CREATE DATABASE taken")
+    warehouse.spark.range(3).write.saveAsTable(f"taken.{DELIVERY_MART}")
+    with pytest.raises(ValueError, match="was not published from"):
+        publish_tables(warehouse.spark, warehouse.root, "taken")
+    assert warehouse.spark.table(f"taken.{DELIVERY_MART}").count() == 3
 
 
 def test_reconciliation_takes_a_missing_lake_and_no_growth_as_zeros(warehouse, odd):
@@ -105,16 +123,21 @@ def test_sql_sees_the_stored_tables_and_the_hash_functions(warehouse):
 
 
 def test_compacting_some_days_of_the_lake_keeps_all_rows(spark, odd, tmp_path):
-    store, day = TableStore(spark, tmp_path), date(2025, 6, 16)
+    store, day = lake_store(spark, tmp_path), date(2025, 6, 16)
     for partition in (0, 1):
         with store.transaction() as transaction:
             messages = read_log(spark, odd.folder).where(f"kafka_partition = {partition}")
             append_to_lake(transaction, messages, shop_model().topics)
     rows = store.read(LAKE).collect()
-    report = compact_lake_days(spark, store.root, day, day).select("kafka_date", "files_before", "files_after")
+    report = compact_lake_days(spark, tmp_path, day, day).select("kafka_date", "files_before", "files_after")
     assert report.collect() == [(day, 2, 1)] * 3
     assert_same_rows(store.read(LAKE).collect(), rows)
-    check_job(lake_daily_activity, lake_daily_activity(spark, None, store.root).toArrow(), odd)
+    check_job(lake_daily_activity, lake_daily_activity(spark, None, tmp_path).toArrow(), odd)
+    files = len([*tmp_path.rglob("*.parquet")])
+    compact_lake(store, (date.min, date(2025, 6, 15)))
+    assert len([*tmp_path.rglob("*.parquet")]) < files
+    publish_tables(spark, tmp_path, "compacted")
+    assert_same_rows(spark.table(f"compacted.{LAKE}").collect(), rows)
 
 
 def test_the_cohort_view_follows_its_table(spark, odd):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidevault.cdc.decoding import ImageDecoder, attribute_columns, by_topic, sent_columns
 from tidevault.cdc.messages import ARRIVAL_ORDER, MESSAGE_ID, event_time, in_topics, parse_messages
+from tidevault.cdc.raw_hashes import raw_hash_column, with_raw_hash
 from tidevault.functions.sql_text import quoted
 from tidevault.model import Field, Model, Satellite, SourceTable, shop_model
 from tidevault.operators.parallel import for_each
@@ -22,8 +23,6 @@ from tidevault.storage.scratch import materialize, scratch_scope
 from tidevault.storage.store import TableStore
 
 CHANGE_COLUMNS = (*ARRIVAL_ORDER, "op", "event_ts_ms", "is_deleted")
-# Tells the copies of a redelivered message apart, so that very many of them can be spread over tasks.
-DELIVERY = "_delivery"
 
 
 def parent_keys(model: Model) -> Column:
@@ -39,11 +38,16 @@ def decoded_columns(model: Model, satellites: Iterable[Satellite] | None = None)
     """The columns of `classify` that hubs, links and some satellites, by default all, are loaded from."""
     columns = [*CHANGE_COLUMNS, *(hub.key.name for hub in model.hubs)]
     for satellite in model.satellites if satellites is None else satellites:
-        (table,) = model.feeds(satellite)
-        columns += [*attribute_columns(table), *sent_columns(table)]
+        for table in model.feeds(satellite):
+            columns += [*attribute_columns(table), *_satellite_columns(table)]
     return list(dict.fromkeys(columns))
 
 
+def _satellite_columns(table: SourceTable) -> list[str]:
+    """What the options of a table's satellites need besides the attributes."""
+    return [*sent_columns(table), *(raw_hash_column(each) for each in table.satellites if each.raw_hash)]
+
+
 def classify(messages: DataFrame, model: Model, kept: Sequence[Field] = ()) -> DataFrame:
     """Parses and decodes every message, keeping them all. To the columns of `parse_messages` it adds:
 
@@ -54,10 +58,14 @@ def classify(messages: DataFrame, model: Model, kept: Sequence[Field] = ()) -> D
 
     The `image` holds only the `kept` members, undecoded. They need not be part of the model.
     """
-    decoder = ImageDecoder(model, kept)
+    hashed = [satellite for satellite in model.satellites if satellite.raw_hash]
+    decoder = ImageDecoder(model, [*kept, *(field for satellite in hashed for field in satellite.attributes)])
     parsed = parse_messages(messages, decoder.image_type, read_image=decoder.decode())
+    decoded = parsed.selectExpr("* EXCEPT (image)", *decoder.unpack("image"))
+    for satellite in hashed:
+        decoded = with_raw_hash(decoded, model, satellite)
     no_parent = {table: " OR ".join(f"`{key}` IS NULL" for key in table.parent.key_columns) for table in model.tables}
-    return parsed.selectExpr("* EXCEPT (image)", *decoder.unpack("image")).selectExpr(
+    return decoded.selectExpr(
         "*",
         "has_image AND bad_fields IS NULL AS is_valid",
         f"""CASE WHEN topic NOT IN ({quoted(model.topics)}) THEN 'unknown_topic'
@@ -81,8 +89,8 @@ def decode_changes(messages: DataFrame, model: Model, satellites: Iterable[Satel
 
 
 def materialize_by_topic(changes: DataFrame) -> DataFrame:
-    """Materializes changes so that one topic's reader skips the others, and numbers each `DELIVERY`."""
-    return materialize(changes.sortWithinPartitions("topic").withColumn(DELIVERY, F.monotonically_increasing_id()))
+    """Materializes changes so that one topic's reader skips the others."""
+    return materialize(changes.sortWithinPartitions("topic"))
 
 
 def table_rows(changes: DataFrame, table: SourceTable, *other_columns: str) -> DataFrame:
@@ -91,7 +99,7 @@ def table_rows(changes: DataFrame, table: SourceTable, *other_columns: str) -> D
         *CHANGE_COLUMNS,
         *(f"`{key}`" for key in table.key_columns),
         *(f"{column} AS `{field.name}`" for column, field in attribute_columns(table).items()),
-        *sent_columns(table),
+        *_satellite_columns(table),
         *other_columns,
     )
 

@@ -14,15 +14,16 @@ from tidevault.cdc.messages import (
     service_name,
     sides_json,
     table_name,
-    unseen_messages,
+    unstored_messages,
 )
 from tidevault.functions.times import SECOND, DateRange, day_of, epoch_millis, from_epoch_millis, now, round_down
 from tidevault.model import shop_model
 from tidevault.sources.tables import read_log
 from tidevault.storage.scratch import materialize
 from tidevault.storage.store import TableStore, Transaction
+from tidevault.storage.upkeep import folders_of_days
 
-LAKE = "lake"
+LAKE = "events_raw"
 PARTITION_COLUMNS = ["kafka_date", "source_db"]
 # What readers of the lake see. The table also has the partition day and a few columns for monitoring.
 EVENT_COLUMNS = (
@@ -43,6 +44,11 @@ OPERATIONS = {"creates": "c", "updates": "u", "deletes": "d", "rereads": "r"}
 TARGET_FILE_BYTES = 256 << 20
 
 
+def lake_store(spark: SparkSession, target: str | None) -> TableStore:
+    """The area of a warehouse that holds its lake."""
+    return TableStore(spark, target).area("lake")
+
+
 def lake_messages(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
     """The messages that belong in the lake: those of the topics, except tombstones."""
     return messages.where(in_topics(topics) & F.col("value_bytes").isNotNull())
@@ -77,10 +83,10 @@ def append_to_lake(transaction: Transaction, messages: DataFrame, topics: Sequen
     stored = transaction.read_if_exists(LAKE)
     if stored is not None:
         stored = stored.withColumnRenamed("kafka_timestamp", "kafka_ts")
-    fresh = unseen_messages(lake_messages(messages, topics), stored, day_column="kafka_date")
-    # Rebalancing gives a partition one file per append, and more only where it is too large for one task.
-    clustered = fresh.withColumns({"_day": day_of("kafka_ts"), "_service": service_name()})
-    clustered = clustered.hint("rebalance", "_day", "_service")
+    fresh = unstored_messages(lake_messages(messages, topics), stored, day_column="kafka_date")
+    # One shuffle brings redeliveries together, gives a partition few files, and splits a large one over tasks.
+    order = ["_day", *MESSAGE_ID]
+    clustered = fresh.withColumn("_day", day_of("kafka_ts")).repartitionByRange(*order).dropDuplicates(order)
     return transaction.append(LAKE, lake_rows(clustered), PARTITION_COLUMNS)
 
 
@@ -98,23 +104,23 @@ def partition_profile(lake: DataFrame) -> DataFrame:
 
 
 def compact_lake(
-    store: TableStore, days: DateRange | None = None, target_file_bytes: int = TARGET_FILE_BYTES
+    store: TableStore,
+    days: DateRange | None = None,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    grace_seconds: float = 0.0,
 ) -> DataFrame:
     """Rewrites the lake, or a range of its days, into few files per partition, and reports each partition.
 
     The new files replace the old ones in one commit, and only after their control totals are found equal.
-    The old ones stay on disk for running readers; `Snapshot.unused_folders` lists them.
+    Old files that were written through the same `store` object are removed once they have been out of use for
+    `grace_seconds`. Those of other runs are left to a retention job, for which `unused_folders` lists them.
     """
-    chosen = f"kafka_date BETWEEN DATE '{days[0]}' AND DATE '{days[1]}'" if days else "true"
     totals = ["row_count", "value_size", "offset_sum"]
     with store.transaction() as transaction:
-        lake = transaction.read(LAKE).where(chosen)
+        chosen = folders_of_days(transaction, LAKE, days)
+        lake = transaction.read(LAKE, chosen)
         before = materialize(partition_profile(lake))
-        rows = _in_large_files(lake, before, target_file_bytes)
-        if days:
-            rewritten = transaction.replace_where(LAKE, rows, chosen)
-        else:
-            rewritten = transaction.replace(LAKE, rows, PARTITION_COLUMNS)
+        rewritten = transaction.append(LAKE, _in_large_files(lake, before, target_file_bytes), replacing=chosen)
         after = materialize(partition_profile(rewritten))
         report = before.select(*PARTITION_COLUMNS, *totals, F.col("files").alias("files_before")).join(
             after.select(*PARTITION_COLUMNS, *totals, F.col("files").alias("files_after")),
@@ -123,6 +129,7 @@ def compact_lake(
         )
         if not report.where("files_before IS NULL OR files_after IS NULL").isEmpty():
             raise RuntimeError("compaction would change the lake's rows, so it was not committed")
+    store.discard_own_replaced(grace_seconds)
     return report
 
 
@@ -156,9 +163,9 @@ def daily_activity(lake: DataFrame) -> DataFrame:
 
 
 def lake_daily_activity(spark: SparkSession, data_dir: str | None, target: str | None = None) -> DataFrame:
-    """Counts each source table's daily operations in the lake at `target`, or without one in the log itself."""
-    if target:
-        return daily_activity(TableStore(spark, target).read(LAKE))
-    rows = lake_rows(lake_messages(read_log(spark, data_dir), shop_model().topics))
-    measured = (*PARTITION_COLUMNS, "source_table", "event_type", "key_bytes", "is_broken", "lag_ms")
-    return daily_activity(rows.select(*MESSAGE_ID, *measured).distinct())
+    """Counts each source table's daily operations in the lake, after landing the log of `data_dir` if given."""
+    store = lake_store(spark, target)
+    if data_dir:
+        with store.transaction() as transaction:
+            append_to_lake(transaction, read_log(spark, data_dir), shop_model().topics)
+    return daily_activity(store.read(LAKE))

@@ -46,5 +46,10 @@ def stage_messages(transaction: Transaction, messages: DataFrame, topics: Sequen
 
 
 def staged_messages(tables: Snapshot) -> DataFrame:
-    """The staged rows as the messages they came from, with their `load_run`."""
-    return tables.read(STAGING).select(*MESSAGE_ID, "kafka_ts", "key_bytes", "value_bytes", "load_run")
+    """All staged rows `as_messages`."""
+    return as_messages(tables.read(STAGING))
+
+
+def as_messages(staged: DataFrame) -> DataFrame:
+    """Staged rows as the messages they came from, with their `load_run`."""
+    return staged.select(*MESSAGE_ID, "kafka_ts", "key_bytes", "value_bytes", "load_run")

@@ -27,6 +27,7 @@ _EXPLANATIONS = {
     "max_files": "the most files in a batch",
     "max_offsets": "the most broker messages in a batch",
     "merge_after": "after how many small batches a table's files are merged",
+    "grace_seconds": "how long files that the stream has replaced stay for their readers",
 }
 
 

@@ -10,20 +10,22 @@ from tidevault.quality import extracts, key_spread, reconciliation, vault_checks
 from tidevault.streaming import cohorts as live_cohorts
 from tidevault.streaming import dispatches, ingest, scans, throughput
 from tidevault.streaming import purchases as live_purchases
-from tidevault.vault import bulk, fingerprints, lifecycle, loads, query_tables
+from tidevault.vault import bare_deletes, bulk, fingerprints, lifecycle, loads, migration, query_tables, replay
 
 JOBS_BY_SUBJECT = {
     "Running the warehouse": (
         warehouse.warehouse_end_to_end,
         ingest.lake_ingest_stream,
         ingest.vault_load_stream,
+        ingest.vault_seed_then_stream,
         ingest.cdc_offset_progress,
         maintenance.load_staging,
         maintenance.load_source_systems,
         maintenance.add_vault_tables,
-        maintenance.replay_quarantine,
+        replay.replay_quarantine,
         maintenance.compact_lake_days,
         maintenance.compact_tables,
+        maintenance.publish_tables,
         maintenance.query_store,
     ),
     "The change log": (
@@ -52,6 +54,9 @@ JOBS_BY_SUBJECT = {
         loads.sat_order_item_versions,
         loads.sat_product_tracked,
         loads.sat_movement_history,
+        loads.sat_multi_source,
+        migration.migrate_satellite,
+        bare_deletes.vault_resolve_deletes,
         lifecycle.sat_event_time_restate,
         lifecycle.link_effectivity,
         lifecycle.vault_delete_tracking,

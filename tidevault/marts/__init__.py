@@ -1 +1,4 @@
 """Marts and reports for BI: purchases, deliveries, cohorts, customers, orders and logistics."""
+
+# The area of a warehouse that holds the purchase and delivery marts.
+MARTS = "marts"

@@ -11,14 +11,17 @@ from tidevault.cdc.changes import change_history
 from tidevault.cdc.messages import ARRIVAL_ORDER
 from tidevault.functions.numbers import sum_or_zero
 from tidevault.functions.times import MINUTE, DateRange, date_range, day_of, epoch_micros, now, on_days
+from tidevault.marts import MARTS
 from tidevault.model import shop_model
 from tidevault.operators.rows import filled
 from tidevault.operators.timeline import Timeline
 from tidevault.quality.constraints import require_unique
 from tidevault.sources.tables import read_log, read_table
-from tidevault.storage.store import Snapshot, Transaction
+from tidevault.storage.scratch import scratch_scope
+from tidevault.storage.store import Transaction
+from tidevault.storage.upkeep import folders_of_days
 from tidevault.vault.loads import shop_vault
-from tidevault.vault.satellites import current_versions
+from tidevault.vault.reading import Vault
 
 DELIVERY_MART = "warehouse_delivery_daily"
 VAULT_TABLES = (
@@ -44,7 +47,7 @@ def is_delayed() -> Column:
     return F.when(actual.isNull(), overdue).otherwise(actual > estimated)
 
 
-def daily_deliveries(vault: Snapshot, days: DateRange | None = None) -> DataFrame:
+def daily_deliveries(vault: Vault, days: DateRange | None = None) -> DataFrame:
     """The mart's rows for a range of dispatch days, by default all. `warehouse_id` is a rank within its day.
 
     Links are never closed, so a rerouted shipment counts for each of its warehouses, and its packages count
@@ -55,7 +58,7 @@ def daily_deliveries(vault: Snapshot, days: DateRange | None = None) -> DataFram
     dispatched = on_days("dispatched_date", *days) if days else filled("dispatched_date")
     # Shipments are summed per order first, so that an order's shipments and customers don't multiply.
     per_order = (
-        current_versions(vault, "sat_shipment_details")
+        vault.current("sat_shipment_details")
         .where(dispatched)
         .join(vault.read("link_shipment_warehouse").select(shipment, "warehouse_code"), shipment)
         .join(vault.read("link_shipment_order").select(shipment, order), shipment)
@@ -76,9 +79,9 @@ def daily_deliveries(vault: Snapshot, days: DateRange | None = None) -> DataFram
         "delayed_orders_count": F.sum("delayed").cast("int"),
         "unique_customers_count": F.count_distinct("user_external_id").cast("int"),
     }
-    names = vault.read("hub_warehouse").join(current_versions(vault, "sat_warehouse_details"), "warehouse_code")
+    names = vault.read("hub_warehouse").join(vault.current("sat_warehouse_details"), "warehouse_code")
     return (
-        per_order.join(current_versions(vault, "sat_order_details").select(order, "order_date"), order)
+        per_order.join(vault.current("sat_order_details").select(order, "order_date"), order)
         .join(vault.read("link_order_user").select(order, "user_external_id"), order, "left")
         .groupBy(*grain)
         .agg(*(measure.alias(name) for name, measure in measures.items()))
@@ -93,17 +96,14 @@ def daily_deliveries(vault: Snapshot, days: DateRange | None = None) -> DataFram
     )
 
 
-def load_delivery_mart(transaction: Transaction, days: DateRange | None = None) -> DataFrame:
-    """Replaces the mart's rows for a range of days, by default all, and returns the new ones.
+def load_delivery_mart(transaction: Transaction, vault: Vault, days: DateRange | None = None) -> DataFrame:
+    """Replaces the mart's partitions for a range of days, by default all, and returns their new rows.
 
     A day that has no shipments any more is emptied. Other days stay as they are.
     """
-    rows = daily_deliveries(transaction, days).withColumn("loaded_at", now())
-    if days:
-        chosen = f"shipment_date BETWEEN DATE '{days[0]}' AND DATE '{days[1]}'"
-        written = transaction.replace_where(DELIVERY_MART, rows, chosen)
-    else:
-        written = transaction.replace(DELIVERY_MART, rows)
+    rows = daily_deliveries(vault, days).withColumn("loaded_at", now())
+    outdated = folders_of_days(transaction, DELIVERY_MART, days)
+    written = transaction.append(DELIVERY_MART, rows, ["shipment_date"], replacing=outdated)
     require_unique(written, ["shipment_date", "warehouse_id"])
     return written
 
@@ -163,9 +163,9 @@ def delivery_mart_backfill(
 
     It reads the vault at `target`, after loading the log of `data_dir` if given.
     """
-    days = date_range(first_day, last_day)
-    with shop_vault(spark, data_dir, target, VAULT_TABLES).transaction() as transaction:
-        return load_delivery_mart(transaction, days).drop("loaded_at")
+    days, vault = date_range(first_day, last_day), shop_vault(spark, data_dir, target, VAULT_TABLES)
+    with scratch_scope(spark), vault.store.area(MARTS).transaction() as transaction:
+        return load_delivery_mart(transaction, vault, days).drop("loaded_at")
 
 
 def load_business_date(
@@ -183,9 +183,11 @@ def load_business_date(
     return delivery_mart_backfill(spark, data_dir, target, day, day)
 
 
-def delivery_mart_daily(spark: SparkSession, data_dir: str, business_date: date = date(2025, 6, 16)) -> DataFrame:
+def delivery_mart_daily(
+    spark: SparkSession, data_dir: str | None, target: str | None = None, business_date: date = date(2025, 6, 16)
+) -> DataFrame:
     """Loads and shows one business date of the delivery mart, by default the day after the shop's order peak."""
-    return load_business_date(spark, data_dir, business_date=business_date)
+    return load_business_date(spark, data_dir, target, business_date)
 
 
 def delivery_mart_stale_dates(spark: SparkSession, data_dir: str, load_hour: int = NIGHTLY_LOAD_HOUR) -> DataFrame:

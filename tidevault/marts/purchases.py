@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tidevault.functions.numbers import MONEY_TOTAL
 from tidevault.functions.times import day_of, now
+from tidevault.marts import MARTS
 from tidevault.operators.parallel import run_all
 from tidevault.operators.ranking import dense_ids
-from tidevault.storage.scratch import materialize
-from tidevault.storage.store import Snapshot, Transaction
+from tidevault.storage.scratch import materialize, scratch_scope
+from tidevault.storage.store import Transaction
 from tidevault.vault.loads import shop_vault
-from tidevault.vault.satellites import current_versions
+from tidevault.vault.reading import Vault
 
 log = logging.getLogger(__name__)
 
@@ -60,13 +61,13 @@ def labelled_totals(lines: DataFrame, catalog: DataFrame, period: Column | str)
     return with_product_labels(lines.groupBy(period, "product_sku", *_SNAPSHOTS).agg(*sums), catalog)
 
 
-def daily_purchases(vault: Snapshot) -> DataFrame:
+def daily_purchases(vault: Vault) -> DataFrame:
     """The mart's rows without their ids. The vault keeps a deleted row's last image, and the mart counts it."""
-    orders = current_versions(vault, "sat_order_details").select("order_external_id", "order_date")
-    catalog = vault.read("hub_product").join(current_versions(vault, "sat_product_details"), "product_sku")
+    orders = vault.current("sat_order_details").select("order_external_id", "order_date")
+    catalog = vault.read("hub_product").join(vault.current("sat_product_details"), "product_sku")
     lines = (
         vault.read("link_order_product")
-        .join(current_versions(vault, "sat_order_item_details"), ["order_external_id", "product_sku"])
+        .join(vault.current("sat_order_item_details"), ["order_external_id", "product_sku"])
         .join(orders, "order_external_id")
     )
     return (
@@ -87,12 +88,12 @@ def rule_violations(purchases: DataFrame) -> DataFrame:
     return counted.unpivot(key, list(_RULES), "rule", "mart_rows").where("mart_rows > 0")
 
 
-def refresh_purchase_mart(transaction: Transaction) -> DataFrame:
+def refresh_purchase_mart(transaction: Transaction, vault: Vault) -> DataFrame:
     """Replaces the whole mart, and the list of its rows that break a rule. Such rows stay in the mart.
 
     `product_id` and `supplier_id` are ranks within one refresh; join on the SKU or the name across refreshes.
     """
-    purchases = materialize(daily_purchases(transaction))
+    purchases = materialize(daily_purchases(vault))
     product_ids, supplier_ids, violations = run_all(
         transaction.spark,
         partial(dense_ids, purchases, "product_sku", "product_id"),
@@ -123,10 +124,11 @@ def refresh_purchase_mart(transaction: Transaction) -> DataFrame:
 
 def purchase_mart_refresh(spark: SparkSession, data_dir: str | None, target: str | None = None) -> DataFrame:
     """Rebuilds the purchase mart from the vault at `target`, after loading the log of `data_dir` if given."""
-    with shop_vault(spark, data_dir, target, VAULT_TABLES).transaction() as transaction:
-        return refresh_purchase_mart(transaction).drop("loaded_at")
+    vault = shop_vault(spark, data_dir, target, VAULT_TABLES)
+    with scratch_scope(spark), vault.store.area(MARTS).transaction() as transaction:
+        return refresh_purchase_mart(transaction, vault).drop("loaded_at")
 
 
 def dq_purchase_mart_rules(spark: SparkSession, data_dir: str | None, target: str | None = None) -> DataFrame:
     """Finds the rows that would break the purchase mart's key or not-null rules, without publishing the mart."""
-    return rule_violations(daily_purchases(shop_vault(spark, data_dir, target, VAULT_TABLES).snapshot()))
+    return rule_violations(daily_purchases(shop_vault(spark, data_dir, target, VAULT_TABLES)))

@@ -3,29 +3,49 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidevault.cdc.lake import LAKE, compact_lake
-from tidevault.cdc.quarantine import QUARANTINE
-from tidevault.cdc.staging import STAGING, stage_messages
+from tidevault.cdc.lake import LAKE, compact_lake, lake_store
+from tidevault.cdc.staging import stage_messages
 from tidevault.functions.hashing import register_hash_functions
+from tidevault.functions.sql_text import quoted_name
 from tidevault.functions.times import date_range
+from tidevault.marts import MARTS
+from tidevault.marts.deliveries import DELIVERY_MART
+from tidevault.marts.purchases import PURCHASE_MART
 from tidevault.model import Model, shop_model
 from tidevault.operators.parallel import for_each
-from tidevault.sources.tables import LOG_TABLE, read_table
+from tidevault.operators.rows import union_all
+from tidevault.quality.constraints import require_unique
+from tidevault.sources.tables import read_log
+from tidevault.storage.catalog import publish_in_catalog
 from tidevault.storage.store import TableStore
+from tidevault.storage.upkeep import merge_folders, unused_folders
+from tidevault.streaming.state import Tally
 from tidevault.vault.fingerprints import register_typed_hashes
-from tidevault.vault.loader import backfill_new_tables, retry_invalid, table_counts
+from tidevault.vault.loader import backfill_new_tables
+from tidevault.vault.reading import Vault, table_counts
 from tidevault.vault.source_systems import SOURCE_SYSTEM, register_source_lookup, upsert_sources
 
-MAX_SEGMENTS = 16
+# The tables for other SQL clients, each with what its control totals use: its day, its items and its measure.
+PUBLISHED_TABLES = {
+    LAKE: ("kafka_date", "topic", "1"),
+    PURCHASE_MART: ("purchase_date", "product_sku", "purchase_qty"),
+    DELIVERY_MART: ("shipment_date", "warehouse_code", "total_shipment_qty"),
+}
+
+
+def _areas(spark: SparkSession, target: str) -> list[TableStore]:
+    return [TableStore(spark, target), lake_store(spark, target), TableStore(spark, target).area(MARTS)]
 
 
 def load_staging(spark: SparkSession, data_dir: str, target: str, model: Model | None = None) -> DataFrame:
     """Lands the messages that the staging table lacks, with their payload or parse error, and returns them."""
     with TableStore(spark, target).transaction() as transaction:
-        return stage_messages(transaction, read_table(spark, data_dir, LOG_TABLE), (model or shop_model()).topics)
+        return stage_messages(transaction, read_log(spark, data_dir), (model or shop_model()).topics)
 
 
 def load_source_systems(spark: SparkSession, target: str, model: Model | None = None) -> DataFrame:
@@ -41,32 +61,43 @@ def add_vault_tables(spark: SparkSession, target: str, model: Model) -> DataFram
     return table_counts(store.snapshot(), model)
 
 
-def replay_quarantine(spark: SparkSession, target: str, model: Model) -> DataFrame:
-    """Loads the quarantined messages that a more lenient model accepts, each in its place. Returns the rest."""
-    store = TableStore(spark, target)
-    with store.transaction() as transaction:
-        retry_invalid(transaction, model)
-    return store.read(QUARANTINE)
-
-
 def compact_lake_days(
     spark: SparkSession, target: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """Rewrites the small files that streaming leaves in the lake, for a range of arrival days or for all."""
-    return compact_lake(TableStore(spark, target), date_range(first_day, last_day))
+    return compact_lake(lake_store(spark, target), date_range(first_day, last_day))
 
 
-def compact_tables(spark: SparkSession, target: str, max_segments: int = MAX_SEGMENTS) -> DataFrame:
-    """Rewrites each table that many loads have added to as one piece, and lists the folders no longer in use.
+def compact_tables(spark: SparkSession, target: str) -> DataFrame:
+    """Merges the small files of all tables, and lists the folders no longer in use, for a retention job."""
+    unused = []
+    for store in _areas(spark, target):
+        with store.transaction() as transaction:
+            for_each(spark, list(transaction.tables), partial(merge_folders, transaction, at_least=2))
+        unused += unused_folders(store.snapshot())
+    return spark.createDataFrame([(folder,) for folder in unused], "unused_folder string")
 
-    Staging and the lake are left out: they only grow, and their readers skip old files by arrival time.
-    """
-    store = TableStore(spark, target)
-    with store.transaction() as transaction:
-        entries = {name: entry for name, entry in transaction.tables.items() if name not in (STAGING, LAKE)}
-        due = [name for name, entry in entries.items() if len(entry.segments) > max_segments]
-        for_each(spark, due, lambda name: transaction.replace(name, transaction.read(name), entries[name].partition_by))
-    return spark.createDataFrame([(folder,) for folder in store.snapshot().unused_folders()], "unused_folder string")
+
+def publish_tables(spark: SparkSession, target: str, database: str) -> DataFrame:
+    """Shows the lake and both marts as ordinary tables of a catalog database. Run it after each of their loads."""
+    database = quoted_name(database)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for store in _areas(spark, target):
+        for name in store.snapshot().tables.keys() & PUBLISHED_TABLES:
+            publish_in_catalog(store, name, f"{database}.{name}")
+            if name == DELIVERY_MART:
+                require_unique(spark.table(f"{database}.{name}"), ["shipment_date", "warehouse_id"])
+    return spark.sql(f"SHOW TABLES IN {database}")
+
+
+def published_totals(spark: SparkSession, database: str) -> DataFrame:
+    """Daily control totals of the published tables, read by name as any SQL client would."""
+    return union_all(
+        spark.table(f"{quoted_name(database)}.{name}")
+        .groupBy(F.lit(name).alias("table_name"), F.col(day).alias("day"))
+        .agg(F.count_distinct(items).alias("items"), F.zeroifnull(F.sum(F.expr(measure))).alias("total"))
+        for name, (day, items, measure) in PUBLISHED_TABLES.items()
+    )
 
 
 def query_store(spark: SparkSession, target: str, sql: str, model: Model | None = None) -> DataFrame:
@@ -75,8 +106,11 @@ def query_store(spark: SparkSession, target: str, sql: str, model: Model | None
     It can call `hash_key(text)`, `list_hash(array)`, `source_id(code)` and `<satellite>_hash(attributes)`.
     """
     tables = TableStore(spark, target).snapshot()
-    for name in tables.tables:
-        tables.read(name).createOrReplaceTempView(name)
+    for area in [tables, *(store.snapshot() for store in _areas(spark, target)[1:])]:
+        for name in area.tables:
+            Vault(area, model or shop_model()).read(name).createOrReplaceTempView(name)
+    for tally in Tally.all_in(tables):
+        tally.read(tables).createOrReplaceTempView(tally.name)
     register_hash_functions(spark)
     register_typed_hashes(spark, model or shop_model())
     if SOURCE_SYSTEM in tables.tables:

@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidevault.cdc.staging import stage_messages
+from tidevault.functions.times import DateRange
+from tidevault.marts import MARTS
 from tidevault.marts.deliveries import DELIVERY_MART, load_delivery_mart
 from tidevault.marts.purchases import PURCHASE_MART, refresh_purchase_mart
 from tidevault.model import shop_model
 from tidevault.operators.parallel import run_all
-from tidevault.sources.tables import LOG_TABLE, read_table
+from tidevault.sources.tables import read_log
 from tidevault.storage.lease import single_run
+from tidevault.storage.scratch import scratch_scope
 from tidevault.storage.store import Snapshot, TableStore, Transaction
 from tidevault.vault.loader import load_staged
+from tidevault.vault.reading import Vault
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +52,12 @@ def run_stages(store: TableStore, stages: Mapping[str, Stage], retry_delay_secon
             log.info("stage %s is committed", name)
 
 
-def load_marts(transaction: Transaction) -> None:
-    """Rebuilds both marts from one state of the vault, so that they agree with each other."""
-    run_all(transaction.spark, partial(refresh_purchase_mart, transaction), partial(load_delivery_mart, transaction))
+def load_marts(tables: Snapshot, delivery_days: DateRange | None = None) -> None:
+    """Loads both marts from one state of the shop's vault and in one commit, so that they agree with each other."""
+    vault = Vault(tables, shop_model())
+    with scratch_scope(tables.spark), tables.store.area(MARTS).transaction() as marts:
+        deliveries = partial(load_delivery_mart, marts, vault, delivery_days)
+        run_all(tables.spark, partial(refresh_purchase_mart, marts, vault), deliveries)
 
 
 def control_totals(tables: Snapshot) -> DataFrame:
@@ -76,9 +83,9 @@ def warehouse_end_to_end(
     """Runs staging, the vault and both marts, and returns daily control totals. It can be run again after any stop."""
     model, store = shop_model(), TableStore(spark, target)
     stages = {
-        "staging": partial(stage_messages, messages=read_table(spark, data_dir, LOG_TABLE), topics=model.topics),
+        "staging": partial(stage_messages, messages=read_log(spark, data_dir), topics=model.topics),
         "vault": partial(load_staged, model=model),
         "marts": load_marts,
     }
     run_stages(store, stages, retry_delay_seconds)
-    return control_totals(store.snapshot())
+    return control_totals(store.area(MARTS).snapshot())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidevault.cdc.changes import table_changes
-from tidevault.cdc.lake import LAKE, append_to_lake
+from tidevault.cdc.lake import LAKE, append_to_lake, lake_store
 from tidevault.cdc.messages import ARRIVAL_ORDER, in_topics
 from tidevault.cdc.staging import STAGING, stage_messages
 from tidevault.functions.times import instant
 from tidevault.model import Model, shop_model
 from tidevault.operators.parallel import run_all
 from tidevault.operators.rows import filled, last_per_key, literal_rows, union_all
-from tidevault.sources.tables import EXTRACTED_AT, LOG_START, LOG_TABLE, read_log, read_table
-from tidevault.storage.store import Snapshot, TableStore
+from tidevault.sources.tables import EXTRACTED_AT, LOG_START, read_log, read_table
+from tidevault.storage.store import TableStore
 
 _MEASURES = (
     "delivered_rows",
@@ -34,7 +34,9 @@ _MEASURES = (
 _STORES = {STAGING: ("staged_rows", "kafka_ts"), LAKE: ("lake_rows", "kafka_timestamp")}
 
 
-def stage_counts(messages: DataFrame, tables: Snapshot, topics: Sequence[str], baseline: datetime) -> DataFrame:
+def stage_counts(
+    messages: DataFrame, tables: Mapping[str, DataFrame | None], topics: Sequence[str], baseline: datetime
+) -> DataFrame:
     """Per topic: its offsets, its rows in the log, in staging and in the lake, and their growth since `baseline`.
 
     A table that doesn't exist yet counts as empty, and no growth is a zero in the report, not an error.
@@ -53,13 +55,13 @@ def stage_counts(messages: DataFrame, tables: Snapshot, topics: Sequence[str], b
         .drop("kafka_partition")
     )
     stored = [
-        tables.read(name)
+        tables[name]
         .groupBy("topic")
         .agg(F.count("*").alias(measure), F.count_if(F.col(arrival) >= since).alias(f"new_{measure}"))
         for name, (measure, arrival) in _STORES.items()
-        if name in tables.tables
+        if tables.get(name) is not None
     ]
-    zeros = literal_rows(tables.spark, [{"topic": topic, **dict.fromkeys(_MEASURES, 0)} for topic in topics])
+    zeros = literal_rows(messages.sparkSession, [{"topic": topic, **dict.fromkeys(_MEASURES, 0)} for topic in topics])
     counts = union_all([zeros, partitions, *stored]).where(in_topics(topics))
     return counts.groupBy("topic").agg(*(F.sum(name).alias(name) for name in _MEASURES))
 
@@ -94,17 +96,19 @@ def reconcile_store(
     spark: SparkSession, data_dir: str, target: str, baseline: datetime = EXTRACTED_AT, model: Model | None = None
 ) -> DataFrame:
     """Checks that the log's offsets and the staged and lake rows at `target` agree per topic, and that each grew."""
-    tables, topics = TableStore(spark, target).snapshot(), (model or shop_model()).topics
-    return stage_counts(read_table(spark, data_dir, LOG_TABLE), tables, topics, baseline)
+    stores = {STAGING: TableStore(spark, target), LAKE: lake_store(spark, target)}
+    tables = {name: store.snapshot().read_if_exists(name) for name, store in stores.items()}
+    return stage_counts(read_log(spark, data_dir), tables, (model or shop_model()).topics, baseline)
 
 
 def ingest_reconciliation(
     spark: SparkSession, data_dir: str, target: str | None = None, baseline: datetime = EXTRACTED_AT
 ) -> DataFrame:
     """Lands the shop's log in staging and in the lake, then reconciles the written tables with it."""
-    store, messages, topics = TableStore(spark, target), read_table(spark, data_dir, LOG_TABLE), shop_model().topics
-    with store.transaction() as transaction:
-        run_all(spark, *(partial(land, transaction, messages, topics) for land in (stage_messages, append_to_lake)))
+    store, messages, topics = TableStore(spark, target), read_log(spark, data_dir), shop_model().topics
+    with store.transaction() as staging, lake_store(spark, store.root).transaction() as lake:
+        loads = (stage_messages, staging), (append_to_lake, lake)
+        run_all(spark, *(partial(land, transaction, messages, topics) for land, transaction in loads))
     return reconcile_store(spark, data_dir, store.root, baseline)
 
 

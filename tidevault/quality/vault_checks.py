@@ -11,13 +11,14 @@ from tidevault.cdc.changes import parent_keys, valid_changes
 from tidevault.cdc.decoding import attribute_columns, by_topic
 from tidevault.cdc.messages import ARRIVAL_ORDER
 from tidevault.functions.hashing import content_hash
-from tidevault.model import Hub, Link, Model, Satellite, SourceTable, shop_model
+from tidevault.model import Link, Model, Satellite, SourceTable, Target, shop_model
 from tidevault.operators.rows import filled, literal_rows, union_all
 from tidevault.operators.timeline import Timeline, previous
 from tidevault.quality.constraints import duplicates, orphans
 from tidevault.sources.tables import read_log
 from tidevault.storage.scratch import materialize
 from tidevault.storage.store import TableStore
+from tidevault.vault.reading import Vault
 from tidevault.vault.source_systems import SOURCE_SYSTEM
 
 
@@ -25,7 +26,7 @@ def integrity_violations(tables: Mapping[str, DataFrame], model: Model) -> DataF
     """One row per vault table, broken rule and offending business key. Tables that aren't given are skipped.
 
     - `duplicate_key`: a hub or link holds the key more than once.
-    - `several_current`: a versioned satellite has more than one current row for the parent.
+    - `several_current`: a versioned satellite has more than one current row for the parent and a source.
     - `missing_<entity>`, `missing_link`, `missing_source`: rows name a key that its own table lacks.
 
     The keys of a link are shown joined by `|`.
@@ -41,17 +42,18 @@ def integrity_violations(tables: Mapping[str, DataFrame], model: Model) -> DataF
         report(target.name, rule, offenders)
         for target in model.targets
         if target.name in tables
-        for rule, offenders in _offenders(tables, target)
+        for rule, offenders in _offenders(tables, model, target)
     )
 
 
-def _offenders(tables: Mapping[str, DataFrame], target: Hub | Link | Satellite) -> Iterator[tuple[str, DataFrame]]:
+def _offenders(tables: Mapping[str, DataFrame], model: Model, target: Target) -> Iterator[tuple[str, DataFrame]]:
     rows = tables[target.name]
     described = target.parent if isinstance(target, Satellite) else target
     if described is target:
         yield "duplicate_key", duplicates(rows, target.key_columns)
     elif not target.insert_only:
-        yield "several_current", duplicates(rows.where("is_current"), described.key_columns)
+        source = ["source_system_id"] if model.feeds(target)[1:] else []
+        yield "several_current", duplicates(rows.where("is_current"), [*described.key_columns, *source])
     parents = [(hub.entity, hub.name, hub.key_columns) for hub in described.hubs]
     if isinstance(described, Link):
         parents.append(("link", described.name, described.key_columns))
@@ -130,8 +132,9 @@ def content_repeats(messages: DataFrame, model: Model) -> DataFrame:
 
 def check_vault(spark: SparkSession, target: str, model: Model | None = None) -> DataFrame:
     """Checks a stored vault for unique keys, existing parents and one current version per parent."""
-    vault = TableStore(spark, target).snapshot()
-    return integrity_violations({name: vault.read(name) for name in vault.tables}, model or shop_model())
+    vault = Vault(TableStore(spark, target).snapshot(), model or shop_model())
+    names = vault.tables.tables.keys() & {SOURCE_SYSTEM, *(table.name for table in vault.model.targets)}
+    return integrity_violations({name: vault.read(name) for name in names}, vault.model)
 
 
 def dq_link_cardinality(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:

@@ -14,7 +14,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
-    # One vault batch runs a few hundred different stages, and the next batch runs the same ones again.
+    # Parsing is bound by CPU and the log compresses tenfold, so even a few megabytes are worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    # One vault batch runs many different stages, and the next batch runs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidevault.functions.times import in_utc
-from tidevault.sources.tables import LOG_TABLE, SCHEMAS, spread_small_log, table_path
+from tidevault.sources.tables import LOG_TABLE, SCHEMAS, table_path
 from tidevault.storage.files import Files
 
 BROKER_SCHEME = "kafka://"
@@ -33,23 +33,23 @@ def stream_log(
     topics: Sequence[str],
     max_files: int = MAX_FILES_PER_BATCH,
     max_offsets: int = MAX_OFFSETS_PER_BATCH,
+    skip_expired: bool = False,
 ) -> DataFrame:
     """The topics' messages from their start. The `source` is a data folder or `kafka://host:port,host:port`.
 
-    A broker needs Spark's Kafka connector on the class path. Offsets that it has expired are skipped, and
-    show up in `offset_gaps`.
+    A broker needs Spark's Kafka connector on the class path. If it has expired offsets that weren't read yet, the
+    stream fails, unless it may `skip_expired` ones; those show up in `offset_gaps`.
     """
     if str(source).startswith(BROKER_SCHEME):
         options = {
             "kafka.bootstrap.servers": source.removeprefix(BROKER_SCHEME),
             "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
-            "failOnDataLoss": False,
+            "failOnDataLoss": not skip_expired,
             "maxOffsetsPerTrigger": max_offsets,
         }
         return broker_messages(spark.readStream.load(format="kafka", **options))
-    subscribed = stream_table(spark, source, LOG_TABLE, max_files).where(F.col("topic").isin(*topics))
-    return spread_small_log(subscribed, source)
+    return stream_table(spark, source, LOG_TABLE, max_files).where(F.col("topic").isin(*topics))
 
 
 def broker_messages(records: DataFrame) -> DataFrame:

@@ -9,8 +9,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidevault.storage.files import Files
-
 LOG_TABLE = "cdc_messages"
 # When the log begins and when the extracts were taken, unless a job is told otherwise.
 LOG_START = datetime(2025, 5, 1)
@@ -85,9 +83,6 @@ SERIAL_IDS = {
     "pickup_points": "pickup_point_id",
 }
 
-# Spark doesn't cut files into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder holds a table."""
@@ -105,15 +100,5 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change log for jobs that parse it before any shuffle, redeliveries included."""
-    return spread_small_log(read_table(spark, data_dir, LOG_TABLE), data_dir)
-
-
-def spread_small_log(log: DataFrame, data_dir: str) -> DataFrame:
-    """Spreads a log over the cores if it is too small to give each a split. A large one is left where it is read.
-
-    Parsing is bound by CPU and the log compresses tenfold, so even a few megabytes are worth spreading.
-    """
-    spark, path = log.sparkSession, table_path(data_dir, LOG_TABLE)
-    cores = spark.sparkContext.defaultParallelism
-    return log.repartition(cores) if Files(spark, path).size(path) < cores * _SMALLEST_SPLIT_BYTES else log
+    """The change log, redeliveries included."""
+    return read_table(spark, data_dir, LOG_TABLE)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,7 @@ class Files:
     def __init__(self, spark: SparkSession, root: str):
         context = spark.sparkContext
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = context._jvm
         self._system = self._path(root).getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -21,9 +23,28 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        """Bytes in a file, or in all files below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+    def folders_with_rows(self, root: str) -> dict[str, int]:
+        """The bytes of Parquet files per folder, named from below `root` on. Spark writes no rows as one empty file."""
+        if not self.exists(root):
+            return {}
+        prefix = self._system.makeQualified(self._path(root)).toString()
+        sizes, files, waiting = Counter(), [], [""]
+        while waiting:
+            folder = waiting.pop()
+            for entry in self._system.listStatus(self._path(prefix + folder)):
+                if "=" in (name := entry.getPath().getName()):
+                    waiting.append(f"{folder}/{name}")
+                elif name.endswith(".parquet"):
+                    sizes[folder] += entry.getLen()
+                    files.append(entry)
+        return {} if len(files) == 1 and not self._has_rows(files[0]) else dict(sorted(sizes.items()))
+
+    def _has_rows(self, file: object) -> bool:
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return not reader.readFooter(self._system.getConf(), file).getBlocks().isEmpty()
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
 
     def modification_times(self, folder: str) -> dict[str, float]:
         """Epoch seconds of the last change of each entry of a folder, by name."""
@@ -59,6 +80,6 @@ class Files:
     def make_temporary_folder(self, parent: str, prefix: str) -> str:
         """Makes a uniquely named folder that is removed when the application ends."""
         folder = f"{parent}/{prefix}-{uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
+        self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
         return folder

@@ -1,59 +1,61 @@
-"""Parquet tables that change together or not at all.
+"""Parquet tables that are published together or not at all.
 
-Spark writes every batch of rows to a new folder, a *segment*, which is never changed afterwards. A numbered
-commit file then lists the segments that make up each table. Readers go by the newest commit, so they never
-see half a write, a failed job leaves the earlier state readable, and a table can be rewritten from itself.
+Spark writes every batch of rows to a new folder, which is never changed afterwards. A numbered commit file then
+names the folders of each table. A table is simply the rows in its folders; nothing is merged or hidden on reading.
+So readers never see half a write, a failed job leaves the earlier state, and a table can be rewritten from itself.
 
-    <root>/<table>/segment=0000000007-0001-1f3a9c2e/part-*.parquet
+    <root>/<table>/load_id=0000000007-1f3a9c2e/[<partition>/]part-*.parquet
     <root>/_commits/0000000007.json
 
-A table has one writer at a time: of two overlapping transactions that change it, the second fails. Jobs that
-write different tables, such as the vault stream and a mart refresh, run side by side.
+A store has one writer at a time: of two overlapping transactions, the second fails.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, suppress
-from dataclasses import asdict, dataclass, field, replace
-from itertools import takewhile
+import time
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidevault.operators.rows import last_per_key, without_keys
 from tidevault.storage.files import Files
 from tidevault.storage.scratch import NO_SUCCESS_MARKER, scratch_path
 
-SEGMENT = "segment"
-REMOVED = "is_removed"
-_SMALL_SEGMENT_BYTES = 128 << 20
+_LOAD = "load_id"
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer changed a table or mark of this transaction after it began."""
+    """Another writer committed to the store after this transaction began."""
 
 
 @dataclass(frozen=True)
 class TableEntry:
-    """What a commit says about one table.
-
-    `segments` maps each segment, oldest first, to the SQL condition for older rows that it replaces, if any.
-    In a table with a `key`, a row also replaces the older row with the same key.
-    """
+    """What a commit says about one table. `folders` lie below the table's own, and map to their bytes."""
 
     schema: dict
-    partition_by: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    segments: dict[str, str | None] = field(default_factory=dict)
+    partition_by: list[str]
+    folders: dict[str, int]
 
     @property
     def struct(self) -> StructType:
         return StructType.fromJson(self.schema)
 
 
+def partition_of(folder: str) -> tuple[str, ...]:
+    """The values of the partition that one of a table's folders belongs to, as they are spelled in its path."""
+    return tuple(level.partition("=")[2] for level in folder.split("/")[1:])
+
+
+def row_folder() -> Column:
+    """The folder that a row of a stored table lies in."""
+    return F.regexp_extract("_metadata.file_path", f".*/({_LOAD}=.*)/", 1)
+
+
 class TableStore:
     """A folder of tables. Without a `root` it lies in scratch space and ends with the application."""
 
@@ -61,8 +63,14 @@ class TableStore:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark, "store")
         self.files = Files(spark, self.root)
+        # The folders written through this object, and when each was first found to be out of use.
+        self.own_folders: dict[tuple[str, str], float | None] = {}
         self._known_commit = 0
 
+    def area(self, name: str) -> TableStore:
+        """A store within this one that has its own commits, so that its writer can run beside this one's."""
+        return TableStore(self.spark, f"{self.root}/{name}")
+
     def read(self, name: str) -> DataFrame:
         """A table as of now. The result keeps showing these rows whatever is committed later."""
         return self.snapshot().read(name)
@@ -83,12 +91,19 @@ class TableStore:
         with self.transaction() as transaction:
             return transaction.replace(name, rows)
 
+    def discard_own_replaced(self, grace_seconds: float) -> None:
+        """Removes the folders that were written through this object and have been out of use for a while."""
+        tables, now = self.snapshot(), time.monotonic()
+        for (name, folder), unused_since in list(self.own_folders.items()):
+            if folder not in tables.folders(name):
+                self.own_folders[name, folder] = unused_since = unused_since or now
+                if now - unused_since >= grace_seconds:
+                    self.files.remove_own(f"{self.root}/{name}/{folder}")
+                    del self.own_folders[name, folder]
+
     def commit_path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:010d}.json"
 
-    def segment_path(self, name: str, segment: str) -> str:
-        return f"{self.root}/{name}/{SEGMENT}={segment}"
-
     def _newest_commit(self) -> int:
         """Commits are numbered without gaps, so doubling steps find the last without listing them all."""
         step = 1
@@ -112,50 +127,23 @@ class Snapshot:
         self.tables = {name: TableEntry(**entry) for name, entry in commit.get("tables", {}).items()}
         self.marks = commit.get("marks", {})
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows. Raises `KeyError` if it has never been written."""
+    def folders(self, name: str) -> dict[str, int]:
+        """A table's folders with their bytes, oldest first; none if it has never been written."""
+        return self.tables[name].folders if name in self.tables else {}
+
+    def read(self, name: str, folders: Collection[str] | None = None) -> DataFrame:
+        """A table's rows, or those in some of its folders. Raises `KeyError` if it has never been written."""
         if name not in self.tables:
             raise KeyError(f"{self.store.root} has no table {name}; run the job that loads it first")
-        entry = self.tables[name]
-        segments = list(entry.segments)
-        if entry.key and len(segments) > 1:
-            # The first segment is the bulk of a compacted table; it is filtered, but never regrouped.
-            revisions = self.scan(name, segments[1:])
-            unrevised = without_keys(self.scan(name, segments[:1]), revisions, entry.key)
-            rows = unrevised.unionByName(last_per_key(revisions, entry.key, [SEGMENT]))
-        else:
-            rows = self.scan(name, segments)
-        return (rows.where(f"{REMOVED} IS NOT TRUE") if entry.key else rows).selectExpr(*self._columns(name))
+        entry, base = self.tables[name], f"{self.store.root}/{name}"
+        reader = self.spark.read.schema(entry.struct).option("basePath", base)
+        rows = reader.parquet(*(f"{base}/{folder}" for folder in (entry.folders if folders is None else folders)))
+        return rows.selectExpr(*(f"`{column}`" for column in entry.struct.names))
 
     def read_if_exists(self, name: str) -> DataFrame | None:
         """A table's rows, or None if it has never been written."""
         return self.read(name) if name in self.tables else None
 
-    def scan(self, name: str, segments: Sequence[str]) -> DataFrame:
-        """The stored rows of some segments, less those that a later segment's condition replaces."""
-        entry = self.tables[name]
-        schema = entry.struct.add(SEGMENT, "string").add(REMOVED, "boolean")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.store.root}/{name}")
-        rows = reader.parquet(*(self.store.segment_path(name, segment) for segment in segments))
-        replaced = [f"{SEGMENT} < '{later}' AND ({rule})" for later, rule in entry.segments.items() if rule]
-        return rows.where(f"({' OR '.join(replaced)}) IS NOT TRUE") if replaced else rows
-
-    def unused_folders(self) -> list[str]:
-        """Segments of these tables that were replaced or never committed, for a retention job to remove.
-
-        A running job may still read one, or be about to commit it. Remove only what stays listed for longer.
-        """
-        return [
-            self.store.segment_path(name, segment)
-            for name, entry in self.tables.items()
-            for folder in sorted(self.store.files.modification_times(f"{self.store.root}/{name}"))
-            if folder.startswith(f"{SEGMENT}=")
-            and (segment := folder.removeprefix(f"{SEGMENT}=")) not in entry.segments
-        ]
-
-    def _columns(self, name: str) -> list[str]:
-        return [f"`{column}`" for column in self.tables[name].struct.names]
-
 
 class Transaction(Snapshot):
     """Writes that become visible to others at once. Its own reads see them straight away.
@@ -166,90 +154,46 @@ class Transaction(Snapshot):
     def __init__(self, store: TableStore, number: int):
         super().__init__(store, number)
         self.base = Snapshot(store, number)
-        self._writes: dict[str, int] = {}
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Adds rows, creating the table if needed, and returns just those rows as stored."""
-        return self._add_segment(name, rows, self._entry(name, rows, partition_by))
+    def append(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), replacing: Collection[str] = ()
+    ) -> DataFrame:
+        """Adds rows, in place of the folders in `replacing`, and returns just those rows as stored."""
+        entry = self.tables.get(name) or TableEntry(rows.schema.jsonValue(), list(partition_by), {})
+        if differing := {c.simpleString() for c in rows.schema} ^ {c.simpleString() for c in entry.struct}:
+            raise ValueError(f"the rows and the table {name} differ in {sorted(differing)}")
+        replaced = set(replacing)
+        staying = {folder: size for folder, size in entry.folders.items() if folder not in replaced}
+        return self._write(name, rows, TableEntry(entry.schema, entry.partition_by, staying))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Makes the rows the whole table and returns them as stored."""
-        key = self.tables[name].key if name in self.tables else []
-        return self._add_segment(name, rows, TableEntry(rows.schema.jsonValue(), list(partition_by), key))
+        return self._write(name, rows, TableEntry(rows.schema.jsonValue(), list(partition_by), {}))
 
-    def replace_where(self, name: str, rows: DataFrame, condition: str) -> DataFrame:
-        """Replaces the stored rows that meet a SQL condition by the given rows that meet it, even by none."""
-        entry = self._entry(name, rows)
-        if entry.key:
-            raise ValueError(f"{name} has a key; change it with upsert")
-        still_visible = {segment: rule for segment, rule in entry.segments.items() if rule != condition}
-        return self._add_segment(name, rows.where(condition), replace(entry, segments=still_visible), condition)
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Inserts or overwrites rows, at most one per key, and returns them as stored.
-
-        Only the given rows are written, however large the table is. A row whose optional column
-        `is_removed` is true deletes its key.
-        """
-        return self._add_segment(name, rows, replace(self._entry(name, rows), key=list(key)))
+    def clear(self, name: str) -> None:
+        """Leaves a table without rows."""
+        self.tables[name] = TableEntry(self.tables[name].schema, self.tables[name].partition_by, {})
 
     def changed_tables(self) -> list[str]:
         """The tables that this transaction has written so far."""
         return [name for name, entry in self.tables.items() if entry != self.base.tables.get(name)]
 
-    def merge_small_segments(self, name: str, at_least: int) -> None:
-        """Rewrites a table's newest segments as one, if `at_least` so many in a row are small."""
-        entry = self.tables[name]
-
-        def is_small(segment: str) -> bool:
-            size = self.store.files.size(self.store.segment_path(name, segment))
-            return size < _SMALL_SEGMENT_BYTES and not entry.segments[segment]
-
-        small = list(takewhile(is_small, reversed(entry.segments))) if len(entry.segments) >= at_least else []
-        if len(small) < at_least:
-            return
-        rows = last_per_key(self.scan(name, small), entry.key, [SEGMENT]) if entry.key else self.scan(name, small)
-        others = {segment: rule for segment, rule in entry.segments.items() if segment not in small}
-        merged = rows.drop(SEGMENT).hint("rebalance", *entry.partition_by)
-        self._add_segment(name, merged, replace(entry, segments=others))
-
     def commit(self) -> None:
-        """Publishes the changed tables and marks on top of whatever others have committed meanwhile."""
-        if (self.tables, self.marks) == (self.base.tables, self.base.marks):
-            return
-        while True:
-            newest = self.store.snapshot()
-            tables = _rebase(self.tables, self.base.tables, newest.tables)
-            marks = _rebase(self.marks, self.base.marks, newest.marks)
-            text = json.dumps({"tables": tables, "marks": marks}, default=asdict)
-            with suppress(FileExistsError):
-                self.store.files.publish_text(self.store.commit_path(newest.number + 1), text)
-                return
-
-    def _entry(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> TableEntry:
-        """The table's entry, or a new one shaped like the rows."""
-        given = StructType([column for column in rows.schema if column.name != REMOVED])
-        entry = self.tables.get(name) or TableEntry(given.jsonValue(), list(partition_by))
-        if differing := {c.simpleString() for c in given} ^ {c.simpleString() for c in entry.struct}:
-            raise ValueError(f"the rows and the table {name} differ in {sorted(differing)}")
-        return entry
-
-    def _add_segment(self, name: str, rows: DataFrame, entry: TableEntry, replaces: str | None = None) -> DataFrame:
-        self._writes[name] = self._writes.get(name, 0) + 1
-        segment = f"{self.number + 1:010d}-{self._writes[name]:04d}-{uuid4().hex[:8]}"
-        path = self.store.segment_path(name, segment)
+        """Publishes the tables and marks as the store's next commit, if any has changed."""
+        if (self.tables, self.marks) != (self.base.tables, self.base.marks):
+            text = json.dumps({"tables": self.tables, "marks": self.marks}, default=asdict)
+            try:
+                self.store.files.publish_text(self.store.commit_path(self.number + 1), text)
+            except FileExistsError:
+                raise ConcurrentWriteError(f"another job wrote to {self.store.root} during the transaction") from None
+
+    def _write(self, name: str, rows: DataFrame, entry: TableEntry) -> DataFrame:
+        load = f"{_LOAD}={self.number + 1:010d}-{uuid4().hex[:8]}"
+        path = f"{self.store.root}/{name}/{load}"
         rows.write.options(**NO_SUCCESS_MARKER).partitionBy(*entry.partition_by).parquet(path)
-        self.tables[name] = replace(entry, segments={**entry.segments, segment: replaces})
-        written = self.scan(name, [segment]).selectExpr(*self._columns(name))
-        if entry.segments and not replaces and written.isEmpty():
-            self.tables[name] = entry
+        added = {load + folder: size for folder, size in self.store.files.folders_with_rows(path).items()}
+        if not added:
             self.store.files.remove_own(path)
-            return written.limit(0)
-        return written
-
-
-def _rebase(own: dict, base: dict, newest: dict) -> dict:
-    changed = {name: value for name, value in own.items() if value != base.get(name)}
-    if contested := sorted(name for name in changed if newest.get(name) != base.get(name)):
-        raise ConcurrentWriteError(f"another job changed {', '.join(contested)} during the transaction")
-    return newest | changed
+        self.store.own_folders.update({(name, folder): None for folder in added})
+        self.tables[name] = TableEntry(entry.schema, entry.partition_by, entry.folders | added)
+        return self.read(name, added)

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidevault.marts.cohorts import cohort_periods, customer_months
-from tidevault.operators.rows import with_keys
 from tidevault.sources.streams import stream_table
 from tidevault.storage.store import TableStore, Transaction
 from tidevault.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings, run_stream
-from tidevault.streaming.state import accumulate, difference
+from tidevault.streaming.state import Tally, amend
 
-RETENTION = "cohort_retention"
-_MONTHS = "cohort_retention_customer_months"
 _USER = ["user_external_id"]
-_PERIOD = ["cohort_month", "period_num"]
+_MONTHS = Tally("cohort_retention_customer_months", [*_USER, "month"])
+RETENTION = Tally("cohort_retention", ["cohort_month", "period_num"], gone_if="active_users = 0")
 
 
 def update_retention(transaction: Transaction, orders: DataFrame) -> None:
@@ -23,15 +21,9 @@ def update_retention(transaction: Transaction, orders: DataFrame) -> None:
 
     So a customer whose older order turns up moves to the earlier cohort and leaves nothing behind.
     """
-    earlier = transaction.read_if_exists(_MONTHS)
     months = customer_months(orders).withColumn("revenue", F.zeroifnull("revenue"))
-    touched = accumulate(transaction, _MONTHS, months, [*_USER, "month"])
-    if earlier is None:
-        amendments = cohort_periods(touched)
-    else:
-        after = cohort_periods(with_keys(transaction.read(_MONTHS), touched, _USER))
-        amendments = difference(after, cohort_periods(with_keys(earlier, touched, _USER)), _PERIOD)
-    accumulate(transaction, RETENTION, amendments, _PERIOD, remove_if="active_users = 0")
+    touched = _MONTHS.add(transaction, months).select(_USER)
+    amend(transaction, RETENTION, lambda tables, users: cohort_periods(_MONTHS.read(tables, users)), touched)
 
 
 def stream_cohort_retention(
@@ -40,5 +32,5 @@ def stream_cohort_retention(
     """Keeps each cohort's active users, orders and revenue per period up to date as order files arrive."""
     store = TableStore(spark, target)
     orders = stream_table(spark, data_dir, "shop_orders", settings.max_files)
-    run_stream(RETENTION, orders.select(*_USER, "order_date", "total_amount"), store, update_retention, settings)
-    return store.read(RETENTION)
+    run_stream(RETENTION.name, orders.select(*_USER, "order_date", "total_amount"), store, update_retention, settings)
+    return RETENTION.read(store.snapshot())

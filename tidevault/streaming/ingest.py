@@ -7,22 +7,32 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidevault.cdc.lake import EVENT_COLUMNS, LAKE, append_to_lake, lake_messages
+from tidevault.cdc.lake import EVENT_COLUMNS, LAKE, append_to_lake, lake_messages, lake_store
 from tidevault.cdc.messages import MESSAGE_ID
 from tidevault.cdc.offsets import PROGRESS, record_progress
-from tidevault.cdc.staging import stage_messages
+from tidevault.cdc.staging import as_messages, stage_messages
 from tidevault.model import Model, shop_model
+from tidevault.sources.tables import EXTRACTED_AT
+from tidevault.storage.scratch import scratch_scope
 from tidevault.storage.store import TableStore, Transaction
 from tidevault.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings, run_stream
-from tidevault.vault.loader import load_staged, table_counts
+from tidevault.vault.bulk import read_extracts, seed_checked
+from tidevault.vault.loader import merge_satellites, queue_staged, set_seam
+from tidevault.vault.reading import all_versions, table_counts
+from tidevault.vault.satellites import EXTRACT_PARTITION
 
 log = logging.getLogger(__name__)
 
 LOGGED_ROWS = 5
+# A running stream merges a satellite once its pending changes reach this share of it and this size. So the
+# rewriting that a change causes is bounded, however large the satellite is.
+MERGE_SHARE = 0.05
+MERGE_BYTES = 8 << 20
 
 
 def land_in_lake(transaction: Transaction, batch: DataFrame, topics: Sequence[str]) -> None:
@@ -38,11 +48,19 @@ def land_in_lake(transaction: Transaction, batch: DataFrame, topics: Sequence[st
 
 def land_in_vault(transaction: Transaction, batch: DataFrame, model: Model) -> None:
     """Stages a batch, loads its new messages into the vault or the quarantine, and then records the offsets."""
-    stage_messages(transaction, batch, model.topics)
-    load_staged(transaction, model)
+    queue_staged(transaction, model, as_messages(stage_messages(transaction, batch, model.topics)))
+    merge_satellites(transaction, model, MERGE_SHARE, MERGE_BYTES)
     record_progress(transaction, batch)
 
 
+def stream_into_vault(store: TableStore, source: str, model: Model, settings: StreamSettings) -> None:
+    """Runs `land_in_vault` on each batch. When the stream ends, all pending changes are merged."""
+    messages = settings.log(store.spark, source, model.topics)
+    run_stream("vault", messages, store, partial(land_in_vault, model=model), settings)
+    with scratch_scope(store.spark), store.transaction() as transaction:
+        merge_satellites(transaction, model)
+
+
 def lake_ingest_stream(
     spark: SparkSession,
     source: str,
@@ -51,7 +69,7 @@ def lake_ingest_stream(
     settings: StreamSettings = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Streams the change topics into the raw lake, each message once, and returns the lake."""
-    topics, store = (model or shop_model()).topics, TableStore(spark, target)
+    topics, store = (model or shop_model()).topics, lake_store(spark, target)
     run_stream("lake", settings.log(spark, source, topics), store, partial(land_in_lake, topics=topics), settings)
     return store.read(LAKE).select(*EVENT_COLUMNS)
 
@@ -65,10 +83,33 @@ def vault_load_stream(
 ) -> DataFrame:
     """Streams the change log through staging into every hub, link and satellite, and counts their rows."""
     model, store = model or shop_model(), TableStore(spark, target)
-    run_stream("vault", settings.log(spark, source, model.topics), store, partial(land_in_vault, model=model), settings)
+    stream_into_vault(store, source, model, settings)
     return table_counts(store.snapshot(), model)
 
 
+def vault_seed_then_stream(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    source: str | None = None,
+    seam: datetime = EXTRACTED_AT,
+    model: Model | None = None,
+    settings: StreamSettings = UNTIL_CAUGHT_UP,
+) -> DataFrame:
+    """Seeds the vault from extracts taken at the `seam`, streams the later changes into it, and lists all versions.
+
+    The stream's `source` is by default the log of the same folder. A change that repeats its parent's seeded
+    attributes opens no version. Each version's `origin` is `seed` or `log`.
+    """
+    model, store = model or shop_model(), TableStore(spark, target)
+    with scratch_scope(spark), store.transaction() as transaction:
+        seed_checked(transaction, read_extracts(spark, data_dir, model, seam))
+        set_seam(transaction, model.topics, seam)
+    stream_into_vault(store, source or data_dir, model, settings)
+    origin = f"IF(kafka_partition = {EXTRACT_PARTITION}, 'seed', 'log') AS origin"
+    return all_versions(store.snapshot(), model).selectExpr("*", origin).drop(*MESSAGE_ID)
+
+
 def cdc_offset_progress(
     spark: SparkSession,
     source: str,

@@ -10,24 +10,27 @@ from tidevault.cdc.messages import ARRIVAL_ORDER
 from tidevault.functions.numbers import MONEY_TOTAL
 from tidevault.model import shop_model
 from tidevault.operators.parallel import for_each
-from tidevault.operators.rows import filled, union_all, with_keys
+from tidevault.operators.rows import filled, union_all
 from tidevault.storage.store import Snapshot, TableStore, Transaction
 from tidevault.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings, run_stream
-from tidevault.streaming.state import accumulate, difference
+from tidevault.streaming.state import Tally, amend
 
-TOTALS = "purchase_totals"
 # The attributes that are remembered of each order and of each line.
 _ATTRIBUTES = {"orders": ["order_date"], "order_items": ["quantity", "total_price"]}
 _ORDER = ["order_external_id"]
 _GROUP = ["purchase_date", "product_sku"]
+_STATES = {
+    "orders": Tally("purchase_totals_orders", _ORDER, greatest=["latest"]),
+    "order_items": Tally("purchase_totals_order_items", [*_ORDER, "product_sku"], greatest=["latest"]),
+}
+TOTALS = Tally("purchase_totals", _GROUP, gone_if="lines = 0")
 
 
-def _live_lines(tables: Snapshot, orders: DataFrame | None = None) -> DataFrame:
-    """What each line of some orders, by default all, adds to the totals."""
+def _live_lines(tables: Snapshot, orders: DataFrame | None) -> DataFrame:
+    """What each line of some orders, or of all, adds to the totals."""
 
     def live(table: str) -> DataFrame:
-        rows = tables.read(f"{TOTALS}_{table}").where("NOT latest.is_deleted")
-        return rows if orders is None else with_keys(rows, orders, _ORDER)
+        return _STATES[table].read(tables, orders).where("NOT latest.is_deleted")
 
     dates = live("orders").selectExpr(*_ORDER, "CAST(latest.order_date AS DATE) AS purchase_date")
     return (
@@ -47,21 +50,16 @@ def update_totals(transaction: Transaction, batch: DataFrame) -> None:
 
     A state gives way only to a change that arrived later, so redeliveries and lagging partitions do no harm.
     """
-    model, before = shop_model().only(*_ATTRIBUTES), transaction.base
+    model = shop_model().only(*_ATTRIBUTES)
     changes = decode_changes(batch, model)
 
     def update_state(name: str) -> DataFrame:
         table = model.table(name)
         key, latest = table.parent.key_columns, F.struct(*ARRIVAL_ORDER, "is_deleted", *_ATTRIBUTES[name])
         states = table_rows(changes, table).where(filled(*key)).select(*key, latest.alias("latest"))
-        return accumulate(transaction, f"{TOTALS}_{name}", states, key, greatest=["latest"]).select(*_ORDER)
+        return _STATES[name].add(transaction, states).select(*_ORDER)
 
-    touched = union_all(for_each(transaction.spark, _ATTRIBUTES, update_state))
-    if TOTALS in before.tables:
-        amendments = difference(_live_lines(transaction, touched), _live_lines(before, touched), _GROUP)
-    else:
-        amendments = _live_lines(transaction)
-    accumulate(transaction, TOTALS, amendments, _GROUP, remove_if="lines = 0")
+    amend(transaction, TOTALS, _live_lines, union_all(for_each(transaction.spark, _ATTRIBUTES, update_state)))
 
 
 def stream_purchase_totals(
@@ -69,5 +67,5 @@ def stream_purchase_totals(
 ) -> DataFrame:
     """Maintains daily purchase totals per product, retracting the lines that are edited or deleted."""
     topics, store = shop_model().only(*_ATTRIBUTES).topics, TableStore(spark, target)
-    run_stream(TOTALS, settings.log(spark, source, topics), store, update_totals, settings)
-    return store.read(TOTALS)
+    run_stream(TOTALS.name, settings.log(spark, source, topics), store, update_totals, settings)
+    return TOTALS.read(store.snapshot())

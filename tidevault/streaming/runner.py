@@ -12,6 +12,7 @@ from tidevault.operators.parallel import for_each
 from tidevault.sources.streams import MAX_FILES_PER_BATCH, MAX_OFFSETS_PER_BATCH, stream_log
 from tidevault.storage.scratch import scratch_scope
 from tidevault.storage.store import TableStore, Transaction
+from tidevault.storage.upkeep import merge_folders
 
 # The local property in which Spark names the running query. Its id lasts as long as its checkpoint.
 _QUERY_ID = "sql.streaming.queryId"
@@ -24,7 +25,9 @@ class StreamSettings:
     With an `interval` such as "10 seconds" it starts a batch that often until it is stopped; without one it
     works off what is there and returns. `max_files` and `max_offsets` limit a batch from files and from a
     broker. The `checkpoint` lies in the job's store unless it is named. Once `merge_after` small batches have
-    added to a table, their files are merged.
+    added to a table, their files are merged. Files that the stream wrote and then replaced are removed after
+    `grace_seconds`, which must outlast the readers. It fails on offsets that the broker has expired, unless it may
+    `skip_expired` ones.
     """
 
     checkpoint: str | None = None
@@ -32,10 +35,12 @@ class StreamSettings:
     max_files: int = MAX_FILES_PER_BATCH
     max_offsets: int = MAX_OFFSETS_PER_BATCH
     merge_after: int = 16
+    grace_seconds: float = 86_400.0
+    skip_expired: bool = False
 
     def log(self, spark: SparkSession, source: str, topics: Sequence[str]) -> DataFrame:
         """The change log as a stream within these limits."""
-        return stream_log(spark, source, topics, self.max_files, self.max_offsets)
+        return stream_log(spark, source, topics, self.max_files, self.max_offsets, self.skip_expired)
 
 
 UNTIL_CAUGHT_UP = StreamSettings()
@@ -52,21 +57,26 @@ def run_stream(
     """Calls `apply` for each batch in a transaction that also records the batch's number.
 
     After a stop Spark runs its last batch again. If that batch had been committed it is skipped; if not, none
-    of its writes ever became visible.
+    of its writes ever became visible. A checkpoint that is new to the store, or older than it, would apply batches
+    twice, so the stream fails on it.
     """
     mark = f"stream.{name}"
 
     def apply_once(batch: DataFrame, number: int) -> None:
         position = [store.spark.sparkContext.getLocalProperty(_QUERY_ID), number]
         with scratch_scope(store.spark), store.transaction() as transaction:
-            if transaction.marks.get(mark) == position:
+            applied = transaction.marks.get(mark)
+            if applied and (applied[0] != position[0] or applied[1] > number):
+                raise ValueError(f"{store.root} was loaded with another checkpoint; restore it or use a new target")
+            if applied == position:
                 # Stateful operators save their state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
             else:
                 apply(transaction, batch)
                 transaction.marks[mark] = position
-                merge = partial(transaction.merge_small_segments, at_least=settings.merge_after)
+                merge = partial(merge_folders, transaction, at_least=settings.merge_after)
                 for_each(store.spark, transaction.changed_tables(), merge)
+        store.discard_own_replaced(settings.grace_seconds)
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     query = (

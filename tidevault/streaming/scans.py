@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 
 from tidevault.functions.times import HOUR, day_of, instant, micros_between
 from tidevault.marts.logistics import FINAL_MOVEMENTS
-from tidevault.operators.rows import filled, union_all, with_keys, without_keys
+from tidevault.operators.rows import filled, union_all
 from tidevault.sources.streams import stream_table
 from tidevault.sources.tables import EXTRACTED_AT, read_tables
-from tidevault.storage.scratch import materialize
-from tidevault.storage.store import REMOVED, TableStore, Transaction
+from tidevault.storage.store import TableStore, Transaction
 from tidevault.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings, run_stream
-from tidevault.streaming.state import accumulate
+from tidevault.streaming.state import Tally, amend
 
-STALLS = "shipment_stalls"
-REGION_LOAD = "region_scan_load"
 STALL_AFTER_MICROS = 48 * HOUR
-_SCAN_DAYS = "shipment_stalls_scan_days"
 _SHIPMENT, _TIME = "shipment_external_id", "movement_datetime"
+_SCAN_DAYS = Tally("shipment_stalls_scan_days", [_SHIPMENT, "day"], greatest=["last"], least=["first_at"])
+STALLS = Tally("shipment_stalls", [_SHIPMENT, "stalled_since", "location_code", "resumed_at"], gone_if="holds = 0")
+# Counts only grow, so a window's latest are its greatest.
+REGION_LOAD = Tally("region_scan_load", ["window_start", "region"], greatest=["scans", "delivered"])
 
 
 def _pauses(days: DataFrame) -> DataFrame:
@@ -34,7 +34,8 @@ def _pauses(days: DataFrame) -> DataFrame:
         F.col("last.movement_type").isin(*FINAL_MOVEMENTS).alias("is_final"),
     )
     is_long = micros_between("stalled_since", "resumed_at") > STALL_AFTER_MICROS
-    return pauses.where(is_long | F.expr("resumed_at IS NULL AND is_final IS NOT TRUE")).drop("is_final")
+    is_open = F.expr("resumed_at IS NULL AND is_final IS NOT TRUE")
+    return pauses.where(is_long | is_open).selectExpr(*STALLS.key, "1 AS holds")
 
 
 def update_stalls(transaction: Transaction, scans: DataFrame) -> None:
@@ -43,20 +44,14 @@ def update_stalls(transaction: Transaction, scans: DataFrame) -> None:
     No stall fits inside a day, so a shipment's state is just the first and last scan of each of its days,
     however often it is scanned.
     """
-    stall = [_SHIPMENT, "stalled_since"]
     scanned = scans.where(filled(_SHIPMENT, _TIME)).select(
         _SHIPMENT,
         day_of(_TIME).alias("day"),
         F.col(_TIME).alias("first_at"),
         F.struct(_TIME, "movement_id", "movement_type", "location_code").alias("last"),
     )
-    touched = accumulate(transaction, _SCAN_DAYS, scanned, [_SHIPMENT, "day"], greatest=["last"], least=["first_at"])
-    if STALLS in transaction.tables:
-        pauses = materialize(_pauses(with_keys(transaction.read(_SCAN_DAYS), touched, [_SHIPMENT])))
-        withdrawn = without_keys(with_keys(transaction.read(STALLS), touched, [_SHIPMENT]), pauses, stall)
-        transaction.upsert(STALLS, union_all([pauses, withdrawn.withColumn(REMOVED, F.lit(True))]), stall)
-    else:
-        transaction.upsert(STALLS, _pauses(touched), stall)
+    touched = _SCAN_DAYS.add(transaction, scanned).select(_SHIPMENT)
+    amend(transaction, STALLS, lambda tables, shipments: _pauses(_SCAN_DAYS.read(tables, shipments)), touched)
 
 
 def stalls_as_of(stalls: DataFrame, moment: datetime) -> DataFrame:
@@ -93,20 +88,16 @@ def stream_stalled_shipments(
     store = TableStore(spark, target)
     scans = stream_table(spark, data_dir, "shipment_movements", settings.max_files)
     needed = scans.select(_SHIPMENT, _TIME, "movement_id", "movement_type", "location_code")
-    run_stream(STALLS, needed, store, update_stalls, settings)
-    return stalls_as_of(store.read(STALLS), as_of)
+    run_stream(STALLS.name, needed, store, update_stalls, settings)
+    return stalls_as_of(STALLS.read(store.snapshot()).drop("holds"), as_of)
 
 
 def stream_region_scan_load(
     spark: SparkSession, data_dir: str, target: str | None = None, settings: StreamSettings = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Counts the scans of each warehouse's and pickup point's region in sliding 24-hour windows."""
-
-    def store_windows(transaction: Transaction, windows: DataFrame) -> None:
-        transaction.upsert(REGION_LOAD, windows, ["window_start", "region"])
-
     store = TableStore(spark, target)
     scans = stream_table(spark, data_dir, "shipment_movements", settings.max_files)
     counts = region_load(scans, *read_tables(spark, data_dir, "warehouses", "pickup_points"))
-    run_stream(REGION_LOAD, counts, store, store_windows, settings, output_mode="update")
-    return store.read(REGION_LOAD)
+    run_stream(REGION_LOAD.name, counts, store, REGION_LOAD.add, settings, output_mode="update")
+    return REGION_LOAD.read(store.snapshot())

@@ -1,48 +1,85 @@
-"""Stream state kept in keyed tables.
+"""Stream state kept in append-only tables.
 
 The live reports never drop a late row, so their state has no horizon. In tables it is pre-aggregated before
-each shuffle, can be queried, and commits together with the report. A batch writes only the keys it touches.
+each shuffle, can be queried, and commits together with the report.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.operators.rows import union_all, with_keys
-from tidevault.storage.scratch import materialize
-from tidevault.storage.store import REMOVED, Transaction
+from tidevault.operators.rows import with_keys
+from tidevault.storage.store import Snapshot, Transaction
 
+_MARK = "tally."
+_MIN_FOLDED_BYTES = 1 << 20
 
-def accumulate(
-    transaction: Transaction,
-    name: str,
-    rows: DataFrame,
-    key: Sequence[str],
-    greatest: Collection[str] = (),
-    least: Collection[str] = (),
-    remove_if: str | None = None,
-) -> DataFrame:
-    """Folds rows into a keyed table, and returns the new rows of the keys that they touch.
-
-    Columns are summed per key, except those of which the `greatest` or `least` value is kept. A key whose
-    new row meets the SQL condition `remove_if` leaves the table.
+
+@dataclass(frozen=True)
+class Tally:
+    """Values per key, as a ledger: a batch appends one entry for each key that it touches, and readers fold them.
+
+    Columns are summed, except those of which the `greatest` or `least` value counts. A key whose values meet the
+    SQL condition `gone_if` isn't shown.
     """
-    folds = {column: F.sum for column in rows.columns if column not in key}
-    folds |= dict.fromkeys(greatest, F.max) | dict.fromkeys(least, F.min)
 
-    def fold(unfolded: DataFrame) -> DataFrame:
-        return unfolded.groupBy(*key).agg(*(function(column).alias(column) for column, function in folds.items()))
+    name: str
+    key: Sequence[str]
+    greatest: Sequence[str] = ()
+    least: Sequence[str] = ()
+    gone_if: str = "false"
+
+    @classmethod
+    def all_in(cls, tables: Snapshot) -> list[Tally]:
+        """The tallies that a store holds."""
+        return [cls(**mark["tally"]) for name, mark in tables.marks.items() if name.startswith(_MARK)]
+
+    @property
+    def table(self) -> str:
+        return f"{self.name}_entries"
+
+    def add(self, transaction: Transaction, rows: DataFrame) -> DataFrame:
+        """Appends the rows' entries and returns them. The table is folded whenever it has doubled in size."""
 
-    folded = fold(rows)
-    if name in transaction.tables:
-        folded = materialize(folded)
-        folded = fold(union_all([folded, with_keys(transaction.read(name), folded, key)]))
-    return transaction.upsert(name, folded.withColumn(REMOVED, F.expr(remove_if)) if remove_if else folded, key)
+        def size() -> int:
+            return sum(transaction.folders(self.table).values())
 
+        added, mark = transaction.append(self.table, self._fold(rows)), transaction.marks.get(_MARK + self.name)
+        if mark and size() > 2 * max(mark["folded_bytes"], _MIN_FOLDED_BYTES):
+            transaction.replace(self.table, self.read(transaction))
+            mark = None
+        transaction.marks[_MARK + self.name] = mark or {"tally": asdict(self), "folded_bytes": size()}
+        return added
 
-def difference(after: DataFrame, before: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows to sum into totals so that they hold `after` in place of `before`."""
-    return union_all([after, before.withColumns({name: -F.col(name) for name in before.columns if name not in key})])
+    def read(self, tables: Snapshot, among: DataFrame | None = None) -> DataFrame:
+        """One row per key. `among` holds some key columns; the entries are narrowed to those before they are folded."""
+        entries = tables.read(self.table)
+        narrowed = entries if among is None else with_keys(entries, among, among.columns)
+        return self._fold(narrowed).where(f"NOT ({self.gone_if})")
+
+    def _fold(self, entries: DataFrame) -> DataFrame:
+        folds = {column: F.sum for column in entries.columns if column not in self.key}
+        folds |= dict.fromkeys(self.greatest, F.max) | dict.fromkeys(self.least, F.min)
+        return entries.groupBy(*self.key).agg(*(function(column).alias(column) for column, function in folds.items()))
+
+
+def amend(
+    transaction: Transaction,
+    report: Tally,
+    derive: Callable[[Snapshot, DataFrame | None], DataFrame],
+    touched: DataFrame,
+) -> None:
+    """Swaps what the `touched` keys added to a report before the transaction for what they add now.
+
+    `derive(tables, keys)` gives the rows to sum for some keys of the state, or for all.
+    """
+    if report.table not in transaction.tables:
+        report.add(transaction, derive(transaction, None))
+        return
+    before = derive(transaction.base, touched)
+    retracted = before.withColumns({name: -F.col(name) for name in before.columns if name not in report.key})
+    report.add(transaction, derive(transaction, touched).unionByName(retracted))

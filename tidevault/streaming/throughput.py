@@ -10,9 +10,9 @@ from tidevault.functions.times import HOUR, epoch_millis, round_down
 from tidevault.model import Model, shop_model
 from tidevault.storage.store import TableStore, Transaction
 from tidevault.streaming.runner import UNTIL_CAUGHT_UP, StreamSettings, run_stream
-from tidevault.streaming.state import accumulate
+from tidevault.streaming.state import Tally
 
-THROUGHPUT = "topic_throughput"
+THROUGHPUT = Tally("topic_throughput", ["topic", "window_start"], greatest=["max_lag_ms"])
 LATE_AFTER_MS = 60_000
 _COUNTED = "topic_throughput_messages"
 
@@ -36,7 +36,7 @@ def count_messages(transaction: Transaction, batch: DataFrame) -> None:
         (lag_ms > LATE_AFTER_MS).cast("int").alias("late_messages"),
         lag_ms.alias("max_lag_ms"),
     )
-    accumulate(transaction, THROUGHPUT, counts, ["topic", "window_start"], greatest=["max_lag_ms"])
+    THROUGHPUT.add(transaction, counts)
 
 
 def stream_topic_throughput(
@@ -48,5 +48,5 @@ def stream_topic_throughput(
 ) -> DataFrame:
     """Keeps hourly message counts and the delivery lag of each topic up to date. Redeliveries count once."""
     topics, store = (model or shop_model()).topics, TableStore(spark, target)
-    run_stream(THROUGHPUT, settings.log(spark, source, topics), store, count_messages, settings)
-    return store.read(THROUGHPUT)
+    run_stream(THROUGHPUT.name, settings.log(spark, source, topics), store, count_messages, settings)
+    return THROUGHPUT.read(store.snapshot())

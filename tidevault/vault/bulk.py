@@ -4,74 +4,112 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidevault.cdc.changes import table_rows
+from tidevault.cdc.quarantine import quarantine
 from tidevault.functions.times import instant
 from tidevault.model import Hub, Link, Model, Satellite, SourceTable, shop_model
-from tidevault.operators.parallel import for_each
-from tidevault.operators.rows import filled, last_per_key, union_all, without_keys
+from tidevault.operators.parallel import run_all
+from tidevault.operators.rows import last_per_key, union_all, without_keys
 from tidevault.sources.tables import EXTRACTED_AT, SERIAL_IDS, read_table
+from tidevault.storage.scratch import scratch_scope
 from tidevault.storage.store import Snapshot, TableStore, Transaction
 from tidevault.vault.keys import load_keys
-from tidevault.vault.loader import Target, register_sources
-from tidevault.vault.satellites import first_versions, version_key
-
-# The extract of each source table that describes an entity or an order line.
-SHOP_EXTRACTS = {
-    "users": "shop_users",
-    "user_addresses": "user_addresses",
-    "products": "products",
-    "orders": "shop_orders",
-    "order_items": "order_items",
-    "shipments": "shipments",
-    "warehouses": "warehouses",
-    "pickup_points": "pickup_points",
-}
-# Extract rows come from no broker partition. This one sorts them before messages of the same instant.
-EXTRACT_PARTITION = -1
-
-
-def extract_as_changes(rows: DataFrame, table: SourceTable, id_column: str, extracted_at: datetime) -> DataFrame:
-    """An extract in the shape of its table's changes, ordered by serial id.
-
-    Keys and text are taken as given. A number too large for its attribute's type becomes null.
+from tidevault.vault.loader import classified_messages, register_sources, set_seam
+from tidevault.vault.merging import PARTITION_BY, merge_changes
+from tidevault.vault.satellites import EXTRACT_PARTITION, candidates, first_versions, history_key
+
+REJECTED_VALUES = "seed_rejected_values"
+# The source tables whose extract has another name.
+EXTRACT_NAMES = {"users": "shop_users", "orders": "shop_orders"}
+# The source tables that describe an entity or an order line.
+ENTITY_TABLES = "users user_addresses products orders order_items shipments warehouses pickup_points".split()
+
+
+def read_extracts(spark: SparkSession, data_dir: str, model: Model, moment: datetime) -> dict[SourceTable, DataFrame]:
+    """The extract of each table that has one. A row counts as a message at `moment` with its serial id as offset."""
+    names = {table: EXTRACT_NAMES.get(table.name, table.name) for table in model.tables}
+    return {
+        table: read_table(spark, data_dir, name).select(
+            F.lit(table.topic).alias("topic"),
+            F.lit(EXTRACT_PARTITION).alias("kafka_partition"),
+            F.col(SERIAL_IDS[name]).alias("kafka_offset"),
+            instant(moment).alias("kafka_ts"),
+            F.struct("*").alias("row"),
+        )
+        for table, name in names.items()
+        if name in SERIAL_IDS
+    }
+
+
+def seed_as_given(transaction: Transaction, extracts: Mapping[SourceTable, DataFrame]) -> None:
+    """Seeds from `read_extracts`, taking keys and text without checks.
+
+    A number too large for its attribute's type is null in the satellite, and kept in `REJECTED_VALUES`.
     """
 
-    def key_value(names: tuple[str, ...]) -> str:
-        return f"coalesce({', '.join([*(f'`{name}`' for name in names if name in rows.columns), 'NULL'])})"
+    def typed(table: SourceTable, rows: DataFrame) -> DataFrame:
+        def key_value(names: tuple[str, ...]) -> str:
+            known = (f"row.`{name}`" for name in names if name in rows.schema["row"].dataType.names)
+            return f"coalesce({', '.join([*known, 'NULL'])})"
+
+        return rows.selectExpr(
+            "*",
+            "false AS is_deleted",
+            *(f"CAST({key_value(k.names)} AS {k.hub.key.type.sql_type}) AS `{k.hub.key.name}`" for k in table.keys),
+            *(f"try_cast(row.`{each.member}` AS {each.type.sql_type}) AS `{each.name}`" for each in table.attributes),
+        )
 
-    return rows.selectExpr(
-        f"'{table.topic}' AS topic",
-        f"{EXTRACT_PARTITION} AS kafka_partition",
-        f"`{id_column}` AS kafka_offset",
-        "false AS is_deleted",
-        *(f"CAST({key_value(key.names)} AS {key.hub.key.type.sql_type}) AS `{key.hub.key.name}`" for key in table.keys),
-        *(f"try_cast(`{field.member}` AS {field.type.sql_type}) AS `{field.name}`" for field in table.attributes),
-    ).withColumn("kafka_ts", instant(extracted_at))
+    def rejected(table: SourceTable, rows: DataFrame) -> DataFrame:
+        fields = table.attributes
+        pairs = (f"'{each.member}', IF(`{each.name}` IS NULL, string(row.`{each.member}`), NULL)" for each in fields)
+        listed = f"stack({len(fields)}, {', '.join(pairs)}) AS (field, value)"
+        return rows.selectExpr("topic", "kafka_offset AS serial_id", listed).where("value IS NOT NULL")
 
+    changes = {table: typed(table, rows) for table, rows in extracts.items()}
+    lost = union_all(rejected(table, rows) for table, rows in changes.items())
+    lost = without_keys(lost, transaction.read_if_exists(REJECTED_VALUES), lost.columns)
+    run_all(transaction.spark, partial(_seed, transaction, changes), partial(transaction.append, REJECTED_VALUES, lost))
 
-def seed_vault(transaction: Transaction, extracts: Mapping[SourceTable, DataFrame]) -> None:
-    """Loads hubs, links and a first satellite version from extracts shaped by `extract_as_changes`.
+
+def seed_checked(transaction: Transaction, extracts: Mapping[SourceTable, DataFrame]) -> None:
+    """Seeds from `read_extracts` by the rules of the log: a row with a value that doesn't fit is quarantined whole."""
+    model = Model(tuple(extracts))
+    envelope = F.struct(F.lit("r").alias("op"), F.col("row").alias("after"))
+    value = F.to_json(envelope, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).cast("binary")
+    as_message = {"key_bytes": F.lit(None).cast("binary"), "value_bytes": value}
+    messages = union_all(rows.withColumns(as_message).drop("row") for rows in extracts.values())
+    classified = classified_messages(messages, model)
+    changes = {table: table_rows(classified.where("is_valid"), table) for table in extracts}
+    run_all(transaction.spark, partial(_seed, transaction, changes), partial(quarantine, transaction, classified))
+
+
+def _seed(transaction: Transaction, changes: Mapping[SourceTable, DataFrame]) -> None:
+    """Loads hubs, links and first versions.
 
     A parent with several rows is described by the one with the highest serial id. Parents that have a
     version already are left alone, so seeding twice adds nothing.
     """
-    model = Model(tuple(extracts))
+    model = Model(tuple(changes))
 
-    def seed(target: Target) -> None:
-        feeds = [extracts[table] for table in model.feeds(target)]
-        if isinstance(target, Satellite):
-            parent = target.parent.key_columns
-            latest = last_per_key(feeds[0].where(filled(*parent)), parent, ["kafka_offset"])
-            undescribed = without_keys(latest, transaction.read_if_exists(target.name), parent)
-            transaction.upsert(target.name, first_versions(undescribed, target), version_key(target))
-        else:
-            mentions = union_all(feed.select("topic", "kafka_ts", *target.key_columns) for feed in feeds)
-            load_keys(transaction, mentions, target)
+    def seed(satellite: Satellite) -> None:
+        key, rows = history_key(satellite), (candidates(changes[table], satellite) for table in model.feeds(satellite))
+        merge_changes(transaction, satellite)
+        latest = last_per_key(union_all(rows), key, ["kafka_offset"])
+        undescribed = without_keys(latest, transaction.read_if_exists(satellite.name), key)
+        transaction.append(satellite.name, first_versions(undescribed, satellite), PARTITION_BY)
 
-    register_sources(transaction, model)
-    for_each(transaction.spark, model.targets, seed)
+    mentions = union_all(rows.select("topic", "kafka_ts", *table.key_columns) for table, rows in changes.items())
+    run_all(
+        transaction.spark,
+        partial(load_keys, transaction, mentions, model, [*model.hubs, *model.links]),
+        partial(register_sources, transaction, model),
+        *(partial(seed, satellite) for satellite in model.satellites),
+    )
 
 
 def key_checksums(tables: Snapshot, model: Model) -> DataFrame:
@@ -90,11 +128,8 @@ def vault_bulk_load(
     spark: SparkSession, data_dir: str, target: str | None = None, extracted_at: datetime = EXTRACTED_AT
 ) -> DataFrame:
     """Seeds the shop's vault from its extracts, and returns checksums of the hubs and links."""
-    model, store = shop_model().only(*SHOP_EXTRACTS), TableStore(spark, target)
-    extracts = {
-        table: extract_as_changes(read_table(spark, data_dir, name), table, SERIAL_IDS[name], extracted_at)
-        for table, name in zip(model.tables, SHOP_EXTRACTS.values(), strict=True)
-    }
-    with store.transaction() as transaction:
-        seed_vault(transaction, extracts)
+    model, store = shop_model().only(*ENTITY_TABLES), TableStore(spark, target)
+    with scratch_scope(spark), store.transaction() as transaction:
+        seed_as_given(transaction, read_extracts(spark, data_dir, model, extracted_at))
+        set_seam(transaction, model.topics, extracted_at)
     return key_checksums(store.snapshot(), model)

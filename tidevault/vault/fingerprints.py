@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidevault.cdc.changes import valid_changes
-from tidevault.cdc.messages import MESSAGE_ID, image_as
-from tidevault.functions.hashing import hash_key, joined_text, list_hash, register_hash_functions, typed_hash
-from tidevault.functions.json_text import ascii_only, with_spaces
+from tidevault.cdc.messages import MESSAGE_ID
+from tidevault.cdc.raw_hashes import raw_hash_column, with_raw_hash
+from tidevault.functions.hashing import joined_text, list_hash, register_hash_functions, typed_hash
 from tidevault.model import Model, Satellite, shop_model
-from tidevault.operators.rows import computed_once, filled
+from tidevault.operators.rows import filled
 from tidevault.sources.tables import read_log, read_table
 
 
@@ -38,25 +38,6 @@ def register_typed_hashes(spark: SparkSession, model: Model) -> None:
             RETURN hash_key(coalesce(concat({joined}), ''))""")
 
 
-def with_raw_hash(changes: DataFrame, satellite: Satellite) -> DataFrame:
-    """Adds the `hash_diff` of the undecoded attributes, which the changes must have kept, and the delete flag.
-
-    It is the hash key of their JSON array in ASCII, with a space after each separator.
-    """
-
-    def element(name: str) -> str:
-        # Only a variant keeps the quotes of a string, and only the text keeps the order of nested members.
-        quoted = f"to_json(_json.`{name}`)"
-        return f"IF(startswith({quoted}, '\"'), {quoted}, coalesce(string(image.`{name}`), 'null'))"
-
-    members = [field.member for field in satellite.attributes]
-    elements = ", ".join(map(element, members))
-    variants = image_as(f"struct<{', '.join(f'`{name}`: variant' for name in members)}>")
-    array = f"concat('[', concat_ws(',', {elements}, CAST(is_deleted AS STRING)), ']')"
-    listed = computed_once(changes, {"_array": array}, given={"_json": variants})
-    return listed.withColumn("hash_diff", hash_key(with_spaces(ascii_only(F.col("_array"))))).drop("_array")
-
-
 def hash_diff_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints addresses with the generic list hash, and offers that hash to the session's SQL."""
     register_hash_functions(spark)
@@ -76,4 +57,5 @@ def sat_loader_hash_diff(spark: SparkSession, data_dir: str, table: str = "users
     satellite = model.satellites[0]
     parent = satellite.parent.key_columns
     changes = valid_changes(read_log(spark, data_dir), model, kept=satellite.attributes).where(filled(*parent))
-    return with_raw_hash(changes, satellite).select(*MESSAGE_ID, *parent, "hash_diff").distinct()
+    hashed = with_raw_hash(changes, model, satellite).withColumnRenamed(raw_hash_column(satellite), "hash_diff")
+    return hashed.select(*MESSAGE_ID, *parent, "hash_diff").distinct()

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import zip_longest
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidevault.cdc.decoding import by_topic
 from tidevault.cdc.messages import SERVICE_SQL
 from tidevault.functions.hashing import hash_key_sql, link_key
+from tidevault.functions.sql_text import struct_of
 from tidevault.functions.times import NOW_SQL
-from tidevault.model import Hub, Link
-from tidevault.operators.rows import filled, not_yet_stored
+from tidevault.model import Hub, Link, Model
+from tidevault.operators.parallel import for_each
+from tidevault.operators.rows import filled, not_yet_stored, union_all
+from tidevault.storage.scratch import materialize
 from tidevault.storage.store import Transaction
 
 # Every vault row names the source system of its topic, and when it was written.
@@ -24,30 +31,41 @@ def parent_id(parent: Hub | Link) -> Column:
     return link_key({hub.name: F.col(hub.key.name) for hub in parent.hubs}).alias(parent.id_column)
 
 
-def key_rows(changes: DataFrame, target: Hub | Link) -> DataFrame:
-    """One row for each key, or combination of keys, that the changes mention without a null.
+def load_keys(transaction: Transaction, changes: DataFrame, model: Model, targets: Sequence[Hub | Link]) -> None:
+    """Inserts the keys, or combinations of keys without a null, that the hubs and links don't have yet.
 
-    The first mention gives the source and `first_seen`. A link keeps its business keys beside the hubs' hash
-    keys, so that a row whose hub is missing can still be named.
+    One query finds them for all tables. Their first mention among these changes gives the source and `first_seen`;
+    stored rows never change, not even for an earlier mention that is loaded later.
     """
-    hub_ids = [parent_id(hub) for hub in target.hubs if hub != target]
-    return (
-        changes.where(filled(*target.key_columns))
-        .groupBy(*target.key_columns)
-        .agg(F.expr("min(struct(kafka_ts, topic)) AS _first"))
-        .select(*target.key_columns, "_first.*")
-        .select(
-            parent_id(target),
-            *hub_ids,
-            *target.key_columns,
-            F.expr(SOURCE_ID),
-            F.col("kafka_ts").alias("first_seen"),
-            F.expr(LOAD_TIME),
-        )
-    )
+    if not targets:
+        return
+    columns = ["target", *(f"key_{number}" for number in range(max(len(target.hubs) for target in targets)))]
+
+    def entry(target: Hub | Link) -> str:
+        values = [f"'{target.name}'", *(f"string(`{key}`)" for key in target.key_columns)]
+        return struct_of(dict(zip_longest(columns, values, fillvalue="''")))
 
+    fed = {table: [entry(target) for target in targets if table in model.feeds(target)] for table in model.tables}
+    listed = by_topic({table: f"array({', '.join(entries)})" for table, entries in fed.items() if entries})
+    mentions = changes.selectExpr("kafka_ts", "topic", f"inline({listed})").where(filled(*columns))
+    firsts = mentions.groupBy(columns).agg(F.expr("min(struct(kafka_ts, topic)) AS first"))
+    loaded = [target for target in targets if transaction.folders(target.name)]
+    stored = [transaction.read(target.name).selectExpr(f"inline(array({entry(target)}))") for target in loaded]
+    new = materialize(not_yet_stored(firsts, union_all(stored) if stored else None, columns))
+    growing = {name for (name,) in new.select("target").distinct().collect()} if stored else None
+    due = [each for each in targets if growing is None or each.name in growing or each.name not in transaction.tables]
+    for_each(transaction.spark, due, lambda target: transaction.append(target.name, _key_rows(new, target)))
 
-def load_keys(transaction: Transaction, changes: DataFrame, target: Hub | Link) -> DataFrame:
-    """Inserts the keys that the hub or link doesn't have yet and returns them. Stored rows never change."""
-    stored = transaction.read_if_exists(target.name)
-    return transaction.append(target.name, not_yet_stored(key_rows(changes, target), stored, target.key_columns))
+
+def _key_rows(entries: DataFrame, target: Hub | Link) -> DataFrame:
+    """A link keeps its business keys beside the hubs' hash keys, so that a row whose hub is missing can be named."""
+    keys = (f"CAST(key_{n} AS {hub.key.type.sql_type}) AS `{hub.key.name}`" for n, hub in enumerate(target.hubs))
+    rows = entries.where(F.col("target") == target.name).selectExpr(*keys, "first.*")
+    return rows.select(
+        parent_id(target),
+        *(parent_id(hub) for hub in target.hubs if hub != target),
+        *target.key_columns,
+        F.expr(SOURCE_ID),
+        F.col("kafka_ts").alias("first_seen"),
+        F.expr(LOAD_TIME),
+    )

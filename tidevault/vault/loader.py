@@ -5,44 +5,76 @@ Hash keys follow from business keys, so no table waits for another and all of th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.cdc.changes import DELIVERY, classify, decode_changes, decoded_columns, materialize_by_topic, table_rows
-from tidevault.cdc.messages import in_topics
-from tidevault.cdc.quarantine import QUARANTINE, quarantine
+from tidevault.cdc.changes import classify, decode_changes, decoded_columns, materialize_by_topic, table_rows
+from tidevault.cdc.messages import event_time, in_topics
+from tidevault.cdc.quarantine import quarantine
 from tidevault.cdc.staging import LAST_RUN, staged_messages
-from tidevault.model import Hub, Link, Model, Satellite
+from tidevault.functions.times import instant
+from tidevault.model import Model, Satellite, Target
 from tidevault.operators.parallel import for_each, run_all
 from tidevault.operators.rows import union_all
 from tidevault.storage.scratch import scratch_scope
 from tidevault.storage.store import Snapshot, TableStore, Transaction
 from tidevault.vault.keys import load_keys
-from tidevault.vault.satellites import load_satellite
+from tidevault.vault.merging import merge_changes, pending_table, queue_changes, unseen_changes
+from tidevault.vault.satellites import candidates
 from tidevault.vault.source_systems import upsert_sources
 
-# The marks that hold the last staging run that the vault includes, and the sources last registered.
+# Marks: the last staging run that the vault includes, the sources last registered, and the times from which the
+# log continues each seeded topic and each migrated satellite.
 LOADED_RUN = "vault_run"
 _REGISTERED = "registered_sources"
+_SEAMS = "seeded_at"
+TAKEOVERS = "taken_over_at"
 
-Target = Hub | Link | Satellite
 
+def load_changes(
+    transaction: Transaction, changes: DataFrame, model: Model, targets: Sequence[Target], queue: bool = False
+) -> None:
+    """Applies decoded changes, as `decode_changes` gives them, to some of the model's tables.
 
-def load_changes(transaction: Transaction, changes: DataFrame, model: Model, targets: Sequence[Target]) -> None:
-    """Applies decoded changes, as `decode_changes` gives them, to some of the model's tables."""
-
-    def load(target: Target) -> None:
-        feeds = model.feeds(target)
-        if isinstance(target, Satellite):
-            load_satellite(transaction, table_rows(changes, feeds[0], DELIVERY), target)
+    They may come late or again. Those that a seed or a migrated satellite holds already are skipped. With `queue`,
+    satellites leave them pending for `merge_satellites`.
+    """
+    seams = transaction.marks.get(_SEAMS, {})
+    for seam in set(seams.values()):
+        is_seeded = in_topics([topic for topic in seams if seams[topic] == seam])
+        changes = changes.where(~is_seeded | (event_time() >= instant(datetime.fromisoformat(seam))))
+
+    def load(satellite: Satellite) -> None:
+        rows = union_all(candidates(table_rows(changes, table), satellite) for table in model.feeds(satellite))
+        if takeover := transaction.marks.get(TAKEOVERS, {}).get(satellite.name):
+            rows = rows.where(F.col("effective_from") >= instant(datetime.fromisoformat(takeover)))
+        if queue:
+            queue_changes(transaction, rows, satellite)
         else:
-            load_keys(transaction, changes.where(in_topics([table.topic for table in feeds])), target)
+            merge_changes(transaction, satellite, unseen_changes(transaction, rows, satellite))
+
+    keyed = [target for target in targets if not isinstance(target, Satellite)]
+    satellite_loads = (partial(load, target) for target in targets if isinstance(target, Satellite))
+    run_all(transaction.spark, partial(load_keys, transaction, changes, model, keyed), *satellite_loads)
+
+
+def set_seam(transaction: Transaction, topics: Sequence[str], seam: datetime) -> None:
+    """Makes all later loads skip the topics' changes that happened before a seed was taken. The first seam stays."""
+    transaction.marks[_SEAMS] = dict.fromkeys(topics, seam.isoformat()) | transaction.marks.get(_SEAMS, {})
 
-    slowest_first = sorted(targets, key=lambda target: not isinstance(target, Satellite))
-    for_each(transaction.spark, slowest_first, load)
+
+def merge_satellites(transaction: Transaction, model: Model, min_share: float = 0.0, min_bytes: int = 0) -> None:
+    """Merges the pending changes of each satellite where they have reached a share of its size, and `min_bytes`."""
+
+    def size(name: str) -> int:
+        return sum(transaction.folders(name).values())
+
+    due = [each for each in model.satellites if size(pending_table(each)) > max(min_share * size(each.name), min_bytes)]
+    for_each(transaction.spark, due, partial(merge_changes, transaction))
 
 
 def load_tables(store: TableStore, messages: DataFrame, model: Model, names: Sequence[str]) -> Snapshot:
@@ -65,31 +97,24 @@ def register_sources(transaction: Transaction, model: Model) -> None:
 
 def load_staged(transaction: Transaction, model: Model) -> None:
     """Brings the vault up to date with staging, and quarantines the new messages that it can't use."""
-    is_new = F.col("load_run") > transaction.marks.get(LOADED_RUN, 0)
     with scratch_scope(transaction.spark):
-        _apply_staged(transaction, model, staged_messages(transaction).where(is_new))
-    transaction.marks[LOADED_RUN] = transaction.marks[LAST_RUN]
-
+        queue_staged(transaction, model)
+        merge_satellites(transaction, model)
 
-def retry_invalid(transaction: Transaction, model: Model) -> None:
-    """Tries the messages quarantined for an invalid field again, as after a length in the model was raised."""
-    quarantined = transaction.read(QUARANTINE)
-    is_retried = (F.col("reason") == "invalid_field") & in_topics(model.topics)
-    transaction.replace(QUARANTINE, quarantined.where(~is_retried))
-    _apply_staged(transaction, model, quarantined.where(is_retried))
 
+def queue_staged(transaction: Transaction, model: Model, last_run: DataFrame | None = None) -> None:
+    """`load_staged` without the merge. Given the rows of the `last_run`, it reads no others unless some are due."""
+    loaded = transaction.marks.get(LOADED_RUN, 0)
+    if last_run is None or loaded + 1 != transaction.marks[LAST_RUN]:
+        last_run = staged_messages(transaction).where(F.col("load_run") > loaded)
+    queue_messages(transaction, classified_messages(last_run, model), model)
+    transaction.marks[LOADED_RUN] = transaction.marks[LAST_RUN]
 
-def _apply_staged(transaction: Transaction, model: Model, pending: DataFrame) -> None:
-    """Loads some staged messages, which may have arrived before others that the vault has already.
 
-    That happens whenever one partition lags. So each topic is applied again from its earliest pending message
-    on. For batches in arrival order that is just the pending messages.
-    """
-    earliest = pending.where(in_topics(model.topics)).groupBy("topic").agg(F.min("kafka_ts"))
-    starts = dict(earliest.take(len(model.topics)))
-    since = [f"topic = '{topic}' AND kafka_ts >= TIMESTAMP_NTZ '{start}'" for topic, start in starts.items()]
-    classified = materialize_by_topic(
-        classify(staged_messages(transaction).where(" OR ".join(since) or "false"), model).selectExpr(
+def classified_messages(messages: DataFrame, model: Model) -> DataFrame:
+    """What the vault and the quarantine need of `classify`, materialized."""
+    return materialize_by_topic(
+        classify(messages, model).selectExpr(
             *(f"`{name}`" for name in decoded_columns(model)),
             "is_valid",
             "reason",
@@ -97,19 +122,24 @@ def _apply_staged(transaction: Transaction, model: Model, pending: DataFrame) ->
             *(f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in ("key_bytes", "value_bytes")),
         )
     )
-    due = [
-        target
-        for target in model.targets
-        if target.name not in transaction.tables or any(table.topic in starts for table in model.feeds(target))
-    ]
+
+
+def queue_messages(transaction: Transaction, classified: DataFrame, model: Model) -> None:
+    """Hands distinct `classified_messages` to the tables that their topics feed, or to the quarantine."""
+    topics = {topic for (topic,) in classified.where("is_valid").select("topic").distinct().collect()}
+    due = [target for target in model.targets if _is_due(transaction, model, target, topics)]
     run_all(
         transaction.spark,
-        partial(load_changes, transaction, classified.where("is_valid"), model, due),
+        partial(load_changes, transaction, classified.where("is_valid"), model, due, queue=True),
         partial(quarantine, transaction, classified),
         partial(register_sources, transaction, model),
     )
 
 
+def _is_due(tables: Snapshot, model: Model, target: Target, topics: Collection[str]) -> bool:
+    return target.name not in tables.tables or any(table.topic in topics for table in model.feeds(target))
+
+
 def backfill_new_tables(store: TableStore, model: Model) -> list[str]:
     """Fills the tables that the model has gained from all staged messages, and returns their names.
 
@@ -120,26 +150,3 @@ def backfill_new_tables(store: TableStore, model: Model) -> list[str]:
     if missing:
         load_tables(store, staged_messages(tables), model, missing)
     return missing
-
-
-def table_counts(tables: Snapshot, model: Model) -> DataFrame:
-    """The size of each vault table; for satellites also the open versions and those opened by deletes."""
-
-    def ones(target: Target) -> DataFrame:
-        flags = ("is_current", "is_deleted") if isinstance(target, Satellite) else ()
-        return tables.read(target.name).selectExpr(f"'{target.name}' AS table_name", "1 AS one", *flags)
-
-    names = ", ".join(f"('{target.name}')" for target in model.targets)
-    is_satellite = F.col("table_name").isin([satellite.name for satellite in model.satellites])
-    listed = tables.spark.sql(f"""
-        SELECT table_name, 0 AS one, false AS is_current, false AS is_deleted
-        FROM VALUES {names} AS listed(table_name)""")
-    return (
-        union_all([listed, *map(ones, model.targets)])
-        .groupBy("table_name")
-        .agg(
-            F.sum("one").alias("row_count"),
-            F.when(is_satellite, F.count_if("is_current")).alias("current_count"),
-            F.when(is_satellite, F.count_if("is_deleted")).alias("delete_count"),
-        )
-    )

@@ -12,27 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidevault.cdc.changes import change_history
+from tidevault.cdc.messages import service_name
 from tidevault.cdc.staging import stage_messages
 from tidevault.model import Hub, Link, Model, bundled_model, shop_model
 from tidevault.operators.rows import union_all
-from tidevault.sources.tables import LOG_TABLE, read_log, read_table
+from tidevault.sources.tables import read_log
 from tidevault.storage.store import TableStore
-from tidevault.vault.loader import load_staged, load_tables, register_sources, table_counts
-from tidevault.vault.satellites import versions_with_absorbed
+from tidevault.vault.loader import load_staged, load_tables, register_sources
+from tidevault.vault.reading import Vault, table_counts
+from tidevault.vault.satellites import candidates, versions_with_absorbed
 from tidevault.vault.source_systems import SOURCE_SYSTEM
 
 VERSION_COLUMNS = ("version", "effective_from", "effective_to", "is_current", "is_deleted")
 TRACKED_PRODUCT_ATTRIBUTES = ("price", "is_active", "product_name")
 
 
-def shop_vault(spark: SparkSession, data_dir: str | None, target: str | None, names: Sequence[str]) -> TableStore:
-    """The store with the shop's vault. Given a `data_dir`, the named tables are first loaded from its log."""
+def shop_vault(spark: SparkSession, data_dir: str | None, target: str | None, names: Sequence[str]) -> Vault:
+    """The shop's vault at `target`. Given a `data_dir`, the named tables are first loaded from its log."""
     if not data_dir and not target:
         raise ValueError("name a log to load, a target that holds a vault, or both")
     store = TableStore(spark, target)
     if data_dir:
         load_tables(store, read_log(spark, data_dir), shop_model(), names)
-    return store
+    return Vault(store.snapshot(), shop_model())
 
 
 def vault_load_any_config(
@@ -41,7 +43,7 @@ def vault_load_any_config(
     """Stages the log and loads the vault of any model, by default the bundled marketing one. Counts its tables."""
     model, store = model or bundled_model("marketing"), TableStore(spark, target)
     with store.transaction() as transaction:
-        stage_messages(transaction, read_table(spark, data_dir, LOG_TABLE), model.topics)
+        stage_messages(transaction, read_log(spark, data_dir), model.topics)
         load_staged(transaction, model)
     return table_counts(store.snapshot(), model)
 
@@ -77,7 +79,7 @@ def hub_load(spark: SparkSession, data_dir: str, target: str | None = None, mode
 def link_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Loads the shop's links, each between two hubs. A pair that was ever seen stays."""
     model = shop_model()
-    tables = shop_vault(spark, data_dir, target, [link.name for link in model.links]).snapshot()
+    tables = shop_vault(spark, data_dir, target, [link.name for link in model.links])
 
     def listing(link: Link) -> DataFrame:
         left, right = link.hubs
@@ -113,12 +115,21 @@ def sat_product_tracked(
     """Rebuilds product versions on the tracked attributes alone, and counts the changes that each absorbed."""
     table = shop_model().table("products")
     satellite = replace(table.satellites[0], name="sat_product_tracked", tracked=tuple(tracked))
-    changes = change_history(read_log(spark, data_dir), table, *satellite.attribute_names)
+    changes = candidates(change_history(read_log(spark, data_dir), table, *satellite.attribute_names), satellite)
     stored = TableStore(spark, target).publish(satellite.name, versions_with_absorbed(changes, satellite))
     shown = ("price", "is_active", "product_name", "category", "brand", "weight_grams")
     return stored.select("product_sku", *VERSION_COLUMNS, *shown, "absorbed_changes")
 
 
+def sat_multi_source(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Loads an order's status from two services into one satellite, with a separate history for each of them."""
+    model = bundled_model("order_status")
+    names = [table.name for table in model.targets]
+    stored = load_tables(TableStore(spark, target), read_log(spark, data_dir), model, names).read("sat_order_status")
+    source = service_name().alias("source_code")
+    return stored.select("order_external_id", source, "version", "source_system_id", *VERSION_COLUMNS[1:], "status")
+
+
 def sat_movement_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Loads shipment scans into an insert-only satellite: one row per distinct scan, and none is ever closed."""
     table = shop_model().table("shipment_movements")

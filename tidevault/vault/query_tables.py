@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from tidevault.functions.times import day_of, instant
 from tidevault.model import Satellite, shop_model
 from tidevault.operators.rows import filled, union_all
-from tidevault.storage.store import Snapshot
 from tidevault.vault.loads import shop_vault
-from tidevault.vault.satellites import current_versions
+from tidevault.vault.reading import Vault
 
 # For each satellite of a shipment: the name of its version's start, and the attribute shown from it.
 SHIPMENT_POINT_IN_TIME = {
@@ -33,9 +32,9 @@ BRIDGE_TABLES = (
 )
 
 
-def current_state(tables: Snapshot, satellite: Satellite) -> DataFrame:
+def current_state(vault: Vault, satellite: Satellite) -> DataFrame:
     """One row per parent with its present attributes. Deleted parents stay, marked, with their last image."""
-    return current_versions(tables, satellite.name).select(
+    return vault.current(satellite.name).select(
         *satellite.parent.key_columns,
         *satellite.attribute_names,
         "is_deleted",
@@ -45,11 +44,12 @@ def current_state(tables: Snapshot, satellite: Satellite) -> DataFrame:
 
 
 def daily_census(versions: DataFrame, attribute: str) -> DataFrame:
-    """How many parents had each value of an attribute at the end of each day on which that number moved.
+    """How many parents had each value of an attribute at the end of each day, up to the last version's day.
 
-    A version counts in at its start and out at its end, so no version is repeated for the days in between.
-    Deleted parents don't count, nor do versions that lasted less than until the end of their first day.
+    A version counts in at its start and out at its end, so only the totals are repeated for the days in between.
+    Deleted parents don't count. A value that nobody has is listed just on the day when it loses its last parent.
     """
+    last_day = F.lit(versions.agg(F.max(day_of("effective_from"))).first()[0]).cast("date")
     lasting = versions.where(~F.col("is_deleted") & ~day_of("effective_from").eqNullSafe(day_of("effective_to")))
     so_far = Window.partitionBy(attribute).orderBy("day")
     return (
@@ -59,11 +59,14 @@ def daily_census(versions: DataFrame, attribute: str) -> DataFrame:
         .agg(F.sum("step").alias("net_change"))
         .where("net_change != 0")
         .withColumn("parents", F.sum("net_change").over(so_far))
+        .withColumn("steady_until", F.coalesce(F.lead("day").over(so_far) - 1, last_day))
+        .selectExpr("*", "explode(sequence(0, IF(parents > 0, datediff(steady_until, day), 0))) AS later")
+        .selectExpr("day + later AS day", f"`{attribute}`", "IF(later = 0, net_change, 0) AS net_change", "parents")
     )
 
 
 def point_in_time(
-    tables: Snapshot, key: str, satellites: Mapping[str, tuple[str, str]], snapshots: Sequence[date]
+    vault: Vault, key: str, satellites: Mapping[str, tuple[str, str]], snapshots: Sequence[date]
 ) -> DataFrame:
     """The version of each satellite in force at each snapshot, for the parents that have any by then.
 
@@ -75,7 +78,7 @@ def point_in_time(
         lambda moment: (F.col("effective_from") <= moment) & (F.col("is_current") | (moment < F.col("effective_to"))),
     )
     in_force = union_all(
-        tables.read(name).select(
+        vault.read(name).select(
             F.explode(covered).alias("snapshot_ts"), key, F.col("effective_from").alias(start), attribute
         )
         for name, (start, attribute) in satellites.items()
@@ -84,11 +87,11 @@ def point_in_time(
     return in_force.groupBy("snapshot_ts", key).agg(*(F.max(name).alias(name) for name in (*starts, *attributes)))
 
 
-def order_bridge(tables: Snapshot) -> DataFrame:
+def order_bridge(vault: Vault) -> DataFrame:
     """Every path from a described order to its users, shipments, and their warehouses and pickup points."""
 
     def link(name: str, *columns: str) -> DataFrame:
-        return tables.read(name).select(*columns)
+        return vault.read(name).select(*columns)
 
     order, shipment = "order_external_id", "shipment_external_id"
     routes = (
@@ -97,7 +100,7 @@ def order_bridge(tables: Snapshot) -> DataFrame:
         .join(link("link_shipment_pickup_point", shipment, "pickup_point_code"), shipment, "left")
     )
     users = (
-        current_versions(tables, "sat_order_details")
+        vault.current("sat_order_details")
         .select(order)
         .join(link("link_order_user", order, "user_external_id"), order, "left")
     )
@@ -109,7 +112,7 @@ def order_bridge(tables: Snapshot) -> DataFrame:
 def sat_current_state(spark: SparkSession, data_dir: str | None, target: str | None = None) -> DataFrame:
     """Reads every user's current state from the users satellite, with deleted accounts marked."""
     satellite = shop_model().target("sat_user_details")
-    return current_state(shop_vault(spark, data_dir, target, [satellite.name]).snapshot(), satellite)
+    return current_state(shop_vault(spark, data_dir, target, [satellite.name]), satellite)
 
 
 def order_backlog_daily(spark: SparkSession, data_dir: str | None, target: str | None = None) -> DataFrame:
@@ -126,13 +129,13 @@ def vault_point_in_time(
     weeks: int = 13,
 ) -> DataFrame:
     """Writes a point-in-time table that aligns each shipment's three satellites at weekly snapshots."""
-    store = shop_vault(spark, data_dir, target, list(SHIPMENT_POINT_IN_TIME))
+    vault = shop_vault(spark, data_dir, target, list(SHIPMENT_POINT_IN_TIME))
     snapshots = [first_day + timedelta(weeks=week) for week in range(weeks)]
-    aligned = point_in_time(store.snapshot(), "shipment_external_id", SHIPMENT_POINT_IN_TIME, snapshots)
-    return store.publish("pit_shipment", aligned)
+    aligned = point_in_time(vault, "shipment_external_id", SHIPMENT_POINT_IN_TIME, snapshots)
+    return vault.store.publish("pit_shipment", aligned)
 
 
 def vault_order_bridge(spark: SparkSession, data_dir: str | None, target: str | None = None) -> DataFrame:
     """Writes the bridge table from orders to users, shipments, warehouses and pickup points."""
-    store = shop_vault(spark, data_dir, target, BRIDGE_TABLES)
-    return store.publish("bridge_order", order_bridge(store.snapshot()))
+    vault = shop_vault(spark, data_dir, target, BRIDGE_TABLES)
+    return vault.store.publish("bridge_order", order_bridge(vault))

@@ -1,68 +1,83 @@
 """Satellites: the history of each parent's attributes, versioned set-wise instead of message by message.
 
-A change opens a version if it is its parent's first, or differs from the previous change in a compared
-attribute or in being a delete. Changes apply in arrival order, and a version is effective from the arrival
-of the change that opened it, so the result depends on the log alone and not on when or how it was loaded.
+Each source has its own history of a parent. A change opens a version if it is that history's first, or differs
+from the previous change in a compared attribute or in being a delete. Changes apply in arrival order, and a
+version is effective from the arrival of the change that opened it. So the versions depend on the log alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.cdc.changes import DELIVERY
 from tidevault.cdc.decoding import sent_column
+from tidevault.cdc.messages import MESSAGE_ID
+from tidevault.cdc.raw_hashes import raw_hash_column
 from tidevault.functions.hashing import content_hash
 from tidevault.model import Satellite
-from tidevault.operators.rows import filled, first_per_key, not_yet_stored, time_span, union_all, with_keys
+from tidevault.operators.rows import filled, first_per_key, not_yet_stored, union_all, with_keys
 from tidevault.operators.timeline import Timeline, following, position, running_sum, total
 from tidevault.storage.scratch import materialize
-from tidevault.storage.store import Snapshot, Transaction
 from tidevault.vault.keys import LOAD_TIME, SOURCE_ID, parent_id
 
-# A satellite has one topic, so these columns of its rows give the arrival order.
-_ARRIVAL = ("effective_from", "kafka_partition", "kafka_offset")
+# Versions that come from no message name one of these as their partition. They precede all that do.
+EXTRACT_PARTITION = -1
+MIGRATED_PARTITION = -2
+
+_ARRIVAL = ("effective_from", *MESSAGE_ID)
 _NEVER = "CAST(NULL AS TIMESTAMP_NTZ)"
 
 
-def load_satellite(transaction: Transaction, changes: DataFrame, satellite: Satellite) -> DataFrame:
-    """Applies a table's changes to its satellite, and returns the rows that were added or closed.
+def history_key(satellite: Satellite) -> list[str]:
+    """The columns that identify a history. They hold business keys, because hash keys can collide."""
+    return [*satellite.parent.key_columns, "source_system_id"]
 
-    The changes must be cheap to read. A redelivery opens no version, and applying them again writes nothing.
-    """
-    stored = transaction.read_if_exists(satellite.name)
-    if satellite.insert_only:
-        return transaction.append(satellite.name, new_facts(changes, satellite, stored))
-    rows = versions(changes, satellite) if stored is None else revised_versions(changes, satellite, stored)
-    return transaction.upsert(satellite.name, rows, version_key(satellite))
+
+def candidates(changes: DataFrame, satellite: Satellite) -> DataFrame:
+    """The changes of one source table that concern the satellite, as rows that may become versions."""
+    relevant = changes.where(filled(*satellite.parent.key_columns))
+    if satellite.only_when_sent:
+        relevant = relevant.where(sent_column(satellite))
+    return relevant.select(
+        *satellite.parent.key_columns,
+        F.expr(SOURCE_ID),
+        F.col("kafka_ts").alias("effective_from"),
+        *MESSAGE_ID,
+        "is_deleted",
+        *satellite.attribute_names,
+        # It comes last because Catalyst doubles the constraints that it tracks for each renamed input after it.
+        (F.col(raw_hash_column(satellite)) if satellite.raw_hash else typed_hash_diff(satellite)).alias("hash_diff"),
+    )
 
 
-def version_key(satellite: Satellite) -> list[str]:
-    """The columns that identify a satellite row. They are business keys, because hash keys can collide."""
-    return [*satellite.parent.key_columns, "version"]
+def typed_hash_diff(satellite: Satellite) -> Column:
+    """The fingerprint of the decoded attributes that are compared, and of the delete flag."""
+    return content_hash([*satellite.compared_names, "is_deleted"])
 
 
-def current_versions(tables: Snapshot, name: str) -> DataFrame:
-    """Each parent's last version in a stored satellite, also if a delete opened it."""
-    return tables.read(name).where("is_current")
+def versions(history: DataFrame, satellite: Satellite) -> DataFrame:
+    """The whole satellite from all its `candidates`."""
+    return _each_as_version(_in_order(history, satellite).changes_in("hash_diff"), satellite)
 
 
-def versions(changes: DataFrame, satellite: Satellite) -> DataFrame:
-    """The whole satellite from a complete history of changes."""
-    timeline = _in_arrival_order(_candidates(changes, satellite), satellite)
-    opened = timeline.changes_in("hash_diff").scan(version=position(), _next=following("effective_from"))
-    return _as_satellite(opened.rows, satellite)
+def inherited_versions(rows: DataFrame, satellite: Satellite) -> DataFrame:
+    """A version for every row in the shape of `candidates`, whether or not it differs from the one before."""
+    return _each_as_version(_in_order(rows, satellite), satellite)
+
+
+def _each_as_version(timeline: Timeline, satellite: Satellite) -> DataFrame:
+    return _as_satellite(timeline.scan(version=position(), _next=following("effective_from")).rows, satellite)
 
 
-def first_versions(changes: DataFrame, satellite: Satellite) -> DataFrame:
-    """Satellite rows for parents that have exactly one change each."""
-    return _as_satellite(_candidates(changes, satellite).withColumn("version", F.lit(1)), satellite, end=_NEVER)
+def first_versions(rows: DataFrame, satellite: Satellite) -> DataFrame:
+    """Satellite rows for histories that have exactly one of the `candidates` each."""
+    return _as_satellite(rows.withColumn("version", F.lit(1)), satellite, end=_NEVER)
 
 
-def versions_with_absorbed(changes: DataFrame, satellite: Satellite) -> DataFrame:
-    """`versions` of distinct changes, with the `absorbed_changes` that came while each was in force."""
+def versions_with_absorbed(history: DataFrame, satellite: Satellite) -> DataFrame:
+    """`versions`, with the `absorbed_changes` that came while each was in force."""
     opened = (
-        _in_arrival_order(_candidates(changes, satellite), satellite)
+        _in_order(history, satellite)
         .scan(_change=position(), _changes=total(F.lit(1)))
         .changes_in("hash_diff")
         .scan(version=position(), _next=following("effective_from", "_change"))
@@ -71,90 +86,53 @@ def versions_with_absorbed(changes: DataFrame, satellite: Satellite) -> DataFram
     return _as_satellite(opened.rows, satellite, absorbed)
 
 
-def revised_versions(changes: DataFrame, satellite: Satellite, stored: DataFrame) -> DataFrame:
-    """The rows to upsert so that a stored satellite includes further changes.
-
-    Only the touched parents' versions that were in force when the first change arrived, or later, are read:
-    for changes that come in order, one row per parent. They are versioned again together with the changes.
-    A change that arrived before stored ones falls into its place too. That is exact if the caller also
-    passes the changes since then once more, because one of them may have left no version of its own.
-    """
-    parent = satellite.parent.key_columns
-    candidates = _candidates(changes, satellite)
-    if (span := time_span(candidates, "effective_from")) is None:
-        return stored.limit(0)
-    in_force = with_keys(stored.where(F.col("is_current") | (F.col("effective_to") >= span[0])), candidates, parent)
-    known = in_force.select(*candidates.drop(DELIVERY).columns, F.struct("version", "effective_to").alias("_stored"))
-    merged = materialize(union_all([candidates, known]).withColumn("_is_new", F.col("_stored").isNull()))
-    # Counting goes on from the first stored version. Further changes never lower the number of versions,
-    # so the upsert leaves no stale row behind.
-    step = F.expr("IF(before IS NULL, coalesce(_stored.version, 1), 1)")
+def continued_versions(tails: DataFrame, satellite: Satellite, row_count: int | None = None) -> DataFrame:
+    """The versions of the ends of some histories. Each end starts with a stored `version`, if there is one."""
+    step = F.expr("IF(before IS NULL, coalesce(_stored, 1), 1)")
     opened = (
-        _in_arrival_order(merged, satellite)
+        _in_order(tails.withColumnRenamed("version", "_stored"), satellite, row_count)
         .changes_in("hash_diff")
         .scan(version=running_sum(step), _next=following("effective_from"))
     )
-    altered = opened.rows.where("NOT (version <=> _stored.version AND _next.effective_from <=> _stored.effective_to)")
-    return _as_satellite(altered, satellite)
+    return _as_satellite(opened.rows, satellite)
 
 
-def new_facts(changes: DataFrame, satellite: Satellite, stored: DataFrame | None = None) -> DataFrame:
-    """The rows to append to an insert-only satellite: each parent's distinct facts that it lacks.
+def new_facts(rows: DataFrame, satellite: Satellite, stored: DataFrame | None = None) -> DataFrame:
+    """The rows to append to an insert-only satellite: the distinct facts among `candidates` that it lacks.
 
-    Deletes state no fact. `version` numbers a parent's facts in the order in which they were first seen.
+    Deletes state no fact. `version` numbers a history's facts in the order in which they were first seen.
     """
-    parent = satellite.parent.key_columns
-    fact = [*parent, *satellite.compared_names]
-    facts = first_per_key(_candidates(changes, satellite).where("NOT is_deleted"), fact, _ARRIVAL)
+    key = history_key(satellite)
+    fact = [*key, *satellite.compared_names]
+    facts = first_per_key(rows.where("NOT is_deleted"), fact, _ARRIVAL)
     facts = materialize(not_yet_stored(facts, stored, fact)).withColumn("_step", F.lit(1))
     if stored is not None:
-        # These rows have no arrival, so they sort first and start each parent's count at its stored facts.
-        counts = with_keys(stored, facts, parent).groupBy(*parent).agg(F.max("version").alias("_step"))
+        # These rows have no arrival, so they sort first and start each count at the stored facts.
+        counts = with_keys(stored, facts, key).groupBy(*key).agg(F.max("version").alias("_step"))
         facts = union_all([facts, materialize(counts)])
-    numbered = Timeline.of(facts, parent, _ARRIVAL).scan(version=running_sum(F.col("_step"))).rows
+    numbered = Timeline.of(facts, key, _ARRIVAL).scan(version=running_sum(F.col("_step"))).rows
     return _as_satellite(numbered.where(filled("effective_from")), satellite, end=_NEVER)
 
 
 def merge_outcome(before: DataFrame, after: DataFrame, satellite: Satellite) -> DataFrame:
     """A satellite after a load, with each version's `merge_action`: opened, closed or untouched."""
-    key = version_key(satellite)
+    key = [*history_key(satellite), "version"]
     action = """CASE WHEN _was_current IS NULL THEN 'opened'
                      WHEN _was_current AND NOT is_current THEN 'closed' ELSE 'untouched' END"""
     compared = after.join(before.select(*key, F.col("is_current").alias("_was_current")), key, "left")
     return compared.withColumn("merge_action", F.expr(action)).drop("_was_current")
 
 
-def _candidates(changes: DataFrame, satellite: Satellite) -> DataFrame:
-    """The changes that concern the satellite, as rows that may become versions."""
-    relevant = changes.where(filled(*satellite.parent.key_columns))
-    if satellite.only_when_sent:
-        relevant = relevant.where(sent_column(satellite))
-    return relevant.select(
-        *satellite.parent.key_columns,
-        F.col("kafka_ts").alias("effective_from"),
-        "topic",
-        "kafka_partition",
-        "kafka_offset",
-        "is_deleted",
-        *satellite.attribute_names,
-        *([DELIVERY] if DELIVERY in changes.columns else []),
-        # It comes last because Catalyst doubles the constraints that it tracks for each renamed input after it.
-        content_hash([*satellite.compared_names, "is_deleted"]).alias("hash_diff"),
-    )
-
-
-def _in_arrival_order(candidates: DataFrame, satellite: Satellite) -> Timeline:
-    """Each parent's candidates in order. Of the copies of one message, a stored one comes first."""
-    tie_breakers = [name for name in ("_is_new", DELIVERY) if name in candidates.columns]
-    return Timeline.of(candidates, satellite.parent.key_columns, [*_ARRIVAL, *tie_breakers])
+def _in_order(rows: DataFrame, satellite: Satellite, row_count: int | None = None) -> Timeline:
+    rows = rows.withColumn("_is_logged", F.col("kafka_partition") > EXTRACT_PARTITION)
+    return Timeline.of(rows, history_key(satellite), ["_is_logged", *_ARRIVAL], row_count)
 
 
 def _as_satellite(rows: DataFrame, satellite: Satellite, *extra: str, end: str = "_next.effective_from") -> DataFrame:
     """Numbered candidates in the columns of the table, which names the message behind each row."""
     return rows.select("*", parent_id(satellite.parent)).selectExpr(
         satellite.parent.id_column,
-        *(f"`{name}`" for name in satellite.parent.key_columns),
-        SOURCE_ID,
+        *(f"`{name}`" for name in history_key(satellite)),
         "CAST(version AS INT) AS version",
         "effective_from",
         f"{end} AS effective_to",
@@ -163,8 +141,6 @@ def _as_satellite(rows: DataFrame, satellite: Satellite, *extra: str, end: str =
         "hash_diff",
         *(f"`{name}`" for name in satellite.attribute_names),
         *extra,
-        "topic",
-        "kafka_partition",
-        "kafka_offset",
+        *MESSAGE_ID,
         LOAD_TIME,
     )
