@@ -6,11 +6,14 @@ items of each size share one bin.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 
 # The linear program stops within this share of its optimum, or after this many rounds with a feasible plan.
-_TOLERANCE = 1e-4
-_MAX_ROUNDS = 200
+_TOLERANCE = 2e-4
+_MAX_ROUNDS = 80
 
 
 def cutting_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -42,41 +45,65 @@ def fractional_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tup
     """
     # Unequal specks of extra demand break the ties on which the simplex method could cycle.
     demand = demand + 1e-7 * np.random.default_rng(0).uniform(1, 2, len(sizes))
-    patterns = np.diag(capacity // sizes)
+    patterns = _first_basis(sizes, demand, capacity)
     for _ in range(_MAX_ROUNDS):
         inverse = np.linalg.inv(patterns.T)
         bins, prices = inverse @ demand, inverse.sum(axis=0)
-        offers = _best_patterns(sizes, prices, capacity)
-        lower_bound = max(sizes @ demand / capacity, bins.sum() / (offers @ prices).max())
+        fillings = _best_patterns(sizes, prices, capacity)
+        lower_bound = max(sizes @ demand / capacity, bins.sum() / (fillings[capacity] @ prices))
         if bins.sum() <= lower_bound * (1 + _TOLERANCE):
             break
-        _pivot_in(offers.astype(float), patterns, inverse, bins, prices)
+        for offer in islice(_offers(sizes, fillings, prices), len(sizes)):
+            _pivot_in(offer, patterns, inverse, bins, prices)
     return patterns, np.linalg.solve(patterns.T, demand)
 
 
-def _pivot_in(
-    offers: np.ndarray, patterns: np.ndarray, inverse: np.ndarray, bins: np.ndarray, prices: np.ndarray
-) -> None:
-    """Updates the basis in place, with the best offer first."""
-    for _ in offers:
-        gains = offers @ prices - 1
-        best = gains.argmax()
-        if gains[best] <= _TOLERANCE:
+def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """Greedy patterns, each used until one of its sizes runs out. That gives one per size, all independent."""
+    patterns, left = [], demand.copy()
+    for _ in sizes:
+        patterns.append(pattern := _greedy_pattern(sizes, np.where(left > 0, capacity, 0), capacity))
+        held = np.flatnonzero(pattern)
+        lasts = left[held] / pattern[held]
+        left[held] = np.maximum(left[held] - lasts.min() * pattern[held], 1e-12)
+        left[held[lasts.argmin()]] = 0
+    return np.array(patterns)
+
+
+def _offers(sizes: np.ndarray, fillings: np.ndarray, prices: np.ndarray) -> Iterator[np.ndarray]:
+    """The dearest pattern, and then the dearest of any two items with a filling of the rest, while one is worth it.
+
+    The prices change between offers. The pairs keep the choice wide enough for one knapsack table to serve many.
+    """
+    firsts, seconds = np.nonzero(np.triu(np.add.outer(sizes, sizes) < len(fillings)))
+    rooms = len(fillings) - 1 - sizes[firsts] - sizes[seconds]
+    filled, items = np.nonzero(fillings)
+    counts = fillings[filled, items]
+    yield fillings[-1]
+    while len(rooms):
+        rests = np.bincount(filled, counts * prices[items], len(fillings))
+        worths = prices[firsts] + prices[seconds] + rests[rooms]
+        if worths[best := worths.argmax()] <= 1 + _TOLERANCE:
             return
-        held = np.flatnonzero(offers[best])
-        direction = inverse[:, held] @ offers[best, held]
-        shrinking = np.flatnonzero(direction > 1e-7)
-        leaving = shrinking[(bins[shrinking] / direction[shrinking]).argmin()]
-        row, amount = inverse[leaving] / direction[leaving], bins[leaving] / direction[leaving]
-        moved = np.flatnonzero(np.abs(direction) > 1e-12)
-        inverse[moved] -= np.outer(direction[moved], row)
-        bins -= amount * direction
-        prices -= gains[best] * row
-        patterns[leaving], inverse[leaving], bins[leaving] = offers[best], row, amount
+        yield fillings[rooms[best]] + np.bincount([firsts[best], seconds[best]], minlength=len(sizes))
+
+
+def _pivot_in(offer: np.ndarray, basis: np.ndarray, inverse: np.ndarray, bins: np.ndarray, prices: np.ndarray) -> None:
+    """Takes a pattern into the basis, in place of the first whose bins it uses up. All arrays are updated."""
+    held = np.flatnonzero(offer)
+    direction = (inverse[:, held] * offer[held]).sum(axis=1)
+    shrinking = np.flatnonzero(direction > 1e-7)
+    leaving = shrinking[(bins[shrinking] / direction[shrinking]).argmin()]
+    row, amount = inverse[leaving] / direction[leaving], bins[leaving] / direction[leaving]
+    moved = np.flatnonzero(np.abs(direction) > 1e-12)
+    inverse[moved] -= np.outer(direction[moved], row)
+    bins -= amount * direction
+    prices -= (offer @ prices - 1) * row
+    basis[leaving], inverse[leaving], bins[leaving] = offer, row, amount
 
 
 def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each size, the dearest pattern that holds it: an unbounded knapsack by dynamic programming."""
+    """The dearest pattern for each room up to the capacity: an unbounded knapsack by dynamic programming."""
     worth, contents = np.zeros(capacity + 1), np.zeros((capacity + 1, len(sizes)), np.int32)
     for room in range(sizes[0], capacity + 1):
         fitting = np.searchsorted(sizes, room, "right")
@@ -85,7 +112,7 @@ def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.n
         if options[last] > 0:
             worth[room], contents[room] = options[last], contents[room - sizes[last]]
             contents[room, last] += 1
-    return contents[capacity - sizes] + np.eye(len(sizes), dtype=np.int32)
+    return contents
 
 
 def _greedy_pattern(sizes: np.ndarray, left: np.ndarray, room: int) -> np.ndarray:
