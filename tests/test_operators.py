@@ -6,12 +6,14 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from tests.support.dataset import grouped
 from tidevault.operators.co_occurrence import repeated_pairs
 from tidevault.operators.graph import connected_components, shortest_paths
+from tidevault.operators.groups import hash_range, with_group_totals, with_running_total
 from tidevault.operators.quantiles import distribution
 from tidevault.operators.ranking import dense_ids
 from tidevault.operators.timeline import (
@@ -105,3 +107,17 @@ def test_a_basket_of_everything_is_counted_without_being_paired_up(spark):
     giant = spark.range(200_000).selectExpr("0L AS basket", "id AS item")
     small = spark.range(3).selectExpr("1L AS basket", "id AS item")
     assert_same_rows(repeated_pairs(giant.union(small)).collect(), [(0, 1, 2), (0, 2, 2), (1, 2, 2)])
+
+
+def test_group_totals_equal_those_of_one_window_and_spread_a_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = session.range(6000).selectExpr("IF(id % 2 = 0, -1, id % 101) AS key", "id", "xxhash64(id) AS draw")
+    summed = with_group_totals(rows, ["key"], "id", total=(F.sum, "id"))
+    spread = with_running_total(summed, "before", "key", hash_range(rows, F.col("draw")), ["draw"], F.col("id"))
+    whole = Window.partitionBy("key")
+    plain = rows.select("id", F.sum("id").over(whole), F.sum("id").over(whole.orderBy("draw")) - F.col("id"))
+    found = spread.select("id", "total", "before", F.spark_partition_id()).collect()
+    assert_same_rows((row[:3] for row in found), plain.collect())
+    assert max(Counter(row[3] for row in found).values()) < 800

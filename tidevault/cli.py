@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import date, datetime
 from types import NoneType, UnionType
@@ -38,33 +38,33 @@ class _Parameter(NamedTuple):
     is_required: bool
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs. Their docstrings are its help."""
-    parser = argparse.ArgumentParser(prog="tidevault", description="Change data capture, a Data Vault and its marts.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    """The parser for some jobs, by default the warehouse's. Their docstrings are its help."""
+    parser = argparse.ArgumentParser(prog="tidevault", description="Runs one Spark job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_options(command, job)
         result = command.add_mutually_exclusive_group()
         result.add_argument("--show", type=int, default=20, help="how many result rows to show (default: 20)")
         result.add_argument("--output", help="a new folder to write the result to as Parquet")
-        result.add_argument("--output-table", help="a catalog table to create or replace with the result, for BI")
+        result.add_argument("--output-table", help="a new catalog table for the result; see also publish_tables")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Runs the job that the command line names."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    job = JOBS[options.job]
+    job = jobs[options.job]
     settings = _arguments_for(job, options)
     result = job(build_session(), **settings)
     if options.output:
         result.write.parquet(options.output)
     elif options.output_table:
-        result.write.mode("overwrite").saveAsTable(options.output_table)
+        result.write.saveAsTable(options.output_table)
     else:
         result.show(options.show, truncate=60)
 

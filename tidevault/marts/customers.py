@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tidevault.functions.numbers import money_sum
 from tidevault.functions.times import month_of
 from tidevault.operators.graph import connected_components
+from tidevault.operators.groups import with_group_totals
 from tidevault.operators.rows import left_join
 from tidevault.sources.tables import read_table, read_tables
-from tidevault.storage.scratch import materialize
 from tidevault.storage.store import TableStore
 
 _USER = "user_external_id"
@@ -53,11 +53,10 @@ def identity_groups(users: DataFrame) -> DataFrame:
         F.regexp_replace("phone", "[^0-9]", "").alias("phone"),
     )
     contacts = spellings.unpivot("user_id", ["email", "phone"], "kind", "contact").where("contact != ''")
-    holders = contacts.groupBy("kind", "contact").agg(F.min("user_id").alias("a"), F.count("*").alias("holders"))
-    ties = contacts.join(materialize(holders.where("holders > 1")), ["kind", "contact"]).selectExpr("a", "user_id AS b")
-    members = materialize(connected_components(ties).toDF("user_id", "leader"))
-    groups = materialize(members.groupBy("leader").agg(F.min("user_id").alias("lowest"), F.count("*").alias("size")))
-    return users.join(members.join(groups, "leader"), "user_id", "left").selectExpr(
+    ties = with_group_totals(contacts, ["kind", "contact"], "user_id", a=(F.min, "user_id"))
+    members = connected_components(ties.selectExpr("a", "user_id AS b")).toDF("user_id", "leader")
+    groups = with_group_totals(members, ["leader"], "user_id", lowest=(F.min, "user_id"), size=(F.sum, F.lit(1)))
+    return users.join(groups, "user_id", "left").selectExpr(
         "user_id", "coalesce(lowest, user_id) AS group_id", "coalesce(size, 1) AS group_size"
     )
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidevault.operators.rows import first_per_key
-from tidevault.storage.scratch import materialize
+from tidevault.storage.scratch import leaves_only_its_result, materialize
 
 
+@leaves_only_its_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges between bigint nodes `a` and `b`: each connected `node` and its component's `leader`.
 
@@ -47,6 +48,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(offers.groupBy("node").agg(F.expr(f"min_by(offer, {rank('offer')}) AS leader")))
 
 
+@leaves_only_its_result
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """The least `cost` from each `origin` to each other `node` it reaches, and the fewest `legs` at that cost.
 

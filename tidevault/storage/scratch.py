@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 from threading import Lock
 from uuid import uuid4
 
@@ -64,3 +65,15 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_path(spark, "rows")
     rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def leaves_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Makes a function of a DataFrame materialize its result and then remove the scratch tables of its steps."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        path = scratch_path(rows.sparkSession, "result")
+        with scratch_scope(rows.sparkSession):
+            return materialize(operator(rows, *arguments, **options), path)
+
+    return run

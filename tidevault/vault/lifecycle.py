@@ -11,6 +11,7 @@ from tidevault.cdc.changes import change_history, parent_keys, valid_changes
 from tidevault.cdc.decoding import by_topic
 from tidevault.cdc.messages import ARRIVAL_ORDER, event_time, table_name
 from tidevault.model import Hub, Model, SourceTable, shop_model
+from tidevault.operators.groups import with_group_totals
 from tidevault.operators.rows import filled, with_keys
 from tidevault.operators.timeline import Timeline, following, position, previous, running_sum
 from tidevault.sources.tables import read_log
@@ -112,15 +113,14 @@ def stub_keys(messages: DataFrame, model: Model) -> DataFrame:
         )
         .where(filled("business_key"))
     )
-    stubs = materialize(
-        mentions.groupBy(*key)
-        .agg(
-            F.expr("min(arrival) FILTER (WHERE NOT describes) AS referred"),
-            F.expr("min(arrival) FILTER (WHERE describes) AS described"),
-        )
-        .where("referred < described OR described IS NULL")
+    timed = with_group_totals(
+        mentions,
+        key,
+        "arrival",
+        referred=(F.min, F.expr("IF(describes, NULL, arrival)")),
+        described=(F.min, F.expr("IF(describes, arrival, NULL)")),
     )
-    early = mentions.join(stubs, key).where("arrival < described OR described IS NULL")
+    early = timed.where("arrival < described OR described IS NULL")
     return (
         early.groupBy(
             *key,
