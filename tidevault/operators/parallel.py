@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 12
+MAX_CONCURRENT_JOBS = 16
 
 
 def for_each(spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]) -> list[Result]:

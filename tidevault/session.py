@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Parsing is bound by CPU and the log compresses tenfold, so even a few megabytes are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # A task for every folder takes longer to start than to list it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # One vault batch runs many different stages, and the next batch runs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
