@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import by_id, document, frame, numbered, odd_documents, prose, rows_of, with_clashing_columns
 from tidevault.llm.language_model import document_perplexities, stupid_backoff_scores
@@ -54,6 +55,15 @@ def test_usual_word_order_beats_shuffled_words_and_those_beat_unknown_ones(spark
     assert scored[0]["perplexity"] < scored[3]["perplexity"] < scored[4]["perplexity"]
 
 
+def test_a_model_of_trusted_rows_scores_the_others_as_if_each_were_alone(spark):
+    trusted = [document(number, f"{prose(0, 20)} {prose(number, 20)}", "books") for number in range(1, 4)]
+    others = [document(number, f"{prose(0, 10)} {prose('spam', 20)}", None) for number in range(4, 7)]
+    docs = frame(spark, trusted + others).select("doc_id", "text", "source")
+    scored = by_id(stupid_backoff_scores(docs, learn_from=F.col("source") == "books").drop("source"))
+    expected = [*expected_scores(trusted), *([*expected_scores([*trusted, row])][-1] for row in others)]
+    assert scored == {row["doc_id"]: row for row in expected}
+
+
 def test_rows_with_null_or_repeated_ids_are_each_scored_and_keep_their_columns(spark):
     rows = [document(1, "a b"), document(1, "a b"), document(None, "c")]
     scored = rows_of(stupid_backoff_scores(with_clashing_columns(frame(spark, rows))).orderBy("doc_id"))

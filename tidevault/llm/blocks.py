@@ -12,7 +12,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,9 +41,9 @@ class Blocks:
         self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "content"), F.lit(self.count)))
 
     @classmethod
-    def of_texts(cls, docs: DataFrame, block_bytes: int) -> Blocks:
-        """Blocks whose content is the text. The other columns are kept for `extend`."""
-        rows = wrapped(docs, doc_id=F.col("doc_id").cast("bigint"), content=text_bytes())
+    def of_texts(cls, docs: DataFrame, block_bytes: int, **columns: Column) -> Blocks:
+        """Blocks whose content is the text, with further `columns`. The documents' own are kept for `extend`."""
+        rows = wrapped(docs, doc_id=F.col("doc_id").cast("bigint"), content=text_bytes(), **columns)
         return cls(rows.withColumn("given", F.col("given").dropFields("text")), block_bytes)
 
     def ask(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidevault.llm.arrays import GOLDEN, bounds_of, scrambled, word_hashes
@@ -13,13 +13,20 @@ from tidevault.llm.corpus import read_corpus, unwrapped
 
 
 def stupid_backoff_scores(
-    docs: DataFrame, order: int = 3, backoff: float = 0.4, *, block_bytes: int = 2 << 20, passes: int = 2
+    docs: DataFrame,
+    order: int = 3,
+    backoff: float = 0.4,
+    learn_from: Column | None = None,
+    *,
+    block_bytes: int = 2 << 20,
+    passes: int = 2,
 ) -> DataFrame:
     """Replaces `text` by `n_words`, `n_unknown`, `log10_score` and `perplexity` under Stupid Backoff.
 
     A word scores count(n-gram) / count(its context) for the longest known n-gram that it ends, times `backoff`
     for each longer one that is unknown (Brants et al., 2007). A word that is unknown itself backs off once more,
     to 1 / (words + 1). Counts are those of all *other* rows: with its own, a document would never back off.
+    Given a condition to `learn_from`, such as a trusted source, only the rows that meet it are counted.
     The count tables are partitioned by hash and joined to each block's n-grams; scores are summed per document.
 
     Words are split at ASCII white space, with A to Z in lower case, and no n-gram crosses documents. Each row is
@@ -29,12 +36,18 @@ def stupid_backoff_scores(
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
 
+    def occurrences(block: pa.Table) -> tuple[np.ndarray, np.ndarray | None]:
+        grams, sizes = _n_grams(block, order)
+        is_counted = block["is_counted"].to_numpy()
+        return grams.ravel(), None if is_counted.all() else np.tile(np.repeat(is_counted, sizes), order + 1)
+
     def score(block: pa.Table, answers: pa.ChunkedArray) -> Columns:
         grams, sizes = _n_grams(block, order)
-        return _sum_scores(_counts_elsewhere(grams, sizes, answers), sizes, backoff)
+        return _sum_scores(_counts_elsewhere(grams, sizes, block["is_counted"].to_numpy(), answers), sizes, backoff)
 
-    blocks = Blocks.of_texts(docs, block_bytes)
-    counts = count_keys(blocks, lambda block: (_n_grams(block, order)[0].ravel(), None), passes)
+    is_counted = F.lit(True) if learn_from is None else learn_from.eqNullSafe(True)
+    blocks = Blocks.of_texts(docs, block_bytes, is_counted=is_counted)
+    counts = count_keys(blocks, occurrences, passes)
     scored = blocks.extend(score, "n_words bigint, n_unknown bigint, log10_score double", counts)
     perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words"))
     return unwrapped(scored, "n_words", "n_unknown", "log10_score", perplexity=perplexity)
@@ -60,13 +73,15 @@ def _n_grams(block: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, sizes
 
 
-def _counts_elsewhere(grams: np.ndarray, sizes: np.ndarray, answers: pa.ChunkedArray) -> np.ndarray:
+def _counts_elsewhere(
+    grams: np.ndarray, sizes: np.ndarray, counted: np.ndarray, answers: pa.ChunkedArray
+) -> np.ndarray:
     counts, codes = (values.reshape(grams.shape) for values in corpus_totals(grams.ravel(), answers))
     documents = np.repeat(np.arange(len(sizes)), sizes)
-    counts[0] -= sizes[documents]
+    counts[0] -= (sizes * counted)[documents]
     for n in range(1, len(grams)):
         _, pairs, own = np.unique(documents * grams.size + codes[n], return_inverse=True, return_counts=True)
-        counts[n] -= own[pairs]
+        counts[n] -= own[pairs] * counted[documents]
     return counts
 
 
