@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidevault.llm.corpus import ROW_KEY, read_corpus, row_key, text_bytes, unwrapped, word_count, wrapped
-from tidevault.llm.steps import leaves_only_its_result, written
+from tidevault.llm.steps import in_steps, written
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOLS = b"#*$%&|<>"
@@ -57,7 +57,7 @@ def apply_line_rules(
     )
 
 
-@leaves_only_its_result
+@in_steps
 def _removed_lines(docs: DataFrame, max_documents: int, max_host_share: float, tolerated: int) -> DataFrame:
     """The numbers of the `removed` lines, and their words, for each document that loses any."""
     lines = docs.select(*ROW_KEY, "host", F.posexplode(F.split("text", "\n")).alias("number", "line"))

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidevault.llm.corpus import ROW_KEY, SPACES, read_corpus, row_key, unwrapped, with_text, word_count, wrapped
-from tidevault.llm.groups import bucket_count, hash_range, with_running_total
 from tidevault.llm.steps import written
+from tidevault.operators.groups import bucket_count, hash_range, with_running_total
 from tidevault.operators.ranking import dense_ids
 
 # A source's interval of the schedule is looked up in cells of this many points.

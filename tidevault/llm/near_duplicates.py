@@ -23,9 +23,9 @@ from tidevault.llm.arrays import from_cells
 from tidevault.llm.blocks import Blocks, Columns, corpus_totals, count_keys
 from tidevault.llm.bottom_k import Similarity, Tile
 from tidevault.llm.corpus import read_corpus, text_bytes, unwrapped, wrapped
-from tidevault.llm.groups import with_group_totals
-from tidevault.llm.steps import leaves_only_its_result, written
+from tidevault.llm.steps import in_steps, written
 from tidevault.operators.graph import connected_components
+from tidevault.operators.groups import with_group_totals
 
 _SKETCHES = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "content": pa.binary()})
 _SKETCH_BLOCK_BYTES = 4 << 20
@@ -33,7 +33,7 @@ _SKETCH_BLOCK_BYTES = 4 << 20
 _DOCUMENT_WEIGHT = 1000
 
 
-@leaves_only_its_result
+@in_steps
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity | None = None, *, tile_shingles: int = 500_000
 ) -> DataFrame:
@@ -47,7 +47,7 @@ def near_duplicate_groups(
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_bytes().alias("text"))
     sketches = written(_sketches(texts, similarity))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    copies = with_group_totals(linkable.select("doc_id", "digest"), "digest", "doc_id", b=(F.min, "doc_id"))
+    copies = with_group_totals(linkable.select("doc_id", "digest"), ["digest"], "doc_id", b=(F.min, "doc_id"))
     members = _neighbourhoods(linkable, similarity)
 
     components = _components(_links(_first_tiles(members, tile_shingles), texts, similarity))
@@ -79,7 +79,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, digest binary, content binary")
 
 
-@leaves_only_its_result
+@in_steps
 def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The representatives in each neighbourhood, which is named by its first document, the `pivot`."""
 
@@ -155,9 +155,9 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     return written(filled.groupBy("pivot", "x", "y").applyInArrow(search, "a bigint, b bigint"))
 
 
-@leaves_only_its_result
+@in_steps
 def _components(links: DataFrame) -> DataFrame:
-    nodes = with_group_totals(connected_components(links), "leader", "node", component_id=(F.min, "node"))
+    nodes = with_group_totals(connected_components(links), ["leader"], "node", component_id=(F.min, "node"))
     return nodes.selectExpr("node AS doc_id", "component_id")
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tidevault.llm.arrays import batches, ranges, to_cells
 from tidevault.llm.corpus import read_corpus
 from tidevault.llm.cutting_stock import cutting_plan
-from tidevault.llm.groups import hash_range, sum_before, with_running_total
-from tidevault.llm.steps import leaves_only_its_result, written
+from tidevault.llm.steps import in_steps, written
 from tidevault.llm.tokenizing import WordwiseTokenizer, read_tokenizer
+from tidevault.operators.groups import hash_range, sum_before, with_running_total
 
 PIECE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids")
 _ID_BYTES = 4
@@ -92,7 +92,7 @@ def _chunks(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: in
     return pa.record_batch(columns | {"token_ids": to_cells(ids.astype("<u4", copy=False), cuts)})
 
 
-@leaves_only_its_result
+@in_steps
 def _places(chunks: DataFrame, capacity: int, max_padding: float, seed: int) -> DataFrame:
     """Where the `length` tokens after the first `skip` of each `chunk` go. No token ids are moved for this."""
     histogram = dict(chunks.groupBy("length").count().collect())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidevault.llm.corpus import read_corpus, text_bytes, unwrapped, wrapped
-from tidevault.llm.groups import hash_range, with_running_total
+from tidevault.operators.groups import hash_range, with_running_total
 
 # The weight of each shard by its number, or a number of equal shards from 0.
 Shards = Mapping[int, float] | int
@@ -30,7 +30,8 @@ def shard_of(key: Column | str, shards: Shards, seed: int = 0) -> Column:
         draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, candidate["shard"]), 12) + 0.5) / 2**52
         return F.struct((-candidate["weight"] / F.ln(draw)).alias("score"), candidate["shard"].alias("shard"))
 
-    return F.array_max(F.transform(F.expr(f"array({listed})"), bid))["shard"]
+    # There always is a winner. Saying so spares joins on the shard a null check that would hold the contest twice.
+    return F.coalesce(F.array_max(F.transform(F.expr(f"array({listed})"), bid))["shard"], F.lit(0))
 
 
 def assign_shards(records: DataFrame, shards: Shards, key: str = "doc_id", seed: int = 0) -> DataFrame:

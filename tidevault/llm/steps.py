@@ -8,7 +8,7 @@ from functools import wraps
 from pyspark.sql import DataFrame
 
 from tidevault.session import session_settings
-from tidevault.storage.scratch import materialize, scratch_path, scratch_scope
+from tidevault.storage.scratch import leaves_only_its_result, materialize
 
 _STEP_SETTINGS = {
     # Otherwise the shuffle files of all steps pile up until the JVM happens to collect its garbage.
@@ -24,13 +24,12 @@ def written(rows: DataFrame, path: str | None = None) -> DataFrame:
         return materialize(rows, path)
 
 
-def leaves_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Makes a function of a DataFrame write its result and then remove the tables of its steps."""
+def in_steps(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Makes a function of a DataFrame return its result as `written`, and remove the tables of its steps."""
 
     @wraps(operator)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
-        path = scratch_path(rows.sparkSession, "result")
-        with scratch_scope(rows.sparkSession):
-            return written(operator(rows, *arguments, **options), path)
+        with session_settings(rows.sparkSession, _STEP_SETTINGS):
+            return leaves_only_its_result(operator)(rows, *arguments, **options)
 
     return run

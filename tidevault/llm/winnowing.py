@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidevault.llm.corpus import SPACES
+from tidevault.llm.corpus import SPACES, read_corpus
 
 # The CJK scripts don't separate their words, so each of their characters is a token.
-_UNSPACED = r"⺀-鿿"
+_UNSPACED = r"\x{2E80}-\x{9FFF}"
 TOKEN = f"[^{SPACES}{_UNSPACED}]+|[{_UNSPACED}]"
 
 
@@ -109,3 +109,8 @@ def _rightmost_minima(hashes: Column, window: int) -> Column:
         return F.zip_with(halves, F.slice(halves, window // 2 + 1, F.size(hashes)), lesser)
 
     return _once(_rightmost_minima(hashes, window - window // 2), doubled)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, which shares a hash with that of any text that has eleven of its words in a row."""
+    return fingerprint_documents(read_corpus(spark, data_dir)).select("doc_id", "fingerprint")
