@@ -15,7 +15,7 @@ from tidevault.llm.mixing import standard_mix
 from tidevault.llm.near_duplicates import drop_near_duplicates
 from tidevault.llm.packing import assemble_sequences, pack_documents
 from tidevault.llm.repeated_passages import remove_repeated_passages
-from tidevault.llm.steps import leaves_only_its_result, written
+from tidevault.llm.steps import in_steps, written
 from tidevault.session import build_session
 from tidevault.storage.scratch import scratch_path, scratch_scope
 
@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per training sequence of 2048 token ids, with the documents that it holds."""
-    return assemble_sequences(leaves_only_its_result(pack_documents)(docs))
+    return assemble_sequences(in_steps(pack_documents)(docs))
 
 
 STAGES = [
