@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_holders: Counter[tuple] = Counter()
+_earlier: dict[tuple, dict[str, str | None]] = {}
+_overrides_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one. Leave `master` unset under `spark-submit`."""
@@ -32,15 +38,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Changes some of the session's SQL settings for the length of a `with` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Changes some SQL settings until the last `with` block that asks for them, in any thread, ends."""
+    request = id(spark), *settings.items()
+    with _overrides_lock:
+        if not _holders[request]:
+            _earlier[request] = {name: spark.conf.get(name, None) for name in settings}
+            _apply(spark, settings)
+        _holders[request] += 1
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _overrides_lock:
+            _holders[request] -= 1
+            if not _holders[request]:
+                _apply(spark, _earlier.pop(request))
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
