@@ -4,6 +4,7 @@ import pytest
 
 from tests.llm.brute_force import components, shingle_set
 from tests.llm.corpora import by_id, document, edited, frame, numbered, prose, rows_of, with_clashing_columns
+from tests.support.work import measured_work
 from tidevault.llm.bottom_k import Similarity
 from tidevault.llm.near_duplicates import document_components, drop_near_duplicates, near_duplicate_groups
 
@@ -32,6 +33,18 @@ def test_no_link_is_lost_in_large_groups_around_the_threshold(spark, percent, ti
     assert by_id(groups) == expected_groups(rows, percent)
 
 
+def test_the_work_follows_the_size_of_a_group_that_half_its_documents_just_miss(spark, tmp_path):
+    def shuffled_rows(size):
+        text = prose("hot", 400)
+        rows = numbered([text, *(edited(text, seed, 20 if seed % 2 else 3) for seed in range(size))])
+        with measured_work(spark, tmp_path / str(size)) as work:
+            groups = near_duplicate_groups(frame(spark, rows), tile_shingles=10_000)
+        assert groups.where("kept").count() == size // 2 + 1
+        return work["shuffled_rows"]
+
+    assert shuffled_rows(1200) < 4.5 * shuffled_rows(300)
+
+
 def test_exactly_three_quarters_is_a_link_and_one_shingle_less_is_none(spark):
     first, second = prose(1, 404).split(), prose(2, 404).split()
     texts = [" ".join(words) for words in (first, first[:304], second, second[:303])]

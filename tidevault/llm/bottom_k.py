@@ -49,6 +49,11 @@ class Similarity:
         sketch_sizes = np.minimum(set_sizes, self.sketch_size)
         return np.maximum(np.ceil(self.least_estimate(set_sizes) * sketch_sizes), 1).astype(np.int64)
 
+    def largest_partner(self, set_sizes: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
+        """The largest near duplicate whose sketch shares only so many values. It is known if both are whole."""
+        largest = np.floor(overlaps * (1 + self.threshold) / self.threshold - set_sizes + 1e-6).astype(np.int64)
+        return np.where(set_sizes <= self.sketch_size * self.threshold, largest, np.iinfo(np.int64).max)
+
 
 class Tile:
     """Some sets, with an inverted list for each value that their sketches retain."""

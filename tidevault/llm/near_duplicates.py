@@ -6,12 +6,15 @@
 3. Lists with the same first document form a *neighbourhood*, which is cut into tiles of bounded size. A tile's
    task counts overlaps, filters them by the union sketch's estimate and verifies the rest.
 4. A first round looks only at each document's first neighbourhood, in linear work, and connects nearly all. A
-   second compares whatever still shares a neighbourhood without being connected, so no link is lost.
+   second compares whatever still shares a neighbourhood without being connected, so no link is lost. Before
+   that, neighbourhoods too large for a tile are formed anew from whole sets: without a sketch's margin of error,
+   the documents that just miss a large group drop out instead of meeting all of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,7 @@ from tidevault.operators.groups import with_group_totals
 
 _SKETCHES = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "content": pa.binary()})
 _SKETCH_BLOCK_BYTES = 4 << 20
+_WHOLE_SET = 2**31
 # What a document weighs in a tile besides its shingles, which bounds the number of short ones.
 _DOCUMENT_WEIGHT = 1000
 
@@ -51,6 +55,7 @@ def near_duplicate_groups(
     members = _neighbourhoods(linkable, similarity)
 
     components = _components(_links(_first_tiles(members, tile_shingles), texts, similarity))
+    members = _unresolved(_in_components(members, components), texts, similarity, tile_shingles)
     rest = _links(_remaining_tiles(_in_components(members, components), tile_shingles), texts, similarity)
     components = _components(rest.union(components).union(copies.select("doc_id", "b")))
     grouped = _in_components(sketches.select("doc_id", "n_shingles"), components)
@@ -90,18 +95,22 @@ def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         shared = np.flatnonzero(totals > 1)
         shared = shared[np.lexsort((codes[shared], totals[shared], rows[shared]))]
         following = np.searchsorted(rows[shared], rows[shared], "right") - np.arange(len(shared))
-        listed = shared[following >= similarity.least_overlap(block["n_shingles"].to_numpy())[rows[shared]]]
-        list_bounds = np.searchsorted(rows[listed], np.arange(len(bounds)))
-        return {"values": pa.ListArray.from_arrays(list_bounds, values[listed].view(np.int64))}
+        sizes = block["n_shingles"].to_numpy()
+        is_listed = following >= similarity.least_overlap(sizes)[rows[shared]]
+        listed = shared[is_listed]
+        reaches = similarity.largest_partner(sizes[rows[listed]], following[is_listed])
+        entries = pa.StructArray.from_arrays([values[listed].view(np.int64), reaches], ["value", "reach"])
+        return {"values": pa.ListArray.from_arrays(np.searchsorted(rows[listed], np.arange(len(bounds))), entries)}
 
     blocks = Blocks(sketches.withColumn("given", F.struct("doc_id", "n_shingles", "digest")), _SKETCH_BLOCK_BYTES)
     counts = count_keys(blocks, lambda block: (from_cells(block["content"], np.uint64)[0], None))
-    listed = unwrapped(blocks.extend(rarest_values, "values array<bigint>", counts).where("size(values) > 0"), "values")
-    sets = listed.groupBy("digest", "n_shingles")
+    listed = blocks.extend(rarest_values, "values array<struct<value: bigint, reach: bigint>>", counts)
+    sets = unwrapped(listed.where("size(values) > 0"), "values").groupBy("digest", "n_shingles")
     sets = written(sets.agg(F.min("doc_id").alias("doc_id"), F.first("values").alias("values")))
-    entries = sets.selectExpr("doc_id", f"n_shingles + {_DOCUMENT_WEIGHT} AS weight", "explode(values) AS value")
-    lists = written(entries.groupBy("value").agg(F.min("doc_id").alias("pivot")).where("count(*) > 1"))
-    return entries.join(lists, "value").select("pivot", "doc_id", "weight").distinct()
+    entries = sets.selectExpr("doc_id", "n_shingles", "inline(values)")
+    lists = entries.groupBy("value").agg(F.min("doc_id").alias("pivot"), F.min("n_shingles").alias("smallest"))
+    members = entries.join(written(lists.where("count(*) > 1")), "value").where("reach >= smallest")
+    return members.selectExpr("pivot", "doc_id", f"n_shingles + {_DOCUMENT_WEIGHT} AS weight").distinct()
 
 
 def _first_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
@@ -114,21 +123,39 @@ def _first_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Tiles in which each of a neighbourhood's strays, those outside its largest component, meets every member.
-
-    The strays are dealt into the first bands and the component into the rest. Tile (x, y) holds the bands x and
-    y, where x is a band of strays and y is no earlier one.
-    """
+@in_steps
+def _unresolved(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+    """The neighbourhoods that span several components, with the crowded ones formed anew from whole sets."""
+    members = members.join(_bands(members, tile_shingles), "pivot")
+    is_crowded = F.col("stray_bands") + F.col("main_bands") > 2
+    small = members.where(~is_crowded).select("pivot", "doc_id", "weight")
+    if (crowd := written(members.where(is_crowded).select("doc_id").distinct())).isEmpty():
+        return small
+    whole = replace(similarity, sketch_size=_WHOLE_SET)
+    sets = written(_sketches(texts.join(crowd.hint("shuffle_hash"), "doc_id"), whole))
+    return small.union(_neighbourhoods(sets, whole)).distinct()
+
+
+def _bands(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """For each neighbourhood with several components: the `largest`, and how many bands it and the others fill."""
     weights = members.groupBy("pivot", "component_id").agg(F.sum("weight").alias("weight"))
     split = weights.groupBy("pivot").agg(
         F.max_by("component_id", F.struct("weight", "component_id")).alias("largest"),
         F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("stray_bands"),
         F.ceil(F.max("weight") / tile_shingles).alias("main_bands"),
     )
+    return written(split.where("stray_bands > 0"))
+
+
+def _remaining_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """Tiles in which each of a neighbourhood's strays, those outside its largest component, meets every member.
+
+    The strays are dealt into the first bands and the component into the rest. Tile (x, y) holds the bands x and
+    y, where x is a band of strays and y is no earlier one.
+    """
     band = """IF(component_id = largest,
         stray_bands + pmod(xxhash64(doc_id), main_bands), pmod(xxhash64(doc_id), stray_bands))"""
-    dealt = members.join(written(split.where("stray_bands > 0")), "pivot").withColumn("band", F.expr(band))
+    dealt = members.join(_bands(members, tile_shingles), "pivot").withColumn("band", F.expr(band))
     partners = F.expr("explode(sequence(0L, stray_bands + IF(component_id = largest, 0, main_bands) - 1))")
     return dealt.withColumn("partner", partners).selectExpr(
         "pivot",
