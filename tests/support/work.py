@@ -23,7 +23,7 @@ def measured_work(spark: SparkSession, folder: Path) -> Iterator[Counter]:
     )
     logger.start()
     engine.addSparkListener(logger)
-    context.setLocalProperty("measured", "yes")
+    context.setLocalProperty("measured", str(folder))
     try:
         yield work
     finally:
@@ -33,7 +33,7 @@ def measured_work(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         logger.stop()
     stages = set()
     for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
-        if event["Event"] == "SparkListenerJobStart" and "measured" in event["Properties"]:
+        if event["Event"] == "SparkListenerJobStart" and event["Properties"].get("measured") == str(folder):
             work["jobs"] += 1
             stages.update(event["Stage IDs"])
         elif event["Event"] == "SparkListenerTaskEnd" and event["Stage ID"] in stages and "Task Metrics" in event:

@@ -12,6 +12,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.work import measured_work
 from tidevault.jobs import JOBS
 from tidevault.model import shop_model
+from tidevault.operators.parallel import for_each
 from tidevault.sources.tables import LOG_TABLE, read_log
 from tidevault.storage.store import TableStore
 from tidevault.streaming.ingest import cdc_offset_progress, land_in_vault, vault_load_stream
@@ -125,7 +126,8 @@ def test_a_batch_with_a_late_row_shuffles_no_more_on_a_tenfold_store(spark, deli
             JOBS[name](spark, folder, folder / "store", **options)
         return work["shuffled_rows"]
 
-    assert 0 < shuffled_rows(10_000) <= 1.5 * shuffled_rows(1000) < 10_000
+    small, large = for_each(spark, [1000, 10_000], shuffled_rows)
+    assert 0 < large <= 1.5 * small < 10_000
 
 
 def test_a_batch_of_all_topics_takes_few_jobs(spark, odd, tmp_path):
