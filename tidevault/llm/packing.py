@@ -70,12 +70,15 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: i
 
 
 def _tokenized(docs: DataFrame, definition: str, capacity: int, end_id: int) -> DataFrame:
+    # A worker keeps its copy of a broadcast value between tasks, and with it the words that its tokenizer has met.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+
     def tokenize(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+        if "tokenizer" not in (kept := per_worker.value):
+            kept["tokenizer"] = WordwiseTokenizer(kept["definition"])
         for batch in inputs:
-            tokenizer = tokenizer or WordwiseTokenizer(definition)
             for rows in batches(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
-                ids, bounds = tokenizer.encode(batch["text"][rows])
+                ids, bounds = kept["tokenizer"].encode(batch["text"][rows])
                 ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                 yield _chunks(batch["doc_id"][rows], ids, bounds, capacity)
 

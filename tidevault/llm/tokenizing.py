@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from itertools import pairwise
 from pathlib import Path
 
@@ -18,7 +19,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _MAX_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 200
 # The first UTF-8 bytes of the white space beyond ASCII.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_WIDE_SPACE_LEADS = {0xC2, 0xE1, 0xE2, 0xE3}
+_SPACE, _ORDINARY, _LETTER, _MARK = 1, 2, 4, 8
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -27,7 +29,8 @@ def read_tokenizer(path: str | None = None) -> str:
     parsed = json.loads(definition)
     splitter = parsed.get("pre_tokenizer") or {}
     splits_plainly = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    strips = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in parsed["added_tokens"])
+    specials = parsed["added_tokens"]
+    strips = any(token["lstrip"] or token["rstrip"] or set(token["content"]) & {" ", "\n"} for token in specials)
     if not splits_plainly or splitter.get("add_prefix_space") or parsed.get("normalizer") or strips:
         raise ValueError("the tokenizer must be a byte-level BPE that neither adds nor drops bytes")
     return definition
@@ -36,8 +39,8 @@ def read_tokenizer(path: str | None = None) -> str:
 class WordwiseTokenizer:
     """Gives the same ids as the tokenizer, several times faster.
 
-    A byte-level tokenizer always starts a token at a space that precedes an ordinary character. Texts are cut
-    there into words, and each distinct word is encoded once.
+    A byte-level tokenizer always starts a token at white space that precedes an ordinary character, and at
+    punctuation that follows a letter. Texts are cut there into words, and each distinct word is encoded once.
     """
 
     def __init__(self, definition: str):
@@ -47,29 +50,30 @@ class WordwiseTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._is_ordinary = np.arange(256) > ord(" ")
-        self._is_ordinary[_WIDE_SPACE_LEADS] = False
+        ordinary, marks = set(range(ord("!"), 256)) - _WIDE_SPACE_LEADS, set(string.punctuation.encode())
         for number, special in self._tokenizer.get_added_tokens_decoder().items():
             spelling = special.content.encode()
-            self._token_bytes[number], self._is_ordinary[spelling[0]] = len(spelling), False
+            self._token_bytes[number] = len(spelling)
+            ordinary, marks = ordinary - {spelling[0]}, marks - set(spelling)
+        kinds = {_SPACE: b" \n", _ORDINARY: ordinary, _LETTER: string.ascii_letters.encode(), _MARK: marks}
+        self._kinds = bytes(sum(kind for kind, members in kinds.items() if byte in members) for byte in range(256))
         self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts given as valid UTF-8, and the bounds of each text's ids."""
         data, bounds = from_cells(texts, np.uint8)
-        is_cut = self._word_starts(data, bounds)
+        kinds = self._kinds_of(data)
+        is_cut = _spaced_starts(kinds, bounds)
+        is_cut[1:] |= np.logical_and(kinds[:-2] & _LETTER, kinds[1:-1] & _MARK)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = to_cells(data, cuts).dictionary_encode()
         ids, word_bounds = from_cells(self._look_up(words.dictionary).take(words.indices), np.uint32)
         return ids, word_bounds[np.searchsorted(cuts, bounds)]
 
-    def _word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        starts = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        starts[spaces] = self._is_ordinary[data[spaces + 1]]
-        starts[bounds[1:] - 1] = False
-        return starts
+    def _kinds_of(self, data: np.ndarray) -> np.ndarray:
+        """The kinds of each byte as bits, and two of no kind at the end."""
+        return np.frombuffer(data.tobytes().translate(self._kinds) + bytes(2), np.uint8)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
@@ -87,7 +91,7 @@ class WordwiseTokenizer:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encodes many words per call, and finds each word's ids by the bytes that they stand for."""
         data, bounds = from_cells(words, np.uint8)
-        starts_call = ~self._word_starts(data, bounds)[bounds]
+        starts_call = ~_spaced_starts(self._kinds_of(data), bounds)[bounds]
         starts_call[::_WORDS_PER_CALL] = True
         calls = []
         for start, end in pairwise(bounds[starts_call].tolist()):
@@ -95,3 +99,10 @@ class WordwiseTokenizer:
             calls.append(np.array(encoded.ids, np.uint32))
         ids = np.concatenate(calls)
         return to_cells(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+
+def _spaced_starts(kinds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where white space precedes an ordinary character of the same run. A token starts there whatever came before."""
+    starts = np.logical_and(kinds[:-1] & _SPACE, kinds[1:] & _ORDINARY)
+    starts[bounds[1:] - 1] = False
+    return starts
