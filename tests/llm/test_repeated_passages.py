@@ -24,13 +24,13 @@ def test_removals_equal_those_from_all_windows(spark, corpus):
         assert list(found[doc_id].values()) == expected
 
 
-@pytest.mark.parametrize(("width", "hot_windows"), [(50, 10**6), (50, 20), (8, 50), (23, 0), (200, 500)])
-def test_blocks_and_hot_anchors_change_nothing(spark, width, hot_windows):
+@pytest.mark.parametrize(("width", "hot_pieces"), [(50, 10**6), (50, 3), (8, 50), (23, 0), (200, 15)])
+def test_blocks_and_hot_anchors_change_nothing(spark, width, hot_pieces):
     rng = random.Random(width)
     phrases = [prose(seed, 3 + seed) for seed in range(12)] + ["ab" * 30, "\x00" * 30]
     rows = [document(1000 + n, "".join(rng.choices(phrases, k=rng.randint(0, 8)))) for n in range(150)]
     rows += odd_documents()
-    found = by_id(find_repeated_passages(frame(spark, rows), width, block_bytes=20_000, hot_windows=hot_windows))
+    found = by_id(find_repeated_passages(frame(spark, rows), width, block_bytes=20_000, hot_pieces=hot_pieces))
     cuts = {n: ([(s["start"], s["end"]) for s in row["spans"]], row["kept_bytes"]) for n, row in found.items()}
     assert cuts == passage_cuts(rows, width)
 

@@ -31,6 +31,7 @@ from tidevault.llm.suffix_sorting import GRAM_BYTES, grams_of, sort_suffixes
 
 _RESULTS = "n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept_bytes binary"
 _PIECE = np.dtype([("doc_id", "<i8"), ("size", "<u4"), ("route", "<u2")])
+_USUAL_WINDOWS = 32
 _NO_ID = np.iinfo(np.int64).max
 # Hashing and sorting go through the bytes in steps that fit the processor's cache.
 _HASHED_AT_ONCE = 1 << 15
@@ -38,33 +39,33 @@ _SORTED_AT_ONCE = 1 << 16
 
 
 def find_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, *, block_bytes: int = 2 << 20, hot_windows: int = 1 << 18
+    docs: DataFrame, min_bytes: int = 50, *, block_bytes: int = 2 << 20, hot_pieces: int = 1 << 15
 ) -> DataFrame:
     """Replaces `text` by its `n_bytes` of UTF-8, the removed `spans` of bytes, and the `kept_bytes`.
 
     A byte is removed if it lies in a string of `min_bytes` that a document with a smaller `doc_id` has too. All
     is judged on the input, and repeats within a document don't count. Spans are maximal and end before `end`.
-    The windows of an anchor that has more than `hot_windows` are spread over all tasks by their own hash.
+    The windows of an anchor that has more than `hot_pieces` are spread over all tasks by their own hash.
 
     Each row is searched whole, and a null text is empty. Rows with equal ids take nothing from each other, and
     a null id comes after all others.
     """
-    return unwrapped(_cut(docs, min_bytes, False, block_bytes, hot_windows), "n_bytes", "spans", "kept_bytes")
+    return unwrapped(_cut(docs, min_bytes, False, block_bytes, hot_pieces), "n_bytes", "spans", "kept_bytes")
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, *, block_bytes: int = 2 << 20, hot_windows: int = 1 << 18
+    docs: DataFrame, min_bytes: int = 50, *, block_bytes: int = 2 << 20, hot_pieces: int = 1 << 15
 ) -> DataFrame:
     """The documents without what `find_repeated_passages` finds, and without those of which nothing remains.
 
     A character that loses a byte goes whole. Texts that were null or empty stay as they are.
     """
-    rows = _cut(docs.where("text IS NOT NULL"), min_bytes, True, block_bytes, hot_windows)
+    rows = _cut(docs.where("text IS NOT NULL"), min_bytes, True, block_bytes, hot_pieces)
     rows = with_text(rows.where("n_bytes = 0 OR length(kept_bytes) > 0"), F.col("kept_bytes").cast("string"))
     return unwrapped(rows).select(columns_of(docs)).union(docs.where("text IS NULL"))
 
 
-def _cut(docs: DataFrame, width: int, whole_characters: bool, block_bytes: int, hot_windows: int) -> DataFrame:
+def _cut(docs: DataFrame, width: int, whole_characters: bool, block_bytes: int, hot_pieces: int) -> DataFrame:
     if width < GRAM_BYTES:
         raise ValueError(f"min_bytes must be at least {GRAM_BYTES}")
     blocks = Blocks.of_texts(docs, block_bytes)
@@ -72,14 +73,14 @@ def _cut(docs: DataFrame, width: int, whole_characters: bool, block_bytes: int,
 
     def anchors(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         pieces = _Texts(block, width).pieces()
-        return pieces.routes, pieces.windows
+        return pieces.routes, pieces.weights
 
     def questions(block: pa.Table, totals: pa.ChunkedArray) -> Columns:
-        return _Candidates(_Texts(block, width), totals, hot_windows).questions(part_count)
+        return _Candidates(_Texts(block, width), totals, hot_pieces).questions(part_count)
 
     def results(block: pa.Table, totals: pa.ChunkedArray, answers: pa.ChunkedArray) -> Columns:
         texts = _Texts(block, width)
-        return texts.without(_Candidates(texts, totals, hot_windows).repeated_windows(answers), whole_characters)
+        return texts.without(_Candidates(texts, totals, hot_pieces).repeated_windows(answers), whole_characters)
 
     counts = count_keys(blocks, anchors)
     repeats = blocks.ask(questions, "pieces binary, data binary", lambda asked: _answer(asked, width), counts)
@@ -94,6 +95,11 @@ class _Pieces:
     windows: np.ndarray
     routes: np.ndarray
 
+    @property
+    def weights(self) -> np.ndarray:
+        """What each adds to its anchor's count. That is 1 for nearly all, so that the counts compress well."""
+        return -(-self.windows // _USUAL_WINDOWS)
+
     def __getitem__(self, chosen: np.ndarray) -> _Pieces:
         return _Pieces(self.starts[chosen], self.windows[chosen], self.routes[chosen])
 
@@ -150,11 +156,11 @@ class _Texts:
 
 
 def _anchors(data: np.ndarray, width: int) -> np.ndarray:
-    """Each window's least hash of a string of about two thirds of its length, long enough to seldom recur by chance."""
+    """Each window's least hash of a string of about half its length, long enough to seldom recur by chance."""
     grams = grams_of(data, "<") * GOLDEN
     grams ^= grams >> 32
     hashes, length = grams, GRAM_BYTES
-    while length + GRAM_BYTES <= 2 * width // 3:
+    while length + GRAM_BYTES <= width // 2:
         hashes, length = hashes[:-GRAM_BYTES] * GOLDEN + grams[length:], length + GRAM_BYTES
     covered, strings = 1, width - length + 1
     while covered < strings:
@@ -173,11 +179,11 @@ def _merged(starts: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.
 class _Candidates:
     """A block's pieces whose anchor recurs. Of equal pieces only the first is sent, whose document is the least."""
 
-    def __init__(self, texts: _Texts, anchor_totals: pa.ChunkedArray, hot_windows: int):
+    def __init__(self, texts: _Texts, anchor_totals: pa.ChunkedArray, hot_pieces: int):
         pieces = texts.pieces()
         totals, _ = corpus_totals(pieces.routes, anchor_totals)
-        recurs = totals > pieces.windows
-        self._texts, self._pieces = texts, _spread_hot(texts, pieces[recurs], totals[recurs] > hot_windows)
+        recurs = totals > pieces.weights
+        self._texts, self._pieces = texts, _spread_hot(texts, pieces[recurs], totals[recurs] > hot_pieces)
         numbers = defaultdict(count().__next__)
         kinds = np.fromiter(map(numbers.__getitem__, texts.bytes_of(self._pieces)), np.int64)
         distinct = self._pieces[changes(np.maximum.accumulate(kinds))]
