@@ -7,6 +7,7 @@ from tests.llm.corpora import by_id, document, edited, frame, numbered, prose, r
 from tests.support.work import measured_work
 from tidevault.llm.bottom_k import Similarity
 from tidevault.llm.near_duplicates import document_components, drop_near_duplicates, near_duplicate_groups
+from tidevault.operators.parallel import for_each
 
 
 def expected_groups(rows, percent=75):
@@ -42,7 +43,8 @@ def test_the_work_follows_the_size_of_a_group_that_half_its_documents_just_miss(
         assert groups.where("kept").count() == size // 2 + 1
         return work["shuffled_rows"]
 
-    assert shuffled_rows(1200) < 4.5 * shuffled_rows(300)
+    small, large = for_each(spark, [300, 1200], shuffled_rows)
+    assert large < 4.5 * small
 
 
 def test_exactly_three_quarters_is_a_link_and_one_shingle_less_is_none(spark):
