@@ -105,6 +105,7 @@ def co_train(
         for finished in range(rounds):
             guessed = _fetch(bags, _pseudo_labels(unlabelled, models, confidence, growth * (finished + 1)))
             models = {flaw: _fit(labelled, flaw, guessed) for flaw in flaws}
+    pa.default_memory_pool().release_unused()
     return QualityModel(models, metadata)
 
 
