@@ -8,12 +8,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
-from xxhash import xxh3_64_intdigest
 
 # The constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_SECOND = np.uint64(0x94D049BB133111EB)
+_FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def scrambled(hashes: np.ndarray) -> np.ndarray:
@@ -23,12 +23,6 @@ def scrambled(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> 31)
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each word, with A to Z in lower case."""
-    words = text.lower().split()
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -41,6 +35,28 @@ def changes(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def sorted_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of 64-bit hashes, and the bounds of the runs of equal ones in it.
+
+    Sorting values is several times faster than sorting indices. So each index takes the place of its hash's last
+    bits, and the few hashes that differ only there are put right afterwards.
+    """
+    last_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = (np.sort(hashes & ~last_bits | np.arange(len(hashes), dtype=np.uint64)) & last_bits).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    return order, np.append(np.flatnonzero(changes(ordered)), len(hashes))
+
+
+def per_item(values: np.ndarray, order: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Hands the value of each of some `sorted_runs` back to its items, in their first order."""
+    spread = np.empty(len(order), values.dtype)
+    spread[order] = np.repeat(values, np.diff(runs))
+    return spread
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers of several ranges, one range after the other."""
     bounds = bounds_of(sizes)
@@ -70,3 +86,22 @@ def from_cells(cells: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.
     offsets = np.frombuffer(offsets, np.int64, len(cells) + 1, 8 * cells.offset)
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return values, (offsets - offsets[0]) // values.itemsize
+
+
+def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of some UTF-8 texts, with A to Z in lower case, and the bounds of each text's words.
+
+    A word's hash is the sum of the hashes of its chunks of eight bytes, each mixed with its distance from the end.
+    """
+    data, bounds = from_cells(texts, np.uint8)
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    is_joint = np.concatenate([[False], in_word[:-1] & in_word[1:], [False]])[: len(data) + 1]
+    is_joint[bounds] = False
+    starts, ends = np.flatnonzero(in_word & ~is_joint[:-1]), np.flatnonzero(in_word & ~is_joint[1:]) + 1
+    counts = (ends - starts + 7) >> 3
+    chunk_bounds = bounds_of(counts)
+    chunk_starts = np.repeat(starts - 8 * chunk_bounds[:-1], counts) + np.arange(0, 8 * chunk_bounds[-1], 8)
+    remaining = np.repeat(ends, counts) - chunk_starts
+    chunks = np.ndarray(len(data), "<u8", data.tobytes().lower() + bytes(8), strides=(1,))[chunk_starts]
+    mixed = scrambled((chunks & _FIRST_BYTES.take(remaining, mode="clip")) + remaining.view(np.uint64) * GOLDEN)
+    return np.diff(np.cumsum(mixed)[chunk_bounds[1:] - 1], prepend=np.uint64(0)), np.searchsorted(starts, bounds)

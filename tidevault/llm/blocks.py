@@ -8,6 +8,8 @@ the answers in the same order. However hot a key is, it travels once per block.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidevault.llm.arrays import changes, from_cells, to_cells
+from tidevault.llm.arrays import bounds_of, changes, from_cells, per_item, sorted_runs, to_cells
 from tidevault.llm.corpus import text_bytes, wrapped
 from tidevault.llm.steps import written
 from tidevault.operators.rows import union_all
@@ -37,7 +39,7 @@ class Blocks:
 
     def __init__(self, rows: DataFrame, block_bytes: int):
         size = rows.agg(F.sum(F.octet_length("content").cast("bigint") + _ROW_BYTES)).first()[0] or 0
-        self.count = size // block_bytes + 1
+        self.count = size // block_bytes + 2
         self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "content"), F.lit(self.count)))
 
     @classmethod
@@ -47,17 +49,12 @@ class Blocks:
         return cls(rows.withColumn("given", F.col("given").dropFields("text")), block_bytes)
 
     def ask(
-        self,
-        questions: Callable[..., Columns],
-        schema: str,
-        answer: Callable[[pa.Table], pa.Array],
-        *known: DataFrame,
-        passes: int = 1,
+        self, questions: Callable[..., Columns], schema: str, answer: Callable[[pa.Table], pa.Array], *known: DataFrame
     ) -> DataFrame:
         """Sends the blocks' questions to their parts and returns the answers, to be passed as `known` later.
 
         `questions(block, *known)` gives a `part` and the columns of `schema`; `answer` gives one binary cell for
-        each question to a part. Several `passes` take a share of the parts each, which trades time for disk.
+        each question to a part.
         """
 
         def send(block: pa.Table, *answers: pa.ChunkedArray) -> pa.Table:
@@ -68,9 +65,7 @@ class Blocks:
             return asked.select(["block", "part"]).append_column("answer", answer(asked))
 
         sent = _per_block(self._rows.drop("given"), send, f"block bigint, part bigint, {schema}", known)
-        shares = (sent.where(F.col("part") % passes == share).groupBy("part") for share in range(passes))
-        answers = "block bigint, part bigint, answer binary"
-        return union_all(written(share.applyInArrow(reply, answers)) for share in shares)
+        return written(sent.groupBy("part").applyInArrow(reply, "block bigint, part bigint, answer binary"))
 
     def extend(self, results: Callable[..., Columns], schema: str, *known: DataFrame) -> DataFrame:
         """The rows' column `given`, and the columns of `schema`, which `results(block, *known)` gives."""
@@ -102,9 +97,13 @@ def _per_block(
     return rows.groupBy("block").cogroup(numbered.groupBy("block")).applyInArrow(with_answers, schema)
 
 
+def _part_width(count: int) -> int:
+    return 2**64 // count + 1
+
+
 def split_into_parts(sorted_keys: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The parts that ascending 64-bit hashes fall into, and the bounds of their runs."""
-    parts = (((sorted_keys >> 32) * np.uint64(count)) >> 32).astype(np.int64)
+    parts = (sorted_keys // np.uint64(_part_width(count))).view(np.int64)
     starts = np.flatnonzero(changes(parts))
     return parts[starts], np.append(starts, len(parts))
 
@@ -114,17 +113,19 @@ def count_keys(
 ) -> DataFrame:
     """Builds the corpus's count table part by part and joins it to the blocks' keys; see `corpus_totals`.
 
-    `keys_of` gives a block's 64-bit hashes, repeats included, and their weights or None.
+    `keys_of` gives a block's 64-bit hashes, repeats included, and their weights or None. Several `passes` take a
+    share of the parts each, which trades time for disk.
     """
     part_count = blocks.count
 
-    def questions(block: pa.Table) -> Columns:
-        keys, weights = keys_of(block)
+    def questions(first_part: int, end_part: int, block: pa.Table) -> Columns:
+        (keys, weights), width = keys_of(block), _part_width(part_count)
+        due = np.flatnonzero((keys >= first_part * width) & (keys < end_part * width))
         if weights is None:
-            keys, counts = np.unique(keys, return_counts=True)
+            keys, counts = np.unique(keys[due], return_counts=True)
         else:
-            keys, codes = np.unique(keys, return_inverse=True)
-            counts = np.bincount(codes, weights)
+            order, runs = sorted_runs(keys[due])
+            keys, counts = keys[due[order[runs[:-1]]]], np.diff(bounds_of(weights[due[order]])[runs])
         parts, bounds = split_into_parts(keys, part_count)
         short = np.empty(len(keys), _SHORT_KEY)
         short["low"], short["high"] = keys, keys >> 32
@@ -132,14 +133,19 @@ def count_keys(
 
     def answer(asked: pa.Table) -> pa.Array:
         short, bounds = from_cells(asked["keys"], _SHORT_KEY)
-        _, codes = np.unique(short["low"] | (short["high"].astype(np.uint64) << 32), return_inverse=True)
-        table = np.bincount(codes, from_cells(asked["counts"], np.uint32)[0])
-        return to_cells(table.astype(np.int64)[codes], bounds)
+        order, runs = sorted_runs((short["low"] | (short["high"].astype(np.uint64) << 32)) << 16)
+        table = np.diff(bounds_of(from_cells(asked["counts"], np.uint32)[0][order])[runs])
+        return to_cells(per_item(table, order, runs), bounds)
+
+    shares = pairwise(part_count * number // passes for number in range(passes + 1))
+    return union_all(blocks.ask(partial(questions, *share), "keys binary, counts binary", answer) for share in shares)
+
 
-    return blocks.ask(questions, "keys binary, counts binary", answer, passes=passes)
+def corpus_totals(keys: np.ndarray, answers: pa.ChunkedArray) -> np.ndarray:
+    """The totals of the keys that a block gave to `count_keys`."""
+    return per_item(distinct_totals(answers), *sorted_runs(keys))
 
 
-def corpus_totals(keys: np.ndarray, answers: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """For the keys that a block gave to `count_keys`: their totals, and small codes that are equal where they are."""
-    _, codes = np.unique(keys, return_inverse=True)
-    return from_cells(answers, np.int64)[0][codes], codes
+def distinct_totals(answers: pa.ChunkedArray) -> np.ndarray:
+    """`corpus_totals` of a block's distinct keys, in their ascending order."""
+    return from_cells(answers, np.int64)[0]

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from tidevault.llm.arrays import GOLDEN, bounds_of, changes, ranges, scrambled, word_hashes
+from tidevault.llm.arrays import GOLDEN, batches, bounds_of, changes, ranges, scrambled, word_hashes
 
 # An estimate may fall this many standard deviations short of the threshold. A pair right at the threshold does
 # worse about once in 10^8 times, and more similar pairs far more seldom.
 _DEVIATIONS = 6
+_HASHED_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -30,13 +34,16 @@ class Similarity:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1 or self.sketch_size < 1:
             raise ValueError("the threshold must be above 0 and at most 1, and the sizes at least 1")
 
-    def shingles(self, text: bytes) -> np.ndarray:
-        """The set of a text. With fewer words than a shingle has, they are its only one."""
-        hashes = words = word_hashes(text)
-        for offset in range(1, min(self.shingle_words, len(words))):
-            hashes = hashes[:-1] * GOLDEN + words[offset:]
-        hashes = np.sort(scrambled(hashes))
-        return hashes[changes(hashes)]
+    def shingle_sets(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
+        """The set of each text. With fewer words than a shingle has, they are its only one."""
+        for some in batches(pc.binary_length(texts).to_numpy(), _HASHED_AT_ONCE):
+            all_words, bounds = word_hashes(texts[some])
+            for start, end in pairwise(bounds.tolist()):
+                hashes = words = all_words[start:end]
+                for offset in range(1, min(self.shingle_words, len(words))):
+                    hashes = hashes[:-1] * GOLDEN + words[offset:]
+                hashes = np.sort(scrambled(hashes))
+                yield hashes[changes(hashes)]
 
     def least_estimate(self, set_sizes: np.ndarray) -> np.ndarray:
         """The estimate that a set of this size reaches with any near duplicate. Small unions are sketched whole."""

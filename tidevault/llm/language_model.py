@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidevault.llm.arrays import GOLDEN, bounds_of, scrambled, word_hashes
-from tidevault.llm.blocks import Blocks, Columns, corpus_totals, count_keys
+from tidevault.llm.arrays import GOLDEN, bounds_of, changes, per_item, scrambled, sorted_runs, word_hashes
+from tidevault.llm.blocks import Blocks, Columns, count_keys, distinct_totals
 from tidevault.llm.corpus import read_corpus, unwrapped
 
 
@@ -28,6 +28,7 @@ def stupid_backoff_scores(
     to 1 / (words + 1). Counts are those of all *other* rows: with its own, a document would never back off.
     Given a condition to `learn_from`, such as a trusted source, only the rows that meet it are counted.
     The count tables are partitioned by hash and joined to each block's n-grams; scores are summed per document.
+    They are built in several `passes`, which trades time for disk.
 
     Words are split at ASCII white space, with A to Z in lower case, and no n-gram crosses documents. Each row is
     scored whole, whatever its id, and a repeated row counts as another document. A null or blank text has no
@@ -63,8 +64,8 @@ def _n_grams(block: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
 
     Every word ends the empty n-gram, whose count is therefore the size of the corpus.
     """
-    documents = [word_hashes(text) for text in block["content"].to_pylist()]
-    words, sizes = np.concatenate(documents), np.array([len(document) for document in documents])
+    words, bounds = word_hashes(block["content"])
+    sizes = np.diff(bounds)
     places = _places(sizes)
     grams = np.full((order + 1, len(words)), GOLDEN)
     for n in range(1, order + 1):
@@ -76,13 +77,15 @@ def _n_grams(block: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
 def _counts_elsewhere(
     grams: np.ndarray, sizes: np.ndarray, counted: np.ndarray, answers: pa.ChunkedArray
 ) -> np.ndarray:
-    counts, codes = (values.reshape(grams.shape) for values in corpus_totals(grams.ravel(), answers))
-    documents = np.repeat(np.arange(len(sizes)), sizes)
-    counts[0] -= (sizes * counted)[documents]
-    for n in range(1, len(grams)):
-        _, pairs, own = np.unique(documents * grams.size + codes[n], return_inverse=True, return_counts=True)
-        counts[n] -= own[pairs] * counted[documents]
-    return counts
+    """Each n-gram's count in the corpus, less that in its own document."""
+    order, runs = sorted_runs(grams.ravel())
+    documents = np.tile(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), len(grams))[order]
+    opens_run = np.zeros(len(order) + 1, bool)
+    opens_run[runs] = True
+    own_runs = np.flatnonzero(opens_run | np.append(changes(documents), True))
+    firsts = own_runs[:-1]
+    totals = distinct_totals(answers)[np.cumsum(opens_run[firsts]) - 1]
+    return per_item(totals - np.diff(own_runs) * counted[documents[firsts]], order, own_runs).reshape(grams.shape)
 
 
 def _sum_scores(counts: np.ndarray, sizes: np.ndarray, backoff: float) -> Columns:

@@ -74,8 +74,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, sketches = [], [], []
-            for text in batch["text"]:
-                shingles = similarity.shingles(text.as_py())
+            for shingles in similarity.shingle_sets(batch["text"]):
                 sizes.append(len(shingles))
                 digests.append(xxh3_128_digest(shingles))
                 sketches.append(shingles[: similarity.sketch_size].tobytes())
@@ -90,10 +89,10 @@ def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 
     def rarest_values(block: pa.Table, answers: pa.ChunkedArray) -> Columns:
         values, bounds = from_cells(block["content"], np.uint64)
-        totals, codes = corpus_totals(values, answers)
+        totals = corpus_totals(values, answers)
         rows = np.repeat(np.arange(len(block)), np.diff(bounds))
         shared = np.flatnonzero(totals > 1)
-        shared = shared[np.lexsort((codes[shared], totals[shared], rows[shared]))]
+        shared = shared[np.lexsort((values[shared], totals[shared], rows[shared]))]
         following = np.searchsorted(rows[shared], rows[shared], "right") - np.arange(len(shared))
         sizes = block["n_shingles"].to_numpy()
         is_listed = following >= similarity.least_overlap(sizes)[rows[shared]]
@@ -172,7 +171,7 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 
     def search(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
-        sets = [similarity.shingles(text.as_py()) for text in tile["text"]]
+        sets = list(similarity.shingle_sets(tile["text"]))
         ids, classes, sides = (tile[name].to_numpy() for name in ("doc_id", "component_id", "side"))
         leaders = ids[Tile(sets, similarity).connect(classes, sides)]
         return pa.table({"a": ids[leaders != ids], "b": leaders[leaders != ids]})

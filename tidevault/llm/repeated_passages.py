@@ -181,7 +181,7 @@ class _Candidates:
 
     def __init__(self, texts: _Texts, anchor_totals: pa.ChunkedArray, hot_pieces: int):
         pieces = texts.pieces()
-        totals, _ = corpus_totals(pieces.routes, anchor_totals)
+        totals = corpus_totals(pieces.routes, anchor_totals)
         recurs = totals > pieces.weights
         self._texts, self._pieces = texts, _spread_hot(texts, pieces[recurs], totals[recurs] > hot_pieces)
         numbers = defaultdict(count().__next__)
