@@ -1,6 +1,7 @@
 """The quality classifier on labels that it hasn't seen."""
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,19 @@ def test_the_page_view_teaches_the_content_view_words_that_no_label_shows(spark)
     assert taught[1]["kept"]
 
 
+def test_a_short_root_is_recognised_in_words_that_no_document_has(spark):
+    """Made-up junk: each labelled text has one word of its own, and those words share only their first letters."""
+    rng, common = random.Random(0), prose("common", 30).split()
+
+    def text(root):
+        return " ".join([*rng.choices(common, k=20), root + "".join(rng.choices(string.ascii_lowercase, k=5))])
+
+    rows = [document(n, text("good" if n % 2 else "junk")) for n in range(140)]
+    labels = spark.createDataFrame(pa.table([range(100), [0, 1] * 50], LABELS))
+    scored = by_id(co_train(frame(spark, rows[:100]), labels, JUNK, rounds=0).score(frame(spark, rows[100:])))
+    assert {n for n, row in scored.items() if row["kept"]} == set(range(101, 140, 2))
+
+
 def test_every_document_gets_a_score_and_a_rerun_agrees(spark, corpus):
     scored = by_id(document_quality(spark, corpus.folder))
     assert scored.keys() == {row["doc_id"] for row in corpus.rows}

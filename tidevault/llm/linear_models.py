@@ -100,7 +100,22 @@ def _fit_bags(bags: pa.Array, truths: np.ndarray) -> BagClassifier:
     used = np.flatnonzero(columns[features] >= 0)
     inputs = np.zeros((len(truths), len(chosen)), np.float32)
     inputs[np.searchsorted(bounds, used, "right") - 1, columns[features[used]]] = 1
-    return BagClassifier(chosen, *fit_logistic(inputs, truths))
+    scales = _contrasts(inputs, truths)
+    weights, bias = fit_logistic(inputs * scales, truths)
+    return BagClassifier(chosen, weights * scales, bias)
+
+
+def _contrasts(inputs: np.ndarray, truths: np.ndarray) -> np.ndarray:
+    """Half of each feature's smoothed log odds ratio between the classes (after Wang and Manning, 2012).
+
+    Scaled by it, a rare word that only one class uses is shrunk less than a common one that leans a little.
+    """
+
+    def log_odds(rows: np.ndarray) -> np.ndarray:
+        holders = rows.sum(axis=0)
+        return np.log((holders + 0.5) / (len(rows) - holders + 0.5))
+
+    return np.abs(log_odds(inputs[truths]) - log_odds(inputs[~truths])) / 2
 
 
 def _telling_features(features: np.ndarray, in_positive: np.ndarray, positives: int, rows: int) -> np.ndarray:

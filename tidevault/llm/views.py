@@ -19,7 +19,8 @@ VIEWS = ("content", "page")
 _PUNCTUATION = string.punctuation.encode()
 _ONLY_WORDS = bytes(ord(" ") if byte in _PUNCTUATION else byte for byte in range(256)).lower()
 _ONLY_MARKS = bytes(byte if byte in _PUNCTUATION else ord(" ") for byte in range(256))
-_STEM_BYTES = 6
+# Longest first: each length is cut from the stems of the one before.
+_STEM_BYTES = (6, 4)
 # The kinds of characters whose shares describe a page: capitals, digits, sentence marks, other marks, spaces, breaks.
 _CHARACTER_KINDS = np.array(
     [
@@ -44,9 +45,12 @@ def bags_of(texts: pa.Array, facts: pa.Array) -> pa.Array:
 
 def _content_features(text: bytes) -> np.ndarray:
     """Words, their first bytes as crude stems, and runs of punctuation."""
-    words = set(text.translate(_ONLY_WORDS).split())
-    words.update([word[:_STEM_BYTES] for word in words if len(word) > _STEM_BYTES], text.translate(_ONLY_MARKS).split())
-    return _hashes(words)
+    tokens = stems = set(text.translate(_ONLY_WORDS).split())
+    for length in _STEM_BYTES:
+        stems = {stem[:length] for stem in stems}
+        tokens |= stems
+    tokens.update(text.translate(_ONLY_MARKS).split())
+    return _hashes(tokens)
 
 
 def _layout_features(text: bytes) -> np.ndarray:
