@@ -7,6 +7,7 @@ the answers in the same order. However hot a key is, it travels once per block.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
@@ -27,23 +28,36 @@ Columns = dict[str, pa.Array | np.ndarray]
 
 # What a row weighs besides its content, so that empty rows fill blocks too.
 _ROW_BYTES = 64
-# Within its part, a key is told from the million or so others by its low 48 bits.
+_LEAST_BLOCK_BYTES = 2 << 20
+# How much content a block needs for each part, so that the row it sends there carries several keys.
+_BYTES_PER_PART = 40
+# Within its part, a key is told from the millions of others by its low 48 bits.
 _SHORT_KEY = np.dtype([("low", "<u4"), ("high", "<u2")])
 
 
+def block_size(corpus_bytes: int, least_bytes: int = _LEAST_BLOCK_BYTES) -> int:
+    """The bytes of a block that suit a corpus.
+
+    Blocks times parts rows are shuffled. With blocks that grow as the square root of the corpus, that number stays
+    linear in it: blocks have 2 MB up to about 100 GB, and 63 MB at 100 TB.
+    """
+    return max(least_bytes, math.isqrt(_BYTES_PER_PART * corpus_bytes))
+
+
 class Blocks:
     """Rows with `doc_id` and a binary `content`, grouped by hash into blocks of about `block_bytes`.
 
-    Every use reads the rows again and finds the same blocks, each ordered by id with nulls last.
+    By default that is the `block_size` for the rows. Every use reads them again and finds the same blocks, each
+    ordered by id with nulls last.
     """
 
-    def __init__(self, rows: DataFrame, block_bytes: int):
+    def __init__(self, rows: DataFrame, block_bytes: int | None = None, least_bytes: int = _LEAST_BLOCK_BYTES):
         size = rows.agg(F.sum(F.octet_length("content").cast("bigint") + _ROW_BYTES)).first()[0] or 0
-        self.count = size // block_bytes + 2
+        self.count = size // (block_bytes or block_size(size, least_bytes)) + 2
         self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "content"), F.lit(self.count)))
 
     @classmethod
-    def of_texts(cls, docs: DataFrame, block_bytes: int, **columns: Column) -> Blocks:
+    def of_texts(cls, docs: DataFrame, block_bytes: int | None, **columns: Column) -> Blocks:
         """Blocks whose content is the text, with further `columns`. The documents' own are kept for `extend`."""
         rows = wrapped(docs, doc_id=F.col("doc_id").cast("bigint"), content=text_bytes(), **columns)
         return cls(rows.withColumn("given", F.col("given").dropFields("text")), block_bytes)

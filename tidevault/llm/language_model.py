@@ -18,7 +18,7 @@ def stupid_backoff_scores(
     backoff: float = 0.4,
     learn_from: Column | None = None,
     *,
-    block_bytes: int = 2 << 20,
+    block_bytes: int | None = None,
     passes: int = 2,
 ) -> DataFrame:
     """Replaces `text` by `n_words`, `n_unknown`, `log10_score` and `perplexity` under Stupid Backoff.

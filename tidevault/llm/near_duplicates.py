@@ -101,7 +101,8 @@ def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         entries = pa.StructArray.from_arrays([values[listed].view(np.int64), reaches], ["value", "reach"])
         return {"values": pa.ListArray.from_arrays(np.searchsorted(rows[listed], np.arange(len(bounds))), entries)}
 
-    blocks = Blocks(sketches.withColumn("given", F.struct("doc_id", "n_shingles", "digest")), _SKETCH_BLOCK_BYTES)
+    sketches = sketches.withColumn("given", F.struct("doc_id", "n_shingles", "digest"))
+    blocks = Blocks(sketches, least_bytes=_SKETCH_BLOCK_BYTES)
     counts = count_keys(blocks, lambda block: (from_cells(block["content"], np.uint64)[0], None))
     listed = blocks.extend(rarest_values, "values array<struct<value: bigint, reach: bigint>>", counts)
     sets = unwrapped(listed.where("size(values) > 0"), "values").groupBy("digest", "n_shingles")

@@ -39,7 +39,7 @@ _SORTED_AT_ONCE = 1 << 16
 
 
 def find_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, *, block_bytes: int = 2 << 20, hot_pieces: int = 1 << 15
+    docs: DataFrame, min_bytes: int = 50, *, block_bytes: int | None = None, hot_pieces: int = 1 << 15
 ) -> DataFrame:
     """Replaces `text` by its `n_bytes` of UTF-8, the removed `spans` of bytes, and the `kept_bytes`.
 
@@ -54,7 +54,7 @@ def find_repeated_passages(
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, *, block_bytes: int = 2 << 20, hot_pieces: int = 1 << 15
+    docs: DataFrame, min_bytes: int = 50, *, block_bytes: int | None = None, hot_pieces: int = 1 << 15
 ) -> DataFrame:
     """The documents without what `find_repeated_passages` finds, and without those of which nothing remains.
 
@@ -65,7 +65,7 @@ def remove_repeated_passages(
     return unwrapped(rows).select(columns_of(docs)).union(docs.where("text IS NULL"))
 
 
-def _cut(docs: DataFrame, width: int, whole_characters: bool, block_bytes: int, hot_pieces: int) -> DataFrame:
+def _cut(docs: DataFrame, width: int, whole_characters: bool, block_bytes: int | None, hot_pieces: int) -> DataFrame:
     if width < GRAM_BYTES:
         raise ValueError(f"min_bytes must be at least {GRAM_BYTES}")
     blocks = Blocks.of_texts(docs, block_bytes)
