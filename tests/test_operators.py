@@ -16,6 +16,7 @@ from tidevault.operators.graph import connected_components, shortest_paths
 from tidevault.operators.groups import hash_range, with_group_totals, with_running_total
 from tidevault.operators.quantiles import distribution
 from tidevault.operators.ranking import dense_ids
+from tidevault.operators.salting import HotKeys
 from tidevault.operators.timeline import (
     Timeline,
     following,
@@ -121,3 +122,18 @@ def test_group_totals_equal_those_of_one_window_and_spread_a_hot_key(spark):
     found = spread.select("id", "total", "before", F.spark_partition_id()).collect()
     assert_same_rows((row[:3] for row in found), plain.collect())
     assert max(Counter(row[3] for row in found).values()) < 800
+
+
+@pytest.mark.parametrize("size", [0, 1, 9000])
+def test_a_salted_join_equals_the_plain_one_and_no_task_gets_the_hot_key(spark, size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    rows = session.range(size).selectExpr("nullif(IF(id % 3 = 0, 0, id), 7) AS key", "id")
+    other = session.range(5000).union(session.range(1, 9)).selectExpr("nullif(id, 8) AS key", "-id AS value")
+    hot = HotKeys.of(rows, "key")
+    joined = hot.left_join(rows, other, "id").withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in joined) == Counter(map(tuple, rows.join(other, "key", "left").collect()))
+    assert [row.key for row in hot.values.collect()] == ([0] if size > 1 else [])
+    assert max(Counter(row.task for row in joined).values(), default=0) <= max(size / 12, 1)

@@ -13,6 +13,7 @@ from tidevault.marts.cohorts import cohort_analysis
 from tidevault.marts.sales import monthly_lines, purchase_top_products, subtotals
 from tidevault.model import shop_model
 from tidevault.operators.rows import not_yet_stored
+from tidevault.operators.salting import HotKeys
 from tidevault.operators.timeline import Timeline, position
 from tidevault.sources.tables import read_log, read_table
 
@@ -87,6 +88,9 @@ def test_joins_on_a_hot_order_and_a_hot_product_are_both_split(spark, capsys):
     )
     orders = ids.selectExpr("string(id) AS order_external_id", "TIMESTAMP_NTZ '2025-01-01' AS order_date")
     catalog = ids.selectExpr(*(f"string(id) AS {name}" for name in "product_sku product_name category brand".split()))
-    overall = subtotals(monthly_lines(items, orders), catalog).where("level = 0")
+    overall = subtotals(monthly_lines(items, orders), catalog, HotKeys.of(items, "product_sku")).where("level = 0")
     assert [row.purchase_qty for row in overall.collect()] == [60_000]
-    assert plan_of(overall, capsys, "simple").count("skew=true") == 2
+    plan = plan_of(overall, capsys, "simple")
+    assert re.search(r"Join\(skew=true\) \[order_external_id", plan)
+    assert re.search(r"hashpartitioning\(product_sku#\d+, _piece#", plan)
+    assert not re.search(r"hashpartitioning\(product_sku#\d+, 64\)", plan)

@@ -29,6 +29,7 @@ VAULT_TABLES = (
     "sat_order_item_details",
     "sat_product_details",
 )
+CATALOG_COLUMNS = ("product_sku", "product_name", "category", "brand")
 _SNAPSHOTS = ("product_name_snapshot", "product_category_snapshot", "product_brand_snapshot")
 # For the mart rows that share a primary key: how many of them break each rule.
 _RULES = {
@@ -40,9 +41,11 @@ _RULES = {
 }
 
 
-def with_product_labels(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Adds `product_name`, `category` and `supplier_name` as they were when ordered, else as the catalog has them."""
-    described = lines.join(catalog.select("product_sku", "product_name", "category", "brand"), "product_sku", "left")
+def with_product_labels(described: DataFrame) -> DataFrame:
+    """Sets `product_name`, `category` and `supplier_name` of lines that are joined to their `CATALOG_COLUMNS`.
+
+    Each is as it was when ordered, else as the catalog has it.
+    """
     supplier = "coalesce(nullif(product_brand_snapshot, ''), nullif(brand, ''), 'Unknown Supplier')"
     labels = {
         "product_name": F.coalesce("product_name_snapshot", "product_name", "product_sku"),
@@ -58,7 +61,8 @@ def labelled_totals(lines: DataFrame, catalog: DataFrame, period: Column | str)
     Summing first leaves a best-seller about one row per period to bring to the join with the catalog.
     """
     sums = [F.sum(name).alias(name) for name in ("quantity", "total_price")]
-    return with_product_labels(lines.groupBy(period, "product_sku", *_SNAPSHOTS).agg(*sums), catalog)
+    totals = lines.groupBy(period, "product_sku", *_SNAPSHOTS).agg(*sums)
+    return with_product_labels(totals.join(catalog.select(*CATALOG_COLUMNS), "product_sku", "left"))
 
 
 def daily_purchases(vault: Vault) -> DataFrame:

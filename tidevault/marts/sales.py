@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tidevault.functions.numbers import money_sum, sum_or_zero
 from tidevault.functions.times import month_of
-from tidevault.marts.purchases import labelled_totals, with_product_labels
+from tidevault.marts.purchases import CATALOG_COLUMNS, labelled_totals, with_product_labels
 from tidevault.operators.co_occurrence import repeated_pairs
 from tidevault.operators.ranking import top_per_key
 from tidevault.operators.rows import filled
+from tidevault.operators.salting import HotKeys
 from tidevault.sources.tables import read_table, read_tables
 from tidevault.storage.scratch import materialize
 
@@ -25,12 +26,15 @@ def _totals() -> list[Column]:
     return [sum_or_zero("quantity").alias("purchase_qty"), money_sum("total_price").alias("purchase_amount")]
 
 
-def subtotals(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Totals by month, category and supplier, and their subtotals. `level` counts the columns that are set."""
+def subtotals(lines: DataFrame, catalog: DataFrame, hot_products: HotKeys) -> DataFrame:
+    """Totals by month, category and supplier, and their subtotals. `level` counts the columns that are set.
+
+    Distinct orders can't be summed before the join with the catalog, so a best-seller's lines are spread instead.
+    """
     dimensions = ["month", "category", "supplier_name"]
     level = len(dimensions) - F.bit_count(F.grouping_id())
     return (
-        with_product_labels(lines, catalog)
+        with_product_labels(hot_products.left_join(lines, catalog.select(*CATALOG_COLUMNS), "order_external_id"))
         .rollup(*dimensions)
         .agg(level.alias("level"), F.count_distinct("order_external_id").alias("order_count"), *_totals())
         .select("level", *dimensions, "order_count", "purchase_qty", "purchase_amount")
@@ -69,7 +73,7 @@ def product_affinity(items: DataFrame) -> DataFrame:
 def purchase_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives dashboards purchase totals by month, category and supplier, with subtotals at each level."""
     items, orders, catalog = read_tables(spark, data_dir, "order_items", "shop_orders", "products")
-    return subtotals(monthly_lines(items, orders), catalog)
+    return subtotals(monthly_lines(items, orders), catalog, HotKeys.of(items, "product_sku"))
 
 
 def purchase_top_products(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
