@@ -165,3 +165,11 @@ def test_five_distinct_points_get_five_segments_even_if_some_nearly_coincide(spa
         "IF(id = 0, 900, 1) AS recency_days", "1 AS order_count", "1000000 + IF(id < 4, id, 0) AS revenue"
     )
     assert sorted(row.segment for row in with_segments(values).distinct().collect()) == [0, 1, 2, 3, 4]
+
+
+def test_the_time_left_counts_only_between_the_given_promises(spark, datasets):
+    shipments = read_table(spark, datasets(MEASURED).folder, "shipments")
+    wide, flat = (late_probabilities(shipments, CUTOFF.date(), *days).toArrow() for days in [(-5.0, 30.0), (3.0, 3.0)])
+    assert sorted(wide["shipment_id"].to_pylist()) == sorted(flat["shipment_id"].to_pylist())
+    with_time, without = (area_under_curve(result, "was_late", "late_probability") for result in (wide, flat))
+    assert with_time > without + 0.02

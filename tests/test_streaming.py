@@ -19,7 +19,7 @@ from tidevault.cdc.offsets import PROGRESS
 from tidevault.cdc.quarantine import QUARANTINE
 from tidevault.jobs import JOBS
 from tidevault.model import shop_model
-from tidevault.sources.streams import broker_messages
+from tidevault.sources.streams import broker_messages, broker_options
 from tidevault.sources.tables import LOG_TABLE, read_table
 from tidevault.storage.store import TableStore
 from tidevault.streaming.ingest import cdc_offset_progress, lake_ingest_stream, land_in_lake
@@ -119,3 +119,15 @@ def test_broker_records_get_the_columns_of_the_archived_log(harsh_spark, odd):
     messages = broker_messages(harsh_spark.createDataFrame([record], schema))
     assert messages.dtypes == read_table(harsh_spark, odd.folder, LOG_TABLE).dtypes
     assert messages.collect() == [("a.public.b", 2, 2**33, datetime(2025, 11, 2, 5, 30), b"k", None)]
+
+
+@pytest.mark.parametrize(("settings", "fails"), [(StreamSettings(), True), (StreamSettings(skip_expired=True), False)])
+def test_expired_offsets_fail_a_stream_unless_it_may_skip_them(settings, fails):
+    # The brokers are made up for the test, and nothing connects to them.
+    assert broker_options("kafka://one:9092,two:9092", ["a", "b"], 500, settings.skip_expired) == {
+        "kafka.bootstrap.servers": "one:9092,two:9092",
+        "subscribe": "a,b",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": fails,
+        "maxOffsetsPerTrigger": 500,
+    }

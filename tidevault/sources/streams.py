@@ -41,17 +41,22 @@ def stream_log(
     stream fails, unless it may `skip_expired` ones; those show up in `offset_gaps`.
     """
     if str(source).startswith(BROKER_SCHEME):
-        options = {
-            "kafka.bootstrap.servers": source.removeprefix(BROKER_SCHEME),
-            "subscribe": ",".join(topics),
-            "startingOffsets": "earliest",
-            "failOnDataLoss": not skip_expired,
-            "maxOffsetsPerTrigger": max_offsets,
-        }
+        options = broker_options(source, topics, max_offsets, skip_expired)
         return broker_messages(spark.readStream.load(format="kafka", **options))
     return stream_table(spark, source, LOG_TABLE, max_files).where(F.col("topic").isin(*topics))
 
 
+def broker_options(source: str, topics: Sequence[str], max_offsets: int, skip_expired: bool) -> dict[str, object]:
+    """The options of Spark's Kafka source for the arguments of `stream_log`."""
+    return {
+        "kafka.bootstrap.servers": source.removeprefix(BROKER_SCHEME),
+        "subscribe": ",".join(topics),
+        "startingOffsets": "earliest",
+        "failOnDataLoss": not skip_expired,
+        "maxOffsetsPerTrigger": max_offsets,
+    }
+
+
 def broker_messages(records: DataFrame) -> DataFrame:
     """Records of Spark's Kafka source in the columns of the archived log."""
     return records.select(
