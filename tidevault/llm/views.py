@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh32_intdigest
 
-from tidevault.llm.arrays import changes
+from tidevault.llm.arrays import changes, scrambled
 from tidevault.llm.linear_models import FEATURE_SPACE
 
 VIEWS = ("content", "page")
@@ -19,8 +19,8 @@ VIEWS = ("content", "page")
 _PUNCTUATION = string.punctuation.encode()
 _ONLY_WORDS = bytes(ord(" ") if byte in _PUNCTUATION else byte for byte in range(256)).lower()
 _ONLY_MARKS = bytes(byte if byte in _PUNCTUATION else ord(" ") for byte in range(256))
-# Longest first: each length is cut from the stems of the one before.
-_STEM_BYTES = (6, 4)
+# These cut a word's first eight bytes, read as one number, to its stems. A short word is its own stem.
+_STEM_MASKS = np.array([256**length - 1 for length in (4, 6)], np.uint64)
 # The kinds of characters whose shares describe a page: capitals, digits, sentence marks, other marks, spaces, breaks.
 _CHARACTER_KINDS = np.array(
     [
@@ -45,12 +45,11 @@ def bags_of(texts: pa.Array, facts: pa.Array) -> pa.Array:
 
 def _content_features(text: bytes) -> np.ndarray:
     """Words, their first bytes as crude stems, and runs of punctuation."""
-    tokens = stems = set(text.translate(_ONLY_WORDS).split())
-    for length in _STEM_BYTES:
-        stems = {stem[:length] for stem in stems}
-        tokens |= stems
-    tokens.update(text.translate(_ONLY_MARKS).split())
-    return _hashes(tokens)
+    words = list(set(text.translate(_ONLY_WORDS).split()))
+    heads = np.array(words, "S8").view("<u8")
+    stems = scrambled((heads & _STEM_MASKS[:, None]).ravel()).astype(np.uint32) % FEATURE_SPACE
+    longer_words = _hashes(words)[heads > _STEM_MASKS[-1]]
+    return np.concatenate([stems, longer_words, _hashes(set(text.translate(_ONLY_MARKS).split()))])
 
 
 def _layout_features(text: bytes) -> np.ndarray:
