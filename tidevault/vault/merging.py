@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 from tidevault.cdc.messages import MESSAGE_ID
 from tidevault.functions.times import instant
@@ -24,6 +25,8 @@ from tidevault.storage.store import Snapshot, Transaction, row_folder
 from tidevault.vault.satellites import continued_versions, history_key, new_facts, typed_hash_diff, versions
 
 PARTITION_BY = ["is_current"]
+# Decimals of up to so many digits are stored and hashed as their unscaled integer.
+_LONG_DIGITS = 18
 
 
 def changes_table(satellite: Satellite) -> str:
@@ -73,17 +76,31 @@ def merge_changes(transaction: Transaction, satellite: Satellite, unseen: DataFr
 
 
 def adopt_types(transaction: Transaction, satellite: Satellite) -> None:
-    """Rewrites a stored satellite whose attributes the model now gives other types. A value that doesn't fit raises."""
+    """Gives a stored satellite the types that the model now gives its attributes. A value that doesn't fit raises.
+
+    Its rows are rewritten, unless amounts have merely gained leading digits.
+    """
     converted = {field.name: F.col(field.name).cast(field.type.sql_type) for field in satellite.attributes}
     for name in (satellite.name, changes_table(satellite), pending_table(satellite)):
         if (stored := transaction.read_if_exists(name)) is None:
             continue
         rows = stored.withColumns(converted)
-        if rows.dtypes != stored.dtypes:
+        if rows.dtypes == stored.dtypes:
+            continue
+        if all(_stays_as_stored(column.dataType, rows.schema[column.name].dataType) for column in stored.schema):
+            transaction.widen(name, rows.schema)
+        else:
             rows = rows if satellite.raw_hash else rows.withColumn("hash_diff", typed_hash_diff(satellite))
             transaction.replace(name, rows, transaction.tables[name].partition_by)
 
 
+def _stays_as_stored(old: DataType, new: DataType) -> bool:
+    """Whether files and hashes of the old type hold for the new one."""
+    if isinstance(old, DecimalType) and isinstance(new, DecimalType) and old != new:
+        return old.scale == new.scale and old.precision < new.precision <= _LONG_DIGITS
+    return old == new
+
+
 def _merged(
     tables: Snapshot, satellite: Satellite, unseen: DataFrame, merged_before: DataFrame | None
 ) -> tuple[DataFrame | None, list[str]]:

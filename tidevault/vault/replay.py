@@ -13,8 +13,8 @@ from tidevault.cdc.quarantine import QUARANTINE
 from tidevault.functions.field_types import Decimal, FieldType, Formatted, Text
 from tidevault.model import Model, Satellite, shop_model
 from tidevault.operators.parallel import for_each
-from tidevault.operators.rows import union_all, without_keys
-from tidevault.storage.scratch import scratch_scope
+from tidevault.operators.rows import with_keys, without_keys
+from tidevault.storage.scratch import materialize, scratch_scope
 from tidevault.storage.store import TableStore, Transaction
 from tidevault.vault.loader import classified_messages, merge_satellites, queue_messages
 from tidevault.vault.loads import vault_load_any_config
@@ -65,7 +65,17 @@ def replay_quarantine(
         retry_invalid(transaction, model)
     before = transaction.base
     released = without_keys(before.read(QUARANTINE), transaction.read(QUARANTINE), MESSAGE_ID)
-    origins = {"replayed": released, "kept": all_versions(before, model)}
-    known = union_all(rows.select(*MESSAGE_ID, F.lit(origin).alias("origin")) for origin, rows in origins.items())
-    listed = all_versions(transaction, model).join(known, list(MESSAGE_ID), "left")
-    return listed.fillna("revealed", "origin").drop(*MESSAGE_ID)
+    return with_origins(all_versions(transaction, model), all_versions(before, model), released).drop(*MESSAGE_ID)
+
+
+def with_origins(after: DataFrame, before: DataFrame, released: DataFrame) -> DataFrame:
+    """`all_versions` after a replay of the `released` messages, each with its `origin`.
+
+    Only a replayed version can reveal another, so just the histories that have one are compared with `before`.
+    """
+    history, version = ["parent_key", "product_sku", "satellite"], [*reversed(MESSAGE_ID), "satellite"]
+    replayed = materialize(released.select(*MESSAGE_ID, F.lit("replayed").alias("origin")))
+    touched = materialize(after.join(replayed, list(MESSAGE_ID), "left_semi").select(history).distinct())
+    opened = without_keys(with_keys(after, touched, history), with_keys(before, touched, history), version)
+    opened = materialize(opened.select(version).join(replayed, list(MESSAGE_ID), "left").fillna("revealed", "origin"))
+    return after.join(opened, version, "left").fillna("kept", "origin").select(*after.columns, "origin")
