@@ -26,22 +26,24 @@ _POSITION = "struct(kafka_partition, kafka_offset)"
 
 
 def delete_outcomes(changes: DataFrame) -> DataFrame:
-    """For each delete among distinct valid changes that has no `parent`: its `predecessor`, parent and `outcome`.
+    """For each delete among valid changes that has no `parent`: its `predecessor`, parent and `outcome`.
 
     It is `unresolved` without a predecessor, `already_deleted` if the parent is deleted by then, `superseded` if
-    another row has described the parent since the predecessor, and else `applied`.
+    another row has described the parent since the predecessor, and else `applied`. Redeliveries count once.
+
+    Only the changes that share a key or a parent with such a delete are put in order.
     """
     rows = changes.selectExpr("*", "parent IS NULL AS is_bare", f"{_POSITION} AS position")
     rows, has_key = rows.where("is_deleted OR NOT is_bare"), "(length(key_bytes) > 0) IS TRUE"
     described = F.expr("IF(is_bare, NULL, struct(position, parent, is_deleted))")
-    by_key = Timeline.of(rows.where(has_key), ["topic", "key_bytes"], _WITHIN_TOPIC).scan(found=last_known(described))
-    traced = union_all([by_key.rows, rows.where(f"NOT {has_key}")]).where("is_bare")
+    bare, full = materialize(rows.where("is_bare").distinct()), rows.where("NOT is_bare")
+    by_key = _among_their_changes(bare.where(has_key), full, ["key_bytes", "topic"]).scan(found=last_known(described))
+    traced = union_all([by_key.rows, bare.where(f"NOT {has_key}")]).where("is_bare")
     traced = materialize(traced.selectExpr(*ARRIVAL_ORDER, "is_bare", "found.parent", "found.position AS predecessor"))
 
-    histories = union_all([rows.where("NOT is_bare").drop("key_bytes"), traced.where("parent IS NOT NULL")])
     direct = F.expr("IF(predecessor = latest.position, predecessor, NULL)")
     judged = (
-        Timeline.of(histories, ["topic", "parent"], _WITHIN_TOPIC)
+        _among_their_changes(traced.where("parent IS NOT NULL"), full.drop("key_bytes"), ["parent", "topic"])
         .scan(latest=last_known(described))
         .where("is_bare")
         .scan(taken=last_known(direct, include_own=False))
@@ -53,6 +55,12 @@ def delete_outcomes(changes: DataFrame) -> DataFrame:
     return deletes.selectExpr(*ARRIVAL_ORDER, "predecessor", "parent", outcome)
 
 
+def _among_their_changes(deletes: DataFrame, changes: DataFrame, key: list[str]) -> Timeline:
+    """The deletes in order with the distinct changes that have the same key."""
+    related = materialize(changes.join(deletes.select(key), key, "left_semi").distinct())
+    return Timeline.of(union_all([related, deletes]), key, _WITHIN_TOPIC)
+
+
 def _as_full_deletes(outcomes: DataFrame, changes: DataFrame) -> DataFrame:
     """The applied deletes as changes, with the keys and attributes of their predecessors."""
     images = changes.withColumn("predecessor", F.expr(_POSITION)).drop(*_WITHIN_TOPIC)
@@ -70,12 +78,14 @@ def vault_resolve_deletes(
     with scratch_scope(spark), store.transaction() as transaction:
         valid = valid_changes(read_log(spark, data_dir), model).select(*decoded_columns(model), "key_bytes", parent)
         changes = materialize_by_topic(valid)
-        traces = materialize(changes.select(*ARRIVAL_ORDER, "key_bytes", "parent", "is_deleted").distinct())
+        traces = changes.select(*ARRIVAL_ORDER, "key_bytes", "parent", "is_deleted")
         outcomes = transaction.replace(OUTCOMES, delete_outcomes(traces))
         completed = changes.union(materialize_by_topic(_as_full_deletes(outcomes, changes)))
         load_changes(transaction, completed, model, model.satellites)
     first_satellites = [table.satellites[0].name for table in model.tables if table.satellites]
     opened = all_versions(transaction, model).where(F.col("satellite").isin(first_satellites))
-    return outcomes.join(opened.select(*MESSAGE_ID, "version"), list(MESSAGE_ID), "left").selectExpr(
+    applied = outcomes.where("outcome = 'applied'").select(*MESSAGE_ID)
+    opened = opened.select(*MESSAGE_ID, "version").join(applied, list(MESSAGE_ID), "left_semi")
+    return outcomes.join(opened, list(MESSAGE_ID), "left").selectExpr(
         *MESSAGE_ID, "get(parent, 0) AS parent_key", "get(parent, 1) AS product_sku", "outcome", "version"
     )
