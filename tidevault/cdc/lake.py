@@ -42,6 +42,8 @@ EVENT_COLUMNS = (
 )
 OPERATIONS = {"creates": "c", "updates": "u", "deletes": "d", "rereads": "r"}
 TARGET_FILE_BYTES = 256 << 20
+# Stored rows grow about tenfold in a task's sort, so small partitions share a task only up to this size.
+_TASK_BYTES = 16 << 20
 
 
 def lake_store(spark: SparkSession, target: str | None) -> TableStore:
@@ -137,8 +139,9 @@ def _in_large_files(lake: DataFrame, profile: DataFrame, target_file_bytes: int)
     """Deals each partition's rows out to as many tasks as it should have files."""
     wanted_files = F.greatest(F.floor(F.col("file_size") / target_file_bytes), F.lit(1))
     plan = profile.select(*PARTITION_COLUMNS, wanted_files.alias("_files"))
-    total_bytes = profile.agg(F.sum("file_size")).first()[0] or 0
-    tasks = max(total_bytes // target_file_bytes, lake.sparkSession.sparkContext.defaultParallelism)
+    total_bytes, files = (total or 0 for total in profile.agg(F.sum("file_size"), F.sum(wanted_files)).first())
+    # Files are dealt out by hash; spare tasks keep most of them apart.
+    tasks = max(min(total_bytes // _TASK_BYTES, 4 * files), lake.sparkSession.sparkContext.defaultParallelism)
     return (
         lake.join(plan, PARTITION_COLUMNS)
         .repartition(tasks, *PARTITION_COLUMNS, F.pmod(F.xxhash64(*MESSAGE_ID), "_files"))
