@@ -8,6 +8,7 @@ import pytest
 
 from tidevault.cdc.changes import table_changes
 from tidevault.cdc.lake import append_to_lake
+from tidevault.cdc.staging import stage_messages
 from tidevault.functions.times import on_days
 from tidevault.marts.cohorts import cohort_analysis
 from tidevault.marts.sales import monthly_lines, purchase_top_products, subtotals
@@ -94,3 +95,9 @@ def test_joins_on_a_hot_order_and_a_hot_product_are_both_split(spark, capsys):
     assert re.search(r"Join\(skew=true\) \[order_external_id", plan)
     assert re.search(r"hashpartitioning\(product_sku#\d+, _piece#", plan)
     assert not re.search(r"hashpartitioning\(product_sku#\d+, 64\)", plan)
+
+
+def test_staging_shuffles_and_sorts_its_payloads_once(spark, folder, capsys):
+    unwritten = SimpleNamespace(marks={}, read_if_exists=lambda name: None, append=lambda name, rows: rows)
+    plan = plan_of(stage_messages(unwritten, read_log(spark, folder), shop_model().topics), capsys, "simple")
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)

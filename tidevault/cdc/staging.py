@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.cdc.messages import MESSAGE_ID, in_topics, parse_messages, payload_json, unseen_messages
+from tidevault.cdc.messages import MESSAGE_ID, in_topics, parse_messages, payload_json, unstored_messages
 from tidevault.functions.times import epoch_millis, now
 from tidevault.storage.store import Snapshot, Transaction
 
@@ -25,10 +25,11 @@ def stage_messages(transaction: Transaction, messages: DataFrame, topics: Sequen
     Broken messages are kept with their `error_msg`. Stored rows never change.
     """
     run = transaction.marks[LAST_RUN] = transaction.marks.get(LAST_RUN, 0) + 1
-    fresh = unseen_messages(messages.where(in_topics(topics)), transaction.read_if_exists(STAGING))
+    fresh = unstored_messages(messages.where(in_topics(topics)), transaction.read_if_exists(STAGING))
     arrival_ms = epoch_millis("kafka_ts")
-    # Sorted files compress better, and let the readers of one topic or time skip the rest.
-    rows = parse_messages(fresh.sortWithinPartitions("topic", "kafka_ts")).select(
+    # Shuffled first, the payloads are sorted just once. That drops redeliveries and leaves the files in the order of
+    # topic and offset, so that they compress well and the readers of one topic or time can skip the rest.
+    rows = parse_messages(fresh.repartition(*MESSAGE_ID).dropDuplicates(list(MESSAGE_ID))).select(
         *MESSAGE_ID,
         "kafka_ts",
         F.when(arrival_ms > 0, arrival_ms).alias("kafka_ts_ms"),

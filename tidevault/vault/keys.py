@@ -39,11 +39,13 @@ def load_keys(transaction: Transaction, changes: DataFrame, model: Model, target
     """
     if not targets:
         return
-    columns = ["target", *(f"key_{number}" for number in range(max(len(target.hubs) for target in targets)))]
+    keys = [f"key_{number}" for number in range(max(len(target.hubs) for target in targets))]
+    # Sorts are quick where the first bytes of the first column decide, which those of a table's name never do.
+    columns = [*keys, "target"]
 
     def entry(target: Hub | Link) -> str:
-        values = [f"'{target.name}'", *(f"string(`{key}`)" for key in target.key_columns)]
-        return struct_of(dict(zip_longest(columns, values, fillvalue="''")))
+        values = (f"string(`{key}`)" for key in target.key_columns)
+        return struct_of(dict(zip_longest(keys, values, fillvalue="''"), target=f"'{target.name}'"))
 
     fed = {table: [entry(target) for target in targets if table in model.feeds(target)] for table in model.tables}
     listed = by_topic({table: f"array({', '.join(entries)})" for table, entries in fed.items() if entries})

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidevault.cdc.changes import classify, decode_changes, decoded_columns, materialize_by_topic, table_rows
+from tidevault.cdc.changes import classify, decode_changes, decoded_columns, table_rows
 from tidevault.cdc.messages import event_time, in_topics
 from tidevault.cdc.quarantine import quarantine
 from tidevault.cdc.staging import LAST_RUN, staged_messages
@@ -20,7 +20,7 @@ from tidevault.functions.times import instant
 from tidevault.model import Model, Satellite, Target
 from tidevault.operators.parallel import for_each, run_all
 from tidevault.operators.rows import union_all
-from tidevault.storage.scratch import scratch_scope
+from tidevault.storage.scratch import materialize, scratch_scope
 from tidevault.storage.store import Snapshot, TableStore, Transaction
 from tidevault.vault.keys import load_keys
 from tidevault.vault.merging import merge_changes, pending_table, queue_changes, unseen_changes
@@ -112,8 +112,8 @@ def queue_staged(transaction: Transaction, model: Model, last_run: DataFrame | N
 
 
 def classified_messages(messages: DataFrame, model: Model) -> DataFrame:
-    """What the vault and the quarantine need of `classify`, materialized."""
-    return materialize_by_topic(
+    """What vault and quarantine need of `classify`, materialized. Staged messages are in topic order already."""
+    return materialize(
         classify(messages, model).selectExpr(
             *(f"`{name}`" for name in decoded_columns(model)),
             "is_valid",
